@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import ratio
+from daybook.operators.hot_keys import lookup
+from daybook.scratch import materialize
 
 # Orders of average behaviour imagined for each product and customer, so that a few real ones count little.
-_PRIOR_ORDERS = 10
+_PRIOR_ORDERS = 3
 # The least spreads assumed, so that an ordinary discount or a second item is never an anomaly.
 _MIN_PRICE_SPREAD = 0.25
 _MIN_QUANTITY_SPREAD = 0.5
@@ -27,9 +29,7 @@ def anomaly_scores(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
     orders = orders.where((F.col("quantity") > 0) & (F.col("total_amount") > 0)).withColumns(
         {"log_price": F.log(ratio("total_amount", "quantity")), "log_quantity": F.log("quantity")}
     )
-    mean, spread = orders.select(
-        F.zeroifnull(F.avg("log_quantity")), F.greatest(F.stddev_pop("log_quantity"), F.lit(_MIN_QUANTITY_SPREAD))
-    ).first()
+    mean = orders.select(F.zeroifnull(F.avg("log_quantity"))).first()[0]
     habit = F.sum(F.col("log_quantity") - mean) / (F.count("*") + _PRIOR_ORDERS)
     low, median, high = (F.percentile_approx("log_price", [0.25, 0.5, 0.75], 200)[place] for place in range(3))
     trust = F.count("*") / (F.count("*") + _PRIOR_ORDERS)
@@ -38,10 +38,17 @@ def anomaly_scores(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
         F.greatest(trust * (high - low) / _QUARTILES_APART_IN_SD, F.lit(_MIN_PRICE_SPREAD)).alias("price_spread"),
         habit.alias("product_habit"),
     )
-    customers = orders.groupBy("customer_id").agg(habit.alias("customer_habit"))
+    customers = orders.groupBy("customer_id").agg(
+        habit.alias("customer_habit"), F.count("*").alias("orders"), F.var_pop("log_quantity").alias("variance")
+    )
+    products, customers = materialize(products, "product-habits"), materialize(customers, "customer-habits")
+    within_customers = F.sqrt(ratio(F.sum(F.col("orders") * F.col("variance")), F.sum(F.col("orders") - 1)))
+    spread = customers.select(F.greatest(within_customers, F.lit(_MIN_QUANTITY_SPREAD))).scalar()
 
     usual_log_quantity = mean + F.col("product_habit") + F.col("customer_habit")
-    scored = orders.join(products, "product_id").join(customers, "customer_id").select(
+    compared = lookup(orders, products, "product_id", spread_by=["order_id"])
+    compared = lookup(compared, customers, "customer_id", spread_by=["order_id"], keys_like=orders)
+    scored = compared.select(
         *["order_id", "dt", "customer_id", "product_id", "quantity", "total_amount"],
         F.exp("usual_log_price").alias("usual_unit_price"),
         F.exp(usual_log_quantity).alias("usual_quantity"),

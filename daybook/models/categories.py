@@ -7,6 +7,7 @@ join, so neither the vocabulary nor the list of categories has to fit on one mac
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.hot_keys import lookup
 from daybook.scratch import materialize
 
 _EVERY_PRODUCT = "*"
@@ -28,25 +29,20 @@ def learn_categories(labelled: DataFrame, smoothing: float = 5.0) -> DataFrame:
     total = labelled.select(F.count("*")).scalar()
     shares = labelled.groupBy("category").count().select("category", (F.col("count") / total).alias("share"))
     counts = labelled.select("category", _clues().alias("clue")).groupBy("category", "clue").count()
-    # Of the categories that none of a product's own clues speaks for, only the commonest can win.
+    # Of the categories that none of a product's clues speaks for, only the commonest can win.
     commonest = shares.select(F.min(F.struct(-F.col("share"), "category"))["category"]).scalar()
-    return (
-        counts.where((F.col("clue") != _EVERY_PRODUCT) | (F.col("category") == commonest))
-        .join(shares, "category")
-        .select(
-            "clue",
-            F.col("category").alias("suggestion"),
-            F.log("share").alias("prior"),
-            F.log1p(F.col("count") / (smoothing * F.col("share"))).alias("evidence"),
-        )
+    telling = F.col("clue") != _EVERY_PRODUCT
+    evidence = F.when(telling, F.log1p(F.col("count") / (smoothing * F.col("share")))).otherwise(0.0)
+    counts = counts.where(telling | (F.col("category") == commonest))
+    return lookup(counts, shares, "category", spread_by=["clue"], keys_like=labelled).select(
+        "clue", F.col("category").alias("suggestion"), F.log("share").alias("prior"), evidence.alias("evidence")
     )
 
 
 def suggest_categories(products: DataFrame, model: DataFrame) -> DataFrame:
     """Add the best-supported category as `predicted_category`; it is null only if the model is empty."""
     best = (
-        products.select("product_id", _clues().alias("clue"))
-        .join(model, "clue")
+        lookup(products.select("product_id", _clues().alias("clue")), model, "clue", spread_by=["product_id"])
         .groupBy("product_id", "suggestion")
         .agg(F.round(F.max("prior") + F.sum("evidence"), 9).alias("support"))
         .groupBy("product_id")

@@ -6,70 +6,65 @@ only those that a rule lifts and the most popular of the rest can reach the top,
 ever joined to a customer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.models.holdout import last_training_day
-from daybook.operators.baskets import frequent_pairs
-from daybook.operators.ranking import running_totals, top_per_group
+from daybook.operators.baskets import Baskets
+from daybook.operators.hot_keys import lookup
+from daybook.operators.ranking import top_per_group
 from daybook.scratch import materialize
+from daybook.sources.frames import stack
 
+# Buyers of nothing else who are imagined for each product, to temper the rules of rare ones.
+_IMAGINED_BUYERS = 10
 
-def recommend(orders: DataFrame, limit: int = 10, min_buyers: int = 3, min_uplift: float = 0.1) -> DataFrame:
-    """Each customer's `limit` best new products with their `place` and `score`; ties go to the smaller id."""
-    purchases = materialize(orders.select("customer_id", "product_id").distinct(), "purchases")
-    customers = max(purchases.select("customer_id").distinct().count(), 1)
-    popularity = materialize(_popularity(purchases, customers), "popularity")
-    baskets = purchases.join(purchases.groupBy("customer_id").agg(F.count("*").alias("size")), "customer_id")
 
-    rules = _association_rules(purchases, customers, min_buyers).where(F.col("uplift") >= min_uplift)
-    lifted = baskets.join(rules, "product_id").select(
-        "customer_id", F.col("leads_to").alias("product_id"), (F.col("uplift") / F.col("size")).alias("uplift")
+def recommend(orders: DataFrame, limit: int = 10, min_buyers: int = 3, min_uplift: float = 0.1) -> DataFrame:
+    """Each customer's `limit` best new products with their `place` and `score`."""
+    baskets = Baskets.of(orders)
+    rules = materialize(_association_rules(baskets, min_buyers).where(F.col("uplift") >= min_uplift), "rules")
+    lifted = lookup(baskets.items, rules, "item", spread_by=["customer_id"]).select(
+        "customer_id", F.col("leads_to").alias("item"), (F.col("uplift") / F.col("size")).alias("uplift")
     )
-    scored = (
-        lifted.unionByName(_popular_candidates(baskets, popularity, limit), allowMissingColumns=True)
-        .unionByName(purchases.withColumn("bought", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+    popular = _popular_candidates(baskets.items, limit)
+    bought = baskets.items.select("customer_id", "item", F.lit(True).alias("bought"))
+    candidates = (
+        stack([lifted, popular, bought])
+        .groupBy("customer_id", "item")
         .agg(F.zeroifnull(F.sum("uplift")).alias("uplift"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
-        .join(popularity, "product_id")
-        .withColumn("score", F.round(F.col("share") + F.col("uplift"), 12))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
+    scored = lookup(candidates, baskets.products, "item", spread_by=["customer_id"], keys_like=popular)
+    scored = scored.withColumn("score", F.round(F.col("buyers") / baskets.count + F.col("uplift"), 12))
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], limit)
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _popularity(purchases: DataFrame, customers: int) -> DataFrame:
-    """Each product's `share` of all customers and its `rank` by that share."""
-    shares = purchases.groupBy("product_id").agg((F.count("*") / customers).alias("share"))
-    return running_totals(shares, [], [F.desc("share"), "product_id"], {"rank": F.lit(1)}).drop("rank_overall")
-
-
-def _association_rules(purchases: DataFrame, customers: int, min_buyers: int, caution: int = 10) -> DataFrame:
-    """By how much (`uplift`) buying a product raises the chance of buying the one that it `leads_to`.
-
-    `caution` buyers who bought nothing else are imagined for each product, to temper rare ones.
-    """
+def _association_rules(baskets: Baskets, min_buyers: int) -> DataFrame:
+    """By how much (`uplift`) buying an `item` raises the chance of buying the one that it `leads_to`."""
 
-    def rule(cause: str, effect: str):
-        uplift = F.col("buyers_both") / (F.col(f"buyers_{cause}") + caution) - F.col(f"buyers_{effect}") / customers
-        ends = F.col(f"product_{cause}").alias("product_id"), F.col(f"product_{effect}").alias("leads_to")
-        return F.struct(*ends, uplift.alias("uplift"))
+    def rule(cause: str, effect: str) -> Column:
+        confidence = F.col("buyers_both") / (F.col(f"buyers_{cause}") + _IMAGINED_BUYERS)
+        return F.struct(
+            F.col(f"item_{cause}").alias("item"),
+            F.col(f"item_{effect}").alias("leads_to"),
+            (confidence - F.col(f"buyers_{effect}") / baskets.count).alias("uplift"),
+        )
 
-    return frequent_pairs(purchases, min_buyers).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    pairs = baskets.describe(baskets.frequent_pairs(min_buyers))
+    return pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
 
 
-def _popular_candidates(baskets: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
-    """Products that are sure to include the `limit` most popular ones which each customer lacks.
+def _popular_candidates(items: DataFrame, limit: int) -> DataFrame:
+    """Items that are sure to include the `limit` most popular ones which each customer lacks.
 
-    Each of those lies at most `limit` ranks behind the very top or behind a product that the
-    customer has, and no lower than the size of the basket plus `limit`.
+    Items are numbered by popularity. Each of those lies at most `limit` places behind the very top
+    or behind an item that the customer has, and no lower than the size of the basket plus `limit`.
     """
-    owned = baskets.join(popularity, "product_id").where(F.col("rank") < F.col("size") + limit)
-    top = baskets.select("customer_id").distinct().withColumn("rank", F.lit(0))
-    behind = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + limit)).alias("rank")
-    candidates = owned.select("customer_id", "rank").union(top).select("customer_id", behind)
-    return candidates.join(popularity, "rank").select("customer_id", "product_id")
+    owned = items.where(F.col("item") < F.col("size") + limit).select("customer_id", "item")
+    top = items.select("customer_id").distinct().withColumn("item", F.lit(0))
+    return owned.union(top).withColumn("item", F.explode(F.sequence(F.col("item") + 1, F.col("item") + limit)))
 
 
 def backtest(orders: DataFrame, held_out_days: int = 14) -> DataFrame:

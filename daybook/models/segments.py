@@ -18,8 +18,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> Da
     """
     buyers = materialize(buyer_profiles(orders), "buyers")
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    count, *scales = buyers.select(F.count("*"), *[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if count == 0:
+    scales = buyers.select([F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
+    if not any(spread for _, spread in scales):
         return buyers.withColumn("segment", F.lit(0))
 
     standardised = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales, strict=True)]

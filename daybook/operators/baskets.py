@@ -1,65 +1,81 @@
-"""Exact counts of products bought together, without pairing up the largest baskets."""
+"""Customers' baskets, and exact counts of the products that share them."""
+
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.ranking import top_per_group
+from daybook.operators.hot_keys import lookup
+from daybook.operators.ranking import running_totals, top_per_group
 from daybook.scratch import materialize
 
-PRODUCTS_PER_BLOCK = 256
-
+ITEMS_PER_BLOCK = 256
 
-def frequent_pairs(purchases: DataFrame, min_buyers: int, products_per_block: int = PRODUCTS_PER_BLOCK) -> DataFrame:
-    """Pairs `product_a` < `product_b` with at least `min_buyers` common buyers, and the buyers of each.
 
-    `purchases` holds distinct (`customer_id`, `product_id`) and is read several times.
+@dataclass(frozen=True)
+class Baskets:
+    """The set of products that each of `count` customers ever bought.
 
-    This is the prefix filter of set-overlap joins. Each product sets aside its `min_buyers - 1`
-    largest baskets. Two products are not paired in a basket that both have set aside; such baskets
-    are too few to make a pair frequent, and are added to the pairs found elsewhere. So the largest
-    baskets are never expanded, and the counts stay exact.
+    `products` gives each `product_id` its `buyers` and an `item` number, which is its rank by
+    buyers from 1. `items` has a row per `customer_id` and `item`, with the item's `buyers` and the
+    `size` of the basket.
     """
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    frequent = purchases.join(buyers.where(F.col("buyers") >= min_buyers), "product_id", "left_semi")
-    members = materialize(_basket_members(frequent, min_buyers - 1, products_per_block), "baskets")
-
-    # A large basket is cut into blocks, so that its pairs are spread over many tasks.
-    left = members.where(~F.col("is_aside")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    right = members.withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")))
-    both_aside = sum(
-        (F.zeroifnull(F.array_contains("r.aside", F.get("l.aside", place)).cast("int")) for place in range(min_buyers - 1)),
-        start=F.lit(0),
-    )
-    pairs = (
-        left.alias("l")
-        .join(right.alias("r"), ["customer_id", "block"])
-        .where(F.col("r.is_aside") | (F.col("l.product_id") < F.col("r.product_id")))
-        .groupBy(
-            F.least("l.product_id", "r.product_id").alias("product_a"),
-            F.greatest("l.product_id", "r.product_id").alias("product_b"),
+
+    products: DataFrame
+    items: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, orders: DataFrame) -> Self:
+        purchases = materialize(orders.select("customer_id", "product_id").distinct(), "purchases")
+        buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+        ranked = running_totals(buyers, [], [F.desc("buyers"), "product_id"], {"item": F.lit(1)})
+        products = materialize(ranked.select("product_id", "item", "buyers"), "products")
+        sizes = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("size")), "basket-sizes")
+
+        items = lookup(purchases, products, "product_id", spread_by=["customer_id"])
+        items = lookup(items, sizes, "customer_id", spread_by=["item"], keys_like=purchases)
+        return cls(products, materialize(items.drop("product_id"), "baskets"), sizes.count())
+
+    def frequent_pairs(self, min_buyers: int, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+        """The pairs `item_a` < `item_b` that share at least `min_buyers` baskets, as `buyers_both`.
+
+        This is the prefix filter of set-overlap joins. Of the baskets too large for one block, each
+        item sets aside its `min_buyers - 1` largest. Two items are not paired in a basket that both
+        have set aside: those baskets are too few to make a pair frequent, and are added to the
+        pairs found elsewhere. So the largest baskets are never expanded, and the counts stay exact.
+        Other large baskets are paired block by block, over many tasks.
+        """
+        items = _with_baskets_set_aside(self.items.where(F.col("buyers") >= min_buyers), min_buyers - 1, items_per_block)
+        blocks = F.ceil(F.col("size") / items_per_block)
+        left = items.where(~F.col("is_aside")).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        right = items.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+
+        # The bulk of the pairs has nothing set aside and skips the intersection.
+        both_aside = F.when(F.isnotnull("r.aside"), F.array_size(F.array_intersect("l.aside", "r.aside")))
+        return (
+            left.alias("l")
+            .join(right.alias("r"), ["customer_id", "block"])
+            .where(F.col("r.is_aside") | (F.col("l.item") < F.col("r.item")))
+            .groupBy(F.least("l.item", "r.item").alias("item_a"), F.greatest("l.item", "r.item").alias("item_b"))
+            .agg((F.count("*") + F.zeroifnull(F.max(both_aside))).alias("buyers_both"))
+            .where(F.col("buyers_both") >= min_buyers)
         )
-        .agg((F.count("*") + F.max(both_aside)).alias("buyers_both"))
-        .where(F.col("buyers_both") >= min_buyers)
-    )
-    return (
-        pairs.join(buyers.toDF("product_a", "buyers_a"), "product_a")
-        .join(buyers.toDF("product_b", "buyers_b"), "product_b")
-        .select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b")
-    )
-
-
-def _basket_members(purchases: DataFrame, set_aside: int, products_per_block: int) -> DataFrame:
-    """Each purchase with its basket's number of `blocks` and the baskets that its product sets `aside`."""
-    sized = purchases.join(purchases.groupBy("customer_id").agg(F.count("*").alias("size")), "customer_id")
-    aside = (
-        top_per_group(sized, ["product_id"], [F.desc("size"), "customer_id"], set_aside)
-        .groupBy("product_id")
-        .agg(F.collect_list("customer_id").alias("aside"))
-    )
-    return sized.join(aside, "product_id", "left").select(
-        "customer_id",
-        "product_id",
-        F.ceil(F.col("size") / products_per_block).alias("blocks"),
-        "aside",
-        F.array_contains("aside", F.col("customer_id")).eqNullSafe(True).alias("is_aside"),
-    )
+
+    def describe(self, pairs: DataFrame) -> DataFrame:
+        """Add `product_a` and `buyers_a`, and the same for b, to the rows of `frequent_pairs`."""
+        pairs = described = materialize(pairs, "pairs")
+        for side, other in ("ab", "ba"):
+            products = self.products.toDF(f"product_{side}", f"item_{side}", f"buyers_{side}")
+            described = lookup(described, products, f"item_{side}", spread_by=[f"item_{other}"], keys_like=pairs)
+        return described
+
+
+def _with_baskets_set_aside(items: DataFrame, baskets: int, larger_than: int) -> DataFrame:
+    """Add the customers whose baskets each item sets `aside`, and whether the row's own `is_aside`."""
+    large = items.where(F.col("size") > larger_than)
+    largest = top_per_group(large, ["item"], [F.desc("size"), "customer_id"], baskets)
+    aside = materialize(largest.groupBy("item").agg(F.collect_list("customer_id").alias("aside")), "set-aside")
+    is_aside = F.array_contains("aside", F.col("customer_id")).eqNullSafe(True)
+    return lookup(items, aside, "item", "left", spread_by=["customer_id"]).withColumn("is_aside", is_aside)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.events import CSV_HEADER, parse_event_line, payload_objects, whole_number
+from daybook.operators.hot_keys import lookup
 from daybook.operators.ranking import latest_per_key
 
 
@@ -39,4 +40,4 @@ def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
     users = users.select(
         F.col("id").alias("user_id"), "username", F.col("city").alias("user_city"), F.col("active").alias("user_active")
     )
-    return events.join(users, "user_id", "left")
+    return lookup(events, users, "user_id", "left", spread_by=["id"])

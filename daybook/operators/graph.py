@@ -1,9 +1,11 @@
 """Graph algorithms as iterated joins. Each iteration is stored, so a lost executor costs one at most."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.hot_keys import lookup
 from daybook.scratch import cached, materialize
+from daybook.sources.frames import stack
 
 EDGES_PER_SHARD = 100_000
 
@@ -19,10 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     while True:
-        progress = Observation()
-        stepped = _small_star(_large_star(edges)).observe(progress, F.count_if("moved").alias("moved"))
-        edges = materialize(stepped, "edges").drop("moved")
-        if progress.get["moved"] == 0:
+        stepped = materialize(_small_star(_large_star(edges), edges), "edges")
+        edges = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
             return edges.toDF("node", "component")
 
 
@@ -32,16 +33,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
-    onward = edges.join(_lowest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
+    onward = lookup(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", "left", spread_by=["high"])
     return onward.select("high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie all lower neighbours of a node to the lowest of them."""
+def _small_star(edges: DataFrame, stored_edges: DataFrame) -> DataFrame:
+    """Tie all lower neighbours of a node to the lowest of them. `stored_edges` have the same high ends."""
     moves = F.col("low") != F.col("lowest")
     high = F.when(moves, F.col("low")).otherwise(F.col("high"))
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        lookup(edges, _lowest_neighbours(edges), "high", spread_by=["low"], keys_like=stored_edges)
         .select(high.alias("high"), F.col("lowest").alias("low"), (F.col("moved") | moves).alias("moved"))
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
@@ -49,47 +50,54 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = EDGES_PER_SHARD
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
-    """Add the weighted PageRank `score` to each distinct `node`; `edges` are (`source`, `target`, `weight`).
+    """The `in_weight` and weighted PageRank `score` of each `node`; `edges` are (`source`, `target`, `weight`).
 
-    A score is `base + damping * inflow`. The base is the same for all nodes and takes in whatever
-    does not flow along an edge, so an iteration only has to store the inflows and note their sum.
+    A node gets its damped inflow and an equal part of all that does not flow along an edge, so an
+    iteration only has to store the inflows. The edges are partitioned once for all iterations.
     """
-    node_count = max(nodes.count(), 1)
-    base = 1 / node_count
-    with cached(_sharded_edges(edges, edges_per_shard)) as sharded:
-        inflows = sharded.select("target", "target_shards", F.lit(0.0).alias("inflow")).limit(0)
+    vertices = _vertices(nodes, edges, edges_per_shard)
+    node_count = max(vertices.count(), 1)
+
+    def score(inflows: DataFrame) -> Column:
+        equal_part = inflows.select((1 - damping * F.zeroifnull(F.sum("inflow"))) / node_count).scalar()
+        return equal_part + damping * F.zeroifnull("inflow")
+
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    with cached(_sharded_edges(edges, vertices)) as sharded:
+        inflows = vertices.select("vertex", "shards", F.lit(0.0).alias("inflow"))
         for _ in range(iterations):
-            shard = F.explode(F.sequence(F.lit(0), F.col("target_shards") - 1)).alias("shard")
-            sources = inflows.select(F.col("target").alias("source"), shard, "inflow")
-            total = Observation()
-            inflows = materialize(
-                sharded.join(sources, ["source", "shard"], "left")
-                .groupBy("target", "target_shards")
-                .agg(F.sum(F.col("share") * (base + damping * F.zeroifnull("inflow"))).alias("inflow"))
-                .observe(total, F.zeroifnull(F.sum("inflow")).alias("inflow")),
-                "inflows",
-            )
-            base = (1 - damping * total.get["inflow"]) / node_count
-    scored = nodes.join(inflows.select(F.col("target").alias("node"), "inflow"), "node", "left")
-    return scored.withColumn("score", base + damping * F.zeroifnull("inflow")).drop("inflow")
-
-
-def _sharded_edges(edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """Edges with their `share` of the source's weight, partitioned once; a hub's edges fill several shards."""
-    sources = edges.groupBy("source").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
+            sources = inflows.select("vertex", each_shard, "inflow").toDF("source", "shard", "inflow")
+            flows = sharded.join(sources, ["source", "shard"], "left").groupBy("vertex", "shards")
+            inflows = materialize(flows.agg(F.sum(F.col("share") * score(inflows)).alias("inflow")), "inflows")
+    return vertices.join(inflows, "vertex", "left").select("node", "in_weight", score(inflows).alias("score"))
+
+
+def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    """Each node once, with a `vertex` number, its weights, and the `shards` that its outgoing edges fill."""
+    outgoing = edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
+    incoming = edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))
+    vertices = stack([nodes.select("node"), outgoing, incoming]).groupBy("node").agg(
+        F.zeroifnull(F.sum("in_weight")).alias("in_weight"),
+        F.sum("out_weight").alias("out_weight"),
+        (F.floor(F.count("out_weight") / edges_per_shard) + 1).alias("shards"),
     )
-    sharded = (
-        edges.join(sources, "source")
-        .join(sources.select(F.col("source").alias("target"), F.col("shards").alias("target_shards")), "target", "left")
-        .select(
-            "source",
-            F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
-            "target",
-            F.coalesce("target_shards", F.lit(1)).alias("target_shards"),
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
+    return materialize(vertices.withColumn("vertex", F.monotonically_increasing_id()), "vertices")
+
+
+def _sharded_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Edges from a `shard` of a numbered `source` to a `vertex`, with their `share` of the source's weight."""
+    from_source = lookup(edges, vertices.withColumnRenamed("node", "source"), "source", spread_by=["target"]).select(
+        F.col("vertex").alias("source"),
+        F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+        "target",
     )
+    targets = vertices.select(F.col("node").alias("target"), "vertex", "shards")
+    sharded = lookup(from_source, targets, "target", spread_by=["source"], keys_like=edges).drop("target")
     return materialize(sharded, "edges").repartition("source", "shard").sortWithinPartitions("source", "shard")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import ratio, sum_amounts, sum_totals
+from daybook.operators.hot_keys import lookup
 from daybook.operators.ranking import top_per_group
 
 
@@ -71,7 +72,8 @@ def enrich_orders(orders: DataFrame, sellers: DataFrame, products: DataFrame) ->
     """Widen each order by its seller's and product's attributes. Orders of an unknown one are left out."""
     sellers = sellers.select("seller_id", F.col("name").alias("seller_name"), "country")
     products = products.select("product_id", F.col("name").alias("product_name"), "category", "base_price")
-    enriched = orders.join(sellers, "seller_id").join(products, "product_id")
+    enriched = lookup(orders, sellers, "seller_id", spread_by=["order_id"])
+    enriched = lookup(enriched, products, "product_id", spread_by=["order_id"], keys_like=orders)
     return enriched.select(
         *["order_id", "dt", "seller_id", "customer_id", "product_id", "quantity", "total_amount", "status"],
         *["seller_name", "country", "product_name", "category", "base_price"],

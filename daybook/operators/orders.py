@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import AMOUNT
 from daybook.operators.constraints import Constraints
-from daybook.operators.ranking import latest_per_key
 
 ORDER_COLUMNS = ["order_id", "seller_id", "customer_id", "product_id", "dt", "quantity", "total_amount", "status"]
 
@@ -39,7 +38,7 @@ def delivered_orders(deliveries: DataFrame, records: DataFrame) -> DataFrame:
 
     `on_date` tells whether a record is dated the day that its delivery was asked for.
     """
-    orders = project_orders(records).join(deliveries.select("delivery_id", "run_date"), "delivery_id")
+    orders = project_orders(records.drop("run_date")).join(deliveries.select("delivery_id", "run_date"), "delivery_id")
     return orders.withColumn("on_date", F.col("dt").eqNullSafe(F.col("run_date")))
 
 
@@ -52,14 +51,18 @@ def apply_deliveries(staged: DataFrame, deliveries: DataFrame, orders: DataFrame
     """What `staged` becomes when accepted deliveries are loaded in the order of their ids.
 
     A load clears its run date and then writes its `orders` under their own dates, overwriting ids
-    that are still staged. So the last write of an id stands unless a later load cleared its date,
-    and any number of loads take one pass. `staged` and `orders` have the same columns.
+    that are still staged. Any number of loads take one pass: a row stands unless a later load
+    cleared its date or wrote its id. The gate lets no other day write an on-date order's id, so
+    only misdated and earlier staged rows are joined by id.
     """
-    writes = orders.withColumn("step", F.col("delivery_id")).unionByName(staged, allowMissingColumns=True)
-    cleared = last_deliveries(deliveries).toDF("dt", "cleared_at_step")
-    return (
-        latest_per_key(writes, ["order_id"], ["step"])
-        .join(cleared, "dt", "left")
-        .where(F.col("cleared_at_step").isNull() | (F.col("step") >= F.col("cleared_at_step")))
-        .select(staged.columns)
-    )
+    writes = orders.withColumn("step", F.col("delivery_id"))
+    cleared = last_deliveries(deliveries).toDF("dt", "later_step")
+    superseded = F.isnull("step") | (F.col("step") < F.col("later_step"))
+
+    def unless_superseded(rows: DataFrame, later: DataFrame, key: str) -> DataFrame:
+        same_key = F.col(key) == F.col("later_key")
+        return rows.join(later.withColumnRenamed(key, "later_key"), same_key & superseded, "left_anti")
+
+    loose = writes.where(~F.col("on_date")).unionByName(staged, allowMissingColumns=True)
+    loose = unless_superseded(loose, writes.select("order_id", F.col("step").alias("later_step")), "order_id")
+    return unless_superseded(writes.where("on_date").unionByName(loose), cleared, "dt").select(staged.columns)

@@ -2,8 +2,8 @@
 
 An order id is unique across all days, yet a day may be replayed with its own ids. An id therefore
 belongs for good to the day that claimed it first. A claim is a row (`order_id`, `delivery_id`,
-`run_date`); the claims of stored history have no delivery and come before all others. Repeated
-claims do no harm.
+`run_date`); the claims of stored history have no delivery and come first. Further claims on an id
+do no harm.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,17 +28,17 @@ def delivery_claims(orders: DataFrame) -> DataFrame:
 def key_violations(orders: DataFrame, claims: DataFrame) -> DataFrame:
     """One row per delivery and order id that is `repeated` in it or owned by a `foreign_day`.
 
-    Copies of an id are counted before the window, which then holds one row per delivery of the id.
+    `claims` are those made before any of the `orders` were delivered. Copies of an id are counted
+    before the window, which then holds one row per delivery of the id.
     """
     uses = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "delivery_id", "run_date")
         .agg(F.count("*").alias("occurrences"), F.bool_or("on_date").alias("claims"))
     )
-    # A delivery's use of an id sorts before a claim that the same delivery stored in an earlier run.
     earlier = (
         Window.partitionBy("order_id")
-        .orderBy(F.asc_nulls_first("delivery_id"), F.asc_nulls_last("occurrences"))
+        .orderBy(F.isnotnull("occurrences"), F.asc_nulls_first("delivery_id"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     owner_date = F.first(F.when(F.col("claims"), F.col("run_date")), ignorenulls=True).over(earlier)

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_now
 from daybook.operators.dimensions import FED_DIMENSIONS, Dimension, with_dates
@@ -47,13 +48,17 @@ def build_dimensions(
 
 def upsert_dimension(warehouse: Warehouse, dimension: Dimension, records: DataFrame) -> Upsert:
     """Merge whole snapshots into a stored dimension, and quarantine the records that do not fit it."""
-    sizes = dict(records.groupBy("snapshot_date").count().collect())
-    quarantined, members = concurrently(
-        warehouse.spark,
-        lambda: warehouse.quarantine(dimension.name).replace_dates(dimension.unloadable(records), sizes),
-        lambda: warehouse.dimension(dimension.name).update(lambda stored: dimension.merge(stored, records)),
-    )
-    report = Upsert(sum(sizes.values()), quarantined, members)
+
+    def quarantine() -> tuple[int, int]:
+        sizes = records.groupBy("snapshot_date").agg(F.count("*"), F.count_if(~dimension.constraints.fits())).collect()
+        warehouse.quarantine(dimension.name).replace_dates(dimension.unloadable(records), [day for day, _, _ in sizes])
+        return sum(received for _, received, _ in sizes), sum(unfit for _, _, unfit in sizes)
+
+    def merge() -> DataFrame:
+        return warehouse.dimension(dimension.name).update(lambda stored: dimension.merge(stored, records))
+
+    counts, members = concurrently(warehouse.spark, quarantine, merge)
+    report = Upsert(*counts, members)
     log.info("%s: %d records received, %d quarantined", dimension.feed, report.records, report.quarantined)
     return report
 

@@ -36,6 +36,10 @@ class IngestReport:
     blocked_deliveries: int = 0
     archive_error: str | None = None
 
+    @property
+    def needs_attention(self) -> bool:
+        return self.blocked_deliveries > 0 or self.archive_error is not None
+
 
 def ingest_orders(
     warehouse: Warehouse,
@@ -74,7 +78,7 @@ def ingest_orders(
         lambda: record_checks(warehouse, verdicts, now),
         lambda: load_staging(warehouse, verdicts, orders),
         lambda: warehouse.order_claims.append(delivery_claims(orders)),
-        lambda: warehouse.blocking_rows.upsert(blocking_rows(staged, rules, today), ["delivery_id"]),
+        lambda: warehouse.blocking_rows.upsert(blocking_rows(staged, rules, today), ["delivery_id"], pending),
     )
     log_deliveries(warehouse, verdicts, now)
     return IngestReport(promoted_dates, blocked, archive_error)
@@ -83,7 +87,7 @@ def ingest_orders(
 def load_staging(warehouse: Warehouse, verdicts: DataFrame, orders: DataFrame) -> None:
     """Apply the deliveries that were not rejected to the staging table, rewriting only the dates they touch."""
     staging, accepted = warehouse.staging, _accepted(verdicts)
-    incoming = orders.join(accepted, "delivery_id", "left_semi").select(staging.fields.names)
+    incoming = orders.join(accepted, "delivery_id", "left_semi")
     touched = {*distinct_dates(accepted, "run_date"), *staging.dates_touched_by(incoming, "order_id")}
     staging.replace_dates(apply_deliveries(staging.read_dates(touched), accepted, incoming), touched)
 
@@ -91,16 +95,16 @@ def load_staging(warehouse: Warehouse, verdicts: DataFrame, orders: DataFrame) -
 def promote_orders(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame) -> list[date]:
     """Replace each run date of the fact by the on-date orders of its one delivery, even by none."""
     dates = distinct_dates(deliveries, "run_date")
-    rows = warehouse.fact.replace_dates(orders.where("on_date").join(deliveries, "delivery_id", "left_semi"), dates)
-    log.info("promoted %d orders on %d dates", rows, len(dates))
+    warehouse.fact.replace_dates(orders.where("on_date").join(deliveries, "delivery_id", "left_semi"), dates)
+    log.info("replaced %d dates in the fact", len(dates))
     return dates
 
 
 def record_checks(warehouse: Warehouse, verdicts: DataFrame, now: datetime) -> int:
     """Store the rule results, raise an alert for each blocked delivery, and return their number."""
     alerts = verdicts.where(F.col("verdict") != PASS).withColumn("raised_at", timestamp_literal(now))
-    warehouse.quality_report.upsert(quality_report(verdicts), ["delivery_id"])
-    warehouse.alerts.upsert(alerts, ["delivery_id"])
+    warehouse.quality_report.upsert(quality_report(verdicts), ["delivery_id"], replacing=verdicts)
+    warehouse.alerts.upsert(alerts, ["delivery_id"], replacing=verdicts)
     for alert in alerts.toLocalIterator():
         reasons = ", ".join(alert.reasons)
         log.warning("delivery %d for %s is blocked (%s): %s", alert.delivery_id, alert.run_date, alert.verdict, reasons)
@@ -135,8 +139,12 @@ def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _judge(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Sequence[Rule]) -> DataFrame:
-    claims = warehouse.order_claims.read_key_range(orders, "order_id")
-    return materialize(judge_deliveries(deliveries, orders, claims, today, rules, warehouse.blocking_rows.read()), "verdicts")
+    # A run that was cut short may have stored rows of these very deliveries, which must not count twice.
+    claims, still_blocking = (
+        stored.join(deliveries, "delivery_id", "left_anti")
+        for stored in (warehouse.order_claims.read_key_range(orders, "order_id"), warehouse.blocking_rows.read())
+    )
+    return materialize(judge_deliveries(deliveries, orders, claims, today, rules, still_blocking), "verdicts")
 
 
 def _archive(warehouse: Warehouse, deliveries: DataFrame, records: DataFrame) -> str | None:

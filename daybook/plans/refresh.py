@@ -28,6 +28,10 @@ class RefreshReport:
     refreshed_dates: list[date]
     refused_dates: list[date]
 
+    @property
+    def needs_attention(self) -> bool:
+        return self.ingest.needs_attention or bool(self.refused_dates)
+
 
 def refresh_warehouse(
     warehouse: Warehouse,
@@ -50,17 +54,28 @@ def refresh_warehouse(
     ingest = ingest_orders(
         warehouse, deliveries, records, today=today or now.date(), run_dates=run_dates, rules=rules, now=now
     )
+    return RefreshReport(ingest, *refresh_due_dates(warehouse, feeds, now))
+
 
+def due_for_refresh(warehouse: Warehouse) -> DataFrame:
+    """The `dt` and `delivery_id` of the dates whose metrics are older than their orders in the fact."""
     in_fact = last_deliveries(warehouse.delivery_log.read().where(F.col("verdict") == PASS)).toDF("dt", "delivery_id")
-    due = in_fact.join(warehouse.refresh_log.read(), ["dt", "delivery_id"], "left_anti")
-    due_dates, refused = distinct_dates(due), []
-    if due_dates:
-        build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, due_dates), now)
-        refused = aggregate_metrics(warehouse, due_dates, now=now)
+    return in_fact.join(warehouse.refresh_log.read(), ["dt", "delivery_id"], "left_anti")
+
+
+def refresh_due_dates(
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], now: datetime
+) -> tuple[list[date], list[date]]:
+    """If dates are due, refresh the dimensions and then their metrics. Returns them and the refused ones."""
+    due = due_for_refresh(warehouse)
+    dates, refused = distinct_dates(due), []
+    if dates:
+        build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, dates), now)
+        refused = aggregate_metrics(warehouse, dates, now=now)
         done = due.withColumns({"category_refused": F.col("dt").isin(refused), "refreshed_at": timestamp_literal(now)})
         warehouse.refresh_log.upsert(done, ["dt"])
     sync_catalog(warehouse)
-    return RefreshReport(ingest, due_dates, refused)
+    return dates, refused
 
 
 def refresh_summary(warehouse: Warehouse) -> DataFrame:

@@ -68,6 +68,7 @@ def load_history(warehouse: Warehouse, history: DataFrame) -> int:
     """
     absent = history.where(~F.col("dt").isin(warehouse.fact.dates()))
     warehouse.order_claims.append(history_claims(absent))
-    loaded = warehouse.fact.replace_dates(absent)
+    warehouse.fact.replace_dates(absent)
+    loaded = absent.count()
     log.info("loaded %d stored orders into the fact", loaded)
     return loaded

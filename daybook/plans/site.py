@@ -31,7 +31,7 @@ class SiteLake:
         self.bad_lines = SnapshotTable(spark, f"{location}/bad_lines", schemas.INPUTS["event_csv_lines"])
         self.users = PlainTable(spark, f"{location}/users", schemas.INPUTS["app_users"])
         self.events = PlainTable(spark, f"{location}/events", _EVENTS)
-        self.hourly = DatedTable(spark, f"{location}/hourly", _HOURLY, date_column="metric_date")
+        self.hourly = DatedTable(spark, f"{location}/hourly", _HOURLY, date_column="metric_date", few_rows_per_date=True)
         self.unknown_readings = SnapshotTable(spark, f"{location}/unknown_readings", schemas.INPUTS["hourly_metrics"])
 
 

@@ -16,7 +16,7 @@ from daybook.operators.ownership import history_claims, key_violations
 from daybook.operators.sql_rules import run_sql_rules
 from daybook.plans import ingest
 from daybook.queries import TODAY, trial_warehouse
-from daybook.reports import audits, estimates
+from daybook.reports import audits, estimates, freshness
 from daybook.scratch import materialize
 from daybook.sources.dataset import Dataset
 from daybook.sources.frames import stack
@@ -108,3 +108,20 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated different values in every column of every delivery."""
     return estimates.feed_profile(Dataset(spark, data_dir)["order_feed"])
+
+
+def fact_load_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days of the fact are missing, and how long after its end each day was loaded."""
+    return freshness.load_timeliness(Dataset(spark, data_dir)["order_history"])
+
+
+def delivery_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's size against the same weekday of the four weeks before."""
+    data = Dataset(spark, data_dir)
+    return freshness.volume_drift(data["order_deliveries"], _delivered(data), data["order_history"])
+
+
+def held_back_days(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The days whose newest delivery is blocked, with what the fact shows for them instead."""
+    data = Dataset(spark, data_dir)
+    return freshness.held_back_days(judge_all(data, today), _delivered(data), data["order_history"])

@@ -42,3 +42,9 @@ def customer_dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learned segments of buyers."""
     return segments.customer_segments(Dataset(spark, data_dir)["order_history"])
+
+
+def site_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site account with the customers that share its email address, and their orders and revenue."""
+    data = Dataset(spark, data_dir)
+    return customers.match_site_users(data["app_users"], CUSTOMERS.current(data["customer_feed"]), data["order_history"])

@@ -8,6 +8,7 @@ from daybook.operators.constraints import orphans
 from daybook.operators.dimensions import Dimension
 from daybook.operators.metrics import sales_by
 from daybook.operators.orders import ORDER_COLUMNS, delivered_orders, project_orders
+from daybook.scratch import materialize
 
 
 def replay_changes(deliveries: DataFrame, records: DataFrame, history: DataFrame) -> DataFrame:
@@ -17,12 +18,13 @@ def replay_changes(deliveries: DataFrame, records: DataFrame, history: DataFrame
     `history` of that date. An order is the set of its different rows, so repeats do not matter.
     """
     stored_days = history.select(F.col("dt").alias("run_date"), F.lit(True).alias("stored")).distinct()
-    replays = (
+    replays = materialize(
         deliveries.select("delivery_id", "run_date")
         .withColumn("previous", F.lag("delivery_id").over(Window.partitionBy("run_date").orderBy("delivery_id")))
         .join(stored_days, "run_date", "left")
         .where(F.isnotnull("previous") | F.col("stored"))
-        .withColumnRenamed("delivery_id", "replay")
+        .withColumnRenamed("delivery_id", "replay"),
+        "replays",
     )
     compared = replays.select("replay", "run_date", F.explode(F.array("replay", "previous")).alias("delivery_id"))
     delivered = project_orders(records).join(compared, "delivery_id")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from daybook.functions.numbers import TOTAL, ratio, sum_amounts, sum_totals
 from daybook.functions.times import month_start
 from daybook.operators.graph import connected_components
+from daybook.operators.hot_keys import lookup
+from daybook.operators.metrics import sales_by
 from daybook.operators.ranking import running_totals
 from daybook.operators.sequences import every_date
 from daybook.scratch import materialize
@@ -101,11 +103,31 @@ def value_scores(orders: DataFrame, grades: int = 5) -> DataFrame:
     return buyers.withColumns({score: graded(score) for score in merits})
 
 
-def email_addresses(records: DataFrame) -> DataFrame:
-    """The different (`id`, `address`) of records with a usable email, without regard to case or padding."""
+def _address() -> Column:
+    """The `email` without regard to case or padding; null if it is no address or a placeholder."""
     address = F.lower(F.trim("email"))
-    usable = F.col("id").isNotNull() & address.contains("@") & ~address.endswith(".invalid")
-    return records.where(usable).select("id", address.alias("address")).distinct()
+    return F.when(address.contains("@") & ~address.endswith(".invalid"), address).alias("address")
+
+
+def match_site_users(users: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Tie each site account to the customers who now have its email address, and to what they bought.
+
+    `customer_id` is the smallest of those `matched_customers`; orders and revenue cover them all.
+    """
+    by_address = (
+        customers.select("customer_id", _address())
+        .dropna()
+        .join(sales_by(orders, "customer_id"), "customer_id", "left")
+        .groupBy("address")
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.count("*").alias("matched_customers"),
+            F.sum("orders_count").alias("orders_count"),
+            sum_totals("revenue").alias("revenue"),
+        )
+    )
+    accounts = users.select(F.col("id").alias("user_id"), _address())
+    return lookup(accounts, by_address, "address", "left", spread_by=["user_id"]).drop("address").fillna(0)
 
 
 def identity_clusters(customer_records: DataFrame) -> DataFrame:
@@ -114,13 +136,14 @@ def identity_clusters(customer_records: DataFrame) -> DataFrame:
     Accounts are linked to the first holder of their address rather than to each other, so the
     links grow with the accounts even if one address is shared by a great many.
     """
-    addresses = email_addresses(customer_records)
+    addresses = materialize(customer_records.select("id", _address()).dropna().distinct(), "addresses")
     first_holders = addresses.groupBy("address").agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
-    links = addresses.join(first_holders.where(F.col("holders") > 1), "address").select("id", "first_id")
-    followers = connected_components(links).toDF("customer_id", "cluster_id")
+    links = lookup(addresses, first_holders.where(F.col("holders") > 1), "address", spread_by=["id"])
+    followers = connected_components(links.select("id", "first_id")).toDF("customer_id", "cluster_id")
 
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = followers.join(sizes, "cluster_id").unionByName(sizes.withColumn("customer_id", F.col("cluster_id")))
+    linked = lookup(followers, sizes, "cluster_id", spread_by=["customer_id"])
+    linked = linked.unionByName(sizes.withColumn("customer_id", F.col("cluster_id")))
     accounts = customer_records.select(F.col("id").alias("customer_id")).dropna().distinct()
     return accounts.join(linked, "customer_id", "left").select(
         "customer_id",

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import month_start
+from daybook.operators.hot_keys import frequent_values, lookup
 
 # 2^14 registers give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
-_MERGE_GROUPS = 256
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -46,34 +46,16 @@ def order_value_quantiles(orders: DataFrame, products: DataFrame, rank_error: fl
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("total_amount", list(quantiles.values()), int(1 / rank_error))
     return (
-        orders.join(products.select("product_id", "category"), "product_id", "left")
+        lookup(orders, products.select("product_id", "category"), "product_id", "left", spread_by=["order_id"])
         .groupBy(month_start(), "category")
         .agg(F.count("*").alias("orders_count"), *[estimates[place].alias(name) for place, name in enumerate(quantiles)])
     )
 
 
 def heavy_hitters(orders: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """The sellers, products and customers with at least `share` of all orders.
-
-    None below `share - tolerance` is reported, and counts are off by at most half the tolerance:
-    a frequent-items sketch of k counters errs by less than 3.5 / k of all rows.
-    """
-    counters = int(7 / tolerance)
-    most_hitters = int(1 / (share - tolerance)) + 1
-    dimensions = ["seller", "product", "customer"]
-    # Sketches merge in two levels, so that no task has to merge those of all others.
-    sketches = orders.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("orders"),
-        *[F.expr(f"approx_top_k_accumulate({name}_id, {counters})").alias(name) for name in dimensions],
-    )
-    return (
-        sketches.unpivot("orders", dimensions, "dimension", "sketch")
-        .groupBy("dimension")
-        .agg(F.sum("orders").alias("orders"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
-        .select("dimension", "orders", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_hitters})")))
-        .where(F.col("count") >= (share - tolerance / 2) * F.col("orders"))
-        .select("dimension", F.col("item").alias("member_id"), F.col("count").alias("estimated_orders"))
-    )
+    """The sellers, products and customers with `share` of all orders or more; none is `tolerance` below it."""
+    members = orders.select([F.col(f"{name}_id").alias(name) for name in ("seller", "product", "customer")])
+    return frequent_values(members, share, tolerance).toDF("dimension", "member_id", "estimated_orders")
 
 
 def feed_profile(records: DataFrame, batch: str = "delivery_id") -> DataFrame:

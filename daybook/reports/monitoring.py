@@ -54,6 +54,11 @@ def _last_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+def series_since(samples: DataFrame, start: Column, *metrics: str) -> DataFrame:
+    """Each usable sample of some metrics once, from `start` on."""
+    return usable(samples.where(F.col("sampled_at") >= start), *metrics).distinct()
+
+
 def latest_values(samples: DataFrame) -> DataFrame:
     """The latest value of every metric and series, its age against the newest sample, and the alarm."""
     samples = usable(samples)
@@ -107,7 +112,7 @@ def dashboard_panels(samples: DataFrame, span: timedelta = timedelta(hours=1)) -
     start = F.lit(samples.select((F.max("sampled_at") - span).cast("string")).first()[0]).cast("timestamp_ntz")
     shown = F.col("sampled_at") >= start
 
-    counters = usable(samples.where(shown), HEARTBEAT, SUCCESSES, FAILURES).distinct()
+    counters = series_since(samples, start, HEARTBEAT, SUCCESSES, FAILURES)
     gauges = _last_samples(usable(samples.where(shown), *GAUGES))
     readings = counters.unionByName(gauges).select("metric", "series", "sampled_at", "sample_value", _alarm())
     durations = mean_task_duration(samples.where(F.col("sampled_at") > start - RATE_WINDOW)).where(shown)

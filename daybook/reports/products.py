@@ -1,13 +1,14 @@
 """What sells, at which price, with what else, and how long the stock lasts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import ratio, sum_amounts
 from daybook.functions.times import month_start
-from daybook.operators.baskets import frequent_pairs
+from daybook.operators.baskets import Baskets
 from daybook.operators.dimensions import PRODUCTS
 from daybook.operators.graph import page_rank
+from daybook.operators.hot_keys import lookup
 from daybook.operators.metrics import regroup_sales, sales_by
 from daybook.operators.ranking import even_slices, top_per_group
 from daybook.operators.sequences import with_previous
@@ -28,32 +29,32 @@ def top_products(orders: DataFrame, products: DataFrame, limit: int = 10) -> Dat
     return best.select("month_start", "category", "place", "product_id", name, "units", "revenue")
 
 
-def _as_listed_then(sales: DataFrame, product_records: DataFrame, attribute: str, how: str) -> DataFrame:
-    """Join each row to the version of its product that held on its `dt`.
-
-    Only changes of the one attribute make versions, so a row is compared with very few.
-    """
-    versions = PRODUCTS.versions(product_records, [attribute]).withColumnRenamed("product_id", "listed_id")
-    holds = (F.col("valid_from") <= F.col("dt")) & (F.isnull("valid_to") | (F.col("dt") < F.col("valid_to")))
-    return sales.join(versions, (F.col("product_id") == F.col("listed_id")) & holds, how)
+def _valid_on_order_date() -> Column:
+    return (F.col("valid_from") <= F.col("dt")) & (F.isnull("valid_to") | (F.col("dt") < F.col("valid_to")))
 
 
 def relabel_impact(orders: DataFrame, product_records: DataFrame) -> DataFrame:
-    """Monthly revenue by the category at the time of the order and the category that a replay would give."""
-    current = PRODUCTS.current(product_records).select("product_id", F.col("category").alias("category_now"))
-    sales = sales_by(orders, "product_id", "dt").join(current, "product_id")
+    """Monthly revenue by the category at the time of the order and the category that a replay would give.
+
+    Only changes of category make versions here, so a day's sales are compared with very few.
+    """
+    category_now = F.max_by("category", "version").over(Window.partitionBy("product_id"))
+    versions = PRODUCTS.versions(product_records, ["category"]).withColumn("category_now", category_now)
+    listed_then = _valid_on_order_date()
+    before_listing = (F.col("version") == 1) & (F.col("dt") < F.col("valid_from"))
     return regroup_sales(
-        _as_listed_then(sales, product_records, "category", "left"),
+        sales_by(orders, "product_id", "dt").join(versions, "product_id").where(listed_then | before_listing),
         month_start(),
-        F.isnotnull("version").alias("listed_then"),
-        F.col("category").alias("category_then"),
+        listed_then.alias("listed_then"),
+        F.when(listed_then, F.col("category")).alias("category_then"),
         "category_now",
     )
 
 
 def price_realisation(orders: DataFrame, product_records: DataFrame) -> DataFrame:
     """Set each seller's revenue against the catalogue value of its orders, where a price was listed."""
-    priced = _as_listed_then(orders, product_records, "base_price", "inner").where(F.col("base_price") > 0)
+    prices = PRODUCTS.versions(product_records, ["base_price"]).where(F.col("base_price") > 0)
+    priced = lookup(orders, prices, "product_id", spread_by=["order_id"]).where(_valid_on_order_date())
     list_value = F.col("quantity") * F.col("base_price")
     sellers = priced.groupBy("seller_id").agg(
         F.count("*").alias("orders_count"),
@@ -82,10 +83,17 @@ def stock_cover(orders: DataFrame, product_records: DataFrame) -> DataFrame:
 
 def bought_together(orders: DataFrame, min_buyers: int = 3) -> DataFrame:
     """Pairs of products that at least `min_buyers` customers both bought, with their lift over chance."""
-    purchases = materialize(orders.select("customer_id", "product_id").distinct(), "purchases")
-    baskets = purchases.select(F.count_distinct("customer_id").cast("double")).scalar()
-    lift = F.col("buyers_both") * baskets / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
-    return frequent_pairs(purchases, min_buyers).withColumn("lift", lift)
+    baskets = Baskets.of(orders)
+    in_order = F.col("product_a") < F.col("product_b")
+    by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return baskets.describe(baskets.frequent_pairs(min_buyers)).select(
+        F.least("product_a", "product_b").alias("product_a"),
+        F.greatest("product_a", "product_b").alias("product_b"),
+        "buyers_both",
+        F.when(in_order, F.col("buyers_a")).otherwise(F.col("buyers_b")).alias("buyers_a"),
+        F.when(in_order, F.col("buyers_b")).otherwise(F.col("buyers_a")).alias("buyers_b"),
+        (F.col("buyers_both") * float(baskets.count) / by_chance).alias("lift"),
+    )
 
 
 def purchase_transitions(orders: DataFrame) -> DataFrame:
@@ -103,6 +111,5 @@ def purchase_transitions(orders: DataFrame) -> DataFrame:
 def influence_rank(orders: DataFrame, iterations: int = 20) -> DataFrame:
     """Rank all products sold by PageRank over the customers' steps from one product to the next."""
     edges = materialize(purchase_transitions(orders), "transitions")
-    sold = orders.select(F.col("product_id").alias("node"), F.lit(0).alias("weight"))
-    nodes = sold.union(edges.select("target", "weight")).groupBy("node").agg(F.sum("weight").alias("in_weight"))
-    return page_rank(materialize(nodes, "products"), edges, iterations).withColumnRenamed("node", "product_id")
+    ranked = page_rank(orders.select(F.col("product_id").alias("node")), edges, iterations)
+    return ranked.withColumnRenamed("node", "product_id")

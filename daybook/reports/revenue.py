@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import as_total, ratio, sum_amounts, sum_totals
 from daybook.functions.times import calendar_parts, month_start
+from daybook.operators.hot_keys import lookup
 from daybook.operators.metrics import regroup_sales, sales_by
 from daybook.operators.sequences import every_date
 
@@ -48,7 +49,7 @@ def calendar_rollup(orders: DataFrame) -> DataFrame:
 
 def revenue_by_geography(orders: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly trade from seller countries to customer cities. An unknown place is a null group."""
-    located = orders.join(sellers.select("seller_id", "country"), "seller_id", "left")
+    located = lookup(orders, sellers.select("seller_id", "country"), "seller_id", "left", spread_by=["order_id"])
     return (
         sales_by(located, month_start(), "country", "customer_id")
         .join(customers.select("customer_id", "city"), "customer_id", "left")

@@ -15,7 +15,7 @@ from daybook import schemas
 from daybook.functions.times import timestamp_literal
 from daybook.scratch import materialize
 from daybook.sources.frames import dates_frame
-from daybook.sources.http import Api
+from daybook.sources.http import Api, RequestFailed
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,12 @@ class Responses:
     outcomes: DataFrame
     records: DataFrame
 
+    def raise_if_failed(self) -> None:
+        """Raise the last error of a request that gave up, if any did."""
+        failure = self.outcomes.where(~F.col("fetched")).first()
+        if failure:
+            raise RequestFailed(failure.last_error, failure.message)
+
 
 def fetch(api: Api, requests: DataFrame, endpoint: str, params: Mapping[str, Column], schema: str) -> Responses:
     """Call an endpoint for each row of `requests`, now and once: the answers are stored, not re-fetched."""
@@ -50,9 +56,9 @@ def fetch(api: Api, requests: DataFrame, endpoint: str, params: Mapping[str, Col
     answers = materialize(_call(api, addressed.select("url").distinct(), schema), "responses")
 
     ends = answers.where(F.col("fetched").isNotNull()).select("url", "attempt", *_OUTCOME)
-    for failure in ends.where(~F.col("fetched")).toLocalIterator():
+    ended = materialize(addressed.join(ends, "url"), "outcomes")
+    for failure in ended.where(~F.col("fetched")).toLocalIterator():
         log.warning("gave up on %s after %d attempts: %s", failure.url, failure.attempt, failure.message)
-    ended = addressed.join(ends, "url")
     received = answers.where(F.col("fetched").isNull()).drop(*_OUTCOME)
     return Responses(
         outcomes=ended.select(*requests.columns, F.col("attempt").alias("attempts"), *_OUTCOME),

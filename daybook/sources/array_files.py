@@ -7,7 +7,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.scratch import materialize
@@ -23,14 +22,11 @@ _SMALL_FILE_BYTES = 64 * 1024
 def read_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
     """The records of all complete payload files, each with the `path` of its file.
 
-    A broken file gives no record at all. Fields are read as text and typed afterwards, so that one
-    value of a wrong type becomes null instead of taking its whole file along.
+    A file that is cut short, or that does not fit the declared schema, gives no record at all.
     """
-    fields = StructType.fromDDL(schemas.ORDER_PAYLOAD)
-    as_text = ", ".join(f"{name} string" for name in fields.names)
-    payloads = spark.read.load(f"{raw_location}/orders", "json", as_text, **_PAYLOAD_FILES, **_WHOLE_ARRAYS_ONLY)
-    typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields]
-    return payloads.select(F.col("_metadata.file_path").alias("path"), *typed).withColumnRenamed("date", "order_date")
+    reader = spark.read.schema(schemas.ORDER_PAYLOAD).options(**_PAYLOAD_FILES, **_WHOLE_ARRAYS_ONLY)
+    payloads = reader.json(f"{raw_location}/orders").select(F.col("_metadata.file_path").alias("path"), "*")
+    return payloads.withColumnRenamed("date", "order_date")
 
 
 def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:

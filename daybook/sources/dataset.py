@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import INPUTS
+from daybook.sources import files
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -31,6 +32,8 @@ class Dataset(Mapping[str, DataFrame]):
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Read a table's files as they appear, working off a backlog in batches of bounded size."""
+        if not files.exists(self.spark, f"{self.folder}/{name}.parquet"):
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
         reader = self.spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream accepts a single file only if it is named by a pattern, hence the braces.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

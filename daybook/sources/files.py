@@ -22,6 +22,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def any_file_in(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's files, if it has any."""
+    system, location = _locate(spark, folder)
+    children = system.listStatusIterator(location)
+    return children.next().getPath().toString() if children.hasNext() else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder unless it is there, and return its full URI."""
     system, location = _locate(spark, folder)

@@ -16,8 +16,9 @@ from daybook.sources import files
 from daybook.sources.dataset import BYTES_PER_BATCH
 from daybook.sources.tables import PlainTable
 
-LANDED_RECORD = f"landing string, delivery_id bigint, {schemas.ORDER_RECORD}"
-RECEIPT = f"landing string, {schemas.DELIVERY}, records bigint"
+_RECORD = f"landing string, delivery_id bigint, {schemas.ORDER_RECORD}"
+_RECEIPT = f"landing string, {schemas.DELIVERY}, records bigint"
+LANDED_LINE = f"{_RECEIPT}, {schemas.ORDER_RECORD}"
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,11 @@ class LandingZone:
         receipts = deliveries.join(counts, "delivery_id", "left").fillna({"records": 0})
 
         folder = f"{self.location}/{name}"
-        PlainTable(self.spark, f"{folder}/records", LANDED_RECORD, "json").append(
+        PlainTable(self.spark, f"{folder}/records", _RECORD, "json").append(
             records.drop("run_date").join(deliveries, "delivery_id")
         )
         # The receipts, one row per delivery, share a file so that the stream sees them together.
-        PlainTable(self.spark, f"{folder}/receipts", RECEIPT, "json").append(receipts.repartition(1))
+        PlainTable(self.spark, f"{folder}/receipts", _RECEIPT, "json").append(receipts.repartition(1))
 
     def stream(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """All landed lines as a stream. Receipts are those whose `records` is not null."""
@@ -47,7 +48,7 @@ class LandingZone:
         return self.spark.readStream.load(
             self.location,
             "json",
-            f"{RECEIPT}, {schemas.ORDER_RECORD}",
+            LANDED_LINE,
             recursiveFileLookup=True,
             maxBytesPerTrigger=bytes_per_batch,
         )

@@ -25,11 +25,11 @@ class RawZone:
     def _orders(self) -> DatedTable:
         return DatedTable(self.spark, f"{self.location}/orders", f"dt date, {schemas.ORDER_PAYLOAD}", "json")
 
-    def archive_orders(self, deliveries: DataFrame, records: DataFrame) -> int:
+    def archive_orders(self, deliveries: DataFrame, records: DataFrame) -> None:
         """Replace each run date's folder by the unchecked records of its one delivery, even by none."""
-        payloads = records.join(deliveries.select("delivery_id", "run_date"), "delivery_id")
+        payloads = records.drop("run_date").join(deliveries.select("delivery_id", "run_date"), "delivery_id")
         payloads = payloads.withColumnsRenamed({"run_date": "dt", "order_date": "date"})
-        return self._orders.replace_dates(payloads, distinct_dates(deliveries, "run_date"))
+        self._orders.replace_dates(payloads, distinct_dates(deliveries, "run_date"))
 
     def read_orders(self, run_dates: Iterable[date] | None = None) -> DataFrame:
         """The archived records of some run dates or of all, each with its run date as `dt`."""

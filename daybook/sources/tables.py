@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,10 +92,11 @@ class SnapshotTable(Table):
         self._copy_into_place()
         return self.spark.read.load(self._standby, self.format, changed.schema)
 
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Add `rows`, in place of all stored rows that share a key with them."""
+    def upsert(self, rows: DataFrame, key: list[str], replacing: DataFrame | None = None) -> None:
+        """Add `rows` in place of all stored rows that share a key with them, or else with `replacing`."""
         rows = self._by_name(rows)
-        self.update(lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
+        replaced = (rows if replacing is None else replacing).select(key)
+        self.update(lambda stored: stored.join(replaced, key, "left_anti").unionByName(rows))
 
     @property
     def _standby(self) -> str:
@@ -119,6 +120,7 @@ class DatedTable(Table):
     """A table with one folder per date, so that a date can be read or replaced on its own."""
 
     date_column: str = "dt"
+    few_rows_per_date: bool = False
 
     def dates(self) -> set[date]:
         """The dates that have a folder, including those that were emptied."""
@@ -139,28 +141,27 @@ class DatedTable(Table):
             touched = touched.union(holders.select(self.date_column))
         return distinct_dates(touched, self.date_column)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> int:
-        """Replace every date that occurs in `rows`, and return the number of rows written.
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+        """Replace every date that occurs in `rows`, and empty those of `dates` that do not occur.
 
-        Those of `dates` that have no rows are emptied. All other dates are left untouched.
+        All other dates are left untouched. `rows` may be derived from the table itself.
         """
-        written = Observation()
-        (
-            self._by_name(rows)
-            # Rebalancing gives a small date one file and spreads a large one over many tasks.
-            .hint("rebalance", self.date_column)
-            .observe(written, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
-            .write.save(self.path, self.format, "overwrite", self.date_column, partitionOverwriteMode="dynamic")
-        )
-        without_rows = set(dates).difference(written.get["dates"])
-        if without_rows:
-            self._empty(without_rows & self.dates())
-        return written.get["rows"]
+        # Spark's overwrite passes over a date without rows. An old file that outlives it gives one away.
+        folders = [self._folder(day) for day in self.dates().intersection(dates)]
+        old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
+
+        writer = self._spread(self._by_name(rows)).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, self.format, "overwrite", self.date_column)
+
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                self._load([]).drop(self.date_column).write.save(folder, self.format, "overwrite")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
-    def _empty(self, dates: set[date]) -> None:
-        nothing = self._load([]).drop(self.date_column)
-        for day in dates:
-            nothing.write.save(self._folder(day), self.format, "overwrite")
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Give a small date one file and a large one many. Tiny dates still must not all fall to one task."""
+        if self.few_rows_per_date:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
+        return rows.hint("rebalance", self.date_column)

@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.scratch import cached
+from daybook.session import temporary_settings
 from daybook.sources import files
 from daybook.sources.frames import distinct_dates
 from daybook.sources.tables import SnapshotTable, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state may outgrow the heap. RocksDB keeps it on disk and uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -41,20 +48,12 @@ class StreamJob(ABC):
         """The stored result as it stands."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for input at the interval `every`, such as '1 minute', or else work off what is there.
-
-        State is kept in RocksDB, since without a watermark it may outgrow the executors' heap.
-        """
+        """Look for input at the interval `every`, such as '1 minute', or else work off what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
         # A stream copies the session's settings when it starts, so the session can have its own back.
-        conf = stream.sparkSession.conf
-        provider = conf.get(_STATE_STORE)
-        conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.location}/progress")
-        finally:
-            conf.set(_STATE_STORE, provider)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off the input that has arrived since the last run, and return the result."""
@@ -68,12 +67,15 @@ class BatchTable(Table):
 
     section: str | None = None
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows in place of any that an earlier try of the batch stored."""
+    def write(self, rows: DataFrame, batch_id: int, regroup: bool = True) -> None:
+        """Store a batch's rows in place of any that an earlier try of the batch stored.
+
+        `regroup` shuffles them by section, which is not needed if each task holds few sections.
+        """
         rows = self._by_name(rows.withColumn("batch_id", F.lit(batch_id)))
-        folders = [self.section, "batch_id"] if self.section else ["batch_id"]
-        if self.section:
+        if self.section and regroup:
             rows = rows.hint("rebalance", self.section)
+        folders = [self.section, "batch_id"] if self.section else ["batch_id"]
         rows.write.save(self.path, self.format, "overwrite", folders, partitionOverwriteMode="dynamic")
 
     def read_sections(self, sections: Iterable[object]) -> DataFrame:

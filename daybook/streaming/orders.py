@@ -10,7 +10,6 @@ from daybook.operators.metrics import name_sellers, regroup_sales, sales_by, top
 from daybook.operators.orders import delivered_orders
 from daybook.operators.quality import ORDER_RULES, Rule, offending_rows
 from daybook.operators.ranking import latest_per_key
-from daybook.scratch import cached
 from daybook.sources.frames import distinct_dates
 from daybook.sources.tables import SnapshotTable
 from daybook.streaming.batches import BatchTable, StreamJob, add_counts, first_seen

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from daybook.operators.quality import ORDER_RULES, Rule
 from daybook.plans.refresh import refresh_warehouse
-from daybook.scratch import cached, materialize
-from daybook.sources.landing import LANDED_RECORD, RECEIPT
-from daybook.sources.tables import SnapshotTable
+from daybook.scratch import materialize
+from daybook.sources.landing import LANDED_LINE
 from daybook.streaming.batches import BatchTable, StreamJob
 from daybook.warehouse import Warehouse
 
+# The inbox has a tray for the records of each landing, and this one for all receipts.
+_RECEIPTS = "receipts"
+
 
 class LiveRefresh(StreamJob):
     """Reads `LandingZone.stream` and runs the warehouse refresh on each delivery once all of it has arrived.
@@ -33,18 +35,18 @@ class LiveRefresh(StreamJob):
     ):
         super().__init__(f"{warehouse.location}/ops/live_refresh")
         self.warehouse, self.feeds, self.today, self.rules = warehouse, feeds, today, rules
-        self.records = BatchTable(warehouse.spark, f"{self.location}/records", f"{LANDED_RECORD}, batch_id bigint", section="landing")
-        self.receipts = SnapshotTable(warehouse.spark, f"{self.location}/receipts", RECEIPT)
+        filed = f"{LANDED_LINE}, tray string, batch_id bigint"
+        self.inbox = BatchTable(warehouse.spark, f"{self.location}/inbox", filed, section="tray")
 
     def apply(self, landed: DataFrame, batch_id: int) -> None:
-        with cached(landed):
-            self.records.write(landed.where(F.isnull("records")), batch_id)
-            self.receipts.upsert(landed.where(F.isnotnull("records")), ["landing", "delivery_id"])
+        tray = F.when(F.isnull("records"), F.col("landing")).otherwise(_RECEIPTS)
+        self.inbox.write(landed.withColumn("tray", tray), batch_id, regroup=False)
 
-        waiting = self.receipts.read().join(self.warehouse.delivery_log.read(), "delivery_id", "left_anti")
-        records = self.records.read_sections(row.landing for row in waiting.select("landing").distinct().collect())
+        done = self.warehouse.delivery_log.read()
+        waiting = self.inbox.read_sections([_RECEIPTS]).join(done, "delivery_id", "left_anti")
+        records = self.inbox.read_sections(row.landing for row in waiting.select("landing").distinct().collect())
         ready = materialize(_ready(waiting, records), "receipts")
-        records = records.join(ready, ["landing", "delivery_id"], "left_semi").drop("landing")
+        records = records.join(ready, ["landing", "delivery_id"], "left_semi")
         refresh_warehouse(self.warehouse, ready, records, self.feeds, today=self.today, rules=self.rules)
 
     def result(self) -> DataFrame:

@@ -69,7 +69,8 @@ class Warehouse:
 
     def metrics(self, name: str) -> DatedTable:
         """The daily, seller, category or customer metrics."""
-        return DatedTable(self.spark, f"{self.location}/analytics/{name}_metrics", METRICS[name])
+        path = f"{self.location}/analytics/{name}_metrics"
+        return DatedTable(self.spark, path, METRICS[name], few_rows_per_date=name != "seller")
 
     def quarantine(self, dimension: str) -> DatedTable:
         """The snapshot records that a dimension could not take."""
