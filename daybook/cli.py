@@ -17,10 +17,13 @@ from daybook.plans.daily import run_daily
 from daybook.plans.dimensions import build_dimensions
 from daybook.plans.ingest import ingest_orders, release_delivery
 from daybook.plans.refresh import refresh_warehouse
+from daybook.plans.reload import archived_payloads, reload_payloads, uploaded_payloads
 from daybook.plans.setup import create_tables, load_history, sync_catalog, table_sizes
 from daybook.plans.site import SiteLake, copy_source_tables, load_event_files, load_hourly_metrics
 from daybook.queries.index import all_queries
 from daybook.session import build_session
+from daybook.sources.api import fetch_hourly_metrics
+from daybook.sources.database import read_database_table
 from daybook.sources.dataset import Dataset
 from daybook.sources.event_files import read_event_files
 from daybook.sources.frames import dates_frame
@@ -42,7 +45,7 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> bool:
     """Fetch the run dates from the API and refresh the whole warehouse."""
-    report = run_daily(warehouse, Api(args.api, os.environ.get(TOKEN_VARIABLE)), args.dates, rules=args.rule)
+    report = run_daily(warehouse, _api(args), args.dates, rules=args.rule)
     print(report)
     return report.needs_attention
 
@@ -51,7 +54,9 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
     """Ingest a dataset's new deliveries, then refresh the dimensions and metrics."""
     data = Dataset(warehouse.spark, args.data)
     deliveries, records = data["order_deliveries"], data["order_feed"]
-    report = refresh_warehouse(warehouse, deliveries, records, data, today=args.today, run_dates=args.dates, rules=args.rule)
+    report = refresh_warehouse(
+        warehouse, deliveries, records, data, today=args.today, run_dates=args.dates, rules=args.rule
+    )
     print(report)
     return report.needs_attention
 
@@ -66,6 +71,15 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> bool:
     return report.needs_attention
 
 
+def _reload(warehouse: Warehouse, args: Namespace) -> bool:
+    """Put raw payloads through the gate again: those of the archive, or uploaded JSON array files."""
+    payloads = uploaded_payloads(warehouse.spark, args.uploads) if args.uploads else archived_payloads(warehouse.raw)
+    report = reload_payloads(warehouse, payloads, today=args.today, run_dates=args.dates, rules=args.rule)
+    sync_catalog(warehouse)
+    print(report)
+    return report.needs_attention
+
+
 def _dimensions(warehouse: Warehouse, args: Namespace) -> None:
     """Upsert a dataset's snapshots and add the run dates to the date dimension."""
     run_dates = dates_frame(warehouse.spark, args.dates or [args.today])
@@ -103,12 +117,22 @@ def _release(warehouse: Warehouse, args: Namespace) -> None:
     release_delivery(warehouse, args.delivery_id)
 
 
-def _site(spark: SparkSession, args: Namespace) -> None:
-    """Load a dataset's users, events, event files and hourly figures into a lake."""
-    data, lake = Dataset(spark, args.data), SiteLake(spark, args.lake)
-    copy_source_tables(lake, data["app_users"], data["app_events"])
-    load_event_files(lake, read_event_files(spark, args.event_files) if args.event_files else data["event_csv_lines"])
-    load_hourly_metrics(lake, data["hourly_metrics"])
+def _load_events(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of daily event files into a lake."""
+    load_event_files(SiteLake(spark, args.lake), read_event_files(spark, args.event_files))
+
+
+def _copy_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy the operational users and events into a lake."""
+    users, events = (read_database_table(spark, args.jdbc_url, f"{args.schema}.{name}") for name in ("users", "events"))
+    copy_source_tables(SiteLake(spark, args.lake), users, events)
+
+
+def _load_hourly(spark: SparkSession, args: Namespace) -> bool:
+    """Fetch the run dates' hourly site figures from the API into a lake."""
+    responses = fetch_hourly_metrics(spark, _api(args), args.dates or [args.today], utc_now())
+    responses.raise_if_failed()
+    return load_hourly_metrics(SiteLake(spark, args.lake), responses.records) > 0
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -120,6 +144,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _api(args: Namespace) -> Api:
+    return Api(args.api, os.environ.get(TOKEN_VARIABLE))
+
+
 def _date_span(text: str) -> list[date]:
     first, _, last = text.partition("..")
     dates = date_range(date.fromisoformat(first), date.fromisoformat(last or first))
@@ -151,10 +179,13 @@ def _options() -> dict[str, dict]:
             "help": "a further quality rule, as SQL that is true for a bad order",
         },
         "--sql-rules": {"required": True, "help": "JSON array of objects with rule_no, rule_name and rule_sql"},
+        "--uploads": {"help": "raw zone of JSON array files to read instead of the warehouse's own archive"},
         "--landing": {"required": True, "help": "location of the landing zone"},
         "--every": {"help": "keep running and look at this interval, such as '1 minute'"},
         "--lake": {"required": True, "help": "location of the site tables"},
-        "--event-files": {"help": "folder of CSV files to load instead of the dataset's lines"},
+        "--event-files": {"required": True, "help": "folder of files named events_<yyyy-MM-dd>.csv"},
+        "--jdbc-url": {"required": True, "help": "the operational database"},
+        "--schema": {"default": "source", "help": "its schema that holds the tables users and events"},
         "--output": {"help": "new folder for the result as Parquet (default: print the first rows)"},
         "delivery_id": {"type": int},
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -167,12 +198,15 @@ _COMMANDS = {
     "daily": (_daily, [*_WAREHOUSE, "--api", "--dates", "--rule"]),
     "refresh": (_refresh, [*_WAREHOUSE, "--data", "--dates", "--today", "--rule"]),
     "ingest": (_ingest, [*_WAREHOUSE, "--data", "--dates", "--today", "--rule"]),
+    "reload": (_reload, [*_WAREHOUSE, "--uploads", "--dates", "--today", "--rule"]),
     "dimensions": (_dimensions, [*_WAREHOUSE, "--data", "--dates", "--today"]),
     "aggregate": (_aggregate, [*_WAREHOUSE, "--dates", "--today"]),
     "watch": (_watch, [*_WAREHOUSE, "--data", "--landing", "--every", "--rule"]),
     "check": (_check, [*_WAREHOUSE, "--sql-rules", "--dates", "--today"]),
     "release": (_release, [*_WAREHOUSE, "delivery_id"]),
-    "site": (_site, ["--data", "--lake", "--event-files"]),
+    "load-events": (_load_events, ["--lake", "--event-files"]),
+    "copy-database": (_copy_database, ["--lake", "--jdbc-url", "--schema"]),
+    "load-hourly": (_load_hourly, ["--lake", "--api", "--dates", "--today"]),
     "query": (_query, ["name", "--data", "--output"]),
 }
 

@@ -3,12 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CSV_HEADER = "id,user_id,event_type,page,duration_ms,device,created_at"
-CSV_SCHEMA = """id bigint, user_id bigint, event_type string, page string, duration_ms bigint,
-    device string, created_at timestamp_ntz"""
-_CSV_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+# The fields of an event line, in order, with their types.
+CSV_FIELDS = {
+    "id": "bigint",
+    "user_id": "bigint",
+    "event_type": "string",
+    "page": "string",
+    "duration_ms": "bigint",
+    "device": "string",
+    "created_at": "timestamp_ntz",
+}
+CSV_HEADER = ",".join(CSV_FIELDS)
+CSV_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CSV_FIELDS.items())
 
-# The seven RFC 4180 fields of an event line. Possessive quantifiers keep long lines linear.
+# The shape of a valid line under RFC 4180. Possessive quantifiers keep long lines linear.
 _DIGITS = "[0-9]{1,18}"
 _TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _NUMBER = f'(?:{_DIGITS}|"{_DIGITS}")'
@@ -23,13 +31,24 @@ _PAYLOAD_MEMBERS = "struct<page: string, device: string, duration_ms: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_event_line(line: Column) -> Column:
-    """Decode a CSV line into a struct of `CSV_SCHEMA` whose `created_at` is null if the line is invalid.
+def split_event_line(line: Column) -> Column:
+    """The seven fields of a line, still quoted; null unless the line has the shape of an event.
 
-    Spark's CSV parser forgives stray quotes, signs and wrong field counts, so the line's shape is
-    checked first. The parser then only has to reject days that no calendar has.
+    Spark's `from_csv` would not do: it forgives stray quotes and wrong field counts, and a line
+    holding U+FFFF spoils the lines parsed after it.
     """
-    return F.from_csv(F.when(line.rlike(rf"\A{_CSV_LINE}\z"), line), CSV_SCHEMA, _CSV_OPTIONS)
+    well_formed = F.when(line.rlike(rf"\A{_CSV_LINE}\z"), F.concat(line, F.lit(",")))
+    return F.regexp_extract_all(well_formed, F.lit(f"({_TEXT_OR_EMPTY}),"), 1)
+
+
+def typed_event_fields(fields: Column) -> dict[str, Column]:
+    """Unquote and type the result of `split_event_line`. Empty fields and impossible dates become null."""
+
+    def typed(field: Column, kind: str) -> Column:
+        unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field).try_cast(kind)
+
+    return {name: typed(F.get(fields, place), kind) for place, (name, kind) in enumerate(CSV_FIELDS.items())}
 
 
 def payload_objects(payload: Column) -> Column:

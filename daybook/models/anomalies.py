@@ -17,6 +17,7 @@ _PRIOR_ORDERS = 3
 _MIN_PRICE_SPREAD = 0.25
 _MIN_QUANTITY_SPREAD = 0.5
 _QUARTILES_APART_IN_SD = 1.349
+_ORDER_COLUMNS = ["order_id", "dt", "customer_id", "product_id", "quantity", "total_amount"]
 
 
 def anomaly_scores(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -49,7 +50,7 @@ def anomaly_scores(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
     compared = lookup(orders, products, "product_id", spread_by=["order_id"])
     compared = lookup(compared, customers, "customer_id", spread_by=["order_id"], keys_like=orders)
     scored = compared.select(
-        *["order_id", "dt", "customer_id", "product_id", "quantity", "total_amount"],
+        *_ORDER_COLUMNS,
         F.exp("usual_log_price").alias("usual_unit_price"),
         F.exp(usual_log_quantity).alias("usual_quantity"),
         ((F.col("log_price") - F.col("usual_log_price")) / F.col("price_spread")).alias("price_score"),

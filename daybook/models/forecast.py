@@ -61,7 +61,8 @@ def _weekday_factors(open_days: DataFrame) -> DataFrame:
         )
     )
     trend = F.col("line.level") + F.col("line.slope") * F.col("t")
-    return open_days.withColumn("line", line.scalar()).groupBy("weekday").agg(F.median(ratio("revenue", trend)).alias("factor"))
+    factor = F.median(ratio("revenue", trend)).alias("factor")
+    return open_days.withColumn("line", line.scalar()).groupBy("weekday").agg(factor)
 
 
 def backtest(orders: DataFrame, products: DataFrame, horizon_days: int = 14) -> DataFrame:

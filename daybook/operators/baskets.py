@@ -47,7 +47,8 @@ class Baskets:
         pairs found elsewhere. So the largest baskets are never expanded, and the counts stay exact.
         Other large baskets are paired block by block, over many tasks.
         """
-        items = _with_baskets_set_aside(self.items.where(F.col("buyers") >= min_buyers), min_buyers - 1, items_per_block)
+        frequent = self.items.where(F.col("buyers") >= min_buyers)
+        items = _with_baskets_set_aside(frequent, min_buyers - 1, larger_than=items_per_block)
         blocks = F.ceil(F.col("size") / items_per_block)
         left = items.where(~F.col("is_aside")).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         right = items.withColumn("block", F.pmod(F.xxhash64("item"), blocks))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.events import CSV_HEADER, parse_event_line, payload_objects, whole_number
+from daybook.functions.events import CSV_HEADER, payload_objects, split_event_line, typed_event_fields, whole_number
 from daybook.operators.hot_keys import lookup
 from daybook.operators.ranking import latest_per_key
 
@@ -12,9 +12,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven typed event fields and `valid` to each line but headers and empty ones. Works on streams."""
     return (
         lines.where(~F.col("line_text").isin("", CSV_HEADER))
-        # As a generator, `inline` keeps later filters from parsing each line a second time.
-        .select("*", F.inline(F.array(parse_event_line(F.col("line_text")))))
+        # Exploding an array of one keeps later filters from splitting each line a second time.
+        .withColumn("fields", F.explode(F.array(split_event_line(F.col("line_text")))))
+        .withColumns(typed_event_fields(F.col("fields")))
         .withColumn("valid", F.col("created_at").isNotNull())
+        .drop("fields")
     )
 
 

@@ -74,7 +74,5 @@ def enrich_orders(orders: DataFrame, sellers: DataFrame, products: DataFrame) ->
     products = products.select("product_id", F.col("name").alias("product_name"), "category", "base_price")
     enriched = lookup(orders, sellers, "seller_id", spread_by=["order_id"])
     enriched = lookup(enriched, products, "product_id", spread_by=["order_id"], keys_like=orders)
-    return enriched.select(
-        *["order_id", "dt", "seller_id", "customer_id", "product_id", "quantity", "total_amount", "status"],
-        *["seller_name", "country", "product_name", "category", "base_price"],
-    )
+    order = ["order_id", "dt", "seller_id", "customer_id", "product_id", "quantity", "total_amount", "status"]
+    return enriched.select(*order, "seller_name", "country", "product_name", "category", "base_price")

@@ -5,18 +5,16 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook import schemas
 from daybook.functions.times import utc_now
 from daybook.operators.dimensions import CUSTOMERS, FED_DIMENSIONS, Dimension
 from daybook.operators.quality import ORDER_RULES, Rule
-from daybook.plans.ingest import ingest_orders
+from daybook.plans.ingest import ingest_orders, new_deliveries
 from daybook.plans.refresh import RefreshReport, due_for_refresh, refresh_due_dates
 from daybook.plans.setup import create_tables
+from daybook.scratch import materialize
 from daybook.session import concurrently
 from daybook.sources.api import fetch_orders, fetch_snapshot
-from daybook.sources.frames import local_frame
 from daybook.sources.http import Api
 from daybook.sources.raw_zone import RawZone
 from daybook.warehouse import Warehouse
@@ -38,9 +36,9 @@ def run_daily(
     """
     now = now or utc_now()
     create_tables(warehouse)
-    responses = fetch_orders(api, _new_deliveries(warehouse, [now.date()] if run_dates is None else run_dates))
-    fetched = responses.outcomes.where("fetched")
-    ingest = ingest_orders(warehouse, fetched, responses.records, today=now.date(), rules=rules, now=now)
+    responses = fetch_orders(api, new_deliveries(warehouse, [now.date()] if run_dates is None else run_dates))
+    fetched, records = responses.outcomes.where("fetched"), materialize(responses.records, "orders")
+    ingest = ingest_orders(warehouse, fetched, records, today=now.date(), rules=rules, now=now)
 
     nothing_due = due_for_refresh(warehouse).isEmpty()
     feeds = {} if nothing_due else extract_snapshots(warehouse.raw, api, now.date(), customer_limit)
@@ -53,15 +51,11 @@ def extract_snapshots(raw: RawZone, api: Api, day: date, customer_limit: int | N
     """Land the API's sellers, customers and products as the snapshots of `day`, and return them by feed."""
 
     def extract(dimension: Dimension) -> tuple[str, DataFrame]:
-        responses = fetch_snapshot(raw.spark, api, dimension.name, day, customer_limit if dimension is CUSTOMERS else None)
+        limit = customer_limit if dimension is CUSTOMERS else None
+        responses = fetch_snapshot(raw.spark, api, dimension.name, day, limit)
         responses.raise_if_failed()
         landed = raw.snapshots(dimension.name)
         landed.replace_dates(responses.records, [day])
         return dimension.feed, landed.read_dates([day])
 
     return dict(concurrently(raw.spark, *[partial(extract, dimension) for dimension in FED_DIMENSIONS]))
-
-
-def _new_deliveries(warehouse: Warehouse, run_dates: Iterable[date]) -> DataFrame:
-    last_id = warehouse.delivery_log.read().select(F.zeroifnull(F.max("delivery_id"))).first()[0]
-    return local_frame(warehouse.spark, enumerate(sorted(set(run_dates)), start=last_id + 1), schemas.DELIVERY)

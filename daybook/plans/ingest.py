@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook import schemas
 from daybook.functions.times import timestamp_literal, utc_now
 from daybook.operators.gate import PASS, REJECTED, blocking_rows, judge_deliveries
 from daybook.operators.orders import apply_deliveries, delivered_orders, last_deliveries
@@ -22,7 +23,7 @@ from daybook.operators.ownership import delivery_claims
 from daybook.operators.quality import ORDER_RULES, Rule, quality_report
 from daybook.scratch import materialize
 from daybook.session import concurrently
-from daybook.sources.frames import distinct_dates
+from daybook.sources.frames import distinct_dates, local_frame
 from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,6 +85,12 @@ def ingest_orders(
     return IngestReport(promoted_dates, blocked, archive_error)
 
 
+def new_deliveries(warehouse: Warehouse, run_dates: Iterable[date]) -> DataFrame:
+    """One delivery for each run date, numbered on from the last one that the warehouse has seen."""
+    last_id = warehouse.delivery_log.read().select(F.zeroifnull(F.max("delivery_id"))).first()[0]
+    return local_frame(warehouse.spark, enumerate(sorted(set(run_dates)), start=last_id + 1), schemas.DELIVERY)
+
+
 def load_staging(warehouse: Warehouse, verdicts: DataFrame, orders: DataFrame) -> None:
     """Apply the deliveries that were not rejected to the staging table, rewriting only the dates they touch."""
     staging, accepted = warehouse.staging, _accepted(verdicts)
@@ -138,7 +145,9 @@ def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
     return newest.join(deliveries, "delivery_id", "left_semi")
 
 
-def _judge(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Sequence[Rule]) -> DataFrame:
+def _judge(
+    warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Sequence[Rule]
+) -> DataFrame:
     # A run that was cut short may have stored rows of these very deliveries, which must not count twice.
     claims, still_blocking = (
         stored.join(deliveries, "delivery_id", "left_anti")

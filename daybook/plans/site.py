@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook import schemas
 from daybook.functions.events import CSV_SCHEMA
 from daybook.operators.events import file_events, flatten_payloads, parse_lines, with_users
 from daybook.operators.traffic import hourly_grid, is_known_reading
+from daybook.schemas import INPUTS
 from daybook.scratch import materialize
 from daybook.session import concurrently
 from daybook.sources.tables import DatedTable, PlainTable, SnapshotTable
@@ -28,11 +28,13 @@ class SiteLake:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.file_events = DatedTable(spark, f"{location}/file_events", _FILE_EVENTS)
-        self.bad_lines = SnapshotTable(spark, f"{location}/bad_lines", schemas.INPUTS["event_csv_lines"])
-        self.users = PlainTable(spark, f"{location}/users", schemas.INPUTS["app_users"])
+        self.bad_lines = SnapshotTable(spark, f"{location}/bad_lines", INPUTS["event_csv_lines"])
+        self.users = PlainTable(spark, f"{location}/users", INPUTS["app_users"])
         self.events = PlainTable(spark, f"{location}/events", _EVENTS)
-        self.hourly = DatedTable(spark, f"{location}/hourly", _HOURLY, date_column="metric_date", few_rows_per_date=True)
-        self.unknown_readings = SnapshotTable(spark, f"{location}/unknown_readings", schemas.INPUTS["hourly_metrics"])
+        self.hourly = DatedTable(
+            spark, f"{location}/hourly", _HOURLY, date_column="metric_date", few_rows_per_date=True
+        )
+        self.unknown_readings = SnapshotTable(spark, f"{location}/unknown_readings", INPUTS["hourly_metrics"])
 
 
 def load_event_files(lake: SiteLake, lines: DataFrame) -> None:

@@ -15,6 +15,9 @@ from daybook.warehouse import Warehouse
 # The day on which the queries judge dates unless given another. It is fixed so that results repeat.
 TODAY = date(2025, 6, 30)
 
+# The first and the last of the days that are reported on by default even if they have no orders.
+REPORTING_PERIOD = (date(2025, 1, 1), date(2025, 4, 30))
+
 
 def trial_warehouse(spark: SparkSession, catalog_prefix: str | None = None) -> Warehouse:
     """An empty warehouse that lasts until the application ends."""

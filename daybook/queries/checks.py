@@ -32,7 +32,9 @@ def judge_all(data: Dataset, today: date) -> DataFrame:
     return materialize(judge_deliveries(data["order_deliveries"], _delivered(data), claims, today), "verdicts")
 
 
-def dq_report(spark: SparkSession, data_dir: str, today: date = TODAY, rules: Sequence[quality.Rule] = quality.ORDER_RULES) -> DataFrame:
+def dq_report(
+    spark: SparkSession, data_dir: str, today: date = TODAY, rules: Sequence[quality.Rule] = quality.ORDER_RULES
+) -> DataFrame:
     """Every rule's status and violation count for each delivery on its own."""
     data = Dataset(spark, data_dir)
     return quality.quality_report(quality.check_deliveries(data["order_deliveries"], _delivered(data), rules, today))
@@ -50,8 +52,8 @@ def dq_gate(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFram
 def dq_offending_rows(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The records behind each failed rule, for the source to correct."""
     offences = quality.offending_rows(_delivered(Dataset(spark, data_dir)), quality.ORDER_RULES, today)
-    order_date = F.col("dt").alias("order_date")
-    return offences.select("delivery_id", "run_date", "rule_name", "order_id", order_date, "quantity", "total", "status")
+    record = ["order_id", F.col("dt").alias("order_date"), "quantity", "total", "status"]
+    return offences.select("delivery_id", "run_date", "rule_name", *record)
 
 
 def dq_sql_rule(spark: SparkSession, data_dir: str) -> DataFrame:

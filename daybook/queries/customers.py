@@ -47,4 +47,5 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_user_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site account with the customers that share its email address, and their orders and revenue."""
     data = Dataset(spark, data_dir)
-    return customers.match_site_users(data["app_users"], CUSTOMERS.current(data["customer_feed"]), data["order_history"])
+    current = CUSTOMERS.current(data["customer_feed"])
+    return customers.match_site_users(data["app_users"], current, data["order_history"])

@@ -10,9 +10,8 @@ from daybook.functions.times import date_range, timestamp_literal, utc_now
 from daybook.operators.dimensions import CUSTOMERS, FED_DIMENSIONS, PRODUCTS, SELLERS, Dimension
 from daybook.operators.orders import ORDER_COLUMNS, delivered_orders
 from daybook.plans import aggregates, dimensions, ingest, refresh, setup
-from daybook.queries import TODAY, trial_warehouse
+from daybook.queries import REPORTING_PERIOD, TODAY, trial_warehouse
 from daybook.queries.checks import judge_all
-from daybook.queries.sales import REPORTING_PERIOD
 from daybook.sources.dataset import Dataset
 from daybook.sources.frames import distinct_dates, stack
 
@@ -51,13 +50,15 @@ def dimensions_build_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions.build_dimensions(warehouse, data, data["order_deliveries"].select(F.col("run_date").alias("dt")))
 
     def members(name: str, key: str) -> DataFrame:
-        stored = warehouse.dimension(name).read()
-        return stored.select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("member_id"), "*").drop(key)
+        member_id = F.col(key).cast("string").alias("member_id")
+        return warehouse.dimension(name).read().select(F.lit(name).alias("dimension"), member_id, "*").drop(key)
 
     return stack([members(each.name, each.key) for each in FED_DIMENSIONS] + [members("date", "dt")])
 
 
-def analytics_aggregate_daily(spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD) -> DataFrame:
+def analytics_aggregate_daily(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD
+) -> DataFrame:
     """The rows of all four metric tables, built for every date with orders or within `period`."""
     data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
     orders = data["order_history"]
@@ -67,13 +68,12 @@ def analytics_aggregate_daily(spark: SparkSession, data_dir: str, period: tuple[
 
     members = {"daily": F.lit(""), "seller": F.col("seller_id"), "category": F.col("category"), "customer": F.lit("")}
     tables = [
-        warehouse.metrics(name).read().withColumnRenamed("gmv", "revenue").withColumns({"metrics_table": F.lit(name), "member": member})
+        warehouse.metrics(name).read().withColumns({"metrics_table": F.lit(name), "member": member})
         for name, member in members.items()
     ]
-    return stack(tables).select(
-        *["metrics_table", "dt", "member", "seller_name", "orders_count", "total_quantity"],
-        *["revenue", "avg_order_value", "active_customers"],
-    )
+    rows = stack(table.withColumnRenamed("gmv", "revenue") for table in tables)
+    measures = ["orders_count", "total_quantity", "revenue", "avg_order_value", "active_customers"]
+    return rows.select("metrics_table", "dt", "member", "seller_name", *measures)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

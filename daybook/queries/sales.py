@@ -8,13 +8,11 @@ from daybook.functions.times import date_range
 from daybook.models import anomalies, forecast
 from daybook.operators import metrics
 from daybook.operators.dimensions import CUSTOMERS, PRODUCTS, SELLERS
+from daybook.queries import REPORTING_PERIOD
 from daybook.reports import estimates, revenue, sellers
 from daybook.sources.dataset import Dataset
 from daybook.sources.frames import dates_frame
 
-# The first and last of the days that are reported on even if they have no orders.
-REPORTING_PERIOD = (date(2025, 1, 1), date(2025, 4, 30))
-
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's orders, units, gross merchandise value and average order."""

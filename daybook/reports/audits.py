@@ -64,9 +64,10 @@ def off_date_orders(deliveries: DataFrame, records: DataFrame, history: DataFram
     )
     proper = history.select("order_id").union(orders.where("on_date").select("order_id"))
     recovered = proper.distinct().withColumn("recovered", F.lit(True))
+    days_late = F.datediff("run_date", "dt").alias("days_late")
     return (
         misdated.join(recovered, "order_id", "left")
-        .groupBy("delivery_id", F.col("dt").alias("order_date"), "run_date", F.datediff("run_date", "dt").alias("days_late"))
+        .groupBy("delivery_id", F.col("dt").alias("order_date"), "run_date", days_late)
         .agg(
             F.sum("records").alias("records"),
             F.zeroifnull(F.sum("total")).cast("decimal(26,4)").alias("total_sum"),

@@ -45,10 +45,9 @@ def order_value_quantiles(orders: DataFrame, products: DataFrame, rank_error: fl
     """The median, 90th and 99th percentile of order amounts per month and current category."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("total_amount", list(quantiles.values()), int(1 / rank_error))
-    return (
-        lookup(orders, products.select("product_id", "category"), "product_id", "left", spread_by=["order_id"])
-        .groupBy(month_start(), "category")
-        .agg(F.count("*").alias("orders_count"), *[estimates[place].alias(name) for place, name in enumerate(quantiles)])
+    labelled = lookup(orders, products.select("product_id", "category"), "product_id", "left", spread_by=["order_id"])
+    return labelled.groupBy(month_start(), "category").agg(
+        F.count("*").alias("orders_count"), *[estimates[place].alias(name) for place, name in enumerate(quantiles)]
     )
 
 
@@ -69,6 +68,6 @@ def feed_profile(records: DataFrame, batch: str = "delivery_id") -> DataFrame:
             _distinct_estimate(_distinct_sketch(name), F.count(name)).alias("distinct_values"),
         )
 
-    batches = records.groupBy(batch).agg(F.count("*").alias("records"), F.array(*map(profile, columns)).alias("columns"))
-    profiles = batches.select(batch, "records", F.inline("columns"))
+    batches = records.groupBy(batch).agg(F.count("*").alias("records"), F.array(*map(profile, columns)).alias("all"))
+    profiles = batches.select(batch, "records", F.inline("all"))
     return profiles.select(batch, "column_name", "records", "null_count", "distinct_values")

@@ -139,7 +139,8 @@ def hourly_task_counts(samples: DataFrame) -> DataFrame:
 
 def heartbeat_stalls(samples: DataFrame, longer_than: timedelta = timedelta(minutes=1)) -> DataFrame:
     """The periods in which a heartbeat stood still or went unobserved, and whether it `recovered`."""
-    pieces = run_pieces(_sliced(usable(samples, HEARTBEAT)), ["series"], "sampled_at", F.col("sample_value"), "sample_value")
+    heartbeats = _sliced(usable(samples, HEARTBEAT))
+    pieces = run_pieces(heartbeats, ["series"], "sampled_at", F.col("sample_value"), "sample_value")
     ended_at = F.coalesce("ended_at", "last_seen_at")
     periods = join_pieces(pieces, ["series"]).select(
         "series",

@@ -23,7 +23,10 @@ def unusual_hours(
         newest_readings(readings)
         .dropna(subset="metric_value")
         .select(
-            *["metric_type", "metric_date", "hour_of_day", "metric_value"],
+            "metric_type",
+            "metric_date",
+            "hour_of_day",
+            "metric_value",
             F.avg(value).over(baseline).alias("baseline_mean"),
             F.stddev_samp(value).over(baseline).alias("baseline_sd"),
             (varies & (F.count(value).over(baseline) >= min_baseline_values)).alias("comparable"),

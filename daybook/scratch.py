@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from daybook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing scratch folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -25,12 +28,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/daybook-{label}-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared one. It lasts until its `scratch_scope` or the application ends."""
+    folder = _new_name(spark, label)
     files.make_temporary_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, so that a stream does not pile them up."""
+    folder = _new_name(spark, "scope")
+    remove = files.make_temporary_folder(spark, folder)
+    outer = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(outer)
+        remove()
+
+
+def _new_name(spark: SparkSession, label: str) -> str:
+    return f"{_enclosing_folder.get() or shared_folder(spark)}/daybook-{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,5 +50,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps inherit the caller's job group and can be cancelled with it.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

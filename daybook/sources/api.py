@@ -49,26 +49,28 @@ class Responses:
 
 
 def fetch(api: Api, requests: DataFrame, endpoint: str, params: Mapping[str, Column], schema: str) -> Responses:
-    """Call an endpoint for each row of `requests`, now and once: the answers are stored, not re-fetched."""
+    """Call an endpoint for each row of `requests`, now and once: the answers are stored, not re-fetched.
+
+    The task that receives a response only cuts it into records. Decoding them is spread over all tasks.
+    """
     query = [F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in params.items()]
     address = F.lit(f"{api.base_url.rstrip('/')}/{endpoint}{'?' if params else ''}")
     addressed = requests.withColumn("url", F.concat(address, F.concat_ws("&", *query)))
-    answers = materialize(_call(api, addressed.select("url").distinct(), schema), "responses")
+    answers = materialize(_call(api, addressed.select("url").distinct()), "responses")
 
     ends = answers.where(F.col("fetched").isNotNull()).select("url", "attempt", *_OUTCOME)
     ended = materialize(addressed.join(ends, "url"), "outcomes")
     for failure in ended.where(~F.col("fetched")).toLocalIterator():
         log.warning("gave up on %s after %d attempts: %s", failure.url, failure.attempt, failure.message)
-    received = answers.where(F.col("fetched").isNull()).drop(*_OUTCOME)
+    received = answers.where(F.col("fetched").isNull()).drop(*_OUTCOME).join(ended.where("fetched"), ["url", "attempt"])
+    decoded = received.withColumn("record", F.from_json("text", schema))
     return Responses(
         outcomes=ended.select(*requests.columns, F.col("attempt").alias("attempts"), *_OUTCOME),
-        records=received.join(ended.where("fetched"), ["url", "attempt"]).select(
-            *requests.columns, "record_no", "record.*"
-        ),
+        records=decoded.select(*requests.columns, "record_no", "record.*"),
     )
 
 
-def _call(api: Api, urls: DataFrame, schema: str) -> DataFrame:
+def _call(api: Api, urls: DataFrame) -> DataFrame:
     part_schema = to_arrow_schema(StructType.fromDDL(_RESPONSE_PART))
 
     def get_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +83,8 @@ def _call(api: Api, urls: DataFrame, schema: str) -> DataFrame:
         urls.repartition(api.parallel_requests, "url")
         .mapInArrow(get_all, _RESPONSE_PART)
         .select("url", "attempt", *_OUTCOME, "offset", F.posexplode_outer("records").alias("position", "text"))
-        .withColumns({"record_no": F.col("offset") + F.col("position") + 1, "record": F.from_json("text", schema)})
-        .drop("offset", "position", "text")
+        .withColumn("record_no", F.col("offset") + F.col("position") + 1)
+        .drop("offset", "position")
     )
 
 

@@ -60,8 +60,9 @@ def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
 def _list_files(spark: SparkSession, raw_location: str) -> DataFrame:
     """The `path` of each payload file, with the `text` of those small enough to be an empty array."""
     listed = spark.read.load(f"{raw_location}/orders", "binaryFile", **_PAYLOAD_FILES)
-    path = F.col("_metadata.file_path").alias("path")
-    small = listed.where(F.col("length") <= _SMALL_FILE_BYTES).select(path, F.col("content").cast("string").alias("text"))
+    small = listed.where(F.col("length") <= _SMALL_FILE_BYTES).select(
+        F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("text")
+    )
     # Scans pass over files of no bytes, but the listing that Spark has made anyway names them.
     paths = local_frame(spark, [(name,) for name in listed.inputFiles()], "path string")
     return paths.withColumn("path", F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/")).join(small, "path", "left")

@@ -1,5 +1,7 @@
 """The few file-system questions that Spark's readers do not answer, on any Hadoop file system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -36,10 +38,16 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that did not exist, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Make a folder that did not exist. It is removed by the returned function, or when the application ends."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove

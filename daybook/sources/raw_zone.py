@@ -31,6 +31,10 @@ class RawZone:
         payloads = payloads.withColumnsRenamed({"run_date": "dt", "order_date": "date"})
         self._orders.replace_dates(payloads, distinct_dates(deliveries, "run_date"))
 
+    def archived_dates(self) -> set[date]:
+        """The run dates that have been archived, including those with an empty payload."""
+        return self._orders.dates()
+
     def read_orders(self, run_dates: Iterable[date] | None = None) -> DataFrame:
         """The archived records of some run dates or of all, each with its run date as `dt`."""
         payloads = self._orders.read() if run_dates is None else self._orders.read_dates(run_dates)

@@ -37,8 +37,9 @@ class ImportErrorAlerts(StreamJob):
         self.samples.write(samples, batch_id)
         pieces = import_error_pieces(self.samples.read_sections(distinct_dates(samples)))
         self.pieces.replace_dates(pieces.withColumn("dt", F.col("started_at").cast("date")))
-        of_these_series = self.pieces.read().join(samples.select("series").distinct(), "series", "left_semi")
-        self.episodes.upsert(import_error_episodes(of_these_series), ["series"])
+        series = samples.select("series").distinct()
+        episodes = import_error_episodes(self.pieces.read().join(series, "series", "left_semi"))
+        self.episodes.upsert(episodes, ["series"], replacing=series)
 
     def result(self) -> DataFrame:
         return self.episodes.read()

@@ -10,7 +10,7 @@ from daybook.operators.metrics import name_sellers, regroup_sales, sales_by, top
 from daybook.operators.orders import delivered_orders
 from daybook.operators.quality import ORDER_RULES, Rule, offending_rows
 from daybook.operators.ranking import latest_per_key
-from daybook.sources.frames import distinct_dates
+from daybook.sources.frames import dates_frame, distinct_dates
 from daybook.sources.tables import SnapshotTable
 from daybook.streaming.batches import BatchTable, StreamJob, add_counts, first_seen
 
@@ -33,8 +33,10 @@ class TopSellers(StreamJob):
 
     def apply(self, orders: DataFrame, batch_id: int) -> None:
         self.sales.write(sales_by(orders, "dt", "seller_id"), batch_id)
-        totals = regroup_sales(self.sales.read_sections(distinct_dates(orders)), "dt", "seller_id")
-        self.card.upsert(top_sellers(name_sellers(totals, self.sellers), self.limit), ["dt"])
+        dates = distinct_dates(orders)
+        totals = regroup_sales(self.sales.read_sections(dates), "dt", "seller_id")
+        best = top_sellers(name_sellers(totals, self.sellers), self.limit)
+        self.card.upsert(best, ["dt"], replacing=dates_frame(self.card.spark, dates))
 
     def result(self) -> DataFrame:
         return self.card.read()
@@ -102,7 +104,12 @@ class QualityAlerts(StreamJob):
     """Running violation counts per delivery and rule, raised by the batch that brings the first one."""
 
     def __init__(
-        self, spark: SparkSession, location: str, deliveries: DataFrame, today: date, rules: Sequence[Rule] = ORDER_RULES
+        self,
+        spark: SparkSession,
+        location: str,
+        deliveries: DataFrame,
+        today: date,
+        rules: Sequence[Rule] = ORDER_RULES,
     ):
         super().__init__(location)
         self.deliveries, self.today, self.rules = deliveries, today, rules

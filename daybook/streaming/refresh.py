@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.quality import ORDER_RULES, Rule
 from daybook.plans.refresh import refresh_warehouse
-from daybook.scratch import materialize
+from daybook.scratch import materialize, scratch_scope
 from daybook.sources.landing import LANDED_LINE
 from daybook.streaming.batches import BatchTable, StreamJob
 from daybook.warehouse import Warehouse
@@ -41,7 +41,10 @@ class LiveRefresh(StreamJob):
     def apply(self, landed: DataFrame, batch_id: int) -> None:
         tray = F.when(F.isnull("records"), F.col("landing")).otherwise(_RECEIPTS)
         self.inbox.write(landed.withColumn("tray", tray), batch_id, regroup=False)
+        with scratch_scope(self.warehouse.spark):
+            self._refresh_ready_deliveries()
 
+    def _refresh_ready_deliveries(self) -> None:
         done = self.warehouse.delivery_log.read()
         waiting = self.inbox.read_sections([_RECEIPTS]).join(done, "delivery_id", "left_anti")
         records = self.inbox.read_sections(row.landing for row in waiting.select("landing").distinct().collect())

@@ -5,7 +5,7 @@ on the edges of windows and into an hour that clocks in New York skip.
 """
 
 import json
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -20,8 +20,8 @@ HISTORY_DAYS = [date(2024, 12, 20) + timedelta(days=n) for n in (0, 1, 7, 12, 13
 RUN_DATES = HISTORY_DAYS[-2:] + [date(2025, 6, day) for day in range(25, 31)]
 SNAPSHOT_DATES = [date(2024, 12, 21), date(2025, 1, 20), date(2025, 4, 4), date(2025, 6, 1)]
 
-SELLER_IDS = ["S1"] * 4 + ["S2", "S3", "s3", "S3 ", "S4", "S5", "S￿", "S😀", "S" * 30, ""]
-PRODUCT_IDS = ["P1"] * 6 + [f"P{n}" for n in range(2, 16)] + ["p2", "P😀", "P￿"]
+SELLER_IDS = ["S1"] * 4 + ["S2", "S3", "s3", "S3 ", "S4", "S5", "S\uffff", "S😀", "S" * 30, ""]
+PRODUCT_IDS = ["P1"] * 6 + [f"P{n}" for n in range(2, 16)] + ["p2", "P😀", "P\uffff"]
 CUSTOMER_IDS = ["C1"] * 12 + [f"C{n}" for n in range(2, 26)] + ["c2", " C2"]
 AMOUNTS = [Decimal(text) for text in ("10.00", "10.00", "20.00", "0.01", "33.33", "99999999.99")]
 STATUSES = ["completed", "pending", " Shipped ", "SHIPPED", "\t", "annulée", "ANNULÉE"]
@@ -56,7 +56,7 @@ CSV_FIELDS = {
     "event_type": ["click", "click", "Click", '"a,b"', "", '""', " "],
     "page": ["/a", "", '""', '"say ""hi"""', '""""', " /é😀 ", "\\", '"\\"', "#", 'a"b', '"a"b', "a,b", '"open'],
     "duration_ms": ["5", "", "007", "9" * 18, "9" * 19, "1.5", "٣"],
-    "device": ["mobile", "", "null"],
+    "device": ["mobile", "", "null", "\uffff", "\0", '"two\nlines"'],
 }
 CSV_TIMES = ["2025-02-30T00:00:00", "2025-03-09T24:00:00", "2025-03-09 02:00:00", "2025-3-9T02:00:00", ""]
 
@@ -103,7 +103,7 @@ def odd_history(random: Random) -> list[dict]:
             "quantity": random.choice([1, 2, 3, 0, -2, 2**31 - 1]),
             "total_amount": random.choice(AMOUNTS) * random.choice([1, 1, 1, -1, 0]),
             "status": random.choice(STATUSES + [""]),
-            "loaded_at": random.choice([None, datetime(*day.timetuple()[:3]) + timedelta(hours=random.choice([25, 30, 31]))]),
+            "loaded_at": random.choice([None, *[datetime.combine(day + timedelta(1), time(h)) for h in (1, 6, 7)]]),
         }
         for n in range(200)
     ]
@@ -115,10 +115,13 @@ def odd_deliveries(random: Random, history: list[dict], count: int = 40) -> tupl
     for delivery_id in range(1, count + 1):
         run_date = random.choice(RUN_DATES)
         faults = random.choice([None, [], [], [500], [0, 429], [403, 503, 0], [500] * 4])
-        deliveries.append({"delivery_id": delivery_id, "run_date": run_date, "fetched_at": CLOCK_CHANGE, "faults": faults})
+        deliveries.append(
+            {"delivery_id": delivery_id, "run_date": run_date, "fetched_at": CLOCK_CHANGE, "faults": faults}
+        )
         ids = [order["order_id"] for order in history if order["dt"] == run_date][:4]
         ids += [f"{run_date}/{n}" for n in range(12)]
-        payload = [_order(random, delivery_id, each, run_date) for each in random.sample(ids, random.choice([0, 3, 5, 6]))]
+        sent_ids = random.sample(ids, random.choice([0, 3, 5, 6]))
+        payload = [_order(random, delivery_id, each, run_date) for each in sent_ids]
         if random.random() < 0.4:
             other_day = random.choice(RUN_DATES)
             stray_id = random.choice([f"{other_day}/{random.randrange(12)}", "stray 1", "stray 2"])
@@ -143,7 +146,7 @@ def _order(random: Random, delivery_id: int, order_id: str, day: date) -> dict:
         "seller_id": random.choice(["S1", "S1", "S2", "unknown"]),
         "customer_id": random.choice(["C1", "C2"]),
         "product_id": random.choice(["P1", "P1", "P2", "P3", "unknown"]),
-        "product": random.choice([None, "", 'a "b"\n\\😀 ']),
+        "product": random.choice([None, "", 'a "b"\n\\😀\u2028']),
         "quantity": 1,
         "unit_price": random.choice([None, Decimal("1.10")]),
         "total": random.choice([Decimal("10.0000"), Decimal("10.0049"), Decimal("10.0050")]),
@@ -154,14 +157,17 @@ def _order(random: Random, delivery_id: int, order_id: str, day: date) -> dict:
 def _snapshots(random: Random) -> dict[str, list[dict]]:
     def feed(ids: list[str], **pools: list) -> list[dict]:
         pools |= {"id": ids + [None, "X" * 31], "snapshot_date": SNAPSHOT_DATES}
-        return [{"record_no": n} | {name: random.choice(pool) for name, pool in pools.items()} for n in range(len(ids) * 4)]
+        numbers = range(len(ids) * 4)
+        return [{"record_no": n} | {name: random.choice(pool) for name, pool in pools.items()} for n in numbers]
 
     names = ["North", "North", "North", "north", "😀" * 100, "n" * 101, None]
     days = [date(2024, 11, 30), date(2025, 1, 1), date(2025, 1, 31), None]
     flags = [True, True, False, None]
     return {
         "seller_feed": feed(SELLER_IDS, name=names, country=["FR", "FR", "fr", None, "c" * 101], joined_date=days[2:]),
-        "customer_feed": feed(CUSTOMER_IDS, name=names, email=EMAILS, city=["Lyon", "", None], registered_date=days, active=flags),
+        "customer_feed": feed(
+            CUSTOMER_IDS, name=names, email=EMAILS, city=["Lyon", "", None], registered_date=days, active=flags
+        ),
         "product_feed": feed(
             PRODUCT_IDS,
             name=names,
@@ -188,7 +194,8 @@ def _site(random: Random) -> dict[str, list[dict]]:
     def line(event: dict) -> str:
         stated = (event["created_at"] or CLOCK_CHANGE).isoformat(timespec="seconds")
         fields = {"id": random.choice(["", "", "00", "1"]) + str(event["id"]), "user_id": str(event["user_id"] or "")}
-        fields |= {"event_type": event["event_type"], "page": "/a", "duration_ms": "", "device": "", "created_at": stated}
+        fields |= {"event_type": event["event_type"], "page": "/a", "duration_ms": "", "device": ""}
+        fields |= {"created_at": stated}
         changed, pool = random.choice([*CSV_FIELDS.items(), ("created_at", [*CSV_TIMES, f'"{stated}"', f"{stated}\r"])])
         return ",".join((fields | {changed: random.choice(pool)}).values())
 
@@ -204,10 +211,12 @@ def _site(random: Random) -> dict[str, list[dict]]:
     ]
     texts = [line(event) for event in random.choices(events, k=400)] + ["", ",".join(["id", *CSV_FIELDS, "created_at"])]
     users = [
-        {"id": n, "username": "ann", "email": random.choice(EMAILS[1:]), "city": random.choice(["Lyon", None]), "active": True}
+        {"id": n, "username": "ann", "email": random.choice(EMAILS[1:]), "city": "Lyon", "active": n % 2 == 0}
         for n in (1, 2, 3, *range(20, 60))
     ]
-    lines = [{"line_no": n, "file_name": f"events_2025-03-1{n % 2}.csv", "line_text": text} for n, text in enumerate(texts)]
+    lines = [
+        {"line_no": n, "file_name": f"events_2025-03-1{n % 2}.csv", "line_text": text} for n, text in enumerate(texts)
+    ]
     return {"app_events": events, "app_users": users, "event_csv_lines": lines}
 
 
@@ -229,10 +238,10 @@ def _monitor_samples(random: Random) -> list[dict]:
     metrics = ["scheduler_heartbeat_total", "task_successes_total", "task_failures_total", "task_duration_sum"]
     metrics += ["task_duration_count", "runs_running", "workflows_loaded", "import_errors", "Import_Errors"]
     rows = []
-    for series, restlessness in {"a": 0.6, "A": 0.05, "": 0.3}.items():
+    for series, restlessness, odd_pause in [("a", 0.6, 0.5), ("A", 0.05, 1800), ("", 0.3, 1800)]:
         values, sampled_at = dict.fromkeys(metrics, 1.0), CLOCK_CHANGE - timedelta(hours=2)
         while sampled_at < CLOCK_CHANGE + timedelta(hours=2):
-            sampled_at += timedelta(seconds=random.choice([15, 60, 60, 75, 150, 300, 1800 if restlessness < 0.5 else 0.5]))
+            sampled_at += timedelta(seconds=random.choice([15, 60, 60, 75, 150, 300, odd_pause]))
             for metric in random.sample(metrics, 8):
                 if random.random() < restlessness:
                     values[metric] = random.choice([values[metric] + 1.1, values[metric] + 3, 0.0, -0.0, 0.5, 1.0])

@@ -45,7 +45,10 @@ def snapshot(spark: SparkSession, feed: str, records: list[dict], day: date = MO
 
 def small_feeds(spark: SparkSession, second_category: str | None = "garden") -> dict[str, DataFrame]:
     """Two sellers, one customer and two products."""
-    products = [{"id": "P1", "name": "Saw", "category": "tools"}, {"id": "P2", "name": "Hose", "category": second_category}]
+    products = [
+        {"id": "P1", "name": "Saw", "category": "tools"},
+        {"id": "P2", "name": "Hose", "category": second_category},
+    ]
     return {
         "seller_feed": snapshot(spark, "seller_feed", [{"id": "S1", "name": "North"}, {"id": "S2", "name": "South"}]),
         "customer_feed": snapshot(spark, "customer_feed", [{"id": "C1"}]),

@@ -96,7 +96,8 @@ def test_retries_never_double_records(spark):
     )
     deliveries, _ = delivered(spark, {1: (MONDAY, []), 2: (TUESDAY, []), 3: (WEDNESDAY, [])})
     responses = fetch_orders(api, deliveries)
-    assert tuples(responses.records, "delivery_id", "record_no", "id", "order_date") == [(1, 1, "a", MONDAY), (1, 2, "b", MONDAY)]
+    received = tuples(responses.records, "delivery_id", "record_no", "id", "order_date")
+    assert received == [(1, 1, "a", MONDAY), (1, 2, "b", MONDAY)]
     assert tuples(order_fetch_report(responses)) == [
         (1, MONDAY, 3, True, None, 2, Decimal("20.0100")),
         (2, TUESDAY, 1, True, None, 0, Decimal(0)),
@@ -120,7 +121,8 @@ def test_the_daily_run_loads_what_it_could_fetch_and_replays_as_a_new_delivery(w
     first = {f"orders?date={MONDAY}": [orders_body(MONDAY, "a", "b")], f"orders?date={TUESDAY}": [500, 500, 502]}
     with pytest.raises(RequestFailed, match="502"):
         run_daily(warehouse, scripted_api(snapshots | first), [MONDAY, TUESDAY], customer_limit=500, now=NOW)
-    assert tuples(warehouse.metrics("seller").read(), "dt", "seller_name", "revenue") == [(MONDAY, "North", Decimal("20.02"))]
+    sales = tuples(warehouse.metrics("seller").read(), "dt", "seller_name", "revenue")
+    assert sales == [(MONDAY, "North", Decimal("20.02"))]
 
     replay = {f"orders?date={MONDAY}": [orders_body(MONDAY, "b")]}
     run_daily(warehouse, scripted_api(snapshots | replay), [MONDAY], customer_limit=500, now=NOW)

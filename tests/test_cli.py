@@ -19,7 +19,6 @@ def shop(spark, tmp_path):
         "order_deliveries": [{"delivery_id": 1, "run_date": TUESDAY}, {"delivery_id": 2, "run_date": WEDNESDAY}],
         "order_feed": [record("b", TUESDAY, delivery_id=1), record("c", WEDNESDAY, delivery_id=2, quantity=50)],
         "seller_feed": [position | {"id": "S1", "name": "North"}],
-        "app_users": [{"id": 1, "username": "ann"}],
     }
     (tmp_path / "shop").mkdir()
     return write_tables(tmp_path / "shop", tables)
@@ -33,12 +32,16 @@ def test_a_warehouse_is_run_job_by_job_and_queried_in_sql(spark, shop, tmp_path)
     assert daybook("ingest", "--data", shop, "--dates", str(TUESDAY)) == 0
     assert daybook("dimensions", "--data", shop, "--dates", str(TUESDAY)) == 0
     assert daybook("aggregate", "--dates", f"{MONDAY}..{TUESDAY}") == 0
-    assert tuples(spark.table("cli_analytics.seller_metrics"), "dt", "seller_name") == [(MONDAY, "North"), (TUESDAY, "North")]
+    assert values(spark.table("cli_analytics.seller_metrics").where("seller_name = 'North'"), "dt") == [MONDAY, TUESDAY]
 
     assert daybook("refresh", "--data", shop, "--rule", "no_bulk=quantity >= 50") == 1
     rule = "SELECT count(*) FROM cli_staging.orders WHERE quantity > 1 AND dt = '{{ ds }}'"
-    (tmp_path / "rules.json").write_text(json.dumps([{"rule_no": 1, "rule_name": "singles", "rule_sql": rule}]))
-    assert [daybook("check", "--sql-rules", str(tmp_path / "rules.json"), "--dates", str(day)) for day in (TUESDAY, WEDNESDAY)] == [0, 1]
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([{"rule_no": 1, "rule_name": "singles", "rule_sql": rule}]))
+    assert daybook("check", "--sql-rules", str(rules), "--dates", str(TUESDAY)) == 0
+    assert daybook("check", "--sql-rules", str(rules), "--dates", str(WEDNESDAY)) == 1
+    assert daybook("reload", "--dates", str(WEDNESDAY)) == 0
+    assert values(spark.table("cli_dwh.fact_orders"), "order_id") == ["a", "b", "c"]
 
     assert daybook("release", "2") == 0
     LandingZone(spark, str(tmp_path / "landing")).land(*delivered(spark, {3: (WEDNESDAY, [record("d", WEDNESDAY)])}))
@@ -46,9 +49,10 @@ def test_a_warehouse_is_run_job_by_job_and_queried_in_sql(spark, shop, tmp_path)
     assert values(spark.table("cli_dwh.fact_orders"), "order_id") == ["a", "b", "d"]
 
 
-def test_site_data_is_loaded_into_a_lake(spark, shop, tmp_path):
-    assert main(["site", "--data", shop, "--lake", str(tmp_path / "lake")]) == 0
-    assert values(SiteLake(spark, str(tmp_path / "lake")).users.read(), "username") == ["ann"]
+def test_event_files_are_loaded_into_a_lake(spark, tmp_path):
+    (tmp_path / "events_2025-06-09.csv").write_text("1,,click,,,,2025-06-09T10:00:00\n")
+    assert main(["load-events", "--event-files", str(tmp_path), "--lake", str(tmp_path / "lake")]) == 0
+    assert tuples(SiteLake(spark, str(tmp_path / "lake")).file_events.read(), "id", "event_type") == [(1, "click")]
 
 
 def test_a_query_is_printed_or_written(spark, shop, tmp_path, capsys):

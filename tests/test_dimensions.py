@@ -25,7 +25,8 @@ def test_the_last_record_wins_nulls_overwrite_and_nothing_is_deleted(spark, ware
         ("S4", None, "inserted"),
     ]
     assert set(values(upsert_dimension(warehouse, SELLERS, second).members, "action")) == {"kept", "unchanged"}
-    assert spark.read.parquet(warehouse.dimension("seller").path).columns == ["seller_id", "name", "country", "joined_date"]
+    stored = spark.read.parquet(warehouse.dimension("seller").path)
+    assert stored.columns == ["seller_id", "name", "country", "joined_date"]
 
 
 def test_unfit_records_are_quarantined_until_their_snapshot_is_corrected(spark, warehouse):
@@ -33,8 +34,8 @@ def test_unfit_records_are_quarantined_until_their_snapshot_is_corrected(spark,
     report = upsert_dimension(warehouse, SELLERS, snapshot(spark, "seller_feed", records))
     assert (report.records, report.quarantined) == (3, 2)
     assert tuples(report.members, "seller_id", "name") == [("S1", "North")]
-    set_aside = tuples(warehouse.quarantine("seller").read(), "reason", "record")
-    assert [(reason, json.loads(text)) for reason, text in set_aside] == [("missing", records[1]), ("too_long", records[2])]
+    set_aside = {row.reason: json.loads(row.record) for row in warehouse.quarantine("seller").read().collect()}
+    assert set_aside == {"missing": records[1], "too_long": records[2]}
 
     upsert_dimension(warehouse, SELLERS, snapshot(spark, "seller_feed", records[:1]))
     assert warehouse.quarantine("seller").read().isEmpty()
@@ -55,5 +56,6 @@ def test_readiness_is_signalled_only_after_all_four_succeed(spark, warehouse):
     assert warehouse.dimension_log.read().isEmpty()
 
     build_dimensions(warehouse, feeds, run_dates, now)
-    assert tuples(warehouse.dimension_log.read()) == [("customer", 1, 0, now), ("product", 2, 0, now), ("seller", 2, 0, now)]
+    logged = tuples(warehouse.dimension_log.read())
+    assert logged == [("customer", 1, 0, now), ("product", 2, 0, now), ("seller", 2, 0, now)]
     assert values(warehouse.dimension("seller").read(), "seller_id") == ["S1", "S2"]

@@ -13,6 +13,10 @@ def folder(request, data_root, odd_dir):
     return str(data_root / "sf0.1") if request.param == "sample" else odd_dir
 
 
+def side_by_side(estimated, exact):
+    return list(zip(sorted(estimated.collect()), sorted(exact.fetchall()), strict=True))
+
+
 def assert_close_counts(pairs):
     """95% of the (estimate, truth) pairs are within 5% or 2, and all within 15% or 5."""
     assert all(abs(estimate - truth) <= max(0.15 * truth, 5) for estimate, truth in pairs)
@@ -25,7 +29,7 @@ def test_active_customers(spark, folder):
         FROM (SELECT DISTINCT dt, unnest([1, 7, 30]) AS days FROM order_history) w
         JOIN order_history o ON o.dt <= w.dt AND o.dt > w.dt - days GROUP BY ALL
     """)
-    rows = list(zip(sorted(customers.approx_active_customers(spark, folder).collect()), sorted(exact.fetchall()), strict=True))
+    rows = side_by_side(customers.approx_active_customers(spark, folder), exact)
     assert all(got[:3] == truth[:3] and 1 <= got.active_customers <= got.orders_count for got, truth in rows)
     assert_close_counts([(got[3], truth[3]) for got, truth in rows])
 
@@ -36,7 +40,7 @@ def test_feed_profile(spark, folder):
         FROM (SELECT delivery_id, COLUMNS(* EXCLUDE (delivery_id))::VARCHAR FROM order_feed)
         UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (delivery_id)))) GROUP BY ALL
     """)
-    rows = list(zip(sorted(checks.approx_feed_profile(spark, folder).collect()), sorted(exact.fetchall()), strict=True))
+    rows = side_by_side(checks.approx_feed_profile(spark, folder), exact)
     assert all(got[:4] == truth[:4] and (got[4] == 0) == (truth[4] == 0) for got, truth in rows)
     assert_close_counts([(got[4], truth[4]) for got, truth in rows])
 
@@ -48,9 +52,10 @@ def test_heavy_hitters(spark, folder):
     """)
     counts = dict(exact.fetchall())
     orders = sum(counts.values()) / 3
-    found = {(dimension, member): estimate for dimension, member, estimate in sales.approx_heavy_hitters(spark, folder).collect()}
+    found = {row[:2]: row.estimated_orders for row in sales.approx_heavy_hitters(spark, folder).collect()}
     assert {key for key, count in counts.items() if count >= 0.005 * orders} <= found.keys()
-    assert all(counts[key] >= 0.004 * orders and abs(estimate - counts[key]) <= 0.001 * orders for key, estimate in found.items())
+    assert all(counts[key] >= 0.004 * orders for key in found)
+    assert all(abs(estimate - counts[key]) <= 0.001 * orders for key, estimate in found.items())
 
 
 def test_order_value_quantiles(spark, folder):

@@ -47,8 +47,8 @@ def test_a_database_table_is_read_in_key_ranges(spark, tmp_path):
     # Derby ships with Spark and runs in this process's memory: there is no server and no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:site;create=true"
-    rows = [{"id": n, "user_id": 1, "event_type": "click", "event_data": "{}", "created_at": datetime(2025, 6, n)} for n in range(1, 21)]
-    events = table(spark, "app_events", rows)
+    click = {"user_id": 1, "event_type": "click", "event_data": "{}"}
+    events = table(spark, "app_events", [click | {"id": n, "created_at": datetime(2025, 6, n)} for n in range(1, 21)])
     in_upper_case = events.toDF(*[name.upper() for name in events.columns])
 
     append_database_table(in_upper_case.limit(0), url, "events")

@@ -1,5 +1,6 @@
 """The daily order job: the gate, staging, promotion, replays and restarts."""
 
+import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,6 +11,7 @@ import pytest
 from daybook.operators.quality import ORDER_RULES, Rule
 from daybook.plans import ingest
 from daybook.plans.ingest import ingest_orders, release_delivery
+from daybook.plans.reload import reload_payloads, uploaded_payloads
 from daybook.plans.setup import load_history
 from daybook.warehouse import Warehouse
 from tests.odd_tables import odd_deliveries, odd_history
@@ -119,6 +121,22 @@ def test_a_run_that_stopped_before_its_log_ends_the_same_when_repeated(warehouse
     assert tuples(warehouse.quality_report.read().where("errors > 0"), "delivery_id", "errors") == [(3, 1)]
 
 
+def test_uploaded_files_are_reloaded_from_the_newest_readable_one_of_each_date(spark, warehouse, tmp_path):
+    def payload(order_id):
+        return json.dumps([record(order_id) | {"order_date": None, "date": str(MONDAY), "total": 10}])
+
+    load_history(warehouse, table(spark, "order_history", [stored_order("t", TUESDAY), stored_order("w", WEDNESDAY)]))
+    # The broken uploads are made up for the test.
+    uploads = {(MONDAY, 9): payload("old"), (MONDAY, 10): payload("new"), (MONDAY, 11): payload("broken")[:-1]}
+    for (day, name), text in (uploads | {(TUESDAY, "orders"): "[]", (WEDNESDAY, "orders"): "["}).items():
+        (tmp_path / "orders" / f"dt={day}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "orders" / f"dt={day}" / f"{name}.json").write_text(text)
+
+    report = reload_payloads(warehouse, uploaded_payloads(spark, str(tmp_path)), today=WEDNESDAY)
+    assert report.promoted_dates == [MONDAY, TUESDAY]
+    assert values(warehouse.fact.read(), "order_id") == ["new", "w"]
+
+
 def load_one_by_one(history, deliveries, records, today):
     """The verdicts, staging and fact that a database would reach, loading a delivery at a time."""
     fact = {order["order_id"]: (order["dt"], order["total_amount"]) for order in history}
@@ -139,9 +157,9 @@ def load_one_by_one(history, deliveries, records, today):
         payload = [order for order in records if order["delivery_id"] == number]
         on_date = [order for order in payload if order["order_date"] == day]
         ids = [order["id"] for order in payload]
-        loads = all(map(fits, payload)) and len(set(ids)) == len(ids) and all(owners.get(each, day) == day for each in ids)
+        keys_are_free = len(set(ids)) == len(ids) and all(owners.get(each, day) == day for each in ids)
         owners = {order["id"]: day for order in on_date} | owners
-        if not loads:
+        if not (keys_are_free and all(map(fits, payload))):
             outcome[number] = "rejected"
             continue
         staging = {key: row for key, row in staging.items() if row[0] != day}
@@ -169,4 +187,5 @@ def test_any_batching_ends_like_loading_one_by_one(spark, warehouse, seed, deliv
     assert set(outcome.values()) == {"rejected", "fail", "pass"}
     assert verdicts(warehouse) == outcome
     for stored, expected in ((warehouse.staging, staging), (warehouse.fact, fact)):
-        assert tuples(stored.read(), "order_id", "dt", "total_amount") == sorted((key, *row) for key, row in expected.items())
+        rows = tuples(stored.read(), "order_id", "dt", "total_amount")
+        assert rows == sorted((key, *row) for key, row in expected.items())

@@ -56,10 +56,10 @@ def test_the_forecast_follows_a_trend_over_gaps_and_ignores_later_days(spark):
     def day(offset):
         return MONDAY + timedelta(days=offset)
 
-    rows = [(day(t), name, 100.0 + slope * t) for t in range(-20, 1) if t != -5 for name, slope in (("up", 2), ("down", -10))]
+    lines = {"up": lambda t: 100.0 + 2 * t, "down": lambda t: max(100.0 - 10 * t, 0.0), "gone": lambda t: 0.0}
+    rows = [(day(t), name, lines[name](t)) for t in range(-20, 1) if t != -5 for name in ("up", "down")]
     rows += [(day(1), "up", 1e9), (day(1), "new", 1.0), (day(-400), "gone", 5.0)]
     predicted = forecast.forecast_revenue(local_frame(spark, rows, "dt date, category string, revenue double"), MONDAY)
-    lines = {"up": lambda t: 100.0 + 2 * t, "down": lambda t: max(100.0 - 10 * t, 0.0), "gone": lambda t: 0.0}
     expected = {(name, day(t)): line(t) for name, line in lines.items() for t in range(1, 15)}
     assert {(name, dt): revenue for name, dt, revenue in predicted.collect()} == pytest.approx(expected, abs=1e-6)
 
@@ -75,7 +75,8 @@ def test_dormancy_risk_ranks_as_well_as_idle_days_without_seeing_the_outcome(sam
     returned = set(values(orders.where(F.col("dt") > cutoff), "customer_id"))
     assert (scored.went_dormant != scored.customer_id.isin(returned)).all()
     assert scored.dormancy_risk.between(0, 1).all()
-    assert area_under_curve(scored.went_dormant, scored.dormancy_risk) >= area_under_curve(scored.went_dormant, scored.idle)
+    baseline = area_under_curve(scored.went_dormant, scored.idle)
+    assert area_under_curve(scored.went_dormant, scored.dormancy_risk) >= baseline
     blind = dormancy.dormancy_risk(past, cutoff)
     assert_same_rows(tuples(blind, "customer_id", "dormancy_risk"), tuples(risks, "customer_id", "dormancy_risk"))
 
@@ -96,8 +97,9 @@ def test_segments_are_tighter_than_fifths_by_revenue(sample):
     assert (np.diff(centres[:, 2]) > 0).all()
 
 
-@pytest.mark.parametrize("orders", [[], [stored_order("a", total="-5"), stored_order("b", total="-5", customer_id="C2")]])
-def test_customer_models_cope_with_nothing_to_learn(spark, orders):
+@pytest.mark.parametrize("customers", [[], ["C1", "C2"]])
+def test_customer_models_cope_with_nothing_to_learn(spark, customers):
+    orders = [stored_order(f"of {customer}", total="-5", customer_id=customer) for customer in customers]
     history = table(spark, "order_history", orders)
     assert values(segments.customer_segments(history), "segment") == [0] * len(orders)
     assert values(dormancy.dormancy_risk(history, MONDAY + timedelta(days=30)), "dormancy_risk") == [0.5] * len(orders)
@@ -133,7 +135,7 @@ def test_recommendations_hit_more_often_than_best_sellers(sample):
 
     buyers = Counter(product for basket in baskets.values() for product in basket)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
-    best_sellers = {who: set(islice((each for each in ranking if each not in basket), 10)) for who, basket in baskets.items()}
+    best_sellers = {who: set(islice((each for each in ranking if each not in baskets[who]), 10)) for who in baskets}
     hits, baseline = (sum(bool(lists[who] & later[who]) for who in baskets) for lists in (recommended, best_sellers))
     assert hits > baseline
 
@@ -182,6 +184,7 @@ def test_slips_are_flagged_but_bulk_buyers_and_discounts_are_not(spark):
 
 def test_planted_price_slips_stand_out_among_the_sample_orders(sample):
     planted = F.col("order_id").endswith("77")
-    orders = sample["order_history"].withColumn("total_amount", F.col("total_amount") * F.when(planted, 10).otherwise(1))
+    amount = F.col("total_amount") * F.when(planted, 10).otherwise(1)
+    orders = sample["order_history"].withColumn("total_amount", amount)
     rates = dict(anomalies.anomaly_scores(orders).groupBy(planted).agg(F.avg(F.col("flagged").cast("int"))).collect())
     assert rates[True] > 0.9 and rates[False] < 0.01

@@ -9,7 +9,7 @@ from daybook.queries import checks, extracts, monitoring, sales, site
 from daybook.queries.index import all_queries
 from tests.rows import MONDAY, TUESDAY, stored_order, table
 
-REPORTS = [name for name, query in all_queries().items() if query.__module__ in (sales.__name__, site.__name__, monitoring.__name__)]
+REPORTS = [name for name in all_queries() if any(hasattr(module, name) for module in (sales, site, monitoring))]
 
 
 @pytest.fixture

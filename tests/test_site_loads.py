@@ -51,7 +51,8 @@ def test_hourly_figures_are_replaced_by_date_and_unknown_ones_reported(spark, la
         return table(spark, "hourly_metrics", rows)
 
     assert load_hourly_metrics(lake, readings((MONDAY, 0, "errors", 1), (TUESDAY, 0, "errors", 2))) == 0
-    assert load_hourly_metrics(lake, readings((TUESDAY, 5, "errors", 3), (TUESDAY, 24, "errors", 4), (MONDAY, 1, "x", 5))) == 2
+    fetched_again = readings((TUESDAY, 5, "errors", 3), (TUESDAY, 24, "errors", 4), (MONDAY, 1, "x", 5))
+    assert load_hourly_metrics(lake, fetched_again) == 2
     assert lake.hourly.read().count() == 48
     assert values(lake.hourly.read().dropna(subset="errors"), "errors") == [1, 3]
     assert values(lake.unknown_readings.read(), "metric_value") == [4, 5]

@@ -21,7 +21,10 @@ from tests.compare import assert_matches_sql
 from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, record, small_feeds, tuples, values
 
 JOBS = {
-    "stream_top_sellers": ("order_history", lambda data, at: TopSellers(data.spark, at, SELLERS.current(data["seller_feed"]))),
+    "stream_top_sellers": (
+        "order_history",
+        lambda data, at: TopSellers(data.spark, at, SELLERS.current(data["seller_feed"])),
+    ),
     "stream_active_customers": ("order_feed", lambda data, at: ActiveCustomers(data.spark, at)),
     "stream_order_status": ("order_feed", lambda data, at: OrderStatus(data.spark, at)),
     "stream_dq_alerts": ("order_feed", lambda data, at: QualityAlerts(data.spark, at, data["order_deliveries"], TODAY)),

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.scratch import materialize, shared_folder
+from daybook.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from daybook.session import concurrently, temporary_settings
+from daybook.sources import files
 from daybook.sources.dataset import Dataset
 from daybook.sources.frames import local_frame
 from daybook.sources.tables import DatedTable, SnapshotTable
@@ -99,6 +100,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope(spark):
+        inside = [scratch_folder(spark, "inside"), *concurrently(spark, lambda: scratch_folder(spark, "thread"))]
+        assert all(files.exists(spark, folder) for folder in inside)
+    assert [files.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
