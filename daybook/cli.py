@@ -2,6 +2,7 @@
 
 import logging
 import os
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from daybook import schemas
 from daybook.functions.times import date_range, utc_now
 from daybook.operators.quality import ORDER_RULES, Rule
-from daybook.operators.sql_rules import run_sql_rules
+from daybook.operators.sql_rules import SqlRule, run_sql_rules
 from daybook.plans.aggregates import aggregate_metrics
 from daybook.plans.daily import run_daily
 from daybook.plans.dimensions import build_dimensions
@@ -156,9 +157,9 @@ def _date_span(text: str) -> list[date]:
     return dates
 
 
-def _named_rule(text: str) -> Rule:
-    name, condition = text.split("=", 1)
-    return Rule(name, condition)
+def _named_rule(text: str) -> Rule | SqlRule:
+    name, sql = text.split("=", 1)
+    return SqlRule(name, sql) if re.match(r"(?i)\s*(select|with)\b", sql) else Rule(name, sql)
 
 
 def _options() -> dict[str, dict]:
@@ -175,8 +176,8 @@ def _options() -> dict[str, dict]:
             "type": _named_rule,
             "action": "append",
             "default": list(ORDER_RULES),
-            "metavar": "NAME=CONDITION",
-            "help": "a further quality rule, as SQL that is true for a bad order",
+            "metavar": "NAME=SQL",
+            "help": "a further quality rule: a condition that is true for a bad order, or a query that counts them",
         },
         "--sql-rules": {"required": True, "help": "JSON array of objects with rule_no, rule_name and rule_sql"},
         "--uploads": {"help": "raw zone of JSON array files to read instead of the warehouse's own archive"},

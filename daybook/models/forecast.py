@@ -1,12 +1,13 @@
 """Daily revenue per category as a straight trend times a weekday factor.
 
 The weekday factors are learned from all categories together, which keeps small categories from
-mistaking noise for rhythm. Days without any order are taken for missing loads and not learned from.
+mistaking noise for rhythm. Days without any order are taken for missing loads, and days far off
+their weekday for one-off events; neither kind is learned from.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import as_total, ratio
@@ -25,22 +26,12 @@ def forecast_revenue(sales: DataFrame, cutoff: date, horizon_days: int = 14, loo
     recent = known.where(F.col("dt") > cutoff - timedelta(weeks=lookback_weeks)).withColumns(
         {"weekday": F.weekday("dt"), "t": F.datediff("dt", F.lit(cutoff)), "revenue": F.col("revenue").cast("double")}
     )
-    open_days = recent.groupBy("weekday", "t").agg(F.sum("revenue").alias("revenue"))
-    factors = _weekday_factors(open_days)
-
-    # Least squares over all open days. A day on which a category sold nothing adds 0 to its sums.
-    days = open_days.select(F.struct(F.count("*").alias("n"), F.avg("t").alias("mean"), F.var_pop("t").alias("spread")))
-    level = ratio("revenue", "factor") / F.col("days.n")
-    slope = ratio(level * (F.col("t") - F.col("days.mean")), "days.spread")
-    trends = (
-        recent.join(factors, "weekday")
-        .withColumn("days", days.scalar())
-        .groupBy("category")
-        .agg(F.sum(level - F.zeroifnull(slope) * F.col("days.mean")).alias("level"), F.sum(slope).alias("slope"))
-    )
+    days = materialize(_ordinary_days(recent), "days")
+    factors = materialize(_weekday_factors(days), "weekdays")
+    trends = _trends(recent.join(days, "t", "left_semi").join(factors, "weekday"), days)
 
     ahead = date_range(cutoff + timedelta(days=1), cutoff + timedelta(days=horizon_days))
-    trend = F.col("level") + F.zeroifnull("slope") * F.datediff("dt", F.lit(cutoff))
+    trend = F.col("level") + F.col("slope") * F.datediff("dt", F.lit(cutoff))
     return (
         known.select("category")
         .distinct()
@@ -52,17 +43,30 @@ def forecast_revenue(sales: DataFrame, cutoff: date, horizon_days: int = 14, loo
     )
 
 
-def _weekday_factors(open_days: DataFrame) -> DataFrame:
-    """Each weekday's median revenue as a multiple of the overall trend. The median ignores half-loaded days."""
-    line = open_days.select(
-        F.struct(
-            F.coalesce(F.regr_intercept("revenue", "t"), F.avg("revenue")).alias("level"),
-            F.zeroifnull(F.regr_slope("revenue", "t")).alias("slope"),
-        )
-    )
-    trend = F.col("line.level") + F.col("line.slope") * F.col("t")
-    factor = F.median(ratio("revenue", trend)).alias("factor")
-    return open_days.withColumn("line", line.scalar()).groupBy("weekday").agg(factor)
+def _ordinary_days(sales: DataFrame) -> DataFrame:
+    """The total `revenue` of each day `t` that lies within a factor of two of its weekday's median."""
+    usual = F.percentile("revenue", 0.5).over(Window.partitionBy("weekday"))
+    days = sales.groupBy("weekday", "t").agg(F.sum("revenue").alias("revenue"))
+    return days.withColumn("excess", ratio("revenue", usual)).where(F.col("excess").between(0.5, 2))
+
+
+def _weekday_factors(days: DataFrame) -> DataFrame:
+    """Each weekday's median revenue as a multiple of the overall trend."""
+    level, slope = days.select(
+        F.coalesce(F.regr_intercept("revenue", "t"), F.avg("revenue")), F.zeroifnull(F.regr_slope("revenue", "t"))
+    ).first()
+    return days.groupBy("weekday").agg(F.median(ratio("revenue", F.col("t") * slope + level)).alias("factor"))
+
+
+def _trends(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """Each category's least-squares `level` at the cutoff and daily `slope`, with the weekdays evened out.
+
+    Both are plain sums over the days, to which a day without sales of the category adds nothing.
+    """
+    count, middle, spread = days.select(F.count("*"), F.avg("t"), F.var_pop("t")).first()
+    towards_mean = ratio("revenue", F.col("factor") * count)
+    slope = F.zeroifnull(ratio(F.sum(towards_mean * (F.col("t") - middle)), F.lit(spread)))
+    return sales.groupBy("category").agg((F.sum(towards_mean) - slope * middle).alias("level"), slope.alias("slope"))
 
 
 def backtest(orders: DataFrame, products: DataFrame, horizon_days: int = 14) -> DataFrame:

@@ -1,8 +1,8 @@
 """The gate between a delivery and the fact table.
 
-A delivery is judged as a whole. It is 'rejected' if it breaks a constraint of the staging table,
-it 'fail's if it is staged but breaks a quality rule, and otherwise it 'pass'es. Each verdict
-depends on the deliveries before it, yet a backfill of any length is judged in one job.
+A delivery is judged as a whole: 'rejected' if it breaks a constraint of the staging table, 'fail'
+if it is staged but breaks a quality rule, and otherwise 'pass'. Each verdict depends on the
+deliveries before it, yet a backfill of any length is judged in one job.
 """
 
 from collections.abc import Sequence
@@ -27,12 +27,14 @@ def judge_deliveries(
     today: date,
     rules: Sequence[Rule] = ORDER_RULES,
     still_blocking: DataFrame | None = None,
+    sql_results: DataFrame | None = None,
 ) -> DataFrame:
     """Give every delivery its `verdict`, with the counts and the `reasons` behind it.
 
     `orders` are the `delivered_orders` of `deliveries`. What came before them is known through the
-    `claims` on order ids and the `blocking_rows` of earlier runs. A rejected delivery never meets
-    the rules, so its `rule_results` and `rules_passed` are null.
+    `claims` on order ids and the `blocking_rows` of earlier runs. `sql_results` adds the outcomes
+    of SQL rules. A rejected delivery never meets the rules, so its `rule_results` and
+    `rules_passed` are null.
     """
     problems = {problem: F.col("problem") == problem for problem in _RECORD_PROBLEMS}
     checked = check_deliveries(deliveries, orders, rules, today, on_date_records=F.col("on_date"), **problems)
@@ -47,8 +49,11 @@ def judge_deliveries(
     )
     if still_blocking is not None:
         checked = checked.unionByName(_earlier_results(still_blocking, rules, today), allowMissingColumns=True)
-    carried = checked.withColumn("rule_results", F.when(F.col("staged"), _carried_forward(rules)))
-    return _verdicts(carried.where(F.col("run_date").isNotNull()))
+    checked = checked.withColumn("rule_results", _carried_forward(rules)).where(F.col("run_date").isNotNull())
+    if sql_results is not None:
+        checked = checked.join(sql_results, "delivery_id")
+        checked = checked.withColumn("rule_results", F.concat("rule_results", "sql_results"))
+    return _verdicts(checked.withColumn("rule_results", F.when(F.col("staged"), F.col("rule_results"))))
 
 
 def blocking_rows(staged_orders: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
@@ -81,7 +86,7 @@ def _carried_forward(rules: Sequence[Rule]) -> Column:
 
 def _verdicts(checked: DataFrame) -> DataFrame:
     staged = F.col("staged")
-    failed_rules = F.filter("rule_results", lambda result: result["errors"] > 0)["rule_name"]
+    failed_rules = F.filter("rule_results", lambda result: ~result["errors"].eqNullSafe(0))["rule_name"]
     passed = staged & (F.array_size(failed_rules) == 0)
     return checked.select(
         "delivery_id",

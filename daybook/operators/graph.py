@@ -1,6 +1,6 @@
-"""Graph algorithms as iterated joins. Each iteration is stored, so a lost executor costs one at most."""
+"""Graph algorithms as iterated joins. Progress is stored, so a lost executor costs a few iterations at most."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.hot_keys import lookup
@@ -8,6 +8,8 @@ from daybook.scratch import cached, materialize
 from daybook.sources.frames import stack
 
 EDGES_PER_SHARD = 100_000
+_ITERATIONS_PER_JOB = 5
+_POOL = -1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,24 +60,25 @@ def page_rank(
 ) -> DataFrame:
     """The `in_weight` and weighted PageRank `score` of each `node`; `edges` are (`source`, `target`, `weight`).
 
-    A node gets its damped inflow and an equal part of all that does not flow along an edge, so an
-    iteration only has to store the inflows. The edges are partitioned once for all iterations.
+    Dead ends pass their score to all nodes alike. One extra vertex, the pool, holds the sum of their
+    scores: it receives whatever they do, and has an edge to every node. An iteration is then one
+    join and one sum, over edges that are partitioned once.
     """
     vertices = _vertices(nodes, edges, edges_per_shard)
-    node_count = max(vertices.count(), 1)
-
-    def score(inflows: DataFrame) -> Column:
-        equal_part = inflows.select((1 - damping * F.zeroifnull(F.sum("inflow"))) / node_count).scalar()
-        return equal_part + damping * F.zeroifnull("inflow")
-
+    count, dead_ends = vertices.select(F.greatest(F.count("*"), F.lit(1)), F.count_if("dead_end")).first()
+    start = F.when(F.col("vertex") == _POOL, dead_ends / count).otherwise(1 / count)
+    next_score = (1 - damping) * start + damping * F.sum(F.col("share") * F.col("score"))
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    with cached(_sharded_edges(edges, vertices)) as sharded:
-        inflows = vertices.select("vertex", "shards", F.lit(0.0).alias("inflow"))
-        for _ in range(iterations):
-            sources = inflows.select("vertex", each_shard, "inflow").toDF("source", "shard", "inflow")
-            flows = sharded.join(sources, ["source", "shard"], "left").groupBy("vertex", "shards")
-            inflows = materialize(flows.agg(F.sum(F.col("share") * score(inflows)).alias("inflow")), "inflows")
-    return vertices.join(inflows, "vertex", "left").select("node", "in_weight", score(inflows).alias("score"))
+
+    with cached(_links(edges, vertices, count, pool_shards=count // edges_per_shard + 1)) as links:
+        scores = links.select("vertex", "shards").distinct().withColumn("score", start)
+        for done in range(iterations):
+            if done % _ITERATIONS_PER_JOB == 0:
+                scores = materialize(scores, "scores")
+            sources = scores.select("vertex", each_shard, "score").toDF("source", "shard", "score")
+            flows = links.join(sources.hint("shuffle_hash"), ["source", "shard"])
+            scores = flows.groupBy("vertex", "shards").agg(next_score.alias("score"))
+        return materialize(vertices.join(scores, "vertex").select("node", "in_weight", "score"), "scores")
 
 
 def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFrame:
@@ -85,19 +88,25 @@ def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataF
     vertices = stack([nodes.select("node"), outgoing, incoming]).groupBy("node").agg(
         F.zeroifnull(F.sum("in_weight")).alias("in_weight"),
         F.sum("out_weight").alias("out_weight"),
+        (F.count("out_weight") == 0).alias("dead_end"),
         (F.floor(F.count("out_weight") / edges_per_shard) + 1).alias("shards"),
     )
     return materialize(vertices.withColumn("vertex", F.monotonically_increasing_id()), "vertices")
 
 
-def _sharded_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Edges from a `shard` of a numbered `source` to a `vertex`, with their `share` of the source's weight."""
+def _links(edges: DataFrame, vertices: DataFrame, count: int, pool_shards: int) -> DataFrame:
+    """The `share` that goes from a `shard` of a numbered `source` to a `vertex`, the pool's included."""
     from_source = lookup(edges, vertices.withColumnRenamed("node", "source"), "source", spread_by=["target"]).select(
         F.col("vertex").alias("source"),
         F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
         (F.col("weight") / F.col("out_weight")).alias("share"),
         "target",
     )
-    targets = vertices.select(F.col("node").alias("target"), "vertex", "shards")
-    sharded = lookup(from_source, targets, "target", spread_by=["source"], keys_like=edges).drop("target")
-    return materialize(sharded, "edges").repartition("source", "shard").sortWithinPartitions("source", "shard")
+    targets = vertices.select(F.col("node").alias("target"), "vertex", "shards", "dead_end")
+    from_pool = targets.withColumns(
+        {"source": F.lit(_POOL), "shard": F.pmod(F.xxhash64("target"), F.lit(pool_shards)), "share": F.lit(1 / count)}
+    )
+    links = lookup(from_source, targets, "target", spread_by=["source"], keys_like=edges).unionByName(from_pool)
+    links = materialize(links.drop("target"), "links")
+    into_pool = links.where("dead_end").withColumns({"vertex": F.lit(_POOL), "shards": F.lit(pool_shards)})
+    return links.unionByName(into_pool).drop("dead_end").repartition("source", "shard")

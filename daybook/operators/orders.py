@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import AMOUNT
 from daybook.operators.constraints import Constraints
+from daybook.scratch import materialize
 
 ORDER_COLUMNS = ["order_id", "seller_id", "customer_id", "product_id", "dt", "quantity", "total_amount", "status"]
 
@@ -53,7 +54,7 @@ def apply_deliveries(staged: DataFrame, deliveries: DataFrame, orders: DataFrame
     A load clears its run date and then writes its `orders` under their own dates, overwriting ids
     that are still staged. Any number of loads take one pass: a row stands unless a later load
     cleared its date or wrote its id. The gate lets no other day write an on-date order's id, so
-    only misdated and earlier staged rows are joined by id.
+    only the few misdated and earlier staged rows have to be looked up by id.
     """
     writes = orders.withColumn("step", F.col("delivery_id"))
     cleared = last_deliveries(deliveries).toDF("dt", "later_step")
@@ -64,5 +65,7 @@ def apply_deliveries(staged: DataFrame, deliveries: DataFrame, orders: DataFrame
         return rows.join(later.withColumnRenamed(key, "later_key"), same_key & superseded, "left_anti")
 
     loose = writes.where(~F.col("on_date")).unionByName(staged, allowMissingColumns=True)
-    loose = unless_superseded(loose, writes.select("order_id", F.col("step").alias("later_step")), "order_id")
-    return unless_superseded(writes.where("on_date").unionByName(loose), cleared, "dt").select(staged.columns)
+    loose = materialize(unless_superseded(loose, cleared, "dt"), "loose-orders")
+    rewrites = writes.select("order_id", F.col("step").alias("later_step")).join(loose, "order_id", "left_semi")
+    standing = unless_superseded(writes.where("on_date"), cleared, "dt")
+    return standing.unionByName(unless_superseded(loose, rewrites, "order_id")).select(staged.columns)

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RULE_RESULTS = "array<struct<rule_name: string, errors: bigint>>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,7 +43,7 @@ ORDER_RULES = (
 def rule_results(rules: Sequence[Rule], errors: Callable[[int, Rule], Column]) -> Column:
     """An array with a struct (`rule_name`, `errors`) for each rule; `errors` gets its place and the rule."""
     results = [F.struct(F.lit(rule.name), errors(place, rule).alias("n")) for place, rule in enumerate(rules)]
-    return F.array(*results).cast("array<struct<rule_name: string, errors: bigint>>")
+    return F.array(*results).cast(RULE_RESULTS)
 
 
 def check_deliveries(
@@ -67,8 +69,8 @@ def check_deliveries(
 
 
 def quality_report(checked: DataFrame) -> DataFrame:
-    """Spell out `rule_results` as one row per delivery and rule, with the status 'OK' or 'FAIL'."""
-    status = F.when(F.col("errors") > 0, "FAIL").otherwise("OK")
+    """Spell out `rule_results` as one row per delivery and rule, with the status 'OK', 'FAIL' or 'ERROR'."""
+    status = F.when(F.col("errors") == 0, "OK").when(F.col("errors") > 0, "FAIL").otherwise("ERROR")
     results = checked.select("delivery_id", "run_date", F.inline("rule_results"))
     return results.select("delivery_id", "rule_name", "run_date", status.alias("status"), "errors")
 

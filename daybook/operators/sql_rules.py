@@ -3,53 +3,88 @@
 import logging
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.operators.orders import ORDER_COLUMNS
+from daybook.operators.quality import RULE_RESULTS
 from daybook.session import concurrently
 from daybook.sources.frames import local_frame
 
 log = logging.getLogger(__name__)
 
 _RUN_DATE_MARKER = re.compile(r"\{\{\s*ds\s*\}\}")
-_CLOSING_SEMICOLON = re.compile(r";[;\s]*(--[^\n']*\s*)*\Z")
+_CLOSING_SEMICOLON = re.compile(r";[;\s]*+(--[^\n']*+\s*+)*+\Z")
 _REPORT = "rule_no bigint, rule_name string, status string, errors bigint, cause string, verdict string"
 _LARGEST_COUNT = 2**63 - 1
 
 
+class Outcome(NamedTuple):
+    """'FAIL' for a count above 0, 'OK' for a lower one or no row, or 'ERROR' with its `cause`."""
+
+    status: str
+    errors: int | None
+    cause: str | None = None
+
+
+@dataclass(frozen=True)
+class SqlRule:
+    """A named query that may join and aggregate. `{{ ds }}` in it stands for the run date."""
+
+    name: str
+    sql: str
+
+    def run(self, spark: SparkSession, run_date: date, tables: Mapping[str, DataFrame]) -> Outcome:
+        """Run the query, which sees `tables` under their names as well as the session's catalog."""
+        try:
+            first_row = _as_query(spark, _RUN_DATE_MARKER.sub(run_date.isoformat(), self.sql), tables).first()
+            count = 0 if first_row is None else _whole_number(first_row[0])
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            cause = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+            log.warning("quality rule %s gave no count for %s: %s", self.name, run_date, cause)
+            return Outcome("ERROR", None, cause)
+        return Outcome("FAIL", count) if count > 0 else Outcome("OK", 0)
+
+
 def run_sql_rules(rules: DataFrame, run_date: date, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run every rule (`rule_no`, `rule_name`, `rule_sql`) and report each, whatever the others give.
+    """Report the `Outcome` of every rule (`rule_no`, `rule_name`, `rule_sql`), whatever the others give.
 
-    `{{ ds }}` in a rule stands for the run date. A rule sees `tables` under their names, and the
-    session's catalog. Its `status` is 'FAIL' for a count above 0, 'OK' for a lower one or no row,
-    and 'ERROR', with a `cause`, if it gives no whole number. The `verdict` on all rows is 'pass'
-    if every rule is 'OK'.
+    The `verdict` on all rows is 'pass' if every rule is 'OK', and otherwise 'fail'.
     """
-    spark = rules.sparkSession
-    listed = rules.select("rule_no", "rule_name", "rule_sql").collect()
-    results = concurrently(spark, *[partial(_run_rule, spark, rule, run_date, tables or {}) for rule in listed])
-    verdict = "pass" if all(status == "OK" for status, _, _ in results) else "fail"
-    rows = [(rule.rule_no, rule.rule_name, *result, verdict) for rule, result in zip(listed, results, strict=True)]
+    spark, listed = rules.sparkSession, rules.collect()
+    runs = [partial(SqlRule(rule.rule_name, rule.rule_sql).run, spark, run_date, tables or {}) for rule in listed]
+    outcomes = concurrently(spark, *runs)
+    verdict = "pass" if all(outcome.status == "OK" for outcome in outcomes) else "fail"
+    rows = [(rule.rule_no, rule.rule_name, *outcome, verdict) for rule, outcome in zip(listed, outcomes, strict=True)]
     return local_frame(spark, rows, _REPORT)
 
 
-def _run_rule(
-    spark: SparkSession, rule: Row, run_date: date, tables: Mapping[str, DataFrame]
-) -> tuple[str, int | None, str | None]:
-    try:
-        first_row = _as_query(spark, _RUN_DATE_MARKER.sub(run_date.isoformat(), rule.rule_sql), tables).first()
-        count = 0 if first_row is None else _whole_number(first_row[0])
-    except (PySparkException, Py4JJavaError, ValueError) as error:
-        cause = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
-        log.warning("quality rule %s (%s) gave no count: %s", rule.rule_no, rule.rule_name, cause)
-        return "ERROR", None, cause
-    return ("FAIL", count, None) if count > 0 else ("OK", 0, None)
+def sql_rule_results(
+    deliveries: DataFrame, orders: DataFrame, rules: Sequence[SqlRule], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The `sql_results` of each delivery, whose own orders the rules see as the table `delivery`.
+
+    Arbitrary SQL cannot be fused, so this costs one query per rule and delivery. Prefer a row-level
+    rule wherever one will do.
+    """
+    spark = deliveries.sparkSession
+
+    def results_of(delivery: Row) -> tuple[int, list[dict]]:
+        own = orders.where(F.col("delivery_id") == delivery.delivery_id).select(ORDER_COLUMNS)
+        outcomes = [(rule.name, rule.run(spark, delivery.run_date, {**tables, "delivery": own})) for rule in rules]
+        return delivery.delivery_id, [{"rule_name": name, "errors": outcome.errors} for name, outcome in outcomes]
+
+    results = concurrently(spark, *[partial(results_of, delivery) for delivery in deliveries.collect()])
+    return local_frame(spark, results, f"delivery_id bigint, sql_results {RULE_RESULTS}")
 
 
 def _as_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:

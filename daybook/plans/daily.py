@@ -1,6 +1,6 @@
 """The scheduled run: fetch from the API and bring the whole warehouse up to date."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, datetime
 from functools import partial
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.times import utc_now
 from daybook.operators.dimensions import CUSTOMERS, FED_DIMENSIONS, Dimension
-from daybook.operators.quality import ORDER_RULES, Rule
-from daybook.plans.ingest import ingest_orders, new_deliveries
+from daybook.operators.quality import ORDER_RULES
+from daybook.plans.ingest import Rules, ingest_orders, new_deliveries
 from daybook.plans.refresh import RefreshReport, due_for_refresh, refresh_due_dates
 from daybook.plans.setup import create_tables
 from daybook.scratch import materialize
@@ -25,7 +25,7 @@ def run_daily(
     api: Api,
     run_dates: Iterable[date] | None = None,
     *,
-    rules: Sequence[Rule] = ORDER_RULES,
+    rules: Rules = ORDER_RULES,
     customer_limit: int | None = None,
     now: datetime | None = None,
 ) -> RefreshReport:

@@ -21,6 +21,7 @@ from daybook.operators.gate import PASS, REJECTED, blocking_rows, judge_deliveri
 from daybook.operators.orders import apply_deliveries, delivered_orders, last_deliveries
 from daybook.operators.ownership import delivery_claims
 from daybook.operators.quality import ORDER_RULES, Rule, quality_report
+from daybook.operators.sql_rules import SqlRule, sql_rule_results
 from daybook.scratch import materialize
 from daybook.session import concurrently
 from daybook.sources.frames import distinct_dates, local_frame
@@ -28,6 +29,8 @@ from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Rules = Sequence[Rule | SqlRule]
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -49,18 +52,21 @@ def ingest_orders(
     *,
     today: date,
     run_dates: Iterable[date] | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
+    rules: Rules = ORDER_RULES,
     now: datetime | None = None,
 ) -> IngestReport:
     """Ingest the deliveries of `run_dates` (default: all) that the warehouse has not seen yet.
 
     A blocked delivery raises an alert and leaves its date of the fact as it was. Neither that nor
-    a failure to archive stops the job.
+    a failure to archive stops the job. SQL rules see a delivery's orders as the table `delivery`,
+    beside `fact_orders` and the dimensions as they stood before the run.
     """
     now = now or utc_now()
     earlier = warehouse.delivery_log.read()
     pending = _pending(deliveries, earlier, run_dates)
-    first_id, last_id = pending.select(F.min("delivery_id"), F.max("delivery_id")).first()
+    first_id, last_id, reused_id = pending.select(F.min("delivery_id"), F.max("delivery_id"), F.min("reused")).first()
+    if reused_id is not None:
+        raise ValueError(f"delivery {reused_id} has been loaded before, for another run date")
     if first_id is None:
         return IngestReport()
     records = records.where(F.col("delivery_id").between(first_id, last_id))
@@ -72,21 +78,24 @@ def ingest_orders(
         lambda: _judge(warehouse, pending, orders, today, rules),
     )
     passed = F.col("verdict") == PASS
-    staged = orders.join(_accepted(verdicts), "delivery_id", "left_semi")
+    blocking = blocking_rows(orders.join(_accepted(verdicts), "delivery_id", "left_semi"), _row_rules(rules), today)
     promoted_dates, blocked, *_ = concurrently(
         warehouse.spark,
         lambda: promote_orders(warehouse, _newest_per_date(verdicts.where(passed), earlier.where(passed)), orders),
         lambda: record_checks(warehouse, verdicts, now),
         lambda: load_staging(warehouse, verdicts, orders),
         lambda: warehouse.order_claims.append(delivery_claims(orders)),
-        lambda: warehouse.blocking_rows.upsert(blocking_rows(staged, rules, today), ["delivery_id"], pending),
+        lambda: warehouse.blocking_rows.upsert(blocking, ["delivery_id"], replacing=pending),
     )
     log_deliveries(warehouse, verdicts, now)
     return IngestReport(promoted_dates, blocked, archive_error)
 
 
 def new_deliveries(warehouse: Warehouse, run_dates: Iterable[date]) -> DataFrame:
-    """One delivery for each run date, numbered on from the last one that the warehouse has seen."""
+    """One delivery for each run date, numbered on from the last one that the warehouse has seen.
+
+    A warehouse has one sequence of delivery ids. Any other source of deliveries must number on from here too.
+    """
     last_id = warehouse.delivery_log.read().select(F.zeroifnull(F.max("delivery_id"))).first()[0]
     return local_frame(warehouse.spark, enumerate(sorted(set(run_dates)), start=last_id + 1), schemas.DELIVERY)
 
@@ -129,7 +138,10 @@ def release_delivery(warehouse: Warehouse, delivery_id: int) -> None:
 
 
 def _pending(deliveries: DataFrame, earlier: DataFrame, run_dates: Iterable[date] | None) -> DataFrame:
-    pending = deliveries.select("delivery_id", "run_date").join(earlier, "delivery_id", "left_anti")
+    """The deliveries that are not in the log. `reused` is set where the log has their id for another date."""
+    logged = earlier.select("delivery_id", F.col("run_date").alias("logged_date"), F.col("delivery_id").alias("reused"))
+    pending = deliveries.select("delivery_id", "run_date").join(logged, "delivery_id", "left")
+    pending = pending.where(~F.col("run_date").eqNullSafe(F.col("logged_date"))).drop("logged_date")
     if run_dates is not None:
         pending = pending.where(F.col("run_date").isin(list(run_dates)))
     return materialize(pending, "deliveries")
@@ -145,15 +157,22 @@ def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
     return newest.join(deliveries, "delivery_id", "left_semi")
 
 
-def _judge(
-    warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Sequence[Rule]
-) -> DataFrame:
+def _judge(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Rules) -> DataFrame:
     # A run that was cut short may have stored rows of these very deliveries, which must not count twice.
     claims, still_blocking = (
         stored.join(deliveries, "delivery_id", "left_anti")
         for stored in (warehouse.order_claims.read_key_range(orders, "order_id"), warehouse.blocking_rows.read())
     )
-    return materialize(judge_deliveries(deliveries, orders, claims, today, rules, still_blocking), "verdicts")
+    sql_results = None
+    if sql_rules := [rule for rule in rules if isinstance(rule, SqlRule)]:
+        stored = {name: table.read() for (layer, name), table in warehouse.published_tables().items() if layer == "dwh"}
+        sql_results = sql_rule_results(deliveries, orders, sql_rules, stored)
+    verdicts = judge_deliveries(deliveries, orders, claims, today, _row_rules(rules), still_blocking, sql_results)
+    return materialize(verdicts, "verdicts")
+
+
+def _row_rules(rules: Rules) -> list[Rule]:
+    return [rule for rule in rules if isinstance(rule, Rule)]
 
 
 def _archive(warehouse: Warehouse, deliveries: DataFrame, records: DataFrame) -> str | None:

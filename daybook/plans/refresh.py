@@ -1,6 +1,6 @@
 """The whole chain as one restartable job: gated ingest, then dimensions, then metrics."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -11,10 +11,10 @@ from daybook.functions.numbers import sum_totals
 from daybook.functions.times import timestamp_literal, utc_now
 from daybook.operators.gate import PASS
 from daybook.operators.orders import last_deliveries
-from daybook.operators.quality import ORDER_RULES, Rule
+from daybook.operators.quality import ORDER_RULES
 from daybook.plans.aggregates import aggregate_metrics
 from daybook.plans.dimensions import build_dimensions
-from daybook.plans.ingest import IngestReport, ingest_orders
+from daybook.plans.ingest import IngestReport, Rules, ingest_orders
 from daybook.plans.setup import create_tables, sync_catalog
 from daybook.sources.frames import dates_frame, distinct_dates
 from daybook.warehouse import Warehouse
@@ -41,7 +41,7 @@ def refresh_warehouse(
     *,
     today: date | None = None,
     run_dates: Iterable[date] | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
+    rules: Rules = ORDER_RULES,
     now: datetime | None = None,
 ) -> RefreshReport:
     """Ingest new deliveries and, if any passed, refresh the dimensions and their dates' metrics.

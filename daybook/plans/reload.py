@@ -1,15 +1,15 @@
 """Loading orders from raw payloads instead of the API: after a rule has changed, or to move in."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.quality import ORDER_RULES, Rule
+from daybook.operators.quality import ORDER_RULES
 from daybook.operators.ranking import latest_per_key
-from daybook.plans.ingest import IngestReport, ingest_orders, new_deliveries
+from daybook.plans.ingest import IngestReport, Rules, ingest_orders, new_deliveries
 from daybook.scratch import materialize
 from daybook.sources.array_files import inspect_array_files, read_array_files
 from daybook.sources.frames import distinct_dates
@@ -44,7 +44,7 @@ def reload_payloads(
     *,
     today: date,
     run_dates: Iterable[date] | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
+    rules: Rules = ORDER_RULES,
 ) -> IngestReport:
     """Ingest the payloads of `run_dates` (default: all) as new deliveries. Dates without one stay as they are."""
     dates = payloads.run_dates if run_dates is None else payloads.run_dates.intersection(run_dates)

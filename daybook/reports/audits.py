@@ -57,13 +57,14 @@ def off_date_orders(deliveries: DataFrame, records: DataFrame, history: DataFram
     `unrecovered` counts those whose order is neither in `history` nor delivered on its own date.
     """
     orders = delivered_orders(deliveries, records)
-    misdated = (
+    misdated = materialize(
         orders.where(F.col("dt") != F.col("run_date"))
         .groupBy("order_id", "delivery_id", "dt", "run_date")
-        .agg(F.count("*").alias("records"), F.sum("total").alias("total"))
+        .agg(F.count("*").alias("records"), F.sum("total").alias("total")),
+        "misdated",
     )
     proper = history.select("order_id").union(orders.where("on_date").select("order_id"))
-    recovered = proper.distinct().withColumn("recovered", F.lit(True))
+    recovered = proper.join(misdated, "order_id", "left_semi").distinct().withColumn("recovered", F.lit(True))
     days_late = F.datediff("run_date", "dt").alias("days_late")
     return (
         misdated.join(recovered, "order_id", "left")

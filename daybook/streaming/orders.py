@@ -83,6 +83,7 @@ class OrderStatus(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         # Within one delivery the greatest status counts, so that repeated records do not matter.
+        # Inverting the bits of the id reverses its order.
         first_status = F.max(F.struct(F.bitwise_not("delivery_id"), "status"))["status"]
         last_status = F.max(F.struct("delivery_id", "status"))["status"]
         return records.dropna(subset=["id", "status"]).groupBy(F.col("id").alias("order_id")).agg(

@@ -1,12 +1,13 @@
 """Keeping the warehouse current as deliveries arrive in the landing zone."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.quality import ORDER_RULES, Rule
+from daybook.operators.quality import ORDER_RULES
+from daybook.plans.ingest import Rules
 from daybook.plans.refresh import refresh_warehouse
 from daybook.scratch import materialize, scratch_scope
 from daybook.sources.landing import LANDED_LINE
@@ -31,7 +32,7 @@ class LiveRefresh(StreamJob):
         warehouse: Warehouse,
         feeds: Mapping[str, DataFrame],
         today: date | None = None,
-        rules: Sequence[Rule] = ORDER_RULES,
+        rules: Rules = ORDER_RULES,
     ):
         super().__init__(f"{warehouse.location}/ops/live_refresh")
         self.warehouse, self.feeds, self.today, self.rules = warehouse, feeds, today, rules

@@ -44,7 +44,7 @@ def test_a_warehouse_is_run_job_by_job_and_queried_in_sql(spark, shop, tmp_path)
     assert values(spark.table("cli_dwh.fact_orders"), "order_id") == ["a", "b", "c"]
 
     assert daybook("release", "2") == 0
-    LandingZone(spark, str(tmp_path / "landing")).land(*delivered(spark, {3: (WEDNESDAY, [record("d", WEDNESDAY)])}))
+    LandingZone(spark, str(tmp_path / "landing")).land(*delivered(spark, {4: (WEDNESDAY, [record("d", WEDNESDAY)])}))
     assert daybook("watch", "--data", shop, "--landing", str(tmp_path / "landing")) == 0
     assert values(spark.table("cli_dwh.fact_orders"), "order_id") == ["a", "b", "d"]
 

@@ -9,10 +9,12 @@ from random import Random
 import pytest
 
 from daybook.operators.quality import ORDER_RULES, Rule
+from daybook.operators.sql_rules import SqlRule
 from daybook.plans import ingest
 from daybook.plans.ingest import ingest_orders, release_delivery
 from daybook.plans.reload import reload_payloads, uploaded_payloads
 from daybook.plans.setup import load_history
+from daybook.sources.frames import local_frame
 from daybook.warehouse import Warehouse
 from tests.odd_tables import odd_deliveries, odd_history
 from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, record, stored_order, table, tuples, values
@@ -90,6 +92,13 @@ def test_running_dates_out_of_order_keeps_ids_unique_and_the_newest_version(ware
     assert values(warehouse.raw.read_orders([TUESDAY]), "id") == ["a"]
 
 
+def test_a_delivery_id_cannot_be_used_for_another_date(warehouse):
+    entry = (1, MONDAY, "pass", 0, 0, 0, 5, [], None)
+    warehouse.delivery_log.upsert(local_frame(warehouse.spark, [entry], warehouse.delivery_log.schema), ["delivery_id"])
+    with pytest.raises(ValueError, match="delivery 1 has been loaded before"):
+        run(warehouse, {1: (TUESDAY, [])})
+
+
 @pytest.mark.parametrize(
     ("rules", "quantity", "verdict"),
     [((), 0, "pass"), ((*ORDER_RULES, Rule("no_bulk", "quantity > 100")), 101, "fail")],
@@ -99,6 +108,18 @@ def test_the_rules_are_a_parameter(warehouse, rules, quantity, verdict):
     assert verdicts(warehouse) == {1: verdict}
 
 
+def test_sql_rules_can_hold_back_a_delivery(spark, warehouse):
+    load_history(warehouse, table(spark, "order_history", [stored_order("a"), stored_order("b")]))
+    shrinks = "SELECT count(*) - (SELECT count(*) FROM delivery) FROM fact_orders WHERE dt = '{{ ds }}'"
+    rules = [*ORDER_RULES, SqlRule("never_shrinks", shrinks), SqlRule("units", "SELECT -sum(quantity) FROM delivery")]
+    run(warehouse, {1: (MONDAY, [record("a")]), 2: (TUESDAY, [record("c", TUESDAY)]), 3: (WEDNESDAY, [])}, rules=rules)
+
+    assert verdicts(warehouse) == {1: "fail", 2: "pass", 3: "fail"}
+    failures = tuples(warehouse.quality_report.read().where("status != 'OK'"), "delivery_id", "rule_name", "status")
+    assert failures == [(1, "never_shrinks", "FAIL"), (3, "units", "ERROR")]
+    assert values(warehouse.fact.read(), "order_id") == ["a", "b", "c"]
+
+
 def test_a_failed_archive_is_reported_and_does_not_stop_the_load(spark, tmp_path):
     (tmp_path / "not-a-folder").touch()
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), raw_location=str(tmp_path / "not-a-folder"))
