@@ -44,6 +44,10 @@ class IngestReport:
     def needs_attention(self) -> bool:
         return self.blocked_deliveries > 0 or self.archive_error is not None
 
+    def __str__(self) -> str:
+        archive = "" if self.archive_error is None else ", archive not written"
+        return f"{len(self.promoted_dates)} dates promoted, {self.blocked_deliveries} deliveries blocked{archive}"
+
 
 def ingest_orders(
     warehouse: Warehouse,

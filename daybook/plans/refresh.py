@@ -32,6 +32,9 @@ class RefreshReport:
     def needs_attention(self) -> bool:
         return self.ingest.needs_attention or bool(self.refused_dates)
 
+    def __str__(self) -> str:
+        return f"{self.ingest}, {len(self.refreshed_dates)} dates refreshed, {len(self.refused_dates)} refused"
+
 
 def refresh_warehouse(
     warehouse: Warehouse,

@@ -1,7 +1,8 @@
 """The exact result of each query, stated in plain DuckDB SQL over the input tables.
 
 The statements are written for clarity rather than speed, and the tests hold the queries to them.
-`$name` in a statement stands for the subquery in `shared/<name>.sql`.
+`$name` in a statement stands for the subquery in `shared/<name>.sql`. Dates and limits are the
+queries' defaults.
 """
 
 import re

@@ -8,6 +8,7 @@ because a day may be replayed at any age.
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -52,7 +54,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
         # A stream copies the session's settings when it starts, so the session can have its own back.
-        with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
+        with _starting, temporary_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.location}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

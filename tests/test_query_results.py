@@ -1,5 +1,7 @@
 """Every query with an exact result returns the columns, types and rows of its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.queries import sql
@@ -7,17 +9,28 @@ from daybook.queries.index import all_queries
 from daybook.session import temporary_settings
 from tests.compare import assert_matches_sql, duckdb_over
 
-# Without broadcasts, joins take the paths that they take on large tables.
-UNFRIENDLY_SESSION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
+SESSION_SETTINGS = {
+    "data_dir": {},
+    # Without broadcasts, joins take the paths that they take on large tables.
+    "odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"},
+}
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), sql.statement(name), data_dir)
+@pytest.fixture(scope="module", params=SESSION_SETTINGS)
+def comparisons(spark, request):
+    """The finished comparison of each selected query. Tiny jobs mostly wait, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name):
+        assert duckdb_over(folder).sql(sql.statement(name)).fetchall(), "the tables must give the query work"
+        assert_matches_sql(all_queries()[name](spark, folder), sql.statement(name), folder)
+
+    with temporary_settings(spark, SESSION_SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_odd_rows(spark, odd_dir, name):
-    assert duckdb_over(odd_dir).sql(sql.statement(name)).fetchall(), "the odd rows must give the query work"
-    with temporary_settings(spark, UNFRIENDLY_SESSION):
-        assert_matches_sql(all_queries()[name](spark, odd_dir), sql.statement(name), odd_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
