@@ -33,9 +33,8 @@ def archived_payloads(raw: RawZone) -> Payloads:
 def uploaded_payloads(spark: SparkSession, raw_location: str) -> Payloads:
     """The newest readable JSON array file of each date. A date with broken files only is left out."""
     readable = inspect_array_files(spark, raw_location).where("readable")
-    newest = latest_per_key(readable, ["dt"], ["delivery_id", "path"]).select("dt", "path")
-    records = read_array_files(spark, raw_location).join(newest, "path").drop("path")
-    return Payloads(set(distinct_dates(newest)), records)
+    newest = latest_per_key(readable, ["dt"], ["delivery_id", "path"])
+    return Payloads(set(distinct_dates(newest)), read_array_files(spark, raw_location, newest))
 
 
 def reload_payloads(

@@ -15,18 +15,16 @@ from daybook.sources.frames import local_frame
 log = logging.getLogger(__name__)
 
 _PAYLOAD_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
-_WHOLE_ARRAYS_ONLY = {"multiLine": "true", "mode": "DROPMALFORMED", "allowSingleQuotes": "false"}
 _SMALL_FILE_BYTES = 64 * 1024
 
 
-def read_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
-    """The records of all complete payload files, each with the `path` of its file.
+def read_array_files(spark: SparkSession, raw_location: str, files: DataFrame) -> DataFrame:
+    """The records of those `files` that `inspect_array_files` found readable, each with its file's `dt`.
 
-    A file that is cut short, or that does not fit the declared schema, gives no record at all.
+    A value of the wrong type becomes null, so that the gate rejects its delivery.
     """
-    reader = spark.read.schema(schemas.ORDER_PAYLOAD).options(**_PAYLOAD_FILES, **_WHOLE_ARRAYS_ONLY)
-    payloads = reader.json(f"{raw_location}/orders").select(F.col("_metadata.file_path").alias("path"), "*")
-    return payloads.withColumnRenamed("date", "order_date")
+    records = _parse(spark, raw_location, "PERMISSIVE").withColumnRenamed("date", "order_date")
+    return records.join(files.where("readable").select("path", "dt"), "path").drop("path")
 
 
 def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
@@ -34,8 +32,9 @@ def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
 
     `delivery_id` and `dt` come from the path. Unreadable files are also logged by path.
     """
+    # A file that is cut short is dropped as a whole, so it is never partly counted.
     contents = (
-        read_array_files(spark, raw_location)
+        _parse(spark, raw_location, "DROPMALFORMED")
         .groupBy("path")
         .agg(F.count("*").alias("records"), F.count_distinct("id").alias("ids"), F.sum("total").alias("total"))
     )
@@ -57,6 +56,12 @@ def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
     return inspected
 
 
+def _parse(spark: SparkSession, raw_location: str, mode: str) -> DataFrame:
+    reader = spark.read.schema(schemas.ORDER_PAYLOAD).options(**_PAYLOAD_FILES)
+    payloads = reader.json(f"{raw_location}/orders", multiLine=True, allowSingleQuotes=False, mode=mode)
+    return payloads.select(F.col("_metadata.file_path").alias("path"), "*")
+
+
 def _list_files(spark: SparkSession, raw_location: str) -> DataFrame:
     """The `path` of each payload file, with the `text` of those small enough to be an empty array."""
     listed = spark.read.load(f"{raw_location}/orders", "binaryFile", **_PAYLOAD_FILES)

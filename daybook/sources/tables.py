@@ -146,7 +146,7 @@ class DatedTable(Table):
 
         All other dates are left untouched. `rows` may be derived from the table itself.
         """
-        # Spark's overwrite passes over a date without rows. An old file that outlives it gives one away.
+        # Spark's overwrite skips a date that has no new rows. Such a date still has its old files afterwards.
         folders = [self._folder(day) for day in self.dates().intersection(dates)]
         old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
 

@@ -102,7 +102,10 @@ class OrderStatus(StreamJob):
 
 
 class QualityAlerts(StreamJob):
-    """Running violation counts per delivery and rule, raised by the batch that brings the first one."""
+    """Running violation counts per delivery and rule, raised by the batch that brings the first one.
+
+    `deliveries` and `today` are fixed while the stream runs. Records of other deliveries are ignored.
+    """
 
     def __init__(
         self,

@@ -47,7 +47,7 @@ class LiveRefresh(StreamJob):
 
     def _refresh_ready_deliveries(self) -> None:
         done = self.warehouse.delivery_log.read()
-        waiting = self.inbox.read_sections([_RECEIPTS]).join(done, "delivery_id", "left_anti")
+        waiting = self.inbox.read_sections([_RECEIPTS]).join(done, ["delivery_id", "run_date"], "left_anti")
         records = self.inbox.read_sections(row.landing for row in waiting.select("landing").distinct().collect())
         ready = materialize(_ready(waiting, records), "receipts")
         records = records.join(ready, ["landing", "delivery_id"], "left_semi")

@@ -22,13 +22,22 @@ def test_array_files_are_read_whole_or_not_at_all(spark, tmp_path, caplog):
         (folder / name).write_text(text)
 
     raw = str(tmp_path / "raw zone")
-    assert tuples(inspect_array_files(spark, raw).drop("path")) == [
+    files = inspect_array_files(spark, raw)
+    assert tuples(files.drop("path")) == [
         (1, MONDAY, True, 3, 1, Decimal("2.2345")),
         (2, MONDAY, True, 0, 0, Decimal(0)),
         *[(number, MONDAY, False, None, None, None) for number in (3, 4, 5, 6)],
     ]
     assert f"dt={MONDAY}/3.json" in caplog.text
-    assert tuples(read_array_files(spark, raw).dropna(subset="id"), "id", "order_date") == [("é", None), ("é", MONDAY)]
+    assert tuples(read_array_files(spark, raw, files), "id", "order_date") == [(None, None), ("é", None), ("é", MONDAY)]
+
+
+def test_a_value_of_the_wrong_type_does_not_turn_a_payload_into_an_empty_one(spark, tmp_path):
+    folder = tmp_path / "orders" / f"dt={MONDAY}"
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text(json.dumps([{"id": "a", "quantity": "two"}, {"id": "b", "quantity": 2}]))
+    records = read_array_files(spark, str(tmp_path), inspect_array_files(spark, str(tmp_path)))
+    assert tuples(records, "dt", "id", "quantity") == [(MONDAY, "a", None), (MONDAY, "b", 2)]
 
 
 def test_event_lines_keep_their_numbers_however_the_files_are_split(spark, tmp_path):
