@@ -210,7 +210,10 @@ def _join_tile(shards: Iterable[_Shard], with_itself: bool, threshold: Fraction)
     guests = []
     for shard in [host] if with_itself else visitors:
         for number, similar in index.answers(shard.sets):
-            if not len(similar):
+            if with_itself:
+                # The index knows only shared shingles, by which a set may fall short of matching itself.
+                similar = np.append(similar[similar != number], number)
+            elif not len(similar):
                 continue
             merging = np.zeros(len(roots), bool)
             merging[roots[similar]] = True
