@@ -87,12 +87,8 @@ def mix_sources(documents: DataFrame, weigh: Weigh, mix: Mix = Mix()) -> DataFra
     return (
         rows.join(bucket_starts.join(_selected_blocks(sources, mix), "key"), ["key", "bucket"])
         .withColumn("position", position)
-        .select(
-            *[F.col("document")[name].alias(name) for name in carried],
-            "source_size",
-            "target",
-            _draws(mix).alias("draws"),
-        )
+        .withColumn("draws", _draws(mix))
+        .select(*[F.col("document")[name].alias(name) for name in carried], "source_size", "target", "draws")
         .withColumn("taken", F.aggregate("draws.length", F.lit(0).cast("long"), lambda total, each: total + each))
     )
 
