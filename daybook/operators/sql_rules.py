@@ -4,6 +4,7 @@ import logging
 import math
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -11,7 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from daybook.sources.frames import local_frame
 log = logging.getLogger(__name__)
 
 _RUN_DATE_MARKER = re.compile(r"\{\{\s*ds\s*\}\}")
-_CLOSING_SEMICOLON = re.compile(r";[;\s]*+(--[^\n']*+\s*+)*+\Z")
 _REPORT = "rule_no bigint, rule_name string, status string, errors bigint, cause string, verdict string"
 _LARGEST_COUNT = 2**63 - 1
 
@@ -88,14 +88,28 @@ def sql_rule_results(
 
 
 def _as_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nest the rule in a SELECT, where a statement that would change something does not parse."""
-    query = f"SELECT * FROM (\n{_CLOSING_SEMICOLON.sub('', sql)}\n)"
+    query = _nested(spark, sql)
     if not tables:
         return spark.sql(query)
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     return spark.sql(f"WITH {names} " + query.replace("{", "{{").replace("}", "}}"), **tables)
 
 
+def _nested(spark: SparkSession, sql: str) -> str:
+    """Nest the rule in a SELECT, where a statement that would change something does not parse.
+
+    Spark's parser first reads the rule's own text, so that the nesting cannot mend it. It also tells
+    which semicolon ends the statement: in a string or a comment, the closing bracket would be swallowed.
+    """
+    parse = spark._jsparkSession.sessionState().sqlParser().parsePlan
+    parse(sql)
+    for semicolon in re.finditer(";", sql):
+        with suppress(ParseException):
+            parse(nested := f"SELECT * FROM ({sql[: semicolon.start()]})")
+            return nested
+    return f"SELECT * FROM ({sql}\n)"
+
+
 def _whole_number(cell: object) -> int:
     is_number = isinstance(cell, int | float | Decimal) and not isinstance(cell, bool)
     if not (is_number and math.isfinite(cell) and cell == int(cell) and cell <= _LARGEST_COUNT):

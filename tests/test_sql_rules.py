@@ -32,6 +32,13 @@ def run(spark, *statements):
         ("SELECT raise_error('made-up failure') FROM orders", "ERROR", None),
         ("SELECT count(*) FROM nowhere", "ERROR", None),
         ("", "ERROR", None),
+        ("SELECT 0; -- it's fine", "OK", 0),
+        ("SELECT 0; /* ok */", "OK", 0),
+        ("SELECT length(';') -- one; then\n + /* two; */ 2;; ", "FAIL", 3),
+        ("SELECT 4 -- no end;", "FAIL", 4),
+        ("SELECT 0) a, (SELECT 1", "ERROR", None),
+        ("SELECT 0; SELECT 1", "ERROR", None),
+        ("FROM orders INSERT INTO orders SELECT *", "ERROR", None),
     ],
 )
 def test_the_first_cell_is_the_count(spark, statement, status, errors):
