@@ -1,72 +1,121 @@
-"""Daily revenue per category as a straight trend times a weekday factor.
+"""Daily revenue per category, as a blend of simple forecasts that are weighed by their recent errors.
 
-The weekday factors are learned from all categories together, which keeps small categories from
-mistaking noise for rhythm. Days without any order are taken for missing loads, and days far off
-their weekday for one-off events; neither kind is learned from.
+The candidates are last week's value, and levels and straight trends through all days, weighted by
+recency at several half-lives and multiplied by a weekday factor. A steady category thus follows its
+long history, and one that has just changed follows its last days. The weekday factors are learned
+from all categories together, which keeps small ones from mistaking noise for rhythm. A day far off its
+neighbours weighs less, as a one-off event. A day without any order is a missing load and has no value.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from daybook.functions.numbers import as_total, ratio
-from daybook.functions.times import date_range
 from daybook.models.holdout import last_training_day
 from daybook.operators.metrics import category_metrics
 from daybook.scratch import materialize
 
+# The shape and the half-life in days of each candidate.
+_CANDIDATES = [("last week", None), *(("level", n) for n in (2, 7, 28)), *(("trend", n) for n in (7, 28, 112))]
+_ERROR_HALF_LIFE = 7
+_WEEK = 7
 
-def forecast_revenue(sales: DataFrame, cutoff: date, horizon_days: int = 14, lookback_weeks: int = 12) -> DataFrame:
+
+def forecast_revenue(sales: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
     """`predicted_revenue` for each day after `cutoff` and each category of `sales` sold by then.
 
-    `sales` has the `revenue` per `dt` and `category`. Rows after the cutoff are not looked at.
+    `sales` has the `revenue` per `dt` and `category`. Rows after the cutoff are not looked at. No
+    window holds more than a few rows per calendar day.
     """
-    known = sales.where(F.col("dt") <= cutoff)
-    recent = known.where(F.col("dt") > cutoff - timedelta(weeks=lookback_weeks)).withColumns(
-        {"weekday": F.weekday("dt"), "t": F.datediff("dt", F.lit(cutoff)), "revenue": F.col("revenue").cast("double")}
+    t = F.datediff("dt", F.lit(cutoff)).alias("t")
+    known = sales.where(F.col("dt") <= cutoff).select("category", t, F.col("revenue").cast("double"))
+    candidates = _candidate_forecasts(_with_trust(_daily_series(known, horizon_days)))
+    return _blend(candidates).select("category", F.date_add(F.lit(cutoff), "t").alias("dt"), "predicted_revenue")
+
+
+def _daily_series(known: DataFrame, horizon_days: int) -> DataFrame:
+    """Each category on each loaded day `t` and each day ahead, with its `revenue`, if known, and weekday `factor`."""
+    days = materialize(known.groupBy("t").agg(F.sum("revenue").alias("total")), "days")
+    three_weeks = Window.orderBy("t").rangeBetween(-10, 10)
+    slope, intercept = (fit("total", "t").over(three_weeks) for fit in (F.regr_slope, F.regr_intercept))
+    weekday = F.pmod("t", F.lit(_WEEK)).alias("weekday")
+    factors = (
+        days.select(weekday, ratio("total", intercept + slope * F.col("t")).alias("factor"))
+        .groupBy("weekday")
+        .agg(F.median("factor").alias("factor"))
     )
-    days = materialize(_ordinary_days(recent), "days")
-    factors = materialize(_weekday_factors(days), "weekdays")
-    trends = _trends(recent.join(days, "t", "left_semi").join(factors, "weekday"), days)
-
-    ahead = date_range(cutoff + timedelta(days=1), cutoff + timedelta(days=horizon_days))
-    trend = F.col("level") + F.col("slope") * F.datediff("dt", F.lit(cutoff))
+    first_day = days.select(F.zeroifnull(F.min("t"))).first()[0]
     return (
         known.select("category")
         .distinct()
-        .join(trends, "category", "left")
-        .withColumn("dt", F.explode(F.lit(ahead)))
-        .withColumn("weekday", F.weekday("dt"))
+        .withColumn("t", F.explode(F.sequence(F.lit(first_day), F.lit(horizon_days))))
+        .join(days, "t", "left")
+        .where(F.isnotnull("total") | (F.col("t") > 0))
+        .join(known, ["category", "t"], "left")
+        .select("category", "t", weekday, F.when(F.col("t") <= 0, F.zeroifnull("revenue")).alias("revenue"))
         .join(factors, "weekday", "left")
-        .select("category", "dt", F.greatest(trend * F.col("factor"), F.lit(0.0)).alias("predicted_revenue"))
+        .fillna({"factor": 1.0})
     )
 
 
-def _ordinary_days(sales: DataFrame) -> DataFrame:
-    """The total `revenue` of each day `t` that lies within a factor of two of its weekday's median."""
-    usual = F.percentile("revenue", 0.5).over(Window.partitionBy("weekday"))
-    days = sales.groupBy("weekday", "t").agg(F.sum("revenue").alias("revenue"))
-    return days.withColumn("excess", ratio("revenue", usual)).where(F.col("excess").between(0.5, 2))
-
-
-def _weekday_factors(days: DataFrame) -> DataFrame:
-    """Each weekday's median revenue as a multiple of the overall trend."""
-    level, slope = days.select(
-        F.coalesce(F.regr_intercept("revenue", "t"), F.avg("revenue")), F.zeroifnull(F.regr_slope("revenue", "t"))
-    ).first()
-    return days.groupBy("weekday").agg(F.median(ratio("revenue", F.col("t") * slope + level)).alias("factor"))
-
+def _with_trust(series: DataFrame) -> DataFrame:
+    """Add the revenue with the weekdays `evened` out, and the `trust` in it: 1 if it is like its neighbours."""
+    category = Window.partitionBy("category")
+    usual = F.expr("percentile(evened, 0.5)").over(category.orderBy("t").rowsBetween(-3, 3))
+    scale = F.greatest(F.abs("usual"), F.avg(F.abs("usual")).over(category))
+    oddness = F.zeroifnull(ratio(F.col("evened") - F.col("usual"), scale))
+    return (
+        series.withColumn("evened", ratio("revenue", "factor"))
+        .withColumn("usual", usual)
+        .withColumn("trust", F.when(F.isnotnull("evened"), 1 / (1 + oddness**4)))
+    )
 
-def _trends(sales: DataFrame, days: DataFrame) -> DataFrame:
-    """Each category's least-squares `level` at the cutoff and daily `slope`, with the weekdays evened out.
 
-    Both are plain sums over the days, to which a day without sales of the category adds nothing.
-    """
-    count, middle, spread = days.select(F.count("*"), F.avg("t"), F.var_pop("t")).first()
-    towards_mean = ratio("revenue", F.col("factor") * count)
-    slope = F.zeroifnull(ratio(F.sum(towards_mean * (F.col("t") - middle)), F.lit(spread)))
-    return sales.groupBy("category").agg((F.sum(towards_mean) - slope * middle).alias("level"), slope.alias("slope"))
+def _candidate_forecasts(series: DataFrame) -> DataFrame:
+    """Each `candidate`'s `forecast` of each day: from all known days for those ahead, else from a week before."""
+    listed = F.array(*[F.struct(F.lit(shape), F.lit(half_life).cast("int")) for shape, half_life in _CANDIDATES])
+    rows = series.withColumn("candidate", F.explode(listed.cast("array<struct<shape string, half_life int>>")))
+    in_time = Window.partitionBy("category", "candidate").orderBy("t")
+    ahead, behind = (_fitted(in_time.rangeBetween(Window.unboundedPreceding, -days)) for days in (1, _WEEK))
+    same_weekday = Window.partitionBy("category", "candidate", "weekday").orderBy("t")
+    last_week = F.last("revenue", ignorenulls=True).over(same_weekday.rowsBetween(Window.unboundedPreceding, -1))
+    fitted = F.when(F.col("t") > 0, ahead).otherwise(behind) * F.col("factor")
+    forecast = F.when(F.col("candidate.shape") == "last week", last_week).otherwise(fitted)
+    return rows.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
+
+
+def _fitted(earlier: WindowSpec) -> Column:
+    """The weighted mean of the `earlier` days, or for a trend their weighted least-squares line, at a row's day."""
+    t, revenue = F.col("t").cast("double"), F.col("evened")
+    weight = F.col("trust") * F.pow(2, t / F.col("candidate.half_life"))
+
+    def mean(term: Column) -> Column:
+        return ratio(F.sum(weight * term).over(earlier), F.sum(weight).over(earlier))
+
+    spread = mean(t * t) - mean(t) ** 2
+    has_slope = (F.col("candidate.shape") == "trend") & (spread > 0.01)
+    slope = F.when(has_slope, ratio(mean(t * revenue) - mean(t) * mean(revenue), spread)).otherwise(0)
+    return mean(revenue) + slope * (t - mean(t))
+
+
+def _blend(candidates: DataFrame) -> DataFrame:
+    """Weigh a category's candidates by the Laplace likelihood of their errors, the recent ones counting most."""
+    category, own = Window.partitionBy("category"), Window.partitionBy("category", "candidate")
+    error = F.abs(F.col("forecast") - F.col("revenue"))
+    recent_error = F.sum(error * F.pow(2, F.col("t") / _ERROR_HALF_LIFE)).over(own)
+    regret = F.col("recent_error") - F.min("recent_error").over(category)
+    # Where one candidate is exact there is no noise, and the best alone counts.
+    likelihood = F.coalesce(F.exp(-ratio(regret, F.min("noise").over(category))), (regret == 0).cast("double"))
+    return (
+        candidates.withColumns({"recent_error": recent_error, "noise": F.median(error).over(own)})
+        .where(F.col("t") > 0)
+        .withColumn("weight", likelihood)
+        .groupBy("category", "t")
+        .agg((F.sum(F.col("weight") * F.col("forecast")) / F.sum("weight")).alias("predicted_revenue"))
+    )
 
 
 def backtest(orders: DataFrame, products: DataFrame, horizon_days: int = 14) -> DataFrame:

@@ -1,70 +1,80 @@
-"""Recommending products that a customer has not bought, from association rules and popularity.
+"""Recommending to each customer the products that others of the same taste have bought.
 
-A product's score is the share of all customers who bought it, plus the mean over the customer's
-products of how much likelier their buyers are to have bought it. Every product has a score, but
-only those that a rule lifts and the most popular of the rest can reach the top, so only they are
-ever joined to a customer.
+Tastes are communities in the graph of purchases, found by label propagation under Barber's bipartite
+modularity: customers and products take turns joining the community to which they have the most
+purchases beyond chance. No number of communities has to be chosen, and a turn costs one join and one
+sum over the purchases. Each community then ranks products by all its members' purchases.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.models.holdout import last_training_day
 from daybook.operators.baskets import Baskets
 from daybook.operators.hot_keys import lookup
-from daybook.operators.ranking import top_per_group
+from daybook.operators.ranking import running_totals, top_per_group
 from daybook.scratch import materialize
-from daybook.sources.frames import stack
 
-# Buyers of nothing else who are imagined for each product, to temper the rules of rare ones.
-_IMAGINED_BUYERS = 10
+# The two sides of the graph, each with the column of `Baskets.items` that counts a node's purchases.
+_DEGREES = {"customer_id": "size", "item": "buyers"}
 
 
-def recommend(orders: DataFrame, limit: int = 10, min_buyers: int = 3, min_uplift: float = 0.1) -> DataFrame:
-    """Each customer's `limit` best new products with their `place` and `score`."""
+def recommend(orders: DataFrame, limit: int = 10, turns: int = 4) -> DataFrame:
+    """Each customer's `limit` best new products with their `place` and `score`.
+
+    The score is the share of the customer's community that bought a product, with one imagined
+    member who buys like the average customer. So best sellers break ties and fill short lists.
+    """
     baskets = Baskets.of(orders)
-    rules = materialize(_association_rules(baskets, min_buyers).where(F.col("uplift") >= min_uplift), "rules")
-    lifted = lookup(baskets.items, rules, "item", spread_by=["customer_id"]).select(
-        "customer_id", F.col("leads_to").alias("item"), (F.col("uplift") / F.col("size")).alias("uplift")
-    )
-    popular = _popular_candidates(baskets.items, limit)
-    bought = baskets.items.select("customer_id", "item", F.lit(True).alias("bought"))
-    candidates = (
-        stack([lifted, popular, bought])
-        .groupBy("customer_id", "item")
-        .agg(F.zeroifnull(F.sum("uplift")).alias("uplift"), F.count("bought").alias("bought"))
-        .where(F.col("bought") == 0)
-    )
-    scored = lookup(candidates, baskets.products, "item", spread_by=["customer_id"], keys_like=popular)
-    scored = scored.withColumn("score", F.round(F.col("buyers") / baskets.count + F.col("uplift"), 12))
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], limit)
+    customers = _communities(baskets, turns)
+    ranked = materialize(_rankings(baskets, customers, limit), "rankings")
+    # At most a basket's size of the leading places are taken by products that the customer has.
+    places = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("size") + limit)))
+    places = places.select("customer_id", F.struct("community", "rank").alias("slot"))
+    candidates = lookup(places, ranked, "slot", spread_by=["customer_id"])
+    new = candidates.join(baskets.items, ["customer_id", "item"], "left_anti")
+    best = top_per_group(new, ["customer_id"], ["slot.rank"], limit)
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _association_rules(baskets: Baskets, min_buyers: int) -> DataFrame:
-    """By how much (`uplift`) buying an `item` raises the chance of buying the one that it `leads_to`."""
+def _communities(baskets: Baskets, turns: int) -> DataFrame:
+    """Each customer's `community` and basket `size`. At first every product is a community of its own."""
+    purchases = baskets.items.count()
 
-    def rule(cause: str, effect: str) -> Column:
-        confidence = F.col("buyers_both") / (F.col(f"buyers_{cause}") + _IMAGINED_BUYERS)
-        return F.struct(
-            F.col(f"item_{cause}").alias("item"),
-            F.col(f"item_{effect}").alias("leads_to"),
-            (confidence - F.col(f"buyers_{effect}") / baskets.count).alias("uplift"),
+    def chosen_by(side: str, other: str, neighbours: DataFrame) -> DataFrame:
+        volumes = neighbours.groupBy("community").agg(F.sum(_DEGREES[other]).alias("volume"))
+        known = lookup(neighbours.select(other, "community"), volumes, "community", spread_by=[other])
+        beyond_chance = F.col("count") - F.col(_DEGREES[side]) * (F.col("volume") / purchases)
+        return materialize(
+            lookup(baskets.items, materialize(known, "volumes"), other, spread_by=[side])
+            .groupBy(side, _DEGREES[side], "community", "volume")
+            .count()
+            .groupBy(side, _DEGREES[side])
+            .agg(F.max_by("community", F.struct(beyond_chance, "community")).alias("community")),
+            "communities",
         )
 
-    pairs = baskets.describe(baskets.frequent_pairs(min_buyers))
-    return pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    customers = chosen_by("customer_id", "item", baskets.products.withColumn("community", F.col("item")))
+    for _ in range(turns - 1):
+        customers = chosen_by("customer_id", "item", chosen_by("item", "customer_id", customers))
+    return customers
 
 
-def _popular_candidates(items: DataFrame, limit: int) -> DataFrame:
-    """Items that are sure to include the `limit` most popular ones which each customer lacks.
+def _rankings(baskets: Baskets, customers: DataFrame, limit: int) -> DataFrame:
+    """For each `slot`, a community and a rank, the product that holds it and its `score`."""
+    communities = customers.groupBy("community").agg(F.count("*").alias("members"), F.max("size").alias("largest"))
+    communities = materialize(communities, "communities")
+    bought = lookup(baskets.items.select("customer_id", "item"), customers, "customer_id", spread_by=["item"])
+    # Items are numbered by popularity, so these are best sellers enough for the member who has the most.
+    best_sellers = communities.withColumn("item", F.explode(F.sequence(F.lit(1), F.col("largest") + limit)))
+    counts = bought.unionByName(best_sellers, allowMissingColumns=True).groupBy("community", "item")
+    counts = materialize(counts.agg(F.count("customer_id").alias("own_buyers")), "tastes")
 
-    Items are numbered by popularity. Each of those lies at most `limit` places behind the very top
-    or behind an item that the customer has, and no lower than the size of the basket plus `limit`.
-    """
-    owned = items.where(F.col("item") < F.col("size") + limit).select("customer_id", "item")
-    top = items.select("customer_id").distinct().withColumn("item", F.lit(0))
-    return owned.union(top).withColumn("item", F.explode(F.sequence(F.col("item") + 1, F.col("item") + limit)))
+    scored = lookup(counts, baskets.products, "item", spread_by=["community"])
+    scored = lookup(scored, communities, "community", spread_by=["item"], keys_like=counts)
+    score = (F.col("own_buyers") + F.col("buyers") / baskets.count) / (F.col("members") + 1)
+    ranked = running_totals(scored, ["community"], [F.desc("own_buyers"), "item"], {"rank": F.lit(1)})
+    return ranked.select(F.struct("community", "rank").alias("slot"), "item", "product_id", score.alias("score"))
 
 
 def backtest(orders: DataFrame, held_out_days: int = 14) -> DataFrame:

@@ -37,9 +37,16 @@ def area_under_curve(outcomes, scores):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_the_forecast_beats_repeating_the_last_week(large_sample):
+@pytest.mark.parametrize(
+    ("factor", "first_day", "last_day", "bound"),
+    [(1, 0, 0, 1), (3, -21, 14, 1.1), (1 / 3, -21, 14, 1.1), (3, -9, 14, 1.1), (10, 0, 0, 1), (10, -9, -9, 1)],
+    ids=["as given", "lasting rise", "lasting fall", "recent rise", "spike on the last day", "earlier spike"],
+)
+def test_the_forecast_holds_its_own_against_repeating_the_last_week(large_sample, factor, first_day, last_day, bound):
     orders, products = large_sample["order_history"], PRODUCTS.current(large_sample["product_feed"])
     cutoff = days_before_last(orders, 14)
+    change = F.when(F.datediff("dt", F.lit(cutoff)).between(first_day, last_day), factor).otherwise(1)
+    orders = orders.withColumn("total_amount", (F.col("total_amount") * change).cast("decimal(10,2)"))
     sold = {(row.category, row.dt): float(row.revenue) for row in category_metrics(orders, products).collect()}
     rows = forecast.backtest(orders, products).collect()
 
@@ -49,7 +56,7 @@ def test_the_forecast_beats_repeating_the_last_week(large_sample):
     assert len(rows) == 14 * len({category for category, day in sold if category is not None and day <= cutoff})
     assert all(float(row.actual_revenue) == sold.get((row.category, row.dt), 0) for row in rows)
     error = sum(abs(row.predicted_revenue - float(row.actual_revenue)) for row in rows)
-    assert error < sum(abs(last_week(row) - float(row.actual_revenue)) for row in rows)
+    assert error < bound * sum(abs(last_week(row) - float(row.actual_revenue)) for row in rows)
 
 
 def test_the_forecast_follows_a_trend_over_gaps_and_ignores_later_days(spark):
@@ -120,15 +127,16 @@ def checked_recommendations(orders, baskets):
         lists[row.customer_id].append(row)
     for customer, basket in baskets.items():
         rows = lists[customer]
-        assert [row.place for row in rows] == list(range(1, min(10, len(catalogue - basket)) + 1))
-        assert len({row.product_id for row in rows} & (catalogue - basket)) == len(rows)
+        assert [row.place for row in rows] == list(range(1, min(10, len(catalogue) - len(basket)) + 1))
+        assert len(({row.product_id for row in rows} & catalogue) - basket) == len(rows)
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
     assert lists.keys() == baskets.keys()
     return {customer: {row.product_id for row in rows} for customer, rows in lists.items()}
 
 
-def test_recommendations_hit_more_often_than_best_sellers(sample):
-    orders = sample["order_history"]
+@pytest.mark.parametrize(("tables", "lead"), [("sample", 1.2), ("large_sample", 2.5)])
+def test_recommendations_hit_more_often_than_best_sellers(request, tables, lead):
+    orders = request.getfixturevalue(tables)["order_history"]
     in_training = F.col("dt") <= days_before_last(orders, 14)
     baskets, later = baskets_of(orders.where(in_training)), baskets_of(orders.where(~in_training))
     recommended = checked_recommendations(orders, baskets)
@@ -137,7 +145,7 @@ def test_recommendations_hit_more_often_than_best_sellers(sample):
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
     best_sellers = {who: set(islice((each for each in ranking if each not in baskets[who]), 10)) for who in baskets}
     hits, baseline = (sum(bool(lists[who] & later[who]) for who in baskets) for lists in (recommended, best_sellers))
-    assert hits > baseline
+    assert hits > lead * baseline
 
 
 def test_customers_who_have_nearly_everything_get_what_is_left(spark, odd_dir):
