@@ -1,6 +1,6 @@
 """Health of the job schedulers, from scraped counters and gauges.
 
-A series is never ordered as a whole. It is cut into quarter hours that are worked on in parallel,
+A series is never ordered as a whole. It is cut into slices of time that are worked on in parallel,
 so one very long or very dense series is no burden to a single task.
 """
 
@@ -69,35 +69,39 @@ def latest_values(samples: DataFrame) -> DataFrame:
 def mean_task_duration(samples: DataFrame, window: timedelta = RATE_WINDOW) -> DataFrame:
     """Seconds per task over a trailing window, at each instant that has both duration counters.
 
-    Counter resets are corrected and nothing is extrapolated. Each slice borrows the last `window`
-    of the slice before. Sums are differences of running sums, which stay linear in a dense series.
+    Counter resets are corrected and nothing is extrapolated. Time is cut into blocks as long as the
+    window, so a window is the end of one block and the start of the next. Both are running sums of
+    its own gains only: that is linear in a dense series, and no sample outside can blur the result.
     """
     counters = {"seconds": DURATION_SUM, "tasks": DURATION_COUNT}
     value_of = {name: F.when(F.col("metric") == metric, F.col("sample_value")) for name, metric in counters.items()}
-    slice_micros, window_micros = in_micros(max(SLICE_LENGTH, window)), in_micros(window)
-    own_slice, lent_to = (F.expr(f"(micros + {ahead}) div {slice_micros}") for ahead in (0, window_micros))
+    length = in_micros(window)
     points = (
         usable(samples, *counters.values())
         .groupBy("series", "sampled_at")
         .agg(*[F.max(value).alias(name) for name, value in value_of.items()])
         .dropna()
         .withColumn("micros", epoch_micros(F.col("sampled_at")))
-        .withColumn(SLICE, F.explode(F.sequence(own_slice, lent_to)))
+        .withColumn("phase", F.pmod("micros", F.lit(length)))
+        .withColumn("lent", F.explode(F.lit([0, 1])))
+        .withColumn("block", F.col("micros") - F.col("phase") + F.col("lent") * length)
     )
 
-    in_time = Window.partitionBy("series", SLICE).orderBy("micros")
+    block = Window.partitionBy("series", "block")
+    forwards = block.orderBy("micros").rowsBetween(Window.unboundedPreceding, -1)
+    backwards = block.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
 
     def over_earlier_points(term: Column) -> Column:
-        before_now = F.sum(term).over(in_time.rangeBetween(Window.unboundedPreceding, -1))
-        before_window = F.sum(term).over(in_time.rangeBetween(Window.unboundedPreceding, -window_micros))
-        return F.zeroifnull(before_now) - F.zeroifnull(before_window)
+        in_own_block = F.sum(F.when(F.col("lent") == 0, term)).over(forwards)
+        in_block_before = F.sum(F.when(F.col("lent") == 1, term)).over(backwards)
+        return F.zeroifnull(in_own_block) + F.zeroifnull(in_block_before)
 
-    gains_ahead = {name: _gain(F.col(name), F.lead(name).over(in_time)) for name in counters}
+    gains_ahead = {name: _gain(F.col(name), F.lead(name).over(block.orderBy("micros"))) for name in counters}
     gained = {f"{name}_gained": over_earlier_points(F.col(name)) for name in counters}
     return (
         points.withColumns(gains_ahead)
         .withColumns({"points": (over_earlier_points(F.lit(1)) + 1).cast("int")} | gained)
-        .where(F.col(SLICE) == own_slice)
+        .where(F.col("lent") == 0)
         .select("series", "sampled_at", "points", *gained, ratio(*gained).alias("mean_duration"))
     )
 
