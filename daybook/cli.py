@@ -14,14 +14,16 @@ from daybook.functions.times import date_range, utc_now
 from daybook.operators.quality import ORDER_RULES, Rule
 from daybook.operators.sql_rules import SqlRule, run_sql_rules
 from daybook.plans.aggregates import aggregate_metrics
-from daybook.plans.daily import run_daily
+from daybook.plans.daily import CUSTOMER_LIMIT, run_daily
 from daybook.plans.dimensions import build_dimensions
 from daybook.plans.ingest import ingest_orders, release_delivery
-from daybook.plans.refresh import refresh_warehouse
+from daybook.plans.refresh import refresh_warehouse, retry_refused_dates
 from daybook.plans.reload import archived_payloads, reload_payloads, uploaded_payloads
-from daybook.plans.setup import create_tables, load_history, sync_catalog, table_sizes
-from daybook.plans.site import SiteLake, copy_source_tables, load_event_files, load_hourly_metrics
+from daybook.plans.setup import create_tables, load_history, table_sizes
+from daybook.plans.site import SiteLake, build_site_events, copy_source_tables, load_event_files, load_hourly_metrics
 from daybook.queries.index import all_queries
+from daybook.reports.payloads import field_drift
+from daybook.scratch import materialize
 from daybook.session import build_session
 from daybook.sources.api import fetch_hourly_metrics
 from daybook.sources.database import read_database_table
@@ -40,13 +42,14 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
     """Create the tables where absent and, if given, load the stored orders."""
     if args.history:
         load_history(warehouse, warehouse.spark.read.schema(schemas.STORED_ORDER).parquet(args.history))
-        sync_catalog(warehouse)
     table_sizes(warehouse).show(truncate=False)
 
 
 def _daily(warehouse: Warehouse, args: Namespace) -> bool:
     """Fetch the run dates from the API and refresh the whole warehouse."""
-    report = run_daily(warehouse, _api(args), args.dates, rules=args.rule)
+    report = run_daily(
+        warehouse, _api(args), args.dates, today=args.today, rules=args.rule, customer_limit=args.customer_limit
+    )
     print(report)
     return report.needs_attention
 
@@ -67,7 +70,6 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> bool:
     data = Dataset(warehouse.spark, args.data)
     deliveries, records = data["order_deliveries"], data["order_feed"]
     report = ingest_orders(warehouse, deliveries, records, today=args.today, run_dates=args.dates, rules=args.rule)
-    sync_catalog(warehouse)
     print(report)
     return report.needs_attention
 
@@ -76,22 +78,20 @@ def _reload(warehouse: Warehouse, args: Namespace) -> bool:
     """Put raw payloads through the gate again: those of the archive, or uploaded JSON array files."""
     payloads = uploaded_payloads(warehouse.spark, args.uploads) if args.uploads else archived_payloads(warehouse.raw)
     report = reload_payloads(warehouse, payloads, today=args.today, run_dates=args.dates, rules=args.rule)
-    sync_catalog(warehouse)
     print(report)
     return report.needs_attention
 
 
-def _dimensions(warehouse: Warehouse, args: Namespace) -> None:
-    """Upsert a dataset's snapshots and add the run dates to the date dimension."""
+def _dimensions(warehouse: Warehouse, args: Namespace) -> bool:
+    """Upsert a dataset's snapshots, add the run dates to the date dimension, and retry refused category dates."""
     run_dates = dates_frame(warehouse.spark, args.dates or [args.today])
     build_dimensions(warehouse, Dataset(warehouse.spark, args.data), run_dates)
-    sync_catalog(warehouse)
+    return bool(retry_refused_dates(warehouse, utc_now()))
 
 
 def _aggregate(warehouse: Warehouse, args: Namespace) -> bool:
     """Rebuild the run dates of the four metric tables."""
     refused = aggregate_metrics(warehouse, args.dates or [args.today])
-    sync_catalog(warehouse)
     return bool(refused)
 
 
@@ -103,7 +103,6 @@ def _watch(warehouse: Warehouse, args: Namespace) -> None:
 
 def _check(warehouse: Warehouse, args: Namespace) -> bool:
     """Run SQL rules on the tables, as in `SELECT count(*) FROM staging.orders WHERE dt = '{{ ds }}'`."""
-    sync_catalog(warehouse)
     rules = warehouse.spark.read.json(args.sql_rules, schemas.INPUTS["quality_rules"], multiLine=True, mode="FAILFAST")
     failed = False
     for run_date in args.dates or [args.today]:
@@ -113,6 +112,15 @@ def _check(warehouse: Warehouse, args: Namespace) -> bool:
     return failed
 
 
+def _drift(warehouse: Warehouse, args: Namespace) -> bool:
+    """List the unknown, missing and wrongly typed fields of the archived order payloads."""
+    texts = warehouse.raw.order_texts()
+    findings = field_drift(texts.where(texts.dt.isin(args.dates)) if args.dates else texts).where("finding != 'ok'")
+    findings = materialize(findings, "findings")
+    findings.orderBy("dt", "field_name").show(findings.count(), truncate=False)
+    return not findings.isEmpty()
+
+
 def _release(warehouse: Warehouse, args: Namespace) -> None:
     """Stop a delivery's future-dated rows from blocking later deliveries."""
     release_delivery(warehouse, args.delivery_id)
@@ -129,6 +137,12 @@ def _copy_database(spark: SparkSession, args: Namespace) -> None:
     copy_source_tables(SiteLake(spark, args.lake), users, events)
 
 
+def _merge_events(spark: SparkSession, args: Namespace) -> None:
+    """Load the operational events and a folder of event files, and merge them into a lake's site events."""
+    logged = read_database_table(spark, args.jdbc_url, f"{args.schema}.events")
+    build_site_events(SiteLake(spark, args.lake), logged, read_event_files(spark, args.event_files))
+
+
 def _load_hourly(spark: SparkSession, args: Namespace) -> bool:
     """Fetch the run dates' hourly site figures from the API into a lake."""
     responses = fetch_hourly_metrics(spark, _api(args), args.dates or [args.today], utc_now())
@@ -170,6 +184,7 @@ def _options() -> dict[str, dict]:
         "--data": {"required": True, "help": "folder of input tables"},
         "--history": {"help": "Parquet table of the orders stored so far"},
         "--api": {"required": True, "help": f"base URL of the API; the token is read from {TOKEN_VARIABLE}"},
+        "--customer-limit": {"type": int, "default": CUSTOMER_LIMIT, "help": "customers to ask for (%(default)s)"},
         "--dates": {"type": _date_span, "metavar": "FIRST[..LAST]", "help": "run dates"},
         "--today": {"type": date.fromisoformat, "default": utc_now().date(), "help": "default: the UTC date"},
         "--rule": {
@@ -196,7 +211,7 @@ def _options() -> dict[str, dict]:
 _WAREHOUSE = ["--warehouse", "--raw", "--catalog-prefix"]
 _COMMANDS = {
     "init": (_init, [*_WAREHOUSE, "--history"]),
-    "daily": (_daily, [*_WAREHOUSE, "--api", "--dates", "--rule"]),
+    "daily": (_daily, [*_WAREHOUSE, "--api", "--dates", "--today", "--rule", "--customer-limit"]),
     "refresh": (_refresh, [*_WAREHOUSE, "--data", "--dates", "--today", "--rule"]),
     "ingest": (_ingest, [*_WAREHOUSE, "--data", "--dates", "--today", "--rule"]),
     "reload": (_reload, [*_WAREHOUSE, "--uploads", "--dates", "--today", "--rule"]),
@@ -204,9 +219,11 @@ _COMMANDS = {
     "aggregate": (_aggregate, [*_WAREHOUSE, "--dates", "--today"]),
     "watch": (_watch, [*_WAREHOUSE, "--data", "--landing", "--every", "--rule"]),
     "check": (_check, [*_WAREHOUSE, "--sql-rules", "--dates", "--today"]),
+    "drift": (_drift, [*_WAREHOUSE, "--dates"]),
     "release": (_release, [*_WAREHOUSE, "delivery_id"]),
     "load-events": (_load_events, ["--lake", "--event-files"]),
     "copy-database": (_copy_database, ["--lake", "--jdbc-url", "--schema"]),
+    "merge-events": (_merge_events, ["--lake", "--event-files", "--jdbc-url", "--schema"]),
     "load-hourly": (_load_hourly, ["--lake", "--api", "--dates", "--today"]),
     "query": (_query, ["name", "--data", "--output"]),
 }

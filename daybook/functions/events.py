@@ -27,7 +27,7 @@ _CSV_LINE = ",".join(
     [_NUMBER, _NUMBER_OR_EMPTY, _TEXT, _TEXT_OR_EMPTY, _NUMBER_OR_EMPTY, _TEXT_OR_EMPTY, f'("?){_TIME}\\1']
 )
 
-_PAYLOAD_MEMBERS = "struct<page: string, device: string, duration_ms: string>"
+_PAYLOAD_MEMBERS = "struct<page: string, device: string, duration_ms: string, seal: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,12 +52,23 @@ def typed_event_fields(fields: Column) -> dict[str, Column]:
 
 
 def payload_objects(payload: Column) -> Column:
-    """Read `page`, `device` and `duration_ms` as text. The array has one struct if the payload is an object.
+    """Parse a payload for `sole_object`, with `page`, `device` and `duration_ms` as text.
 
-    Spark stops reading after the first JSON value. Wrapped in an array, text after it is an error.
+    Spark stops reading after the first JSON value. So the payload is put in an array, before a seal
+    that is reached only if the payload neither goes on after its object nor closes the array itself.
     """
-    wrapped = F.concat(F.lit("["), F.when(payload.rlike(r"\}\s*\z"), payload), F.lit("]"))
-    return F.from_json(wrapped, f"array<{_PAYLOAD_MEMBERS}>", _STRICT_JSON)
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), _seal(payload), F.lit('"}]'))
+    return F.from_json(sealed, f"array<{_PAYLOAD_MEMBERS}>", _STRICT_JSON)
+
+
+def sole_object(objects: Column, payload: Column) -> Column:
+    """The members of a payload, given its `payload_objects`; null unless it is exactly one valid object."""
+    return F.when((F.size(objects) == 2) & (F.get(objects, 1)["seal"] == _seal(payload)), F.get(objects, 0))
+
+
+def _seal(payload: Column) -> Column:
+    """A payload cannot bring its own seal, since it would have to contain its own hash."""
+    return F.xxhash64(payload).cast("string")
 
 
 def whole_number(text: Column) -> Column:

@@ -39,33 +39,44 @@ class Dimension:
 
     def unloadable(self, records: DataFrame) -> DataFrame:
         """The position, `reason` and JSON text of the records that do not fit."""
+        unfit = records.where(~self.constraints.fits())
+        return unfit.select("snapshot_date", self._defect(records).alias("defect")).select("snapshot_date", "defect.*")
+
+    def tally(self, records: DataFrame) -> DataFrame:
+        """The `records` of each snapshot that fit, as one row without a `reason`, and each unloadable one."""
+        defect = F.when(~self.constraints.fits(), self._defect(records)).alias("defect")
+        counted = records.groupBy("snapshot_date", defect).agg(F.count("*").alias("records"))
+        return counted.select("snapshot_date", "defect.*", "records")
+
+    def _defect(self, records: DataFrame) -> Column:
         payload = F.struct(*[name for name in records.columns if name not in POSITION])
-        return records.where(~self.constraints.fits()).select(
-            *POSITION, self.constraints.problem().alias("reason"), F.to_json(payload).alias("record")
-        )
+        return F.struct("record_no", self.constraints.problem().alias("reason"), F.to_json(payload).alias("record"))
 
     def current(self, records: DataFrame, *also: str) -> DataFrame:
         """One row per id, from its latest loadable record. A newer null overwrites an older value."""
         return latest_per_key(self.loadable(records, *also), [self.key], POSITION).drop(*POSITION)
 
     def merge(self, stored: DataFrame, records: DataFrame) -> DataFrame:
-        """Upsert feed records into the `stored` members. No member is ever deleted.
+        """Upsert whole snapshots into the `stored` members, which know the `snapshot_date` they came from.
 
-        `action` is 'inserted', 'updated', 'unchanged', or 'kept' for a member without a record.
+        No member is ever deleted, nor overwritten from an older snapshot. `action` is 'inserted',
+        'updated', 'unchanged', or 'kept' for a member without a record that new.
         """
-        values = F.struct(*self.attributes)
+        member = F.struct(F.struct(*self.attributes).alias("values"), "snapshot_date")
         old, new = F.col("old"), F.col("new")
+        is_kept = new.isNull() | (new["snapshot_date"] < old["snapshot_date"])
         action = (
             F.when(old.isNull(), "inserted")
-            .when(new.isNull(), "kept")
-            .when(old.eqNullSafe(new), "unchanged")
+            .when(is_kept, "kept")
+            .when(old["values"].eqNullSafe(new["values"]), "unchanged")
             .otherwise("updated")
         )
+        latest = latest_per_key(self.loadable(records), [self.key], POSITION)
         return (
-            stored.select(self.key, values.alias("old"))
-            .join(self.current(records).select(self.key, values.alias("new")), self.key, "full")
-            .select(self.key, F.coalesce(new, old).alias("values"), action.alias("action"))
-            .select(self.key, "values.*", "action")
+            stored.select(self.key, member.alias("old"))
+            .join(latest.select(self.key, member.alias("new")), self.key, "full")
+            .select(self.key, F.when(is_kept, old).otherwise(new).alias("member"), action.alias("action"))
+            .select(self.key, "member.values.*", "member.snapshot_date", "action")
         )
 
     def versions(self, records: DataFrame, tracked: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.events import CSV_HEADER, payload_objects, split_event_line, typed_event_fields, whole_number
+from daybook.functions.events import (
+    CSV_FIELDS,
+    CSV_HEADER,
+    payload_objects,
+    sole_object,
+    split_event_line,
+    typed_event_fields,
+    whole_number,
+)
 from daybook.operators.hot_keys import lookup
 from daybook.operators.ranking import latest_per_key
 
@@ -27,7 +35,7 @@ def file_events(parsed: DataFrame) -> DataFrame:
 
 def flatten_payloads(events: DataFrame) -> DataFrame:
     """Replace the JSON `event_data` by its members `page`, `device` and `duration_ms`."""
-    payload = F.when(F.size("objects") == 1, F.get("objects", 0))
+    payload = sole_object(F.col("objects"), F.col("event_data"))
     members = {
         "page": payload["page"],
         "device": payload["device"],
@@ -37,6 +45,31 @@ def flatten_payloads(events: DataFrame) -> DataFrame:
     return parsed.withColumns(members).drop("objects", "event_data")
 
 
+def merge_events(logged: DataFrame, filed: DataFrame, *also: str) -> DataFrame:
+    """Every event of the log and the files once, with its `origin` and the `copies` of it that the log holds.
+
+    Logged events of one user and time that agree in all fields are one event, which keeps the
+    smallest id; its other ids are dropped from both sources. Each field, and each column `also`,
+    comes from the log, or from the file where the log has none.
+    """
+    fields = [name for name in CSV_FIELDS if name != "id"]
+    may_repeat = F.isnotnull("user_id") & F.isnotnull("created_at")
+    firsts = logged.where(may_repeat).groupBy(fields).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    stated, in_log, in_file = F.struct(*fields, *also), F.col("in_log"), F.col("in_file")
+    return (
+        logged.select("id", stated.alias("in_log"), may_repeat.alias("may_repeat"))
+        .join(firsts.select("id", "copies"), "id", "left")
+        .join(filed.select("id", stated.alias("in_file")), "id", "full")
+        .where(F.isnotnull("copies") | ~F.col("may_repeat").eqNullSafe(True))
+        .select(
+            F.col("id").alias("event_id"),
+            *[F.coalesce(in_log[name], in_file[name]).alias(name) for name in (*fields, *also)],
+            F.when(in_file.isNull(), "database").when(in_log.isNull(), "file").otherwise("both").alias("origin"),
+            F.coalesce("copies", F.lit(1)).alias("copies"),
+        )
+    )
+
+
 def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Attach `username`, `user_city` and `user_active`; they are null for guests and unknown users."""
     users = users.select(

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.ownership import key_violations
-from daybook.operators.quality import ORDER_RULES, Rule, check_deliveries, rule_results, violates_any
+from daybook.operators.orders import ORDER_COLUMNS, last_deliveries
+from daybook.operators.quality import ORDER_RULES, Rule, rule_results, violates_any, violation_counts, with_rule_results
 
 REJECTED, FAIL, PASS = "rejected", "fail", "pass"
 
@@ -20,10 +20,35 @@ _RECORD_PROBLEMS = ("missing", "too_long", "overflow")
 _KEY_PROBLEMS = ("repeated_id", "id_of_other_day")
 
 
+def tally_orders(orders: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
+    """All that a load needs to know of `delivered_orders` but their ids, in one pass.
+
+    A delivery's ordinary orders make one row of counts, with their `lowest_id` and `highest_id`. The
+    few that are misdated or break a whole-table rule are counted each on its own, and kept as `unusual`.
+    """
+    is_unusual = ~F.col("on_date") | violates_any([rule for rule in rules if rule.whole_table])
+    counts = [count.alias(name) for name, count in _counts(rules).items()]
+    return (
+        orders.withColumn("today", F.lit(today))
+        .groupBy("delivery_id", F.when(is_unusual, F.struct(*ORDER_COLUMNS, "on_date")).alias("unusual"))
+        .agg(*counts, F.min("order_id").alias("lowest_id"), F.max("order_id").alias("highest_id"))
+    )
+
+
+def unusual_orders(tallies: DataFrame) -> DataFrame:
+    """The orders that `tally_orders` has kept."""
+    return tallies.where(F.isnotnull("unusual")).select("delivery_id", "unusual.*")
+
+
+def _counts(rules: Sequence[Rule]) -> dict[str, Column]:
+    problems = {problem: F.count_if(F.col("problem") == problem) for problem in _RECORD_PROBLEMS}
+    return violation_counts(rules) | problems | {"on_date_records": F.count_if("on_date"), "ids": F.count("order_id")}
+
+
 def judge_deliveries(
     deliveries: DataFrame,
-    orders: DataFrame,
-    claims: DataFrame,
+    tallies: DataFrame,
+    uses: DataFrame,
     today: date,
     rules: Sequence[Rule] = ORDER_RULES,
     still_blocking: DataFrame | None = None,
@@ -31,19 +56,18 @@ def judge_deliveries(
 ) -> DataFrame:
     """Give every delivery its `verdict`, with the counts and the `reasons` behind it.
 
-    `orders` are the `delivered_orders` of `deliveries`. What came before them is known through the
-    `claims` on order ids and the `blocking_rows` of earlier runs. `sql_results` adds the outcomes
-    of SQL rules. A rejected delivery never meets the rules, so its `rule_results` and
-    `rules_passed` are null.
+    `tallies` and `uses` are the `tally_orders` and `id_uses` of the deliveries' orders, and
+    `still_blocking` the `blocking_rows` of earlier runs. `sql_results` adds the outcomes of SQL
+    rules. A rejected delivery never meets the rules, so its `rule_results` and `rules_passed` are null.
     """
-    problems = {problem: F.col("problem") == problem for problem in _RECORD_PROBLEMS}
-    checked = check_deliveries(deliveries, orders, rules, today, on_date_records=F.col("on_date"), **problems)
-    key_problems = key_violations(orders, claims).groupBy("delivery_id").agg(
-        F.count_if("repeated").alias("repeated_id"), F.count_if("foreign_day").alias("id_of_other_day")
+    counts = tallies.groupBy("delivery_id").agg(*[F.sum(name).alias(name) for name in _counts(rules)])
+    key_counts = uses.groupBy("delivery_id").agg(
+        F.count("*").alias("distinct_ids"), F.count_if("foreign_day").alias("id_of_other_day")
     )
     broken = [F.when(F.col(name) > 0, name) for name in _RECORD_PROBLEMS + _KEY_PROBLEMS]
     checked = (
-        checked.join(key_problems, "delivery_id", "left")
+        with_rule_results(deliveries, counts.join(key_counts, "delivery_id", "left"), rules)
+        .withColumn("repeated_id", F.col("ids") - F.col("distinct_ids"))
         .withColumn("broken_constraints", F.array_compact(F.array(*broken)))
         .withColumn("staged", F.size("broken_constraints") == 0)
     )
@@ -56,6 +80,14 @@ def judge_deliveries(
     return _verdicts(checked.withColumn("rule_results", F.when(F.col("staged"), F.col("rule_results"))))
 
 
+def promoted_fact(verdicts: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """What the fact becomes when the last passing delivery of each date replaces that date of `history`."""
+    promoted = last_deliveries(verdicts.where(F.col("verdict") == PASS))
+    kept = history.join(promoted, F.col("dt") == F.col("run_date"), "left_anti")
+    replacing = orders.where("on_date").join(promoted, "delivery_id", "left_semi")
+    return kept.select(ORDER_COLUMNS).union(replacing.select(ORDER_COLUMNS))
+
+
 def blocking_rows(staged_orders: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
     """The staged orders that violate a whole-table rule today, and so hold back later deliveries."""
     violated = violates_any([rule for rule in rules if rule.whole_table])

@@ -48,24 +48,26 @@ def last_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("run_date").agg(F.max("delivery_id").alias("delivery_id"))
 
 
-def apply_deliveries(staged: DataFrame, deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+def apply_deliveries(
+    staged: DataFrame, deliveries: DataFrame, on_date: DataFrame, misdated: DataFrame, uses: DataFrame
+) -> DataFrame:
     """What `staged` becomes when accepted deliveries are loaded in the order of their ids.
 
-    A load clears its run date and then writes its `orders` under their own dates, overwriting ids
-    that are still staged. Any number of loads take one pass: a row stands unless a later load
-    cleared its date or wrote its id. The gate lets no other day write an on-date order's id, so
-    only the few misdated and earlier staged rows have to be looked up by id.
+    A load clears its run date and then writes its orders, `on_date` or `misdated`, under their own
+    dates, overwriting ids that are still staged. `uses` has the `delivery_id` and `order_id` of all
+    those orders. Any number of loads take one pass: a row stands unless a later load cleared its date
+    or wrote its id. The gate lets no other day write an on-date order's id, so only the few misdated
+    and earlier staged rows have to be looked up by id.
     """
-    writes = orders.withColumn("step", F.col("delivery_id"))
-    cleared = last_deliveries(deliveries).toDF("dt", "later_step")
+    last = last_deliveries(deliveries)
     superseded = F.isnull("step") | (F.col("step") < F.col("later_step"))
 
     def unless_superseded(rows: DataFrame, later: DataFrame, key: str) -> DataFrame:
         same_key = F.col(key) == F.col("later_key")
-        return rows.join(later.withColumnRenamed(key, "later_key"), same_key & superseded, "left_anti")
+        return rows.join(later.toDF("later_key", "later_step"), same_key & superseded, "left_anti")
 
-    loose = writes.where(~F.col("on_date")).unionByName(staged, allowMissingColumns=True)
-    loose = materialize(unless_superseded(loose, cleared, "dt"), "loose-orders")
-    rewrites = writes.select("order_id", F.col("step").alias("later_step")).join(loose, "order_id", "left_semi")
-    standing = unless_superseded(writes.where("on_date"), cleared, "dt")
-    return standing.unionByName(unless_superseded(loose, rewrites, "order_id")).select(staged.columns)
+    loose = misdated.withColumn("step", F.col("delivery_id")).unionByName(staged, allowMissingColumns=True)
+    loose = materialize(unless_superseded(loose, last, "dt"), "loose-orders")
+    rewrites = uses.select("order_id", "delivery_id").join(loose, "order_id", "left_semi")
+    standing = on_date.join(last, "delivery_id", "left_semi").select(staged.columns)
+    return standing.union(unless_superseded(loose, rewrites, "order_id").select(staged.columns))

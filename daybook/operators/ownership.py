@@ -6,7 +6,7 @@ belongs for good to the day that claimed it first. A claim is a row (`order_id`,
 do no harm.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,37 +16,45 @@ def history_claims(history: DataFrame) -> DataFrame:
     return history.select("order_id", no_delivery, F.col("dt").alias("run_date"))
 
 
-def delivery_claims(orders: DataFrame) -> DataFrame:
-    """The first claim on each id among delivered orders. On-date records claim, even if blocked later."""
+def id_uses(orders: DataFrame, claims: DataFrame, *also: str) -> DataFrame:
+    """One row per order id and delivery that holds it, with the id's `owner_date` before that delivery.
+
+    `foreign_day` is whether that is another day than the `run_date`, and `claims` whether this is the
+    use that makes the id's first claim: on-date records claim, even if they are blocked later. The
+    given `claims` were made before any of the `orders`. The ids are shuffled once, their copies
+    merged beforehand.
+    """
+    claim, use = F.struct("is_new", "delivery_id", "run_date"), F.struct("delivery_id", "run_date", *also)
+    delivered = orders.where(F.isnotnull("order_id")).withColumn("is_new", F.lit(True))
+    delivered = delivered.select("order_id", F.when(F.col("on_date"), claim).alias("claim"), use.alias("use"))
+    earlier = claims.withColumn("is_new", F.lit(False)).select("order_id", claim.alias("claim"))
+    first = F.col("first_claim")
+    owner_date = F.when(~first["is_new"] | (first["delivery_id"] < F.col("delivery_id")), first["run_date"])
     return (
-        orders.where(F.col("on_date") & F.col("order_id").isNotNull())
+        delivered.unionByName(earlier, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.min("delivery_id").alias("delivery_id"), F.min_by("run_date", "delivery_id").alias("run_date"))
+        .agg(F.min("claim").alias("first_claim"), F.collect_set("use").alias("uses"))
+        .select("order_id", "first_claim", F.inline("uses"))
+        .select(
+            "delivery_id",
+            "order_id",
+            "run_date",
+            *also,
+            owner_date.alias("owner_date"),
+            (owner_date != F.col("run_date")).eqNullSafe(True).alias("foreign_day"),
+            (first["is_new"] & (first["delivery_id"] == F.col("delivery_id"))).alias("claims"),
+        )
     )
 
 
 def key_violations(orders: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per delivery and order id that is `repeated` in it or owned by a `foreign_day`.
-
-    `claims` are those made before any of the `orders` were delivered. Copies of an id are counted
-    before the window, which then holds one row per delivery of the id.
-    """
-    uses = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "delivery_id", "run_date")
-        .agg(F.count("*").alias("occurrences"), F.bool_or("on_date").alias("claims"))
-    )
-    earlier = (
-        Window.partitionBy("order_id")
-        .orderBy(F.isnotnull("occurrences"), F.asc_nulls_first("delivery_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    """The `id_uses` that are `repeated` in their delivery or owned by a `foreign_day`, with their `occurrences`."""
+    counted = orders.groupBy("order_id", "delivery_id", "run_date").agg(
+        F.count("*").alias("occurrences"), F.bool_or("on_date").alias("on_date")
     )
-    owner_date = F.first(F.when(F.col("claims"), F.col("run_date")), ignorenulls=True).over(earlier)
     return (
-        uses.unionByName(claims.withColumn("claims", F.lit(True)), allowMissingColumns=True)
-        .select("delivery_id", "order_id", "run_date", "occurrences", owner_date.alias("owner_date"))
-        .where(F.col("occurrences").isNotNull())
+        id_uses(counted, claims, "occurrences")
         .withColumn("repeated", F.col("occurrences") > 1)
-        .withColumn("foreign_day", (F.col("owner_date") != F.col("run_date")).eqNullSafe(True))
         .where(F.col("repeated") | F.col("foreign_day"))
+        .select("delivery_id", "order_id", "run_date", "occurrences", "owner_date", "repeated", "foreign_day")
     )

@@ -46,26 +46,23 @@ def rule_results(rules: Sequence[Rule], errors: Callable[[int, Rule], Column]) -
     return F.array(*results).cast(RULE_RESULTS)
 
 
-def check_deliveries(
-    deliveries: DataFrame, orders: DataFrame, rules: Sequence[Rule], today: date, **counted: Column
-) -> DataFrame:
-    """One row per delivery, even an empty one, with the `rule_results` of its own orders.
+def violation_counts(rules: Sequence[Rule]) -> dict[str, Column]:
+    """Aggregates that count the `records` and each rule's violations. The orders need the column `today`."""
+    counts = {f"_rule_{place}": F.count_if(rule.violated()) for place, rule in enumerate(rules)}
+    return {"records": F.count("*")} | counts
 
-    Each keyword argument adds a column that counts the orders meeting its condition.
-    """
-    conditions = {f"_rule_{place}": rule.violated() for place, rule in enumerate(rules)} | counted
-    counts = (
-        orders.withColumn("today", F.lit(today))
-        .groupBy("delivery_id")
-        .agg(F.count("*").alias("records"), *[F.count_if(met).alias(name) for name, met in conditions.items()])
-    )
-    results = rule_results(rules, lambda place, _: F.col(f"_rule_{place}"))
-    return (
-        deliveries.select("delivery_id", "run_date")
-        .join(counts, "delivery_id", "left")
-        .fillna(0)
-        .select("delivery_id", "run_date", "records", *counted, results.alias("rule_results"))
-    )
+
+def with_rule_results(deliveries: DataFrame, counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each delivery, even an empty one, with its row of `counts` and their `violation_counts` as `rule_results`."""
+    counted = deliveries.select("delivery_id", "run_date").join(counts, "delivery_id", "left").fillna(0)
+    return counted.withColumn("rule_results", rule_results(rules, lambda place, _: F.col(f"_rule_{place}")))
+
+
+def check_deliveries(deliveries: DataFrame, orders: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
+    """One row per delivery, even an empty one, with the `rule_results` of its own orders."""
+    counts = [count.alias(name) for name, count in violation_counts(rules).items()]
+    counted = orders.withColumn("today", F.lit(today)).groupBy("delivery_id").agg(*counts)
+    return with_rule_results(deliveries, counted, rules)
 
 
 def quality_report(checked: DataFrame) -> DataFrame:

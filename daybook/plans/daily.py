@@ -1,61 +1,166 @@
 """The scheduled run: fetch from the API and bring the whole warehouse up to date."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.times import utc_now
+from daybook.functions.times import timestamp_literal, utc_now
 from daybook.operators.dimensions import CUSTOMERS, FED_DIMENSIONS, Dimension
+from daybook.operators.gate import PASS
+from daybook.operators.orders import delivered_orders, last_deliveries
 from daybook.operators.quality import ORDER_RULES
+from daybook.plans.aggregates import write_category_metrics
 from daybook.plans.ingest import Rules, ingest_orders, new_deliveries
-from daybook.plans.refresh import RefreshReport, due_for_refresh, refresh_due_dates
+from daybook.plans.refresh import RefreshReport, due_for_refresh, refresh_due_dates, refresh_summary
 from daybook.plans.setup import create_tables
 from daybook.scratch import materialize
 from daybook.session import concurrently
-from daybook.sources.api import fetch_orders, fetch_snapshot
-from daybook.sources.http import Api
+from daybook.sources.api import Responses, fetch_orders, fetch_snapshot
+from daybook.sources.frames import distinct_dates
+from daybook.sources.http import Api, RequestFailed
 from daybook.sources.raw_zone import RawZone
 from daybook.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The most customers that the API gives. Unless it is asked for more, it sends only 100.
+CUSTOMER_LIMIT = 500
+UNFETCHED = "unfetched"
+
+
+@dataclass(frozen=True)
+class DailyReport(RefreshReport):
+    """Also whether the customers filled their limit and so may be incomplete, and the error of a fetch that gave up."""
+
+    customers_cut_short: bool
+    fetch_error: RequestFailed | None
+
+    @property
+    def needs_attention(self) -> bool:
+        return super().needs_attention or self.fetch_error is not None
+
+    def __str__(self) -> str:
+        return super().__str__() + (", customers possibly cut short" if self.customers_cut_short else "")
+
 
 def run_daily(
     warehouse: Warehouse,
     api: Api,
     run_dates: Iterable[date] | None = None,
     *,
+    today: date | None = None,
     rules: Rules = ORDER_RULES,
-    customer_limit: int | None = None,
+    customer_limit: int = CUSTOMER_LIMIT,
     now: datetime | None = None,
-) -> RefreshReport:
+) -> DailyReport:
     """Fetch each run date (default: today) as a new delivery, ingest it, and refresh what depends on it.
 
-    Snapshots are fetched only if a date needs refreshing. If the API gives up on some dates, the
-    others are loaded all the same, and `RequestFailed` is raised at the end.
+    If the API gives up on some dates, the others are loaded all the same, and `RequestFailed` is
+    raised at the end.
     """
     now = now or utc_now()
+    deliveries = new_deliveries(warehouse, [today or now.date()] if run_dates is None else run_dates)
+    report = run_deliveries(warehouse, api, deliveries, now, today=today, rules=rules, customer_limit=customer_limit)
+    if report.fetch_error:
+        raise report.fetch_error
+    return report
+
+
+def run_deliveries(
+    warehouse: Warehouse,
+    api: Api,
+    deliveries: DataFrame,
+    now: datetime,
+    *,
+    today: date | None = None,
+    rules: Rules = ORDER_RULES,
+    customer_limit: int = CUSTOMER_LIMIT,
+    order_params: Mapping[str, Column] | None = None,
+) -> DailyReport:
+    """One scheduled run over deliveries that are numbered already; `order_params` are added to their requests.
+
+    A fetch that gives up raises an alert and is otherwise as if it had not been. Snapshots are
+    fetched only if a date needs refreshing, and are dated `now`.
+    """
     create_tables(warehouse)
-    responses = fetch_orders(api, new_deliveries(warehouse, [now.date()] if run_dates is None else run_dates))
+    responses = fetch_orders(api, deliveries, **order_params or {})
+    fetch_error = _alert_unfetched(warehouse, responses, now)
     fetched, records = responses.outcomes.where("fetched"), materialize(responses.records, "orders")
-    ingest = ingest_orders(warehouse, fetched, records, today=now.date(), rules=rules, now=now)
+    ingest = ingest_orders(warehouse, fetched, records, today=today or now.date(), rules=rules, now=now)
+    if due_for_refresh(warehouse).isEmpty():
+        return DailyReport(ingest, [], [], False, fetch_error)
 
-    nothing_due = due_for_refresh(warehouse).isEmpty()
-    feeds = {} if nothing_due else extract_snapshots(warehouse.raw, api, now.date(), customer_limit)
-    report = RefreshReport(ingest, *refresh_due_dates(warehouse, feeds, now))
-    responses.raise_if_failed()
-    return report
+    feeds = extract_snapshots(warehouse.raw, api, now.date(), customer_limit)
+    if cut_short := feeds[CUSTOMERS.feed].count() >= customer_limit:
+        log.warning("the API sent all %d customers that were asked for; there may be more", customer_limit)
+    refreshed, refused = refresh_due_dates(warehouse, feeds, now)
+    if refused:
+        _keep_earlier_categories(warehouse, fetched.where(F.col("run_date").isin(refused)), records, now)
+    return DailyReport(ingest, refreshed, refused, cut_short, fetch_error)
 
 
-def extract_snapshots(raw: RawZone, api: Api, day: date, customer_limit: int | None = None) -> dict[str, DataFrame]:
+def extract_snapshots(raw: RawZone, api: Api, day: date, customer_limit: int = CUSTOMER_LIMIT) -> dict[str, DataFrame]:
     """Land the API's sellers, customers and products as the snapshots of `day`, and return them by feed."""
 
     def extract(dimension: Dimension) -> tuple[str, DataFrame]:
         limit = customer_limit if dimension is CUSTOMERS else None
         responses = fetch_snapshot(raw.spark, api, dimension.name, day, limit)
         responses.raise_if_failed()
-        landed = raw.snapshots(dimension.name)
-        landed.replace_dates(responses.records, [day])
-        return dimension.feed, landed.read_dates([day])
+        raw.archive_snapshot(dimension.name, responses.records, day)
+        return dimension.feed, raw.snapshots(dimension.name).read_dates([day])
 
     return dict(concurrently(raw.spark, *[partial(extract, dimension) for dimension in FED_DIMENSIONS]))
+
+
+def run_summary(warehouse: Warehouse) -> DataFrame:
+    """One row per run date that was ever asked for: the fetches that `gave_up`, and what the tables hold for it.
+
+    `known_buyers` are its buyers in the fact whom the customer dimension has.
+    """
+    gave_up = warehouse.alerts.read().where(F.col("verdict") == UNFETCHED)
+    days = (
+        warehouse.delivery_log.read()
+        .unionByName(gave_up, allowMissingColumns=True)
+        .groupBy(F.col("run_date").alias("dt"))
+        .agg(F.count_if(F.col("verdict") == UNFETCHED).alias("gave_up"))
+    )
+    buyers = (
+        warehouse.fact.read_dates(distinct_dates(days))
+        .select("dt", "customer_id")
+        .distinct()
+        .join(warehouse.dimension("customer").read(), "customer_id", "left_semi")
+        .groupBy("dt")
+        .agg(F.count("*").alias("known_buyers"))
+    )
+    measures = ["orders_count", "gmv", "seller_revenue", "category_revenue"]
+    for table in (refresh_summary(warehouse), warehouse.refresh_log.read().select("dt", "category_refused"), buyers):
+        days = days.join(table, "dt", "left")
+    summary = days.select("dt", "gave_up", "delivery_id", *measures, "category_refused", "known_buyers")
+    return summary.fillna(0, [*measures, "known_buyers"]).fillna(False)
+
+
+def _alert_unfetched(warehouse: Warehouse, responses: Responses, now: datetime) -> RequestFailed | None:
+    if error := responses.failure():
+        alert = {"verdict": F.lit(UNFETCHED), "reasons": F.array("message"), "raised_at": timestamp_literal(now)}
+        warehouse.alerts.upsert(responses.outcomes.where(~F.col("fetched")).withColumns(alert), ["delivery_id"])
+    return error
+
+
+def _keep_earlier_categories(warehouse: Warehouse, deliveries: DataFrame, records: DataFrame, now: datetime) -> None:
+    """Give refused dates the category rows that their earlier `deliveries` would have left in runs of their own."""
+    passed = warehouse.delivery_log.read().where(F.col("verdict") == PASS)
+    replaced = passed.join(last_deliveries(passed), "delivery_id", "left_anti")
+    replaced = replaced.join(deliveries, "delivery_id", "left_semi")
+    if replaced.isEmpty():
+        return
+    orders, products = delivered_orders(replaced, records).where("on_date"), warehouse.dimension("product").read()
+    sold = orders.select("delivery_id", "product_id").distinct()
+    uncategorised = sold.join(products.where(F.isnull("category")), "product_id", "left_semi")
+    shown = materialize(last_deliveries(replaced.join(uncategorised, "delivery_id", "left_anti")), "deliveries")
+    orders = orders.join(shown, "delivery_id", "left_semi")
+    write_category_metrics(warehouse, distinct_dates(shown, "run_date"), orders, products, now=now)

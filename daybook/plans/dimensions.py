@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_now
 from daybook.operators.dimensions import FED_DIMENSIONS, Dimension, with_dates
+from daybook.scratch import materialize
 from daybook.session import concurrently
 from daybook.sources.frames import local_frame
 from daybook.warehouse import Warehouse
@@ -50,12 +51,14 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, records: DataFr
     """Merge whole snapshots into a stored dimension, and quarantine the records that do not fit it."""
 
     def quarantine() -> tuple[int, int]:
-        sizes = records.groupBy("snapshot_date").agg(F.count("*"), F.count_if(~dimension.constraints.fits())).collect()
-        warehouse.quarantine(dimension.name).replace_dates(dimension.unloadable(records), [day for day, _, _ in sizes])
-        return sum(received for _, received, _ in sizes), sum(unfit for _, _, unfit in sizes)
+        tally, is_unfit = materialize(dimension.tally(records), "snapshots"), F.isnotnull("reason")
+        sizes = tally.groupBy("snapshot_date", is_unfit).sum("records").collect()
+        warehouse.quarantine(dimension.name).replace_dates(tally.where(is_unfit), [day for day, _, _ in sizes])
+        return sum(count for _, _, count in sizes), sum(count for _, unfit, count in sizes if unfit)
 
     def merge() -> DataFrame:
-        return warehouse.dimension(dimension.name).update(lambda stored: dimension.merge(stored, records))
+        merged = warehouse.members(dimension.name).update(lambda stored: dimension.merge(stored, records))
+        return merged.drop("snapshot_date")
 
     counts, members = concurrently(warehouse.spark, quarantine, merge)
     report = Upsert(*counts, members)

@@ -3,12 +3,16 @@
 A backfill of many deliveries takes the same few Spark jobs as a single day, and ends as if they
 had been loaded one by one. The delivery log is written last. Until a delivery is in it, every
 step can be repeated, so a run that was cut short is simply started again.
+
+The records are read five times: twice to inspect them, and once each for the archive, the staging
+table and the fact.
 """
 
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,9 +21,9 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.functions.times import timestamp_literal, utc_now
-from daybook.operators.gate import PASS, REJECTED, blocking_rows, judge_deliveries
+from daybook.operators.gate import PASS, REJECTED, blocking_rows, judge_deliveries, tally_orders, unusual_orders
 from daybook.operators.orders import apply_deliveries, delivered_orders, last_deliveries
-from daybook.operators.ownership import delivery_claims
+from daybook.operators.ownership import id_uses
 from daybook.operators.quality import ORDER_RULES, Rule, quality_report
 from daybook.operators.sql_rules import SqlRule, sql_rule_results
 from daybook.scratch import materialize
@@ -49,6 +53,21 @@ class IngestReport:
         return f"{len(self.promoted_dates)} dates promoted, {self.blocked_deliveries} deliveries blocked{archive}"
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """The stored `tally_orders` and `id_uses` of some deliveries, which spare later steps from reading the orders."""
+
+    tallies: DataFrame
+    uses: DataFrame
+
+    @classmethod
+    def of(cls, orders: DataFrame, claims: DataFrame, today: date, rules: Rules = ORDER_RULES) -> Self:
+        """Of the earlier `claims`, only those within the orders' range of ids are read."""
+        tallies = materialize(tally_orders(orders, _row_rules(rules), today), "tallies")
+        in_range = F.col("order_id").between(*tallies.select(F.min("lowest_id"), F.max("highest_id")).first())
+        return cls(tallies, materialize(id_uses(orders, claims.where(in_range)).drop("owner_date"), "ids"))
+
+
 def ingest_orders(
     warehouse: Warehouse,
     deliveries: DataFrame,
@@ -76,19 +95,19 @@ def ingest_orders(
     records = records.where(F.col("delivery_id").between(first_id, last_id))
     orders = delivered_orders(pending, records).withColumn("loaded_at", timestamp_literal(now))
 
-    archive_error, verdicts = concurrently(
+    archive_error, (inspection, verdicts) = concurrently(
         warehouse.spark,
         lambda: _archive(warehouse, _newest_per_date(pending, earlier), records),
         lambda: _judge(warehouse, pending, orders, today, rules),
     )
     passed = F.col("verdict") == PASS
-    blocking = blocking_rows(orders.join(_accepted(verdicts), "delivery_id", "left_semi"), _row_rules(rules), today)
+    blocking = blocking_rows(_staged(unusual_orders(inspection.tallies), verdicts, now), _row_rules(rules), today)
     promoted_dates, blocked, *_ = concurrently(
         warehouse.spark,
         lambda: promote_orders(warehouse, _newest_per_date(verdicts.where(passed), earlier.where(passed)), orders),
         lambda: record_checks(warehouse, verdicts, now),
-        lambda: load_staging(warehouse, verdicts, orders),
-        lambda: warehouse.order_claims.append(delivery_claims(orders)),
+        lambda: load_staging(warehouse, verdicts, orders, inspection, now),
+        lambda: warehouse.order_claims.append(inspection.uses.where("claims")),
         lambda: warehouse.blocking_rows.upsert(blocking, ["delivery_id"], replacing=pending),
     )
     log_deliveries(warehouse, verdicts, now)
@@ -100,16 +119,23 @@ def new_deliveries(warehouse: Warehouse, run_dates: Iterable[date]) -> DataFrame
 
     A warehouse has one sequence of delivery ids. Any other source of deliveries must number on from here too.
     """
-    last_id = warehouse.delivery_log.read().select(F.zeroifnull(F.max("delivery_id"))).first()[0]
+    # A fetch that gave up has left only its alert.
+    used = warehouse.delivery_log.read().select("delivery_id").union(warehouse.alerts.read().select("delivery_id"))
+    last_id = used.select(F.zeroifnull(F.max("delivery_id"))).first()[0]
     return local_frame(warehouse.spark, enumerate(sorted(set(run_dates)), start=last_id + 1), schemas.DELIVERY)
 
 
-def load_staging(warehouse: Warehouse, verdicts: DataFrame, orders: DataFrame) -> None:
+def load_staging(
+    warehouse: Warehouse, verdicts: DataFrame, orders: DataFrame, inspection: Inspection, now: datetime
+) -> None:
     """Apply the deliveries that were not rejected to the staging table, rewriting only the dates they touch."""
     staging, accepted = warehouse.staging, _accepted(verdicts)
-    incoming = orders.join(accepted, "delivery_id", "left_semi")
-    touched = {*distinct_dates(accepted, "run_date"), *staging.dates_touched_by(incoming, "order_id")}
-    staging.replace_dates(apply_deliveries(staging.read_dates(touched), accepted, incoming), touched)
+    on_date = orders.where("on_date").withColumn("loaded_at", timestamp_literal(now))
+    misdated = _staged(unusual_orders(inspection.tallies).where(~F.col("on_date")), verdicts, now)
+    uses = _staged(inspection.uses, verdicts, now)
+    written = distinct_dates(misdated.select("dt").union(accepted.select("run_date")))
+    touched = {*written, *staging.dates_holding(uses, "order_id")}
+    staging.replace_dates(apply_deliveries(staging.read_dates(touched), accepted, on_date, misdated, uses), touched)
 
 
 def promote_orders(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame) -> list[date]:
@@ -125,10 +151,11 @@ def record_checks(warehouse: Warehouse, verdicts: DataFrame, now: datetime) -> i
     alerts = verdicts.where(F.col("verdict") != PASS).withColumn("raised_at", timestamp_literal(now))
     warehouse.quality_report.upsert(quality_report(verdicts), ["delivery_id"], replacing=verdicts)
     warehouse.alerts.upsert(alerts, ["delivery_id"], replacing=verdicts)
-    for alert in alerts.toLocalIterator():
+    blocked = alerts.select("delivery_id", "run_date", "verdict", "reasons").collect()
+    for alert in blocked:
         reasons = ", ".join(alert.reasons)
         log.warning("delivery %d for %s is blocked (%s): %s", alert.delivery_id, alert.run_date, alert.verdict, reasons)
-    return alerts.count()
+    return len(blocked)
 
 
 def log_deliveries(warehouse: Warehouse, verdicts: DataFrame, now: datetime) -> None:
@@ -155,24 +182,32 @@ def _accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") != REJECTED)
 
 
+def _staged(rows: DataFrame, verdicts: DataFrame, now: datetime) -> DataFrame:
+    return rows.join(_accepted(verdicts), "delivery_id", "left_semi").withColumn("loaded_at", timestamp_literal(now))
+
+
 def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
     """The last of `deliveries` for each run date, unless a run before this one saw a newer version of it."""
     newest = last_deliveries(deliveries.unionByName(earlier, allowMissingColumns=True))
     return newest.join(deliveries, "delivery_id", "left_semi")
 
 
-def _judge(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Rules) -> DataFrame:
+def _judge(
+    warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Rules
+) -> tuple[Inspection, DataFrame]:
     # A run that was cut short may have stored rows of these very deliveries, which must not count twice.
     claims, still_blocking = (
-        stored.join(deliveries, "delivery_id", "left_anti")
-        for stored in (warehouse.order_claims.read_key_range(orders, "order_id"), warehouse.blocking_rows.read())
+        stored.read().join(deliveries, "delivery_id", "left_anti")
+        for stored in (warehouse.order_claims, warehouse.blocking_rows)
     )
+    found = Inspection.of(orders, claims, today, rules)
     sql_results = None
     if sql_rules := [rule for rule in rules if isinstance(rule, SqlRule)]:
         stored = {name: table.read() for (layer, name), table in warehouse.published_tables().items() if layer == "dwh"}
         sql_results = sql_rule_results(deliveries, orders, sql_rules, stored)
-    verdicts = judge_deliveries(deliveries, orders, claims, today, _row_rules(rules), still_blocking, sql_results)
-    return materialize(verdicts, "verdicts")
+    row_rules = _row_rules(rules)
+    verdicts = judge_deliveries(deliveries, found.tallies, found.uses, today, row_rules, still_blocking, sql_results)
+    return found, materialize(verdicts, "verdicts")
 
 
 def _row_rules(rules: Rules) -> list[Rule]:

@@ -12,10 +12,10 @@ from daybook.functions.times import timestamp_literal, utc_now
 from daybook.operators.gate import PASS
 from daybook.operators.orders import last_deliveries
 from daybook.operators.quality import ORDER_RULES
-from daybook.plans.aggregates import aggregate_metrics
+from daybook.plans.aggregates import aggregate_metrics, write_category_metrics
 from daybook.plans.dimensions import build_dimensions
 from daybook.plans.ingest import IngestReport, Rules, ingest_orders
-from daybook.plans.setup import create_tables, sync_catalog
+from daybook.plans.setup import create_tables
 from daybook.sources.frames import dates_frame, distinct_dates
 from daybook.warehouse import Warehouse
 
@@ -69,16 +69,35 @@ def due_for_refresh(warehouse: Warehouse) -> DataFrame:
 def refresh_due_dates(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], now: datetime
 ) -> tuple[list[date], list[date]]:
-    """If dates are due, refresh the dimensions and then their metrics. Returns them and the refused ones."""
+    """If dates are due, refresh the dimensions and then their metrics. Returns them and all dates still refused."""
     due = due_for_refresh(warehouse)
-    dates, refused = distinct_dates(due), []
-    if dates:
-        build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, dates), now)
-        refused = aggregate_metrics(warehouse, dates, now=now)
-        done = due.withColumns({"category_refused": F.col("dt").isin(refused), "refreshed_at": timestamp_literal(now)})
-        warehouse.refresh_log.upsert(done, ["dt"])
-    sync_catalog(warehouse)
-    return dates, refused
+    dates = distinct_dates(due)
+    if not dates:
+        return [], []
+    build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, dates), now)
+    still_refused = retry_refused_dates(warehouse, now, skipping=dates)
+    refused = aggregate_metrics(warehouse, dates, now=now)
+    done = due.withColumns({"category_refused": F.col("dt").isin(refused), "refreshed_at": timestamp_literal(now)})
+    warehouse.refresh_log.upsert(done, ["dt"])
+    return dates, sorted(still_refused + refused)
+
+
+def refused_dates(warehouse: Warehouse) -> list[date]:
+    """The dates whose category metrics are missing or stale because they sold a product without a category."""
+    return distinct_dates(warehouse.refresh_log.read().where("category_refused"))
+
+
+def retry_refused_dates(warehouse: Warehouse, now: datetime, skipping: Iterable[date] = ()) -> list[date]:
+    """Rebuild the category rows of the refused dates with the current products. Returns those refused again."""
+    dates = set(refused_dates(warehouse)).difference(skipping)
+    if not dates:
+        return []
+    orders, products = warehouse.fact.read_dates(dates), warehouse.dimension("product").read()
+    refused = write_category_metrics(warehouse, dates, orders, products, now=now)
+    if mended := dates.difference(refused):
+        still_refused = F.col("category_refused") & ~F.col("dt").isin(mended)
+        warehouse.refresh_log.update(lambda logged: logged.withColumn("category_refused", still_refused))
+    return refused
 
 
 def refresh_summary(warehouse: Warehouse) -> DataFrame:

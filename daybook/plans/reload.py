@@ -27,14 +27,14 @@ class Payloads:
 
 def archived_payloads(raw: RawZone) -> Payloads:
     """What the ingest has archived: the newest payload of each date, whether or not it passed."""
-    return Payloads(raw.archived_dates(), raw.read_orders())
+    return Payloads(raw.archived_dates(), raw.read_orders(as_received=True))
 
 
 def uploaded_payloads(spark: SparkSession, raw_location: str) -> Payloads:
     """The newest readable JSON array file of each date. A date with broken files only is left out."""
     readable = inspect_array_files(spark, raw_location).where("readable")
     newest = latest_per_key(readable, ["dt"], ["delivery_id", "path"])
-    return Payloads(set(distinct_dates(newest)), read_array_files(spark, raw_location, newest))
+    return Payloads(set(distinct_dates(newest)), read_array_files(newest))
 
 
 def reload_payloads(

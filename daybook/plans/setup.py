@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.ownership import history_claims
+from daybook.session import concurrently
 from daybook.sources import files
 from daybook.sources.frames import stack
-from daybook.sources.tables import DatedTable, Table
+from daybook.sources.tables import PublishedTable
 from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,40 +20,21 @@ def create_tables(warehouse: Warehouse) -> None:
 
     The tables of a warehouse with a catalog prefix are also declared in the session's catalog.
     """
-    spark = warehouse.spark
-    for (layer, name), table in warehouse.published_tables().items():
-        location = files.make_folder(spark, table.path)
-        if warehouse.catalog_prefix is None:
-            continue
-        database = warehouse.catalog_prefix + layer
-        layout = "PARTITIONED BY (dt)" if isinstance(table, DatedTable) else ""
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-            {"name": database, "path": location.rpartition("/")[0]},
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) USING parquet {layout} LOCATION :path",
-            {"name": f"{database}.{name}", "path": location},
-        )
-
-
-def sync_catalog(warehouse: Warehouse) -> None:
-    """Tell the catalog, if the warehouse uses one, about the dates and files that jobs have written."""
-    if warehouse.catalog_prefix is None:
-        return
-    for (layer, name), table in warehouse.published_tables().items():
-        full_name = f"{warehouse.catalog_prefix}{layer}.{name}"
-        if isinstance(table, DatedTable):
-            warehouse.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": full_name})
-        warehouse.spark.catalog.refreshTable(full_name)
+    for (layer, _), table in warehouse.published_tables().items():
+        location = files.make_folder(warehouse.spark, table.path)
+        if table.catalog_name:
+            warehouse.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+                {"name": warehouse.catalog_prefix + layer, "path": location.rpartition("/")[0]},
+            )
+            table.declare()
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The numbers of columns and rows of the ten tables, as SQL clients see them if there is a catalog."""
 
-    def size(layer: str, name: str, table: Table) -> DataFrame:
-        prefix = warehouse.catalog_prefix
-        rows = table.read() if prefix is None else warehouse.spark.table(f"{prefix}{layer}.{name}")
+    def size(layer: str, name: str, table: PublishedTable) -> DataFrame:
+        rows = warehouse.spark.table(table.catalog_name) if table.catalog_name else table.read()
         sizes = rows.select(F.lit(layer), F.lit(name), F.lit(len(rows.columns)), F.count("*"))
         return sizes.toDF("layer", "table_name", "column_count", "row_count")
 
@@ -67,8 +49,14 @@ def load_history(warehouse: Warehouse, history: DataFrame) -> int:
     whose ids another day could take.
     """
     absent = history.where(~F.col("dt").isin(warehouse.fact.dates()))
-    warehouse.order_claims.append(history_claims(absent))
-    warehouse.fact.replace_dates(absent)
-    loaded = absent.count()
+    claims = warehouse.order_claims
+    claimed_before = claims.read()
+    claims.append(history_claims(absent))
+    # Each order made one claim, and Parquet files know their number of rows.
+    _, loaded = concurrently(
+        warehouse.spark,
+        lambda: warehouse.fact.replace_dates(absent),
+        lambda: claims.read().count() - claimed_before.count(),
+    )
     log.info("loaded %d stored orders into the fact", loaded)
     return loaded

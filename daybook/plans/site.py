@@ -1,21 +1,29 @@
 """Loading what the site produces: landed event files, the operational database and hourly figures."""
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.events import CSV_SCHEMA
-from daybook.operators.events import file_events, flatten_payloads, parse_lines, with_users
-from daybook.operators.traffic import hourly_grid, is_known_reading
+from daybook.operators.events import file_events, flatten_payloads, merge_events, parse_lines, with_users
+from daybook.operators.ranking import latest_per_key
+from daybook.operators.traffic import hourly_grid, is_known_reading, newest_readings
 from daybook.schemas import INPUTS
 from daybook.scratch import materialize
 from daybook.session import concurrently
-from daybook.sources.tables import DatedTable, PlainTable, SnapshotTable
+from daybook.sources.frames import distinct_dates
+from daybook.sources.tables import DatedTable, PlainTable
 
 log = logging.getLogger(__name__)
 
+# Rows without a date of their own are filed under this one.
+UNDATED = date(1970, 1, 1)
+
 _FILE_EVENTS = f"{CSV_SCHEMA}, file_name string, line_no bigint, dt date"
+_MERGED_EVENTS = """event_id bigint, user_id bigint, event_type string, page string, device string, duration_ms bigint,
+    created_at timestamp_ntz, origin string, copies bigint, dt date"""
 _EVENTS = """event_id bigint, user_id bigint, event_type string, created_at timestamp_ntz, page string,
     device string, duration_ms bigint, username string, user_city string, user_active boolean"""
 _HOURLY = """metric_date date, hour_of_day int, page_views int, api_calls int, errors int, latency_ms int,
@@ -26,33 +34,76 @@ class SiteLake:
     """The tables of site data under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
+        def by_metric_date(name: str, schema: str) -> DatedTable:
+            return DatedTable(spark, f"{location}/{name}", schema, date_column="metric_date", few_rows_per_date=True)
+
         self.spark = spark
         self.file_events = DatedTable(spark, f"{location}/file_events", _FILE_EVENTS)
-        self.bad_lines = SnapshotTable(spark, f"{location}/bad_lines", INPUTS["event_csv_lines"])
+        self.bad_lines = DatedTable(spark, f"{location}/bad_lines", f"{INPUTS['event_csv_lines']}, dt date")
+        self.logged_events = DatedTable(spark, f"{location}/logged_events", f"{CSV_SCHEMA}, dt date")
+        self.site_events = DatedTable(spark, f"{location}/site_events", _MERGED_EVENTS)
         self.users = PlainTable(spark, f"{location}/users", INPUTS["app_users"])
         self.events = PlainTable(spark, f"{location}/events", _EVENTS)
-        self.hourly = DatedTable(
-            spark, f"{location}/hourly", _HOURLY, date_column="metric_date", few_rows_per_date=True
-        )
-        self.unknown_readings = SnapshotTable(spark, f"{location}/unknown_readings", INPUTS["hourly_metrics"])
+        self.readings = by_metric_date("readings", INPUTS["hourly_metrics"])
+        self.unknown_readings = by_metric_date("unknown_readings", INPUTS["hourly_metrics"])
+        self.hourly = by_metric_date("hourly", _HOURLY)
 
 
-def load_event_files(lake: SiteLake, lines: DataFrame) -> None:
-    """Upsert the valid lines into the typed event table by id, and quarantine the invalid ones.
+def load_event_files(lake: SiteLake, lines: DataFrame) -> DataFrame:
+    """Upsert the valid lines into the typed event table by id, and return them. Invalid ones are quarantined.
 
     The line of greatest `line_no` wins, in whichever order or however often files are loaded. Only
-    the dates that gain or lose an event are rewritten.
+    the dates that gain or lose an event are rewritten, and of the quarantine those of the files.
     """
-    parsed = parse_lines(lines)
-    parsed = materialize(parsed.withColumn("line_text", F.when(~F.col("valid"), F.col("line_text"))), "lines")
-    parsed = parsed.withColumn("dt", F.col("created_at").cast("date"))
+    file_date = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    bad_text = F.when(~F.col("valid"), F.col("line_text"))
+    parsed = parse_lines(lines).withColumns({"line_text": bad_text, "dt": _date_or(file_date)})
+    parsed = materialize(parsed, "lines")
+    valid = parsed.where("valid")
 
     def upsert_events() -> None:
-        touched = lake.file_events.dates_touched_by(parsed.where("valid"), "id")
+        touched = _dates_touched(lake.file_events, valid)
         stored = lake.file_events.read_dates(touched).withColumn("valid", F.lit(True))
-        lake.file_events.replace_dates(file_events(parsed.unionByName(stored, allowMissingColumns=True)), touched)
+        lake.file_events.replace_dates(file_events(valid.unionByName(stored, allowMissingColumns=True)), touched)
 
     concurrently(lake.spark, upsert_events, lambda: lake.bad_lines.upsert(parsed.where(~F.col("valid")), ["line_no"]))
+    return valid
+
+
+def build_site_events(lake: SiteLake, logged: DataFrame, lines: DataFrame) -> None:
+    """Load rows of the operational log and lines of event files, and merge both sources into `site_events`.
+
+    Either input may be new, late, repeated or empty. Only the dates that hold their ids are merged
+    again: all copies of a logged event share its date, and its file event follows it there.
+    """
+    logged = materialize(flatten_payloads(logged).withColumn("dt", _date_or()), "events")
+    filed, touched = concurrently(
+        lake.spark, lambda: load_event_files(lake, lines), lambda: _upsert_logged(lake, logged)
+    )
+    loaded_ids = logged.select("id").union(filed.select("id")).toDF("event_id")
+    touched |= _dates_touched(lake.logged_events, filed) | {*lake.site_events.dates_holding(loaded_ids, "event_id")}
+
+    in_log, in_files = lake.logged_events.read_dates(touched), lake.file_events.read_dates(touched)
+    also_logged = lake.file_events.read_key_range(in_log, "id").join(in_log, "id", "left_semi")
+    only_filed = in_files.join(lake.logged_events.read_key_range(in_files, "id"), "id", "left_anti")
+    lake.site_events.replace_dates(merge_events(in_log, also_logged.unionByName(only_filed), "dt"), touched)
+
+
+def _upsert_logged(lake: SiteLake, events: DataFrame) -> set[date]:
+    touched = _dates_touched(lake.logged_events, events)
+    stored = lake.logged_events.read_dates(touched).withColumn("is_new", F.lit(False))
+    both = stored.unionByName(events.withColumn("is_new", F.lit(True)).select(stored.columns))
+    lake.logged_events.replace_dates(latest_per_key(both, ["id"], ["is_new"]), touched)
+    return touched
+
+
+def _date_or(*fallbacks: Column) -> Column:
+    return F.coalesce(F.col("created_at").cast("date"), *fallbacks, F.lit(UNDATED))
+
+
+def _dates_touched(table: DatedTable, events: DataFrame) -> set[date]:
+    """The dates that change when events are upserted: their own, and those that hold their ids now."""
+    return {*distinct_dates(events), *table.dates_holding(events, "id")}
 
 
 def copy_source_tables(lake: SiteLake, users: DataFrame, events: DataFrame) -> None:
@@ -62,9 +113,15 @@ def copy_source_tables(lake: SiteLake, users: DataFrame, events: DataFrame) -> N
 
 
 def load_hourly_metrics(lake: SiteLake, readings: DataFrame) -> int:
-    """Replace the dates of `readings` in the hourly table. Returns how many had an unknown type or hour."""
-    lake.hourly.replace_dates(hourly_grid(readings))
-    unknown = readings.where(~is_known_reading())
+    """Add `readings` to those kept and rebuild their dates of the hourly table, the newest fetch winning.
+
+    Fetches may be loaded in any order and in parts. Returns how many readings had an unknown type or hour.
+    """
+    known, unknown = readings.where(is_known_reading()), readings.where(~is_known_reading())
+    dates = distinct_dates(known, "metric_date")
+    newest = materialize(newest_readings(lake.readings.read_dates(dates).unionByName(known)), "readings")
+    lake.readings.replace_dates(newest)
+    lake.hourly.replace_dates(hourly_grid(newest))
     count = unknown.count()
     if count:
         lake.unknown_readings.upsert(unknown, ["metric_date", "fetched_at"])

@@ -10,9 +10,9 @@ from daybook.functions.times import utc_now
 from daybook.operators import quality
 from daybook.operators.constraints import null_counts
 from daybook.operators.dimensions import FED_DIMENSIONS, PRODUCTS, SELLERS
-from daybook.operators.gate import judge_deliveries
+from daybook.operators.gate import judge_deliveries, promoted_fact, tally_orders
 from daybook.operators.orders import ORDER_CONSTRAINTS, delivered_orders
-from daybook.operators.ownership import history_claims, key_violations
+from daybook.operators.ownership import history_claims, id_uses, key_violations
 from daybook.operators.sql_rules import run_sql_rules
 from daybook.plans import ingest
 from daybook.queries import TODAY, trial_warehouse
@@ -28,8 +28,14 @@ def _delivered(data: Dataset) -> DataFrame:
 
 def judge_all(data: Dataset, today: date) -> DataFrame:
     """The gate's verdicts on all deliveries of a dataset, given its stored orders."""
-    claims = history_claims(data["order_history"])
-    return materialize(judge_deliveries(data["order_deliveries"], _delivered(data), claims, today), "verdicts")
+    tallies = tally_orders(_delivered(data), quality.ORDER_RULES, today)
+    uses = id_uses(_delivered(data), history_claims(data["order_history"]))
+    return materialize(judge_deliveries(data["order_deliveries"], tallies, uses, today), "verdicts")
+
+
+def final_fact(data: Dataset, today: date) -> DataFrame:
+    """The orders that the fact holds once all deliveries of a dataset have gone through the gate."""
+    return promoted_fact(judge_all(data, today), _delivered(data), data["order_history"])
 
 
 def dq_report(

@@ -61,6 +61,13 @@ def source_tables_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.events.read()
 
 
+def site_events_build_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of the operational log and the landed files once, as the lake stores them merged."""
+    data, lake = Dataset(spark, data_dir), site.SiteLake(spark, scratch_folder(spark, "site"))
+    site.build_site_events(lake, data["app_events"], data["event_csv_lines"])
+    return lake.site_events.read().drop("dt")
+
+
 def hourly_metrics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after loading all readings: 24 rows a day, one column per type."""
     lake = site.SiteLake(spark, scratch_folder(spark, "site"))

@@ -2,36 +2,40 @@
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.times import date_range, timestamp_literal, utc_now
+from daybook.functions.times import date_range, utc_now
 from daybook.operators.dimensions import CUSTOMERS, FED_DIMENSIONS, PRODUCTS, SELLERS, Dimension
+from daybook.operators.gate import judge_deliveries
 from daybook.operators.orders import ORDER_COLUMNS, delivered_orders
-from daybook.plans import aggregates, dimensions, ingest, refresh, setup
+from daybook.operators.ownership import history_claims
+from daybook.plans import aggregates, dimensions, drill, ingest, refresh, setup
 from daybook.queries import REPORTING_PERIOD, TODAY, trial_warehouse
-from daybook.queries.checks import judge_all
+from daybook.scratch import materialize
+from daybook.session import concurrently
 from daybook.sources.dataset import Dataset
 from daybook.sources.frames import distinct_dates, stack
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the tables, load the stored orders, create them again, and list what the catalog then holds."""
-    warehouse = trial_warehouse(spark, catalog_prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+    warehouse = trial_warehouse(spark, catalog_prefix=_unused_prefix())
     setup.create_tables(warehouse)
     setup.load_history(warehouse, Dataset(spark, data_dir)["order_history"])
     setup.create_tables(warehouse)
-    setup.sync_catalog(warehouse)
     return setup.table_sizes(warehouse)
 
 
 def load_staging_orders(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The staging table after loading every delivery that meets its constraints."""
     data, warehouse, now = Dataset(spark, data_dir), trial_warehouse(spark), utc_now()
-    verdicts = judge_all(data, today)
     orders = delivered_orders(data["order_deliveries"], data["order_feed"])
-    ingest.load_staging(warehouse, verdicts, orders.withColumn("loaded_at", timestamp_literal(now)))
+    found = ingest.Inspection.of(orders, history_claims(data["order_history"]), today)
+    verdicts = materialize(judge_deliveries(data["order_deliveries"], found.tallies, found.uses, today), "verdicts")
+    ingest.load_staging(warehouse, verdicts, orders, found, now)
     ingest.log_deliveries(warehouse, verdicts, now)
     return warehouse.staging.read().select(*ORDER_COLUMNS, "delivery_id")
 
@@ -84,6 +88,25 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, today: date = TODAY) -
     return refresh.refresh_summary(warehouse)
 
 
+def atomic_table_publish(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """What a SQL client finds in the fact and the dimensions before a refresh, when it is stopped, and after it."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark, catalog_prefix=_unused_prefix())
+    setup.create_tables(warehouse)
+
+    def load_first_snapshot(dimension: Dimension) -> None:
+        records = data[dimension.feed]
+        earliest = records.select(F.min("snapshot_date")).first()[0]
+        dimensions.upsert_dimension(warehouse, dimension, records.where(F.col("snapshot_date") == earliest))
+
+    first_loads = [partial(load_first_snapshot, dimension) for dimension in FED_DIMENSIONS]
+    concurrently(spark, partial(setup.load_history, warehouse, data["order_history"]), *first_loads)
+    return drill.rehearse_stop(warehouse, data["order_deliveries"], data["order_feed"], data, today)
+
+
+def _unused_prefix() -> str:
+    return f"trial_{uuid.uuid4().hex[:12]}_"
+
+
 def _merge_newest_snapshot(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     records, warehouse = Dataset(spark, data_dir)[dimension.feed], trial_warehouse(spark)
     newest = records.select(F.max("snapshot_date")).first()[0]

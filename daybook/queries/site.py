@@ -1,8 +1,13 @@
 """Reports on the site's traffic and events."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.dimensions import PRODUCTS
 from daybook.operators.events import file_events, parse_lines
+from daybook.queries import TODAY
+from daybook.queries.checks import final_fact
 from daybook.reports import traffic, visits
 from daybook.sources.dataset import Dataset
 
@@ -37,3 +42,10 @@ def event_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """The events on which the landed files and the operational log disagree."""
     data = Dataset(spark, data_dir)
     return visits.source_differences(file_events(parse_lines(data["event_csv_lines"])), data["app_events"])
+
+
+def product_page_conversion(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each product's monthly page views against its orders."""
+    data = Dataset(spark, data_dir)
+    products = PRODUCTS.current(data["product_feed"])
+    return visits.product_conversion(data["app_events"], final_fact(data, today), products)

@@ -5,9 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import ratio
+from daybook.functions.numbers import ratio, sum_totals
 from daybook.functions.times import slot_number
 from daybook.operators.events import flatten_payloads
+from daybook.operators.metrics import sales_by
+from daybook.scratch import materialize
+
+_PRODUCT_PAGES = "/p/"
 
 
 def _event_date() -> Column:
@@ -104,6 +108,37 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def product_conversion(events: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's page `views` and `viewers` per month beside its orders, to find the much seen and little bought.
+
+    Only dates with both views and orders count, so that a gap in either source does not skew the ratio.
+    """
+    page_views = flatten_payloads(events.where(F.col("event_type") == "page_view").dropna(subset="created_at"))
+    product_id = F.when(F.col("page").startswith(_PRODUCT_PAGES), F.substr("page", F.lit(len(_PRODUCT_PAGES) + 1)))
+    views = (
+        # Exploding an array of one keeps the filter from parsing each payload a second time.
+        page_views.withColumn("product_id", F.explode(F.array(product_id)))
+        .where(F.col("product_id") != "")
+        .groupBy(_event_date().alias("dt"), "product_id", "user_id")
+        .agg(F.count("*").alias("views"))
+    )
+    days = materialize(views.unionByName(sales_by(orders, "dt", "product_id"), allowMissingColumns=True), "days")
+    has_both = (F.count("views") > 0) & (F.count("orders_count") > 0)
+    measures = {
+        "views": F.zeroifnull(F.sum("views")),
+        "viewers": F.count_distinct("user_id"),
+        "orders_count": F.zeroifnull(F.sum("orders_count")),
+        "revenue": sum_totals("revenue"),
+    }
+    return (
+        days.join(days.groupBy("dt").agg(has_both.alias("counts")).where("counts"), "dt", "left_semi")
+        .groupBy(F.trunc("dt", "month").alias("month"), "product_id")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .join(products, "product_id", "left")
+        .select("month", "product_id", "category", *measures, ratio("orders_count", "views").alias("orders_per_view"))
+    )
+
+
 def source_differences(file_events: DataFrame, logged_events: DataFrame) -> DataFrame:
     """The events that the landed files or the operational log lack, or that the two state differently.
 

@@ -9,6 +9,11 @@ CUSTOMER_RECORD = "id string, name string, email string, city string, registered
 # An order as the API sends it and the raw zone keeps it: the order date is called `date` there.
 ORDER_PAYLOAD = ORDER_RECORD.replace("order_date", "date")
 
+# The elements of a JSON array, each with the punctuation and white space around it, and one of them as it is kept.
+_ELEMENT = "before: string, text: string, after: string"
+ELEMENTS = f"array<struct<{_ELEMENT}>>"
+RECEIVED = f"received struct<{_ELEMENT}, record_no: bigint>"
+
 # A delivery is one fetch of one day's orders. Its id rises in order of arrival.
 DELIVERY = "delivery_id bigint, run_date date"
 

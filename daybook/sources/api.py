@@ -8,19 +8,17 @@ from datetime import date, datetime
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.functions.times import timestamp_literal
 from daybook.scratch import materialize
-from daybook.sources.frames import dates_frame
+from daybook.sources.frames import arrow_schema, dates_frame
 from daybook.sources.http import Api, RequestFailed
 
 log = logging.getLogger(__name__)
 
 _OUTCOME = ["fetched", "last_error", "message"]
-_RESPONSE_PART = """url string, attempt int, offset bigint, records array<string>,
+_RESPONSE_PART = f"""url string, attempt int, offset bigint, records {schemas.ELEMENTS},
     fetched boolean, last_error int, message string"""
 _SNAPSHOT_RECORDS = {
     "seller": schemas.SELLER_RECORD,
@@ -35,17 +33,21 @@ class Responses:
     """What came of some requests. Both tables keep the requests' own columns.
 
     `outcomes` has a row per request: `attempts`, `fetched`, and `last_error` with its `message` if
-    it gave up. `records` has the decoded records, numbered within their response by `record_no`.
+    it gave up. `records` has the decoded records, numbered within their response by `record_no`,
+    and each also as it was `received`.
     """
 
     outcomes: DataFrame
     records: DataFrame
 
+    def failure(self) -> RequestFailed | None:
+        """The last error of a request that gave up, if any did."""
+        outcome = self.outcomes.where(~F.col("fetched")).first()
+        return outcome and RequestFailed(outcome.last_error, outcome.message)
+
     def raise_if_failed(self) -> None:
-        """Raise the last error of a request that gave up, if any did."""
-        failure = self.outcomes.where(~F.col("fetched")).first()
-        if failure:
-            raise RequestFailed(failure.last_error, failure.message)
+        if failure := self.failure():
+            raise failure
 
 
 def fetch(api: Api, requests: DataFrame, endpoint: str, params: Mapping[str, Column], schema: str) -> Responses:
@@ -63,15 +65,16 @@ def fetch(api: Api, requests: DataFrame, endpoint: str, params: Mapping[str, Col
     for failure in ended.where(~F.col("fetched")).toLocalIterator():
         log.warning("gave up on %s after %d attempts: %s", failure.url, failure.attempt, failure.message)
     received = answers.where(F.col("fetched").isNull()).drop(*_OUTCOME).join(ended.where("fetched"), ["url", "attempt"])
-    decoded = received.withColumn("record", F.from_json("text", schema))
+    as_received = F.col("element").withField("record_no", F.col("record_no"))
+    decoded = received.withColumns({"record": F.from_json("element.text", schema), "received": as_received})
     return Responses(
         outcomes=ended.select(*requests.columns, F.col("attempt").alias("attempts"), *_OUTCOME),
-        records=decoded.select(*requests.columns, "record_no", "record.*"),
+        records=decoded.select(*requests.columns, "record_no", "record.*", "received"),
     )
 
 
 def _call(api: Api, urls: DataFrame) -> DataFrame:
-    part_schema = to_arrow_schema(StructType.fromDDL(_RESPONSE_PART))
+    part_schema = arrow_schema(_RESPONSE_PART)
 
     def get_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +85,7 @@ def _call(api: Api, urls: DataFrame) -> DataFrame:
     return (
         urls.repartition(api.parallel_requests, "url")
         .mapInArrow(get_all, _RESPONSE_PART)
-        .select("url", "attempt", *_OUTCOME, "offset", F.posexplode_outer("records").alias("position", "text"))
+        .select("url", "attempt", *_OUTCOME, "offset", F.posexplode_outer("records").alias("position", "element"))
         .withColumn("record_no", F.col("offset") + F.col("position") + 1)
         .drop("offset", "position")
     )

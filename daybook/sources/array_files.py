@@ -1,73 +1,98 @@
 """Order payloads that were uploaded as they left the API: one JSON array per file.
 
-The files lie under `orders/dt=<run date>/`. An array cannot be split, so a file is one task.
+The files lie under `orders/dt=<run date>/`. An array cannot be split, so one task streams a file,
+checks its syntax from the first byte to the last and cuts it into records, which Spark then types.
 """
 
 import logging
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.scratch import materialize
-from daybook.sources.frames import local_frame
+from daybook.sources.frames import arrow_schema, local_frame
+from daybook.sources.json_arrays import BYTES_PER_READ, MalformedArray, array_elements, in_parts
+from daybook.sources.task_files import can_open, open_file
 
 log = logging.getLogger(__name__)
 
 _PAYLOAD_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
-_SMALL_FILE_BYTES = 64 * 1024
+_FILE_PART = f"path string, offset bigint, elements {schemas.ELEMENTS}, problem string"
 
 
-def read_array_files(spark: SparkSession, raw_location: str, files: DataFrame) -> DataFrame:
-    """The records of those `files` that `inspect_array_files` found readable, each with its file's `dt`.
+def read_array_files(files: DataFrame) -> DataFrame:
+    """The records of those `files` that `inspect_array_files` found readable, with their `dt` and as `received`.
 
     A value of the wrong type becomes null, so that the gate rejects its delivery.
     """
-    records = _parse(spark, raw_location, "PERMISSIVE").withColumnRenamed("date", "order_date")
-    return records.join(files.where("readable").select("path", "dt"), "path").drop("path")
+    readable = files.where("readable").select("path", "dt")
+    records = _records(files.sparkSession, [file.path for file in readable.collect()]).where(F.isnotnull("received"))
+    return records.join(readable, "path").drop("path", "problem").withColumnRenamed("date", "order_date")
 
 
 def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
-    """One row per payload file: whether it is `readable`, and what it holds if so.
+    """One row per payload file: whether it is `readable`, as one complete JSON array, and what it holds if so.
 
     `delivery_id` and `dt` come from the path. Unreadable files are also logged by path.
     """
-    # A file that is cut short is dropped as a whole, so it is never partly counted.
-    contents = (
-        _parse(spark, raw_location, "DROPMALFORMED")
-        .groupBy("path")
-        .agg(F.count("*").alias("records"), F.count_distinct("id").alias("ids"), F.sum("total").alias("total"))
-    )
-    is_empty_array = F.col("text").rlike(r"\A\s*\[\s*\]\s*\z")
-    is_lone_object = F.col("text").rlike(r"\A\s*\{").eqNullSafe(True)
-    readable = is_empty_array.eqNullSafe(True) | (F.col("records").isNotNull() & ~is_lone_object)
-    inspected = _list_files(spark, raw_location).join(contents, "path", "left").select(
-        "path",
+    listed = spark.read.load(f"{raw_location}/orders", "binaryFile", **_PAYLOAD_FILES).inputFiles()
+    readable = F.isnull(F.max("problem"))
+    contents = {"records": F.count("received"), "distinct_ids": F.count_distinct("id"), "total_sum": F.sum("total")}
+    inspected = _records(spark, [unquote(uri) for uri in listed]).groupBy("path").agg(
         F.regexp_extract("path", r"/([0-9]+)\.json$", 1).try_cast("bigint").alias("delivery_id"),
         F.regexp_extract("path", r"/dt=([0-9-]+)/[^/]*$", 1).try_cast("date").alias("dt"),
         readable.alias("readable"),
-        F.when(readable, F.zeroifnull("records")).alias("records"),
-        F.when(readable, F.zeroifnull("ids")).alias("distinct_ids"),
-        F.when(readable, F.zeroifnull("total")).alias("total_sum"),
+        *[F.when(readable, F.zeroifnull(value)).alias(name) for name, value in contents.items()],
+        F.max("problem").alias("problem"),
     )
     inspected = materialize(inspected, "payload-files")
-    for file in inspected.where(~F.col("readable")).select("path").toLocalIterator():
-        log.warning("payload file is not a complete JSON array: %s", file.path)
-    return inspected
-
-
-def _parse(spark: SparkSession, raw_location: str, mode: str) -> DataFrame:
-    reader = spark.read.schema(schemas.ORDER_PAYLOAD).options(**_PAYLOAD_FILES)
-    payloads = reader.json(f"{raw_location}/orders", multiLine=True, allowSingleQuotes=False, mode=mode)
-    return payloads.select(F.col("_metadata.file_path").alias("path"), "*")
+    for file in inspected.where(~F.col("readable")).select("path", "problem").toLocalIterator():
+        log.warning("payload file is not a complete JSON array: %s: %s", file.path, file.problem)
+    return inspected.drop("problem")
+
+
+def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The typed records of each `path`, and one more row for each file with its `problem`, if it has one."""
+    part_schema = arrow_schema(_FILE_PART)
+
+    def split(path: str, file: pa.NativeFile) -> Iterator[dict]:
+        offset, problem = 0, None
+        try:
+            for elements in in_parts(array_elements(iter(partial(file.read, BYTES_PER_READ), b""))):
+                yield {"path": path, "offset": offset, "elements": elements}
+                offset += len(elements)
+        except MalformedArray as error:
+            problem = str(error)
+        yield {"path": path, "problem": problem}
+
+    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(path) as file:
+                    yield from (pa.RecordBatch.from_pylist([part], part_schema) for part in split(path, file))
+
+    return (
+        _to_read(spark, paths)
+        .mapInArrow(split_all, _FILE_PART)
+        .select("path", "problem", "offset", F.posexplode_outer("elements").alias("position", "received"))
+        .withColumn("received", F.col("received").withField("record_no", F.col("offset") + F.col("position") + 1))
+        .select("path", "problem", "received", F.from_json("received.text", schemas.ORDER_PAYLOAD).alias("record"))
+        .select("path", "problem", "record.*", "received")
+    )
 
 
-def _list_files(spark: SparkSession, raw_location: str) -> DataFrame:
-    """The `path` of each payload file, with the `text` of those small enough to be an empty array."""
-    listed = spark.read.load(f"{raw_location}/orders", "binaryFile", **_PAYLOAD_FILES)
-    small = listed.where(F.col("length") <= _SMALL_FILE_BYTES).select(
-        F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("text")
-    )
-    # Scans pass over files of no bytes, but the listing that Spark has made anyway names them.
-    paths = local_frame(spark, [(name,) for name in listed.inputFiles()], "path string")
-    return paths.withColumn("path", F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/")).join(small, "path", "left")
+def _to_read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each `path`. Where tasks cannot open the store themselves, Spark loads the `content` for them."""
+    named = local_frame(spark, [(path,) for path in paths], "path string")
+    if not paths or can_open(paths[0]):
+        return named.withColumn("content", F.lit(None).cast("binary"))
+    loaded = spark.read.load(paths, "binaryFile").select("path", "content")
+    # The scan passes over files of no bytes.
+    named = named.withColumn("path", F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/"))
+    empty = named.join(loaded, "path", "left_anti").withColumn("content", F.lit(b""))
+    return loaded.union(empty)

@@ -1,12 +1,18 @@
 """The few file-system questions that Spark's readers do not answer, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,7 +27,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # The paths come as one text, "{path,path}", since fetching each would take several calls into the JVM.
+    paths = _hadoop(spark, "FileUtil").stat2Paths(system.listStatus(location))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file that did not exist. It appears whole or not at all."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def any_file_in(spark: SparkSession, folder: str) -> str | None:

@@ -10,6 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a declared schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame through Arrow, so that its size is known and no Python worker has to start."""
     declared = StructType.fromDDL(schema)

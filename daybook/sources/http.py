@@ -1,26 +1,21 @@
 """The part of an API fetch that runs inside a task: one request, its retries and its response."""
 
-import codecs
-import json
-import re
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from itertools import islice
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 from pyspark import cloudpickle
 
+from daybook.sources.json_arrays import BYTES_PER_READ, Element, MalformedArray, array_elements, in_parts
+
 # This module travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_RESPONSE = 0
-_BYTES_PER_READ = 2**20
-_RECORDS_PER_PART = 5_000
-_BEFORE_OBJECT = re.compile(r"\s*([\[,])\s*(?=\{)")
 
 Transport = Callable[[str, Mapping[str, str], float], Iterable[bytes]]
 
@@ -40,7 +35,7 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Iterator[b
         request.add_unredirected_header(name, value)
     try:
         with urlopen(request, timeout=timeout) as response:
-            while chunk := response.read(_BYTES_PER_READ):
+            while chunk := response.read(BYTES_PER_READ):
                 yield chunk
     except HTTPError as error:
         raise RequestFailed(error.code, str(error)) from error
@@ -48,21 +43,15 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Iterator[b
         raise RequestFailed(NO_RESPONSE, repr(error)) from error
 
 
-def array_objects(body: Iterable[bytes]) -> Iterator[str]:
-    """Yield the text of each object of a JSON array as it arrives, without holding the whole body."""
-    decoder = json.JSONDecoder()
-    text, done, separator = "", 0, "["
-    for piece in codecs.iterdecode(body, "utf-8-sig", errors="replace"):
-        text, done = text[done:] + piece, 0
-        while (gap := _BEFORE_OBJECT.match(text, done)) and gap[1] == separator:
-            try:
-                _, done = decoder.raw_decode(text, gap.end())
-            except json.JSONDecodeError:
-                break
-            separator = ","
-            yield text[gap.end() : done]
-    if "".join(text[done:].split()) != ("[]" if separator == "[" else "]"):
-        raise RequestFailed(NO_RESPONSE, "the response is not a complete JSON array of objects")
+def array_objects(body: Iterable[bytes]) -> Iterator[Element]:
+    """Yield each object of a response as it arrives. Anything but an array of objects is a failed request."""
+    try:
+        for element in array_elements(body):
+            if not element.text.startswith("{"):
+                raise MalformedArray("an element is no object")
+            yield element
+    except MalformedArray as error:
+        raise RequestFailed(NO_RESPONSE, f"the response is not a complete JSON array of objects: {error}") from error
 
 
 @dataclass(frozen=True)
@@ -104,6 +93,6 @@ class Api:
         authorization = {"Authorization": f"Bearer {self.token}"} if self.token else {}
         records = array_objects(self.transport(url, {"Accept": "application/json"} | authorization, self.timeout))
         offset = 0
-        while part := list(islice(records, _RECORDS_PER_PART)):
+        for part in in_parts(records):
             yield {"offset": offset, "records": part}
             offset += len(part)

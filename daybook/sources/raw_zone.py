@@ -1,17 +1,20 @@
 """The raw zone: payloads kept as they came, as JSON lines in one folder per date.
 
-JSON lines rather than one array per day let any number of tasks write and read a large day.
+JSON lines rather than one array per day let any number of tasks write and read a large day. A record
+that came as JSON text also keeps that text, and the punctuation around it, in the member `received`.
+So unknown fields and wrongly typed values survive, and the payload can be restored byte for byte.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.sources.frames import distinct_dates
-from daybook.sources.tables import DatedTable
+from daybook.sources.tables import DateFolders
 
 
 @dataclass(frozen=True)
@@ -22,25 +25,48 @@ class RawZone:
     location: str
 
     @property
-    def _orders(self) -> DatedTable:
-        return DatedTable(self.spark, f"{self.location}/orders", f"dt date, {schemas.ORDER_PAYLOAD}", "json")
+    def _orders(self) -> DateFolders:
+        return DateFolders(self.spark, f"{self.location}/orders", f"dt date, {schemas.ORDER_PAYLOAD}", "json")
 
     def archive_orders(self, deliveries: DataFrame, records: DataFrame) -> None:
         """Replace each run date's folder by the unchecked records of its one delivery, even by none."""
         payloads = records.drop("run_date").join(deliveries.select("delivery_id", "run_date"), "delivery_id")
         payloads = payloads.withColumnsRenamed({"run_date": "dt", "order_date": "date"})
-        self._orders.replace_dates(payloads, distinct_dates(deliveries, "run_date"))
+        _store(self._orders, payloads, distinct_dates(deliveries, "run_date"))
 
     def archived_dates(self) -> set[date]:
         """The run dates that have been archived, including those with an empty payload."""
         return self._orders.dates()
 
-    def read_orders(self, run_dates: Iterable[date] | None = None) -> DataFrame:
+    def read_orders(self, run_dates: Iterable[date] | None = None, as_received: bool = False) -> DataFrame:
         """The archived records of some run dates or of all, each with its run date as `dt`."""
-        payloads = self._orders.read() if run_dates is None else self._orders.read_dates(run_dates)
+        table = _with_received(self._orders) if as_received else self._orders
+        payloads = table.read() if run_dates is None else table.read_dates(run_dates)
         return payloads.withColumnRenamed("date", "order_date")
 
-    def snapshots(self, dimension: str) -> DatedTable:
+    def order_texts(self) -> DataFrame:
+        """The JSON `text` of each archived record, with its run date as `dt`."""
+        lines = replace(self._orders, schema="value string, dt date", format="text").read()
+        return lines.select("dt", F.coalesce(F.get_json_object("value", "$.received.text"), "value").alias("text"))
+
+    def restore_response(self, run_date: date) -> Iterator[bytes]:
+        """The bytes that were received for a run date, piece by piece. A payload without records has none."""
+        received = self.read_orders([run_date], as_received=True).select("received.*").dropna().orderBy("record_no")
+        return (row[0].encode() for row in received.select(F.concat("before", "text", "after")).toLocalIterator())
+
+    def snapshots(self, dimension: str) -> DateFolders:
         """The landed snapshots of the seller, customer or product feed."""
         schema = schemas.INPUTS[f"{dimension}_feed"]
-        return DatedTable(self.spark, f"{self.location}/{dimension}s", schema, "json", "snapshot_date")
+        return DateFolders(self.spark, f"{self.location}/{dimension}s", schema, "json", "snapshot_date")
+
+    def archive_snapshot(self, dimension: str, records: DataFrame, day: date) -> None:
+        """Replace a feed's snapshot of one day, even by no records."""
+        _store(self.snapshots(dimension), records, [day])
+
+
+def _with_received(table: DateFolders) -> DateFolders:
+    return replace(table, schema=f"{table.schema}, {schemas.RECEIVED}")
+
+
+def _store(table: DateFolders, records: DataFrame, dates: Iterable[date]) -> None:
+    (_with_received(table) if "received" in records.columns else table).replace_dates(records, dates)

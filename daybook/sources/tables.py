@@ -1,11 +1,12 @@
 """Stored tables on plain files, with the write modes that make jobs safe to run again.
 
-Plain files have no transactions. Each table expects one writer at a time, and a write that was
-cut short is made good by running it again.
+`SnapshotTable` and `DatedTable` write beside the rows in use and then publish in one step (see
+`versions`), so a reader finds all of a write or none, and a write that stops loses nothing. Each
+table expects one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import KW_ONLY, dataclass
 from datetime import date
 from functools import cached_property
 
@@ -15,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from daybook.sources import files
 from daybook.sources.frames import distinct_dates, local_frame
+from daybook.sources.versions import SLOTS, Version
 
-_WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WHOLE = "whole"
+_SHOWN_VERSION = "daybook.version"
 
 
 @dataclass(frozen=True)
@@ -68,29 +71,124 @@ class PlainTable(Table):
 
 
 @dataclass(frozen=True)
-class SnapshotTable(Table):
-    """A table that is rewritten as a whole, such as a dimension.
+class DateFolders(Table):
+    """One folder per date, replaced in place: for files that other tools find by their path."""
 
-    New contents go to a standby folder first and are copied into place from there. One of the
-    two folders is complete at any moment, so a failed write loses no stored row.
+    date_column: str = "dt"
+    few_rows_per_date: bool = False
+
+    def dates(self) -> set[date]:
+        """The dates that have been written, including those that were emptied since."""
+        return set(self._folders_in(self.path))
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """Read some dates without listing the files of any other."""
+        folders = self._folders()
+        return self._load([folders[day] for day in sorted(folders.keys() & dates)], basePath=self.path)
+
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+        """Replace every date that occurs in `rows`, and empty those of `dates` that do not occur."""
+        folders = self._folders()
+        wanted = {day: folders[day] for day in folders.keys() & dates}
+        for day in self._overwrite(self._spread(rows), wanted):
+            self._load([]).drop(self.date_column).write.save(folders[day], self.format, "overwrite")
+
+    def _folders(self) -> dict[date, str]:
+        return self._folders_in(self.path)
+
+    def _folders_in(self, parent: str) -> dict[date, str]:
+        prefix = f"{self.date_column}="
+        names = [name for name in files.names_in(self.spark, parent) if name.startswith(prefix)]
+        return {date.fromisoformat(name.removeprefix(prefix)): f"{parent}/{name}" for name in names}
+
+    def _overwrite(self, rows: DataFrame, watched: Mapping[date, str], *outer_folders: str) -> set[date]:
+        """Write the dates of `rows`, and return the `watched` ones that got no rows and so still have old files."""
+        old_files = {day: files.any_file_in(self.spark, folder) for day, folder in watched.items()}
+        folders = [*outer_folders, self.date_column]
+        rows.write.save(self.path, self.format, "overwrite", folders, partitionOverwriteMode="dynamic")
+        return {day for day, file in old_files.items() if file and files.exists(self.spark, file)}
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Give a small date one file and a large one many. Tiny dates still must not all fall to one task."""
+        rows = self._by_name(rows)
+        if self.few_rows_per_date:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
+        return rows.hint("rebalance", self.date_column)
+
+
+@dataclass(frozen=True)
+class PublishedTable(Table):
+    """A table whose writes take effect in one step. Its folder also holds older rows, so read it through this class.
+
+    Once it is declared under its `catalog_name`, SQL clients follow each write. `before_publish` is
+    called when new rows are written but not yet visible, and holds them back by raising.
     """
 
+    _: KW_ONLY
+    catalog_name: str | None = None
+    before_publish: Callable[["PublishedTable"], None] | None = None
+
+    def declare(self) -> None:
+        """Make the table known to the catalog unless it is, and show its latest rows there."""
+        layout, location = self._layout()
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}) USING {self.format} {layout}
+            LOCATION :location TBLPROPERTIES ('{_SHOWN_VERSION}' = 0)""",
+            {"name": self.catalog_name, "location": files.make_folder(self.spark, location)},
+        )
+        self._sync_catalog()
+
+    def _layout(self) -> tuple[str, str]:
+        """The partitioning clause and the location of the table while it is empty."""
+        raise NotImplementedError
+
+    def _repoint(self, shown: Version, latest: Version) -> None:
+        """Have the catalog name the folders of the `latest` version instead of those `shown` so far."""
+        raise NotImplementedError
+
+    def _version(self) -> Version:
+        return Version.of(self.spark, self.path)
+
+    def _publish(self, version: Version, filled: Iterable[object] = (), emptied: Iterable[object] = ()) -> None:
+        if self.before_publish:
+            self.before_publish(self)
+        version.publish_next(self.spark, self.path, map(str, filled), map(str, emptied))
+        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
+            self._sync_catalog()
+
+    def _sync_catalog(self) -> None:
+        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.catalog_name}).collect()
+        shown, latest = int(dict(properties).get(_SHOWN_VERSION, 0)), self._version()
+        if shown != latest.number:
+            self._repoint(Version.of(self.spark, self.path, shown), latest)
+            self._alter(f"SET TBLPROPERTIES ('{_SHOWN_VERSION}' = {latest.number})")
+            self.spark.catalog.refreshTable(self.catalog_name)
+
+    def _alter(self, change: str, **folders: str) -> None:
+        root = files.make_folder(self.spark, self.path)
+        locations = {name: root + folder.removeprefix(self.path) for name, folder in folders.items()}
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", {"name": self.catalog_name} | locations)
+
+
+@dataclass(frozen=True)
+class SnapshotTable(PublishedTable):
+    """A table that is rewritten as a whole, such as a dimension."""
+
     def read(self) -> DataFrame:
-        return self._load([self._standby]) if self._copy_was_cut_short() else super().read()
+        return self._read(self._version())
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the contents by `change(stored rows)`.
+        """Replace the contents by `change(stored rows)`, which are written once.
 
-        Returns the new rows with any further columns that `change` gave them, such as what it did
-        to each row. They can be read until the next update.
+        Returns the new rows with any further columns that `change` gave them, such as what it did to each row.
         """
-        if self._copy_was_cut_short():
-            self._copy_into_place()
-        changed = change(self.read())
+        version = self._version()
+        changed = change(self._read(version))
         changed = self._by_name(changed, *[name for name in changed.columns if name not in self.fields.names])
-        self._overwrite(self._standby, changed)
-        self._copy_into_place()
-        return self.spark.read.load(self._standby, self.format, changed.schema)
+        folder = f"{self.path}/slot={version.part(_WHOLE).next_slot}"
+        changed.write.save(folder, self.format, "overwrite")
+        self._publish(version, filled=[_WHOLE])
+        return self.spark.read.load(folder, self.format, changed.schema)
 
     def upsert(self, rows: DataFrame, key: list[str], replacing: DataFrame | None = None) -> None:
         """Add `rows` in place of all stored rows that share a key with them, or else with `replacing`."""
@@ -98,70 +196,90 @@ class SnapshotTable(Table):
         replaced = (rows if replacing is None else replacing).select(key)
         self.update(lambda stored: stored.join(replaced, key, "left_anti").unionByName(rows))
 
-    @property
-    def _standby(self) -> str:
-        return f"{self.path}.standby"
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self._publish(self._version(), emptied=[_WHOLE])
 
-    def _is_complete(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{folder}/_SUCCESS")
+    def _folder(self, version: Version) -> str:
+        part = version.part(_WHOLE)
+        return f"{self.path}/slot={part.slot if part.filled else 'none'}"
 
-    def _copy_was_cut_short(self) -> bool:
-        return not self._is_complete(self.path) and self._is_complete(self._standby)
+    def _read(self, version: Version) -> DataFrame:
+        return self._load([self._folder(version)] if version.part(_WHOLE).filled else [])
 
-    def _copy_into_place(self) -> None:
-        self._overwrite(self.path, self._load([self._standby]))
+    def _layout(self) -> tuple[str, str]:
+        return "", self._folder(Version(0, {}))
 
-    def _overwrite(self, folder: str, rows: DataFrame) -> None:
-        rows.write.save(folder, self.format, "overwrite", **_WRITE_SUCCESS_MARKER)
+    def _repoint(self, shown: Version, latest: Version) -> None:
+        self._alter("SET LOCATION :folder", folder=self._folder(latest))
 
 
 @dataclass(frozen=True)
-class DatedTable(Table):
-    """A table with one folder per date, so that a date can be read or replaced on its own."""
+class DatedTable(DateFolders, PublishedTable):
+    """A table in which any dates can be read or replaced on their own."""
 
-    date_column: str = "dt"
-    few_rows_per_date: bool = False
+    def read(self) -> DataFrame:
+        return self._load(list(self._folders().values()), basePath=self.path)
 
     def dates(self) -> set[date]:
-        """The dates that have a folder, including those that were emptied."""
-        prefix = f"{self.date_column}="
-        names = files.names_in(self.spark, self.path)
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """Read some dates without listing the files of any other."""
-        folders = [self._folder(day) for day in sorted(self.dates().intersection(dates))]
-        return self._load(folders, basePath=self.path)
+        return set(map(date.fromisoformat, self._version().parts))
 
-    def dates_touched_by(self, rows: DataFrame, key: str) -> list[date]:
-        """The dates that change when `rows` are upserted: their own, and those that hold their keys now."""
-        touched = rows.select(self.date_column)
-        if self.dates():
-            holders = self.read_key_range(rows, key).join(rows.select(key).distinct(), key, "left_semi")
-            touched = touched.union(holders.select(self.date_column))
-        return distinct_dates(touched, self.date_column)
+    def dates_holding(self, rows: DataFrame, key: str) -> list[date]:
+        """The dates that hold any `key` of `rows`."""
+        if not self.dates():
+            return []
+        holders = self.read_key_range(rows, key).join(rows.select(key).distinct(), key, "left_semi")
+        return distinct_dates(holders, self.date_column)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace every date that occurs in `rows`, and empty those of `dates` that do not occur.
 
         All other dates are left untouched. `rows` may be derived from the table itself.
         """
-        # Spark's overwrite skips a date that has no new rows. Such a date still has its old files afterwards.
-        folders = [self._folder(day) for day in self.dates().intersection(dates)]
-        old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
-
-        writer = self._spread(self._by_name(rows)).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.format, "overwrite", self.date_column)
-
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self._load([]).drop(self.date_column).write.save(folder, self.format, "overwrite")
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.date_column}={day.isoformat()}"
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Give a small date one file and a large one many. Tiny dates still must not all fall to one task."""
-        if self.few_rows_per_date:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
-        return rows.hint("rebalance", self.date_column)
+        version = self._version()
+        slot = F.lit(0)
+        for number in range(1, SLOTS):
+            if days := ", ".join(f"DATE '{day}'" for day, part in version.parts.items() if part.next_slot == number):
+                slot = F.when(F.expr(f"{self.date_column} IN ({days})"), number).otherwise(slot)
+        stale = self._overwrite(self._spread(rows).withColumn("slot", slot), self._next_folders(version), "slot")
+        self._publish(version, filled=self._next_folders(version).keys() - stale, emptied=dates)
+
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
+        """Add `rows` in place of those stored on their own dates with the same key."""
+        rows = self._by_name(rows)
+        if dates := distinct_dates(rows, self.date_column):
+            self.replace_dates(self.read_dates(dates).join(rows, key, "left_anti").unionByName(rows))
+
+    def _folders(self) -> dict[date, str]:
+        return self._folders_of(self._version())
+
+    def _folders_of(self, version: Version) -> dict[date, str]:
+        slots = {date.fromisoformat(day): part.slot for day, part in version.parts.items() if part.filled}
+        return {day: f"{self.path}/slot={slot}/{self.date_column}={day}" for day, slot in slots.items()}
+
+    def _next_folders(self, version: Version) -> dict[date, str]:
+        """The existing folders to which the next write of their date goes."""
+        return {
+            day: folder
+            for slot in range(SLOTS)
+            for day, folder in self._folders_in(f"{self.path}/slot={slot}").items()
+            if version.part(str(day)).next_slot == slot
+        }
+
+    def _layout(self) -> tuple[str, str]:
+        return f"PARTITIONED BY ({self.date_column})", self.path
+
+    def _repoint(self, shown: Version, latest: Version) -> None:
+        def partition(day: object) -> str:
+            return f"PARTITION ({self.date_column} = '{day}')"
+
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.catalog_name}).collect()
+        known, folders = {date.fromisoformat(row[0].partition("=")[2]) for row in listed}, self._folders_of(latest)
+        if added := {f"at{day.toordinal()}": day for day in folders.keys() - known}:
+            partitions = " ".join(f"{partition(day)} LOCATION :{name}" for name, day in added.items())
+            self._alter(f"ADD {partitions}", **{name: folders[day] for name, day in added.items()})
+        for day in known:
+            if day not in folders:
+                self._alter(f"DROP {partition(day)}")
+            elif shown.part(str(day)) != latest.part(str(day)):
+                self._alter(f"{partition(day)} SET LOCATION :folder", folder=folders[day])

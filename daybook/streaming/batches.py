@@ -7,17 +7,19 @@ because a day may be replayed at any age.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
+from itertools import count
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.operators.ranking import latest_per_key
 from daybook.scratch import cached
 from daybook.session import temporary_settings
 from daybook.sources import files
-from daybook.sources.frames import distinct_dates
+from daybook.sources.frames import distinct_dates, stack
 from daybook.sources.tables import SnapshotTable, Table
 
 # Without a watermark, state may outgrow the heap. RocksDB keeps it on disk and uploads only its changes.
@@ -28,6 +30,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ROWS_IN_FIRST_TIER, _TIER_GROWTH = 256, 16
 _starting = Lock()
 
 
@@ -87,6 +90,47 @@ class BatchTable(Table):
         return self._load([f"{self.path}/{name}" for name in present], basePath=self.path)
 
 
+@dataclass(frozen=True)
+class LatestTable(Table):
+    """The row with the greatest `order` of each `key`, kept in tiers that grow sixteenfold.
+
+    Changes go to the smallest tier, which is folded into the next when it is full. So the writing
+    that a batch causes follows its own size, and a read merges a handful of tiers however old the
+    stream is. Merging rows twice does no harm, so neither does a stop at any point.
+    """
+
+    _: KW_ONLY
+    key: Sequence[str]
+    order: Sequence[str]
+
+    def read(self) -> DataFrame:
+        numbers = sorted(int(name.removeprefix("tier-")) for name in files.names_in(self.spark, self.path))
+        tiers = [self._tier(number).read() for number in numbers or [0]]
+        return tiers[0] if len(tiers) == 1 else latest_per_key(stack(tiers), self.key, self.order)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Write `rows` to the smallest tier that can hold them together with all tiers up to it."""
+        with cached(self._by_name(rows)) as changes:
+            size, parts, folded = changes.count(), [changes], []
+            if not size:
+                return
+            for number in count():
+                tier = self._tier(number)
+                if files.exists(self.spark, tier.path):
+                    parts.append(tier.read())
+                    size += parts[-1].count()
+                    folded.append(tier)
+                if size <= _ROWS_IN_FIRST_TIER * _TIER_GROWTH**number:
+                    tier.update(lambda _: latest_per_key(stack(parts), self.key, self.order))
+                    break
+        for smaller in folded:
+            if smaller is not tier:
+                smaller.clear()
+
+    def _tier(self, number: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/tier-{number}", self.schema)
+
+
 def first_seen(seen: BatchTable, keys: DataFrame, batch_id: int) -> DataFrame:
     """The different rows of `keys` that no earlier batch had. They are remembered in `seen`, by date.
 

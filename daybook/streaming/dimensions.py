@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
 from daybook.operators.dimensions import POSITION, Dimension
-from daybook.operators.ranking import latest_per_key
-from daybook.sources.tables import SnapshotTable
-from daybook.streaming.batches import BatchTable, StreamJob
+from daybook.streaming.batches import BatchTable, LatestTable, StreamJob
 from daybook.warehouse import DIMENSIONS, QUARANTINE
 
 
@@ -17,13 +15,12 @@ class LiveDimension(StreamJob):
         super().__init__(location)
         self.dimension = dimension
         members = f"{DIMENSIONS[dimension.name]}, {schemas.SNAPSHOT_POSITION}"
-        self.members = SnapshotTable(spark, f"{location}/dim_{dimension.name}", members)
+        self.members = LatestTable(spark, f"{location}/members", members, key=[dimension.key], order=POSITION)
         self.quarantine = BatchTable(spark, f"{location}/quarantine", f"{QUARANTINE}, batch_id bigint")
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         self.quarantine.write(self.dimension.unloadable(records), batch_id)
-        loadable = self.dimension.loadable(records)
-        self.members.update(lambda stored: latest_per_key(stored.unionByName(loadable), [self.dimension.key], POSITION))
+        self.members.merge(self.dimension.loadable(records))
 
     def result(self) -> DataFrame:
         return self.members.read().drop("record_no")

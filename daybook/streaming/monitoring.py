@@ -1,45 +1,62 @@
 """Alert episodes from the streamed import-error gauge."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.operators.ranking import SLICE
 from daybook.reports.monitoring import IMPORT_ERRORS, import_error_episodes, import_error_pieces, usable
+from daybook.scratch import cached
 from daybook.sources.frames import distinct_dates
-from daybook.sources.tables import DatedTable, SnapshotTable
+from daybook.sources.tables import DatedTable
 from daybook.streaming.batches import BatchTable, StreamJob
 
 _SAMPLES = f"{schemas.INPUTS['monitor_samples']}, dt date, batch_id bigint"
 _PIECES = f"""series string, {SLICE} bigint, state boolean, started_at timestamp_ntz, last_seen_at timestamp_ntz,
     ended_at timestamp_ntz, samples bigint, peak double, opens_slice boolean, dt date"""
-_EPISODES = "series string, started_at timestamp_ntz, cleared_at timestamp_ntz, samples bigint, peak double"
+_EPISODES = "series string, started_at timestamp_ntz, cleared_at timestamp_ntz, samples bigint, peak double, dt date"
+_STILL_OPEN = date.max
 
 
 class ImportErrorAlerts(StreamJob):
     """Episodes of import errors per scheduler, open ones included.
 
     A late sample can lengthen or split an episode, so the samples are kept, by date. A batch
-    condenses the dates that it touches into pieces again, and the episodes of its series are
-    joined up anew from pieces alone.
+    condenses the dates that it touches into pieces again. Episodes are filed by the day they cleared,
+    and those that cleared before the batch's first date are neither read nor written.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         self.samples = BatchTable(spark, f"{location}/samples", _SAMPLES, section="dt")
         self.pieces = DatedTable(spark, f"{location}/pieces", _PIECES)
-        self.episodes = SnapshotTable(spark, f"{location}/episodes", _EPISODES)
+        self.episodes = DatedTable(spark, f"{location}/episodes", _EPISODES)
 
     def prepare(self, samples: DataFrame) -> DataFrame:
         return usable(samples, IMPORT_ERRORS).withColumn("dt", F.col("sampled_at").cast("date"))
 
     def apply(self, samples: DataFrame, batch_id: int) -> None:
-        self.samples.write(samples, batch_id)
-        pieces = import_error_pieces(self.samples.read_sections(distinct_dates(samples)))
-        self.pieces.replace_dates(pieces.withColumn("dt", F.col("started_at").cast("date")))
-        series = samples.select("series").distinct()
-        episodes = import_error_episodes(self.pieces.read().join(series, "series", "left_semi"))
-        self.episodes.upsert(episodes, ["series"], replacing=series)
+        if dates := distinct_dates(samples):
+            self.samples.write(samples, batch_id)
+            pieces = import_error_pieces(self.samples.read_sections(dates))
+            self.pieces.replace_dates(pieces.withColumn("dt", F.col("started_at").cast("date")))
+            self._rejoin(samples.select("series").distinct(), dates[0])
+
+    def _rejoin(self, series: DataFrame, first_date: date) -> None:
+        """Join the pieces of some series anew from a date on, or from the start of an episode that reaches into it."""
+        dates = [day for day in self.episodes.dates() if day >= first_date]
+        stored = self.episodes.read_dates(dates)
+        since = F.least(F.min("started_at"), F.lit(first_date).cast("timestamp_ntz"))
+        is_rejoined = (F.col("started_at") >= F.col("since")).eqNullSafe(True)
+        with cached(series.join(stored, "series", "left").groupBy("series").agg(since.alias("since"))) as starts:
+            earliest = starts.select(F.min("since").cast("date")).first()[0]
+            pieces = self.pieces.read_dates(day for day in self.pieces.dates() if day >= earliest)
+            episodes = import_error_episodes(pieces.join(starts, "series").where(is_rejoined))
+            episodes = episodes.withColumn("dt", F.coalesce(F.col("cleared_at").cast("date"), F.lit(_STILL_OPEN)))
+            others = stored.join(starts, "series", "left").where(~is_rejoined).drop("since")
+            self.episodes.replace_dates(others.unionByName(episodes), dates)
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read().drop("dt")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from daybook.operators.metrics import name_sellers, regroup_sales, sales_by, top_sellers
 from daybook.operators.orders import delivered_orders
 from daybook.operators.quality import ORDER_RULES, Rule, offending_rows
-from daybook.operators.ranking import latest_per_key
 from daybook.sources.frames import dates_frame, distinct_dates
 from daybook.sources.tables import SnapshotTable
-from daybook.streaming.batches import BatchTable, StreamJob, add_counts, first_seen
+from daybook.streaming.batches import BatchTable, LatestTable, StreamJob, add_counts, first_seen
 
 _SALES = "orders_count bigint, revenue decimal(20,2)"
 
@@ -79,7 +78,7 @@ class OrderStatus(StreamJob):
         super().__init__(location)
         states = """order_id string, first_delivery_id bigint, last_delivery_id bigint, first_status string,
             last_status string, changed boolean, batch_id bigint"""
-        self.states = BatchTable(spark, f"{location}/states", states)
+        self.states = LatestTable(spark, f"{location}/states", states, key=["order_id"], order=["batch_id"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         # Within one delivery the greatest status counts, so that repeated records do not matter.
@@ -95,10 +94,10 @@ class OrderStatus(StreamJob):
         )
 
     def apply(self, states: DataFrame, batch_id: int) -> None:
-        self.states.write(states, batch_id)
+        self.states.merge(states.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return latest_per_key(self.states.read(), ["order_id"], ["batch_id"]).drop("batch_id")
+        return self.states.read().drop("batch_id")
 
 
 class QualityAlerts(StreamJob):

@@ -4,13 +4,14 @@
 they came, and `ops` holds what the jobs record about their own work.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from daybook import schemas
 from daybook.sources.raw_zone import RawZone
-from daybook.sources.tables import DatedTable, PlainTable, SnapshotTable, Table
+from daybook.sources.tables import DatedTable, DateFolders, PlainTable, PublishedTable, SnapshotTable
 
 DIMENSIONS = {
     "seller": "seller_id string, name string, country string, joined_date date",
@@ -42,18 +43,24 @@ class Warehouse:
     """The tables under one location. Making this object reads and writes nothing.
 
     With a `catalog_prefix`, which may be empty, the ten tables are also known to Spark SQL, as in
-    `<prefix>dwh.fact_orders`.
+    `<prefix>dwh.fact_orders`. `before_publish` is called with each of them when its new rows are
+    written but not yet visible, and holds them back by raising.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, raw_location: str | None = None, catalog_prefix: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        raw_location: str | None = None,
+        catalog_prefix: str | None = None,
+        before_publish: Callable[[PublishedTable], None] | None = None,
     ):
         self.spark = spark
-        self.catalog_prefix = catalog_prefix
+        self.catalog_prefix, self.before_publish = catalog_prefix, before_publish
         self.location = location = location.rstrip("/")
         self.raw = RawZone(spark, raw_location or f"{location}/raw")
-        self.staging = DatedTable(spark, f"{location}/staging/orders", STAGED_ORDER)
-        self.fact = DatedTable(spark, f"{location}/dwh/fact_orders", schemas.STORED_ORDER)
+        self.staging = DatedTable(**self._place("staging", "orders"), schema=STAGED_ORDER)
+        self.fact = DatedTable(**self._place("dwh", "fact_orders"), schema=schemas.STORED_ORDER)
 
         self.delivery_log = SnapshotTable(spark, f"{location}/ops/delivery_log", DELIVERY_LOG)
         self.quality_report = SnapshotTable(spark, f"{location}/ops/quality_report", QUALITY_REPORT)
@@ -65,19 +72,23 @@ class Warehouse:
 
     def dimension(self, name: str) -> SnapshotTable:
         """The seller, customer, product or date dimension."""
-        return SnapshotTable(self.spark, f"{self.location}/dwh/dim_{name}", DIMENSIONS[name])
+        return SnapshotTable(**self._place("dwh", f"dim_{name}"), schema=DIMENSIONS[name])
+
+    def members(self, name: str) -> SnapshotTable:
+        """A fed dimension as it is stored: with the `snapshot_date` that each member was last taken from."""
+        return replace(self.dimension(name), schema=f"{DIMENSIONS[name]}, snapshot_date date")
 
     def metrics(self, name: str) -> DatedTable:
         """The daily, seller, category or customer metrics."""
-        path = f"{self.location}/analytics/{name}_metrics"
-        return DatedTable(self.spark, path, METRICS[name], few_rows_per_date=name != "seller")
+        place = self._place("analytics", f"{name}_metrics")
+        return DatedTable(**place, schema=METRICS[name], few_rows_per_date=name != "seller")
 
-    def quarantine(self, dimension: str) -> DatedTable:
+    def quarantine(self, dimension: str) -> DateFolders:
         """The snapshot records that a dimension could not take."""
         path = f"{self.location}/ops/quarantine_{dimension}"
-        return DatedTable(self.spark, path, QUARANTINE, date_column="snapshot_date")
+        return DateFolders(self.spark, path, QUARANTINE, date_column="snapshot_date")
 
-    def published_tables(self) -> dict[tuple[str, str], Table]:
+    def published_tables(self) -> dict[tuple[str, str], PublishedTable]:
         """The tables for analysts by layer and name. Which delivery staged an order is not shown to them."""
         return {
             ("staging", "orders"): replace(self.staging, schema=schemas.STORED_ORDER),
@@ -85,3 +96,11 @@ class Warehouse:
             **{("dwh", f"dim_{name}"): self.dimension(name) for name in DIMENSIONS},
             **{("analytics", f"{name}_metrics"): self.metrics(name) for name in METRICS},
         }
+
+    def _place(self, layer: str, name: str) -> dict:
+        return {
+            "spark": self.spark,
+            "path": f"{self.location}/{layer}/{name}",
+            "catalog_name": None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{name}",
+            "before_publish": self.before_publish,
+        }

@@ -217,6 +217,17 @@ def _site(random: Random) -> dict[str, list[dict]]:
     lines = [
         {"line_no": n, "file_name": f"events_2025-03-1{n % 2}.csv", "line_text": text} for n, text in enumerate(texts)
     ]
+    pages = ["/p/P1", "/p/P1", "/p/P2", "/p/p1", "/p/P1 ", "/p/", "/P/P1", "/p/unlisted"]
+    events += [
+        {
+            "id": n,
+            "user_id": random.choice([1, 2, None]),
+            "event_type": "page_view",
+            "event_data": json.dumps({"page": random.choice(pages)}),
+            "created_at": datetime.fromordinal(random.choice(RUN_DATES).toordinal()),
+        }
+        for n in range(5000, 5120)
+    ]
     return {"app_events": events, "app_users": users, "event_csv_lines": lines}
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,3 +66,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def values(rows: DataFrame, column: str) -> list:
     """The sorted values of one column."""
     return [value for (value,) in tuples(rows, column)]
+
+
+def local_files(rows: DataFrame) -> set[str]:
+    """The paths of the files that rows are read from."""
+    return {unquote(urlsplit(uri).path) for uri in rows.inputFiles()}

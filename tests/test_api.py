@@ -6,10 +6,13 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from daybook.plans.daily import run_daily
+from daybook.plans.reload import archived_payloads, reload_payloads
+from daybook.reports.payloads import field_drift
 from daybook.schemas import METRIC_TYPES
 from daybook.sources import http
 from daybook.sources.api import fetch_hourly_metrics, fetch_orders, order_fetch_report
@@ -39,14 +42,6 @@ def orders_body(day, *ids):
     return json.dumps([{"id": each, "date": str(day), "unknown_field": [1]} | sale for each in ids])
 
 
-@pytest.mark.parametrize("chunk_size", [1, 7, 1000])
-@pytest.mark.parametrize("objects", [[], [{}], [{"a": 'x"},{ é😀'}, {"b": [{"c": 1.5}]}, {}]])
-def test_an_array_is_split_wherever_its_chunks_end(objects, chunk_size):
-    body = json.dumps(objects, ensure_ascii=False, indent=1).encode()
-    chunks = [body[start : start + chunk_size] for start in range(0, len(body), chunk_size)]
-    assert [json.loads(text) for text in array_objects(chunks)] == objects
-
-
 @pytest.mark.parametrize("body", ["", "[", "[{}", "[{},]", "[{}] x", "{}", "[1]", "[{}{}]", "[[{}]]", "<html>"])
 def test_anything_but_a_complete_array_of_objects_fails(body):
     with pytest.raises(RequestFailed):
@@ -120,11 +115,49 @@ def test_the_daily_run_loads_what_it_could_fetch_and_replays_as_a_new_delivery(w
     }
     first = {f"orders?date={MONDAY}": [orders_body(MONDAY, "a", "b")], f"orders?date={TUESDAY}": [500, 500, 502]}
     with pytest.raises(RequestFailed, match="502"):
-        run_daily(warehouse, scripted_api(snapshots | first), [MONDAY, TUESDAY], customer_limit=500, now=NOW)
+        run_daily(warehouse, scripted_api(snapshots | first), [MONDAY, TUESDAY], now=NOW)
     sales = tuples(warehouse.metrics("seller").read(), "dt", "seller_name", "revenue")
     assert sales == [(MONDAY, "North", Decimal("20.02"))]
 
     replay = {f"orders?date={MONDAY}": [orders_body(MONDAY, "b")]}
-    run_daily(warehouse, scripted_api(snapshots | replay), [MONDAY], customer_limit=500, now=NOW)
+    run_daily(warehouse, scripted_api(snapshots | replay), [MONDAY], now=NOW)
     assert values(warehouse.metrics("category").read(), "revenue") == [Decimal("10.01")]
-    assert values(warehouse.delivery_log.read(), "delivery_id") == [1, 2]
+    assert values(warehouse.delivery_log.read(), "delivery_id") == [1, 3]
+    assert tuples(warehouse.alerts.read()) == [(2, TUESDAY, "unfetched", ["status 502"], NOW)]
+
+
+def shop_of(customers: int, orders: str) -> Api:
+    """An API that sends 100 of its customers unless it is asked for more."""
+
+    def transport(url, headers, timeout):
+        limit = int(dict(parse_qsl(urlsplit(url).query)).get("limit", 100))
+        listed = [{"id": f"C{n}", "tier": "gold"} for n in range(min(limit, customers))]
+        return [{"/orders": orders, "/customers": json.dumps(listed)}.get(urlsplit(url).path, "[]").encode()]
+
+    return Api("https://shop.invalid", parallel_requests=1, transport=transport)
+
+
+@pytest.mark.parametrize(("options", "loaded", "cut_short"), [({}, 320, False), ({"customer_limit": 300}, 300, True)])
+def test_the_daily_run_asks_for_all_customers_and_reports_a_full_response(warehouse, options, loaded, cut_short):
+    report = run_daily(warehouse, shop_of(320, orders_body(MONDAY, "a")), [MONDAY], now=NOW, **options)
+    assert warehouse.dimension("customer").read().count() == loaded
+    assert report.customers_cut_short == ("cut short" in str(report)) == cut_short
+
+
+def test_the_archive_keeps_a_rejected_response_byte_for_byte(warehouse):
+    body = """ [ {"id": "é", "coupon": "SAVE", "quantity": "two", "date": "06/01/2025", "unit_price": 1.005,
+        "total": null}, {"id": 7, "id": 7, "Id": [], "quantity": 1, "extra": {"id": true}, "product": false}\r\n]\n"""
+    assert run_daily(warehouse, shop_of(0, body), [MONDAY], now=NOW).needs_attention
+    reload_payloads(warehouse, archived_payloads(warehouse.raw), today=WEDNESDAY)
+    assert b"".join(warehouse.raw.restore_response(MONDAY)) == body.encode()
+
+    drift = field_drift(warehouse.raw.order_texts()).where("finding != 'ok' AND json_type != 'absent'")
+    assert tuples(drift, "field_name", "json_type", "records", "finding") == [
+        ("Id", "array", 1, "unknown"),
+        ("coupon", "string", 1, "unknown"),
+        ("extra", "object", 1, "unknown"),
+        ("id", "number", 1, "wrong_type"),
+        ("product", "boolean", 1, "wrong_type"),
+        ("quantity", "string", 1, "wrong_type"),
+        ("total", "null", 1, "missing"),
+    ]

@@ -25,8 +25,18 @@ def test_the_last_record_wins_nulls_overwrite_and_nothing_is_deleted(spark, ware
         ("S4", None, "inserted"),
     ]
     assert set(values(upsert_dimension(warehouse, SELLERS, second).members, "action")) == {"kept", "unchanged"}
-    stored = spark.read.parquet(warehouse.dimension("seller").path)
-    assert stored.columns == ["seller_id", "name", "country", "joined_date"]
+    assert warehouse.dimension("seller").read().columns == ["seller_id", "name", "country", "joined_date"]
+
+
+def test_an_older_snapshot_overwrites_nothing_but_a_corrected_one_does(spark, warehouse):
+    def load(day, **names):
+        records = snapshot(spark, "seller_feed", [{"id": key, "name": name} for key, name in names.items()], day)
+        return tuples(upsert_dimension(warehouse, SELLERS, records).members, "seller_id", "name", "action")
+
+    load(TUESDAY, S2="South", S1="New")
+    after_older = load(MONDAY, S1="Old", S3="Gone")
+    assert after_older == [("S1", "New", "kept"), ("S2", "South", "kept"), ("S3", "Gone", "inserted")]
+    assert load(TUESDAY, S1="Corrected")[0] == ("S1", "Corrected", "updated")
 
 
 def test_unfit_records_are_quarantined_until_their_snapshot_is_corrected(spark, warehouse):

@@ -4,11 +4,15 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from daybook.functions.events import CSV_HEADER
 from daybook.session import temporary_settings
+from daybook.sources import array_files
 from daybook.sources.array_files import inspect_array_files, read_array_files
 from daybook.sources.database import append_database_table, read_database_table
 from daybook.sources.event_files import read_event_files
+from daybook.sources.task_files import can_open
 from tests.rows import MONDAY, table, tuples
 
 
@@ -29,17 +33,38 @@ def test_array_files_are_read_whole_or_not_at_all(spark, tmp_path, caplog):
         *[(number, MONDAY, False, None, None, None) for number in (3, 4, 5, 6)],
     ]
     assert f"dt={MONDAY}/3.json" in caplog.text
-    assert tuples(read_array_files(spark, raw, files), "id", "order_date") == [(None, None), ("é", None), ("é", MONDAY)]
+    assert tuples(read_array_files(files), "id", "order_date") == [(None, None), ("é", None), ("é", MONDAY)]
 
 
 def test_a_value_of_the_wrong_type_does_not_turn_a_payload_into_an_empty_one(spark, tmp_path):
     folder = tmp_path / "orders" / f"dt={MONDAY}"
     folder.mkdir(parents=True)
     (folder / "1.json").write_text(json.dumps([{"id": "a", "quantity": "two"}, {"id": "b", "quantity": 2}]))
-    records = read_array_files(spark, str(tmp_path), inspect_array_files(spark, str(tmp_path)))
+    records = read_array_files(inspect_array_files(spark, str(tmp_path)))
     assert tuples(records, "dt", "id", "quantity") == [(MONDAY, "a", None), (MONDAY, "b", 2)]
 
 
+@pytest.mark.parametrize(("size", "streamed"), [(1000, True), (1_500_000, True), (1000, False)])
+def test_files_are_judged_alike_at_any_size_and_in_any_store(spark, tmp_path, monkeypatch, size, streamed):
+    record, padding = json.dumps({"id": "a", "total": 1, "product": "x" * size}), " " * size
+    # The broken uploads are made up for the test.
+    unreadable = [record, f"[{record}] junk", f"[{record}]{padding}junk", f"[{record}][{record}", f"[{record}][]", ""]
+    readable = {
+        f"[{padding}]": (0, 0, 0),
+        f'[{{"id": "b", "total": "abc"}},{padding}{record}]': (2, 2, 1),
+        f"[{record}, null, 5, [{record}]]": (4, 1, 1),
+    }
+    folder = tmp_path / "100% raw" / "orders" / f"dt={MONDAY}"
+    folder.mkdir(parents=True)
+    for number, text in enumerate([*unreadable, *readable]):
+        (folder / f"{number}.json").write_text(text)
+    assert can_open(f"file:{folder}/0.json") and not can_open("viewfs://store/0.json")
+    monkeypatch.setattr(array_files, "can_open", lambda _: streamed)
+
+    found = [row[2:] for row in tuples(inspect_array_files(spark, str(tmp_path / "100% raw")).drop("path"))]
+    assert found == [(False, None, None, None)] * len(unreadable) + [(True, *counts) for counts in readable.values()]
+
+
 def test_event_lines_keep_their_numbers_however_the_files_are_split(spark, tmp_path):
     texts = {day: [CSV_HEADER, "", *[f"line {n} of {day}" for n in range(300)]] for day in ("2025-06-09", "2025-06-10")}
     for day, lines in texts.items():

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -17,7 +18,7 @@ from daybook.plans.setup import load_history
 from daybook.sources.frames import local_frame
 from daybook.warehouse import Warehouse
 from tests.odd_tables import odd_deliveries, odd_history
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, record, stored_order, table, tuples, values
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, local_files, record, stored_order, table, tuples, values
 
 NEXT_MONTH = date(2025, 2, 1)
 
@@ -142,6 +143,34 @@ def test_a_run_that_stopped_before_its_log_ends_the_same_when_repeated(warehouse
     assert tuples(warehouse.quality_report.read().where("errors > 0"), "delivery_id", "errors") == [(3, 1)]
 
 
+def test_a_stop_in_mid_write_loses_no_row_that_staging_carried_over(spark, warehouse):
+    run(warehouse, {1: (MONDAY, [record("a")])})
+    late = {2: (TUESDAY, [record("b", TUESDAY), record("late", MONDAY)])}
+    with pytest.raises(ZeroDivisionError):
+        run(Warehouse(spark, warehouse.location, before_publish=lambda _: 1 / 0), late)
+    # What the stopped write left is torn as well; the damage is made up for the test.
+    for file in set(map(str, Path(warehouse.staging.path).rglob("part-*"))) - local_files(warehouse.staging.read()):
+        Path(file).write_bytes(b"torn")
+    assert values(warehouse.staging.read(), "order_id") == ["a"]
+    run(warehouse, late)
+    assert values(warehouse.staging.read(), "order_id") == ["a", "b", "late"]
+
+
+def test_the_records_are_read_at_most_five_times(spark, warehouse):
+    run(warehouse, {1: (MONDAY, [record("a")])})
+    deliveries, records = delivered(spark, {2: (TUESDAY, [record("b", TUESDAY), record("late", MONDAY)])})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    ingest_orders(warehouse, deliveries, records.mapInArrow(counting, records.schema), today=WEDNESDAY)
+    assert values(warehouse.staging.read(), "order_id") == ["a", "b", "late"]
+    assert 0 < rows_read.value <= 5 * records.count()
+
+
 def test_uploaded_files_are_reloaded_from_the_newest_readable_one_of_each_date(spark, warehouse, tmp_path):
     def payload(order_id):
         return json.dumps([record(order_id) | {"order_date": None, "date": str(MONDAY), "total": 10}])

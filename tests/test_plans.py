@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from daybook.operators.orders import delivered_orders
+from daybook.operators.ownership import history_claims, id_uses
 from daybook.plans.setup import load_history
 from daybook.queries import checks, extracts, monitoring, sales, site
 from daybook.queries.index import all_queries
+from daybook.sources.dataset import Dataset
 from tests.rows import MONDAY, TUESDAY, stored_order, table
 
 REPORTS = [name for name in all_queries() if any(hasattr(module, name) for module in (sales, site, monitoring))]
@@ -37,6 +40,13 @@ def test_all_quality_rules_share_one_scan(spark, data_dir, plan_of):
     assert plan_of(checks.dq_report(spark, data_dir)).count("order_feed.parquet") == 1
 
 
+def test_claims_and_violations_take_one_shuffle_of_the_order_ids(spark, data_dir, plan_of):
+    data = Dataset(spark, data_dir)
+    orders = delivered_orders(data["order_deliveries"], data["order_feed"])
+    uses = id_uses(orders, history_claims(data["order_history"]))
+    assert plan_of(uses).count("hashpartitioning(order_id") == 1
+
+
 def test_first_rows_are_picked_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search(r"row_number\(\), 500, Partial", plan_of(extracts.limit_customers(spark, data_dir)))
 

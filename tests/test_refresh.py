@@ -7,7 +7,7 @@ import pytest
 
 from daybook.plans import refresh
 from daybook.plans.aggregates import aggregate_metrics
-from daybook.plans.refresh import refresh_warehouse
+from daybook.plans.refresh import refresh_warehouse, refused_dates, retry_refused_dates
 from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, record, small_feeds, tuples, values
 
 NOW = datetime(2025, 1, 8, 1, 30)
@@ -57,6 +57,16 @@ def test_a_replay_can_empty_a_date_and_a_refused_date_keeps_its_categories(spark
     assert tuples(warehouse.metrics("category").read(), "dt", "orders_count") == [(MONDAY, 1), (MONDAY, 2)]
 
 
+def test_a_refused_date_gets_its_categories_once_its_product_has_one(spark, warehouse):
+    assert run(warehouse, {1: PAYLOADS[1]}, small_feeds(spark, second_category=None)).refused_dates == [MONDAY]
+    assert retry_refused_dates(warehouse, NOW) == [MONDAY]
+    assert warehouse.metrics("category").read().isEmpty()
+
+    report = run(warehouse, {3: PAYLOADS[3]})
+    assert (report.refreshed_dates, report.refused_dates, refused_dates(warehouse)) == ([WEDNESDAY], [], [])
+    assert tuples(warehouse.metrics("category").read(), "dt", "category") == [(MONDAY, "garden"), (MONDAY, "tools")]
+
+
 def test_nothing_downstream_runs_without_a_pass(warehouse):
     assert run(warehouse, {1: (MONDAY, [record("1", quantity=0)])}).refreshed_dates == []
     assert warehouse.dimension("seller").read().isEmpty()

@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from daybook.functions.events import CSV_HEADER
-from daybook.plans.site import SiteLake, copy_source_tables, load_event_files, load_hourly_metrics
+from daybook.operators.events import flatten_payloads
+from daybook.plans.site import SiteLake, build_site_events, copy_source_tables, load_event_files, load_hourly_metrics
 from tests.rows import MONDAY, TUESDAY, table, tuples, values
 
 
@@ -25,7 +26,7 @@ def test_a_corrected_event_moves_to_its_new_date_and_stays_there(spark, lake):
     load_event_files(lake, lines(spark, "b.csv", 10, "01,7,purchase,,,,2025-06-10T10:00:00"))
     load_event_files(lake, first)
     assert tuples(lake.file_events.read(), "id", "event_type", "dt") == [(1, "purchase", date(2025, 6, 10))]
-    assert tuples(lake.bad_lines.read()) == [(4, "a.csv", "too,few")]
+    assert tuples(lake.bad_lines.read().drop("dt")) == [(4, "a.csv", "too,few")]
 
 
 def test_a_very_long_quoted_field_is_kept_whole(spark, lake):
@@ -44,15 +45,44 @@ def test_copying_the_source_tables_again_leaves_no_duplicates(spark, lake):
     assert tuples(lake.events.read(), "event_id", "page", "username") == [(5, "/a", "ann"), (6, None, None)]
 
 
-def test_hourly_figures_are_replaced_by_date_and_unknown_ones_reported(spark, lake):
-    def readings(*cells):
+def test_the_newest_hourly_fetch_wins_in_any_order_and_unknown_readings_are_reported(spark, lake):
+    def load(fetched_on, *cells):
         names = ["metric_date", "hour_of_day", "metric_type", "metric_value"]
-        rows = [dict(zip(names, row, strict=True), fetched_at=datetime(2025, 1, 9)) for row in cells]
-        return table(spark, "hourly_metrics", rows)
+        rows = [dict(zip(names, row, strict=True), fetched_at=datetime(2025, 1, fetched_on)) for row in cells]
+        return load_hourly_metrics(lake, table(spark, "hourly_metrics", rows))
 
-    assert load_hourly_metrics(lake, readings((MONDAY, 0, "errors", 1), (TUESDAY, 0, "errors", 2))) == 0
-    fetched_again = readings((TUESDAY, 5, "errors", 3), (TUESDAY, 24, "errors", 4), (MONDAY, 1, "x", 5))
-    assert load_hourly_metrics(lake, fetched_again) == 2
+    assert load(9, (MONDAY, 0, "errors", 1), (TUESDAY, 0, "errors", 2), (TUESDAY, 0, "api_calls", 10)) == 0
+    assert load(10, (TUESDAY, 0, "errors", 3), (TUESDAY, 24, "errors", 4), (MONDAY, 1, "x", 5)) == 2
+    assert load(8, (TUESDAY, 0, "errors", 99)) == 0
     assert lake.hourly.read().count() == 48
-    assert values(lake.hourly.read().dropna(subset="errors"), "errors") == [1, 3]
+    assert tuples(lake.hourly.read().dropna(subset="errors"), "errors", "error_rate") == [(1, None), (3, 0.3)]
     assert values(lake.unknown_readings.read(), "metric_value") == [4, 5]
+
+
+def test_only_a_payload_that_is_one_valid_object_has_members(spark):
+    # The damaged payloads are made up for the test.
+    invalid = ['{"page":"/a"}]}', '{"page":"/a","duration_ms":5}] junk {}', '{"page":"/a"},{"seal":"0"}]', "", None]
+    invalid += ['{"page":"/a"},{}', '[{"page":"/a"}]', '{"page":"/a"} x', '{"page":"/a"', '{"page":"/a","b":[1']
+    valid = [' {"page":"/a","duration_ms":5}\n', '{"seal":{"page":"]"},"duration_ms":"5","page":"\\/a"}']
+    events = table(spark, "app_events", [{"id": n, "event_data": text} for n, text in enumerate(invalid + valid)])
+    members = [row[1:] for row in tuples(flatten_payloads(events), "id", "page", "duration_ms")]
+    assert members == [(None, None)] * len(invalid) + [("/a", 5)] * len(valid)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
+def test_site_events_merge_alike_in_any_order_of_loads(spark, lake, order):
+    noon, next_day = datetime(2025, 6, 9, 12), datetime(2025, 6, 10, 12)
+    click = {"user_id": 7, "event_type": "click", "event_data": '{"page": "/a"}', "created_at": noon}
+    first_lines = ["2,7,click,,,tv,2025-06-09T12:00:00", "5,,old,,,,2025-06-08T12:00:00"]
+    loads = [
+        ([click | {"id": 2}, click | {"id": 3}], 1, first_lines),
+        ([click | {"id": 1}, click | {"id": 4, "created_at": None}], 10, ["3,7,click,,,,2025-06-11T12:00:00"]),
+        ([], 20, [f"{n},8,signup,/b,9,phone,2025-06-10T12:00:00" for n in (1, 4, 5)]),
+    ]
+    for logged, first_number, texts in (loads[n] for n in order):
+        build_site_events(lake, table(spark, "app_events", logged), lines(spark, "a.csv", first_number, *texts))
+    assert tuples(lake.site_events.read().drop("dt")) == [
+        (1, 7, "click", "/a", 9, "phone", noon, "both", 3),
+        (4, 7, "click", "/a", 9, "phone", next_day, "both", 1),
+        (5, 8, "signup", "/b", 9, "phone", next_day, "file", 1),
+    ]

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, whatever the order, the batches and the restarts."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -12,13 +13,14 @@ from daybook.operators.dimensions import CUSTOMERS, SELLERS
 from daybook.queries import TODAY, sql
 from daybook.sources.dataset import Dataset
 from daybook.sources.landing import LANDED_LINE, LandingZone
+from daybook.streaming.batches import LatestTable
 from daybook.streaming.dimensions import LiveDimension
 from daybook.streaming.events import EventWindows
 from daybook.streaming.monitoring import ImportErrorAlerts
 from daybook.streaming.orders import ActiveCustomers, OrderStatus, QualityAlerts, TopSellers
 from daybook.streaming.refresh import LiveRefresh
 from tests.compare import assert_matches_sql
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, record, small_feeds, tuples, values
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, local_files, record, small_feeds, table, tuples, values
 
 JOBS = {
     "stream_top_sellers": (
@@ -64,6 +66,59 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     assert_matches_sql(resumed.catch_up(file_by_file), sql.statement(name), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_dim_customer_upsert", "stream_order_status"])
+def test_one_row_batches_leave_the_bulk_of_the_stored_rows_alone(spark, data_dir, tmp_path, name):
+    source, make_job = JOBS[name]
+    rows, job = pq.read_table(Path(data_dir, f"{source}.parquet")), make_job(Dataset(spark, data_dir), str(tmp_path))
+    (tmp_path / f"{source}.parquet").mkdir()
+
+    def files_after(number, batch):
+        pq.write_table(batch, tmp_path / f"{source}.parquet" / f"{number}.parquet")
+        return local_files(job.catch_up(Dataset(spark, str(tmp_path)).stream(source)))
+
+    bulk, count = files_after(0, rows), job.result().count()
+    for number in (1, 2, 3):
+        read = files_after(number, rows.drop_null()[:1].drop_columns("id").append_column("id", [[f"new {number}"]]))
+        assert read > bulk and sum(pq.read_metadata(path).num_rows for path in read - bulk) == number
+    assert job.result().count() == count + 3
+
+
+def test_full_tiers_are_folded_into_larger_ones(spark, tmp_path):
+    latest, expected = LatestTable(spark, str(tmp_path / "t"), "id long, turn long", key=["id"], order=["turn"]), {}
+    for turn, (start, end) in enumerate([(0, 200), (100, 300), (0, 0), (0, 5), (250, 4500), (3, 4)]):
+        latest.merge(spark.range(start, end).withColumn("turn", F.lit(turn)))
+        expected |= dict.fromkeys(range(start, end), turn)
+    latest.merge(spark.range(9).withColumn("turn", F.lit(0)))
+    assert tuples(latest.read()) == sorted(expected.items())
+    assert {Path(path).parents[1].name for path in local_files(latest.read())} == {"tier-0", "tier-2"}
+
+
+def test_episodes_are_rejoined_across_dates_and_earlier_ones_left_alone(spark, tmp_path):
+    job = ImportErrorAlerts(spark, str(tmp_path))
+
+    def on(day):
+        return datetime(2025, 6, day, 12)
+
+    def episodes_after(batch_id, readings, series="a"):
+        gauge = {"metric": "import_errors", "series": series}
+        samples = [gauge | {"sampled_at": on(day), "sample_value": value} for day, value in readings.items()]
+        job.apply(job.prepare(table(spark, "monitor_samples", samples)), batch_id)
+        return tuples(job.result().where("series = 'a'").drop("series"))
+
+    first = (on(1), on(2), 1, 1)
+    assert episodes_after(0, {1: 1, 2: 0, 4: 5, 6: 1, 8: 2}) == [first, (on(4), None, 3, 5)]
+    # Reading the files of the first episode would now fail; the damage is made up for the test.
+    for path in local_files(job.pieces.read_dates([on(1).date(), on(2).date()])):
+        Path(path).write_bytes(b"torn")
+    early = local_files(job.episodes.read_dates([on(2).date()]))
+
+    assert episodes_after(1, {9: 0}) == [first, (on(4), on(9), 3, 5)]
+    assert episodes_after(2, {7: 0}) == [first, (on(4), on(7), 2, 5), (on(8), on(9), 1, 2)]
+    assert episodes_after(3, {3: 9}) == [first, (on(3), on(7), 3, 9), (on(8), on(9), 1, 2)]
+    assert episodes_after(4, {5: 1}, "b") == [first, (on(3), on(7), 3, 9), (on(8), on(9), 1, 2)]
+    assert early and local_files(job.result()) > early
+
+
 def test_an_alert_is_stored_with_the_batch_of_its_first_violation(spark, tmp_path):
     arriving = Dataset(spark, str(tmp_path))
     for changes in ({}, {"quantity": 0}, {"quantity": 0, "status": ""}):

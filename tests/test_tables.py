@@ -1,5 +1,6 @@
 """The write modes of stored tables, and the scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +12,9 @@ from daybook.session import concurrently, temporary_settings
 from daybook.sources import files
 from daybook.sources.dataset import Dataset
 from daybook.sources.frames import local_frame
-from daybook.sources.tables import DatedTable, SnapshotTable
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, tuples, values
+from daybook.sources.tables import DatedTable, DateFolders, SnapshotTable
+from daybook.sources.versions import SLOTS
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, local_files, tuples, values
 
 SCHEMA = "dt date, name string"
 
@@ -22,9 +24,10 @@ def rows(spark):
     return lambda *cells: local_frame(spark, cells, SCHEMA)
 
 
-@pytest.fixture(params=["parquet", "json"])
+@pytest.fixture(params=[(DatedTable, "parquet"), (DateFolders, "json")])
 def dated(spark, tmp_path, rows, request):
-    table = DatedTable(spark, str(tmp_path / "dated"), SCHEMA, request.param)
+    kind, file_format = request.param
+    table = kind(spark, str(tmp_path / "dated"), SCHEMA, file_format)
     table.replace_dates(rows((MONDAY, "a"), (TUESDAY, "b")))
     return table
 
@@ -44,10 +47,10 @@ def test_an_unwritten_table_is_empty_but_typed(spark, tmp_path, kind):
 
 
 def test_replacing_a_date_leaves_the_files_of_others_alone(dated, rows):
-    monday_files = set(Path(dated.path, f"dt={MONDAY}").iterdir())
+    monday_files = set(Path(dated.path).glob(f"**/dt={MONDAY}/*"))
     dated.replace_dates(rows((TUESDAY, "c")).select("name", "dt"), [TUESDAY])
     assert tuples(dated.read()) == [(MONDAY, "a"), (TUESDAY, "c")]
-    assert set(Path(dated.path, f"dt={MONDAY}").iterdir()) == monday_files
+    assert monday_files and set(Path(dated.path).glob(f"**/dt={MONDAY}/*")) == monday_files
 
 
 def test_a_date_can_be_emptied_and_filled_again(dated, rows):
@@ -82,16 +85,51 @@ def test_a_failed_update_loses_no_row(whole):
     assert values(whole.read(), "name") == ["a", "b"]
 
 
-def test_a_stop_while_copying_into_place_loses_no_row(spark, whole, rows, monkeypatch):
-    def break_off(table):
-        spark.range(1).select(F.raise_error("made-up stop").cast("string")).write.parquet(table.path, "overwrite")
+def test_an_update_writes_its_rows_once_and_old_ones_do_not_pile_up(whole, rows):
+    assert set(map(str, Path(whole.path).rglob("part-*"))) == local_files(whole.read())
+    for name in "cdefg":
+        whole.upsert(rows((MONDAY, name)), ["dt"])
+    assert len(list(Path(whole.path).glob("slot=*"))) == SLOTS
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-        patch.setattr(SnapshotTable, "_copy_into_place", break_off)
-        whole.upsert(rows((WEDNESDAY, "c")), ["dt"])
-    assert values(whole.read(), "name") == ["a", "b", "c"]
-    whole.upsert(rows((MONDAY, "d")), ["dt"])
-    assert values(whole.read(), "name") == ["b", "c", "d"]
+
+@pytest.mark.parametrize("kind", [DatedTable, SnapshotTable])
+def test_readers_see_a_write_whole_or_not_at_all(spark, tmp_path, rows, kind):
+    name, seen = f"published_{kind.__name__}", []
+
+    def look(table):
+        seen.append((values(spark.table(name), "name"), values(table.read(), "name")))
+        if len(seen) == 3:
+            raise RuntimeError("made-up stop")
+
+    table = kind(spark, str(tmp_path / "a table"), SCHEMA, catalog_name=name, before_publish=look)
+    table.declare()
+    table.upsert(rows((MONDAY, "a"), (TUESDAY, "b")), ["name"])
+    begun_earlier = table.read()
+    table.upsert(rows((MONDAY, "c")), ["name"])
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        table.upsert(rows((MONDAY, "lost"), (WEDNESDAY, "lost")), ["name"])
+    table.upsert(rows((MONDAY, "d")), ["name"])
+
+    assert seen == [(list(names), list(names)) for names in ("", "ab", "abc", "abc")]
+    assert values(spark.table(name), "name") == ["a", "b", "c", "d"]
+    assert values(begun_earlier, "name") == ["a", "b"]
+
+
+def test_the_catalog_catches_up_with_writes_that_it_missed(spark, tmp_path, rows):
+    table = DatedTable(spark, str(tmp_path / "table"), SCHEMA, catalog_name="caught_up")
+    table.replace_dates(rows((MONDAY, "a"), (TUESDAY, "b")))
+    table.declare()
+    for name in "cdef":
+        replace(table, catalog_name=None).replace_dates(rows((MONDAY, name), (WEDNESDAY, "w")), [TUESDAY])
+    table.declare()
+    assert tuples(spark.table("caught_up"), "dt", "name") == [(MONDAY, "f"), (WEDNESDAY, "w")]
+
+
+def test_a_second_writer_cannot_publish_over_the_first(whole, rows):
+    overtaken = replace(whole, before_publish=lambda _: whole.clear())
+    with pytest.raises(FileExistsError):
+        overtaken.upsert(rows((MONDAY, "c")), ["dt"])
+    assert whole.read().isEmpty()
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
