@@ -7,16 +7,15 @@ before it and the number of documents so far. A document may span any number of
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import sum_before
 from daybook.scratch import materialize
+from daybook.sources.task_files import can_open, open_file
 
 BLOCK_TOKENS = 2**22
 
@@ -55,7 +54,7 @@ def count_tokens(
 
     def search_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            with _open(row["path"]) as file:
+            with open_file(row["path"]) as file:
                 yield search(row["path"], file, row["block"])
 
     def search_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +63,7 @@ def count_tokens(
             for block in range(-(-file.size() // (block_tokens * id_bytes))):
                 yield search(name.as_py(), file, block)
 
-    if any_file and _can_open(any_file):
+    if any_file and can_open(any_file):
         tasks = max(block_count // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
         ranges = files.where("length > 0").select("path", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
         boundaries = ranges.repartition(tasks, "path", "block").mapInArrow(search_ranges, _BOUNDARIES)
@@ -73,23 +72,6 @@ def count_tokens(
     return _stitch(materialize(boundaries.where(F.size("ends") > 0), "boundaries"))
 
 
-def _open(path: str) -> pa.NativeFile:
-    """Open a file by the name that Spark gives it, which is a URI without escapes."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem().open_input_file(rest)
-    system, inner = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-    return system.open_input_file(inner)
-
-
-def _can_open(path: str) -> bool:
-    try:
-        _open(path).close()
-    except (OSError, pa.ArrowException):
-        return False
-    return True
-
-
 def _stitch(boundaries: DataFrame) -> DataFrame:
     """Turn the `ends` of each block into documents. The prefix scan sees only two numbers of each block."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
