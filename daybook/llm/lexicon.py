@@ -1,8 +1,9 @@
 """The log-odds that a word comes from a toxic document, under a hierarchy of Dirichlet priors.
 
-A stem, the first few bytes of a word, is shrunk towards the corpus, and a word towards its stem. So
-a rare word is neutral, unless it is a form of something toxic, and a common harmless word escapes
-its toxic stem. Terms count once per document, and are neutral unless their excess is significant.
+A word's shortest stem is shrunk towards the corpus, a longer stem towards that one, and the word
+towards its stems. So a rare word is neutral, unless it is a form of something toxic, and a common
+harmless word escapes its toxic stem. A term counts only a few times per document, and is neutral
+unless its odds are significantly more than topic or language could explain.
 """
 
 from collections.abc import Iterator
@@ -14,17 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import begins_run, equal_hashes_together, find, mix, owners
+from daybook.llm.arrays import begins_run, equal_hashes_together, find, owners
 from daybook.llm.texts import Words, chunks
 from daybook.scratch import materialize
 
 MAX_TERMS = 200_000
 
-_STEM_BYTES = 5
-# The weight of a prior, in documents.
-_PRIOR_STRENGTH = 5.0
-# The log-likelihood ratio from which a term's excess counts; chance reaches it about once in 10,000.
-_SIGNIFICANT = 7.0
+_STEM_BYTES = (4, 5)
+_MOST_PER_DOCUMENT = 6
+# The weight of a prior, in occurrences.
+_PRIOR_STRENGTH = 2.0
+# A term counts from this log-likelihood ratio against odds of so many times the average.
+_SIGNIFICANT, _INNOCENT_ODDS = 5.0, 3.0
+# Each level sees the same occurrences again, which must not add up to certainty.
+_MOST_CERTAIN = 0.9999
 _COUNTING_BYTES = 4 * 2**20
 
 
@@ -41,14 +45,14 @@ def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _stems(words: Words) -> np.ndarray:
-    """Mixed once more, so that a short word and its stem are different terms."""
-    return mix(words.hashes(_STEM_BYTES))
+def _terms(words: Words) -> list[np.ndarray]:
+    """The hashes of each word's stems, shortest first, and of the word. A short word differs from its stems."""
+    return [(words.hashes(length) + level).view(np.int64) for level, length in enumerate([*_STEM_BYTES, None])]
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted hashes of `terms`, the `toxic` and `clean` examples that hold each, and the toxic `share` of all words."""
+    """Sorted hashes of `terms`, their counts in `toxic` and `clean` examples, and the toxic `share` of all words."""
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -60,48 +64,50 @@ class Lexicon:
 
         Texts that the lexicon was counted on come with their `own_labels` and are left out of the counts.
         """
-        labels = None if own_labels is None else own_labels[owners(words.offsets)]
         shares = np.full(len(words.starts), self.share)
-        for terms in (_stems(words), words.hashes()):
-            listed, places = find(self.terms, terms.view(np.int64))
+        for terms in _terms(words):
+            listed, places = find(self.terms, terms)
             toxic, clean, prior = self.toxic[places], self.clean[places], shares[listed]
-            if labels is not None:
-                toxic, clean = toxic - labels[listed], clean - (1 - labels[listed])
+            if own_labels is not None:
+                text = owners(words.offsets)[listed]
+                _, pair, repeats = np.unique(text * len(self.terms) + places, return_inverse=True, return_counts=True)
+                own = np.minimum(repeats, _MOST_PER_DOCUMENT)[pair]
+                toxic, clean = toxic - own * own_labels[text], clean - own * (1 - own_labels[text])
             counts = (prior != self.share) | (_excess(toxic, clean, self.share) >= _SIGNIFICANT)
             posterior = (toxic + _PRIOR_STRENGTH * prior) / (toxic + clean + _PRIOR_STRENGTH)
-            shares[listed] = np.where(counts, posterior, prior)
+            shares[listed] = np.where(counts, np.minimum(posterior, _MOST_CERTAIN), prior)
         return np.log(shares * (1 - self.share) / ((1 - shares) * self.share))
 
 
 def _excess(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """The log-likelihood ratio of a term's own toxic share against `share`, or 0 if it is not above."""
-    documents = np.maximum(toxic + clean, 1)
-    ratio = toxic * np.log(np.maximum(toxic, 1) / (documents * share))
-    ratio += clean * np.log(np.maximum(clean, 1) / (documents * (1 - share)))
-    return np.where(toxic > documents * share, ratio, 0.0)
+    """The log-likelihood ratio of a term's toxic share against the highest innocent one, or 0 if it is not above."""
+    innocent = _INNOCENT_ODDS * share / (1 - share + _INNOCENT_ODDS * share)
+    total = np.maximum(toxic + clean, 1)
+    ratio = toxic * np.log(np.maximum(toxic, 1) / (total * innocent))
+    ratio += clean * np.log(np.maximum(clean, 1) / (total * (1 - innocent)))
+    return np.where(toxic > total * innocent, ratio, 0.0)
 
 
 def count_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     """Count the terms of `examples`, which have a `text` and a `label`.
 
-    The lexicon holds the `max_terms` most significant terms, and as many of the commonest words of
-    significant stems. Terms that would be significant without one of their clean examples are
+    The lexicon holds the `max_terms` most significant terms, and as many of the commonest relatives
+    of significant stems. Terms that would be significant without one of their clean examples are
     included, so that any example can be left out.
     """
     counts = (
         examples.select("text", "label")
-        .mapInArrow(_count_terms, "term long, stem long, toxic long, clean long")
-        .groupBy("term", "stem")
+        .mapInArrow(_count_terms, "term long, root long, is_word boolean, toxic long, clean long")
+        .groupBy("term", "root", "is_word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     counts = materialize(counts, "terms")
-    words = counts.where(F.col("term") != F.col("stem"))
-    toxic, clean = words.select(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("clean"))).first()
+    toxic, clean = counts.where("is_word").select(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("clean"))).first()
     share = (toxic + 1) / (toxic + clean + 2)
 
     @F.arrow_udf("double")
     def excess(toxic: pa.Array, clean: pa.Array) -> pa.Array:
-        return pa.array(_excess(toxic.to_numpy(), np.maximum(clean.to_numpy() - 1, 0), share))
+        return pa.array(_excess(toxic.to_numpy(), np.maximum(clean.to_numpy() - _MOST_PER_DOCUMENT, 0), share))
 
     significant = (
         counts.where("toxic > 0")
@@ -111,31 +117,34 @@ def count_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
         .limit(max_terms)
         .drop("excess")
     )
-    forms = (
-        words.join(F.broadcast(significant.select(F.col("term").alias("stem"))), "stem", "left_semi")
+    relatives = (
+        counts.join(F.broadcast(significant.where(~F.col("is_word")).select("root")), "root", "left_semi")
         .orderBy(F.desc(F.col("toxic") + F.col("clean")), "term")
         .limit(max_terms)
     )
-    listed = significant.unionByName(forms).toArrow()
+    listed = significant.unionByName(relatives).toArrow()
     terms, rows = np.unique(listed["term"].to_numpy(), return_index=True)
     return Lexicon(terms, listed["toxic"].to_numpy()[rows], listed["clean"].to_numpy()[rows], share)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The toxic and clean texts that hold each word and each stem, summed per chunk. A stem is its own stem."""
+    """Each term's counts in toxic and in clean texts, summed per chunk, with its shortest stem as its `root`."""
     for batch in batches:
         for rows in chunks(batch["text"], _COUNTING_BYTES):
-            words, labels = tokens(batch["text"][rows]), batch["label"][rows].to_numpy().astype(np.int64)
-            text, stems = owners(words.offsets), _stems(words)
-            for terms in (stems, words.hashes()):
-                places = equal_hashes_together(terms)
-                places = places[begins_run(terms[places], text[places])]
+            words, labels = tokens(batch["text"][rows]), batch["label"][rows].to_numpy()
+            text, levels = owners(words.offsets), _terms(words)
+            for terms in levels:
+                places = equal_hashes_together(terms.view(np.uint64))
+                in_new_text = np.flatnonzero(begins_run(terms[places], text[places]))
+                repeats = np.minimum(np.diff(in_new_text, append=len(places)), _MOST_PER_DOCUMENT)
+                places = places[in_new_text]
                 firsts = np.flatnonzero(begins_run(terms[places]))
                 yield pa.record_batch(
                     {
-                        "term": terms[places[firsts]].view(np.int64),
-                        "stem": stems[places[firsts]].view(np.int64),
-                        "toxic": np.add.reduceat(labels[text[places]], firsts),
-                        "clean": np.add.reduceat(1 - labels[text[places]], firsts),
+                        "term": terms[places[firsts]],
+                        "root": levels[0][places[firsts]],
+                        "is_word": np.full(len(firsts), terms is levels[-1]),
+                        "toxic": np.add.reduceat(repeats * labels[text[places]], firsts),
+                        "clean": np.add.reduceat(repeats * (1 - labels[text[places]]), firsts),
                     }
                 )

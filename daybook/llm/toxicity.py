@@ -1,11 +1,11 @@
 """Finding toxic passages as the maximal-scoring segments of a text, and scoring documents by them.
 
 Each word scores its log-odds of being toxic, less a small toll, so that harmless text drifts down.
-The best chance segment of n clean words then follows a Gumbel law: `rate * n * exp(-decay * score)`
-segments are expected to reach a score (Karlin and Altschul, 1990). Both constants are fitted on clean
-examples. A passage's surprise is the negative logarithm of that expectation, so a long document needs
-stronger passages, and an insult is not diluted by the pages around it. The surprises of a document
-add up to its evidence, which a logistic curve turns into a probability.
+The best chance segment of n clean words then follows a Gumbel law: `rate * n * exp(-decay * excess)`
+segments are expected to pass a threshold by some excess (Karlin and Altschul, 1990). Both constants are
+fitted on the peaks of clean examples. A passage's surprise is the negative logarithm of that
+expectation, so a long document needs stronger passages, and an insult is not diluted by the pages around
+it. The surprises of a document add up to its evidence, which a logistic curve turns into a probability.
 """
 
 from dataclasses import astuple, dataclass
@@ -27,25 +27,27 @@ from daybook.scratch import materialize, scratch_scope
 MAX_EXAMPLES = 40_000
 REJECT_FROM = 0.3
 
-_TOLL_PER_WORD = 0.1
+_TOLL_PER_WORD = 0.03
+# The law holds for the tail. The many fainter segments would make it look thinner than it is.
+_PEAK_FROM = 1.0
 # Scores are summed as whole numbers, so that a text's result does not depend on the texts before it.
 _STEPS_PER_NAT = 1000
 _COPY_BANDS, _MINIMA_PER_BAND, _COPY_SHINGLE_WORDS = 8, 3, 5
-_RIDGE = 0.1
+_RIDGE = 0.01
 _NEWTON_STEPS = 50
 _SCAN = "struct<words long, segments array<struct<start long, end long, log_odds double>>>"
 
 
 @dataclass(frozen=True)
 class ChanceLaw:
-    """Clean text has `rate` segments per word, whose scores fall off by `decay` per unit."""
+    """Clean text has `rate` peaks per word, whose scores fall off by `decay` per unit."""
 
     rate: float
     decay: float
 
     def surprise(self, segment: Column, words: Column) -> Column:
         """The negative logarithm of the number of such segments to expect in so many clean words."""
-        return self.decay * segment["log_odds"] - F.log(self.rate * words)
+        return self.decay * (segment["log_odds"] - _PEAK_FROM) - F.log(self.rate * words)
 
     def evidence(self, scan: Column) -> Column:
         """The summed surprise, on a logarithmic scale, of the segments that are expected less than once."""
@@ -110,7 +112,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, reject_from: float =
 
 
 def _scan(spark: SparkSession, lexicon: Lexicon, *text_and_label: Column | str) -> Column:
-    """The number of `words` of a text and all of its maximal `segments`."""
+    """The number of `words` of a text and all of its maximal `segments` that are peaks."""
     shared = spark.sparkContext.broadcast(astuple(lexicon))
 
     def scan(texts: pa.Array, labels: pa.Array | None = None) -> pa.Array:
@@ -124,10 +126,11 @@ def _scan(spark: SparkSession, lexicon: Lexicon, *text_and_label: Column | str)
 
 
 def _segments(words: Words, scores: np.ndarray) -> pa.Array:
-    """For each text, the list of its maximal segments with their places in code points."""
+    """For each text, the list of its peaks with their places in code points."""
     totals, gaining = offsets_of(scores), np.flatnonzero(scores > 0)
     gains = np.column_stack([gaining, totals[gaining], totals[gaining + 1]]).tolist()
     found = [maximal_segments(gains[start:end]) for start, end in pairwise(gaining.searchsorted(words.offsets))]
+    found = [[each for each in segments if each[2] >= _PEAK_FROM * _STEPS_PER_NAT] for segments in found]
     offsets = offsets_of([len(segments) for segments in found])
     first, behind, score = np.array([each for segments in found for each in segments], np.int64).reshape(-1, 3).T
 
@@ -168,8 +171,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _fit_chance(clean_scans: DataFrame) -> ChanceLaw:
-    """Maximum likelihood, with one imagined segment of score 1 in case the clean examples have none."""
-    summed = F.aggregate("segments.log_odds", F.lit(0.0), lambda total, each: total + each)
+    """Maximum likelihood, with one imagined peak of excess 1 in case the clean examples have none."""
+    summed = F.aggregate("segments.log_odds", F.lit(0.0), lambda total, each: total + (each - _PEAK_FROM))
     totals = [F.sum("words"), F.sum(F.size("segments")), F.sum(F.rint(summed * _STEPS_PER_NAT)) / _STEPS_PER_NAT]
     words, segments, score = clean_scans.select(*map(F.zeroifnull, totals)).first()
     return ChanceLaw(rate=(segments + 1) / (words + 1), decay=(segments + 1) / (score + 1))
