@@ -80,7 +80,9 @@ def fit_toxicity(
         lexicon = count_lexicon(examples, max_terms)
         scans = materialize(examples.select("label", _scan(spark, lexicon, "text", "label").alias("scan")), "scans")
         chance = _fit_chance(scans.where("label = 0").select("scan.*"))
-        sample = scans.select(chance.evidence(F.col("scan")).alias("evidence"), "label").toArrow()
+        weighed = scans.select(chance.evidence(F.col("scan")).alias("evidence"), "label")
+        # A toxic example in which nothing is found is missed under any curve, and would only flatten it.
+        sample = weighed.where("label = 0 OR evidence > 0").toArrow()
     sample = sample.sort_by([("evidence", "ascending"), ("label", "ascending")])
     return ToxicityModel(lexicon, chance, *_fit_curve(sample["evidence"].to_numpy(), sample["label"].to_numpy()))
 
