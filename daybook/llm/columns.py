@@ -22,6 +22,6 @@ def sum_before(value: Column | str, group: Sequence[str], order: Sequence[Column
     return F.zeroifnull(F.sum(value).over(so_far))
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """Compute `value` once a row. Named plainly inside an array function, it would be computed per element."""
     return F.transform(F.array(value), lambda once: use(once))[0]

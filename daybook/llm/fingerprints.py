@@ -89,6 +89,10 @@ def with_fingerprint(
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of tuples on which two fingerprints agree: 1 for equal texts, falling with their edit distance."""
     width = F.lit(BYTES_PER_TUPLE)
-    starts = F.sequence(F.lit(1), F.length(left), width)
-    agreeing = F.filter(starts, lambda start: F.substr(left, start, width) == F.substr(right, start, width))
-    return F.size(agreeing) / F.size(starts)
+
+    def tuples_of(fingerprint: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(fingerprint), width)
+        return F.transform(starts, lambda start: F.substr(fingerprint, start, width))
+
+    agreeing = F.zip_with(with_value(left, tuples_of), with_value(right, tuples_of), lambda one, other: one == other)
+    return F.size(F.array_remove(agreeing, False)) * width / F.length(left)

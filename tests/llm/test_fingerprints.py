@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm.arrays import mix, window_hashes
 from daybook.llm.fingerprints import OrderMinHash, likeness, with_fingerprint
@@ -57,6 +58,11 @@ def test_order_and_repetition_count_although_the_kmers_are_the_same(spark):
     assert repeated == pytest.approx(1 / 9, abs=0.05)
 
 
+def test_likeness_reads_its_inputs_even_beside_results_of_the_same_name(spark):
+    rows = with_fingerprint(with_fingerprint(corpus(spark, ["some text"])), into="other")
+    assert rows.select(F.hex("fingerprint").alias("fingerprint"), likeness("fingerprint", "other")).first()[1] == 1
+
+
 def test_the_end_of_a_long_text_counts(spark):
     start = prose(Random(5), 50_000)
     assert likenesses(spark, [(start + "y" * 200_000, start + "z" * 200_000)], OrderMinHash())[0] < 0.4
