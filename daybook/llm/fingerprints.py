@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import begins_run, equal_hashes_together, mix, window_hashes
-from daybook.llm.columns import whole_text
+from daybook.llm.columns import whole_text, with_value
 from daybook.llm.texts import text_function
 
 BYTES_PER_TUPLE = 4
