@@ -5,26 +5,22 @@
    shares too little to match anything ends here, as most do.
 3. The others are dealt into bounded *shards*, near copies together. Two shards meet only if they hold
    a token that could be the first common one of two similar sets.
-4. A task indexes one shard and answers it and a few visiting ones (`set_relations`). It reports a
-   count and one spanning link per set, never the pairs, and those links give the components.
+4. Shards that meet are joined (`tiles`) with set-relation skipping (`set_relations`), and the
+   spanning links that this gives are closed into components.
 
-Memory and rows stay bounded for any group, and exact copies cost nothing. Counting the links of a
-group of g different near copies takes g * g steps, spread evenly over tasks.
+A crowd of near copies that fills many shards is first joined along a tree of them, in linear time. What
+that connects is *settled*: links within it can change no component, so its shards need not meet.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby, islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import whole_text
-from daybook.llm.set_relations import SkippingIndex, WeightedSets
 from daybook.llm.shingles import Shingling
+from daybook.llm.tiles import join_shards
 from daybook.operators.graph import connected_components
 from daybook.operators.hot_keys import lookup
 from daybook.scratch import materialize
@@ -32,35 +28,39 @@ from daybook.session import temporary_settings
 
 # Stands for a null id, which names a group only if no other id can.
 _NO_ID = 2**63 - 1
-_TILES_PER_BATCH = 256
-_LINKS = ("first_id", "set_id", "root_first_id", "root_set_id", "links")
+_SHARDS_PER_BRANCH = 16
 # Each step's result is stored, so its shuffle files can go as soon as it has ended.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Documents link from a similarity of `threshold`. The sizes of shards and tiles do not bear on the result."""
+    """Documents link from a similarity of `threshold`. The size of the shards does not bear on the result."""
 
     threshold: Fraction = Fraction(3, 4)
     shingling: Shingling = Shingling()
     sets_per_shard: int = 256
     tokens_per_shard: int = 2**17
-    visitors_per_tile: int = 2
 
     def __post_init__(self) -> None:
         if not (isinstance(self.threshold, Fraction) and 0 < self.threshold <= 1):
             raise ValueError("the threshold must be a Fraction above 0 and at most 1")
 
 
-def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """For each row its `doc_id`, `n_shingles`, `component_id` and `n_links`, the other rows similar to it.
+def near_duplicate_groups(
+    documents: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False
+) -> DataFrame:
+    """For each row its `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
 
-    Words lie between ASCII white space, with A to Z lower-cased. The component id is the smallest
-    id that links reach, null only if all are null. A text with fewer words than a shingle is one
-    shingle; one without words, or null, links with nothing. Repeated rows link with each other.
+    Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a
+    shingle is one shingle; one without words, or null, links with nothing. Repeated rows link with
+    each other, and a component id is null only if all ids of the group are.
+
+    `count_links` adds `n_links`, the other rows similar to a row. Nothing is settled then, so a group
+    of g different near copies takes g * g steps, spread over tasks.
     """
-    return _memberships(documents, join).select("doc_id", "n_shingles", "component_id", "n_links")
+    members = _memberships(documents, join, count_links)
+    return members.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -68,7 +68,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
     Texts without words are groups of their own and stay, once for each id and text.
     """
-    kept = _memberships(documents, join).where("heads_group").select("row")
+    kept = _memberships(documents, join, count_links=False).where("heads_group").select("row")
     rows = documents.select(_row_key().alias("row"), F.struct("*").alias("document"))
     return rows.dropDuplicates(["row"]).join(kept.distinct(), "row", "left_semi").select("document.*")
 
@@ -78,7 +78,7 @@ def _row_key() -> Column:
     return F.struct(known_id.alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+def _memberships(documents: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     texts = documents.select("doc_id", _row_key().alias("row"), whole_text().alias("text"))
     with temporary_settings(documents.sparkSession, _FREE_SHUFFLES):
         described = texts.select("doc_id", "row", join.shingling.describe(F.col("text")).alias("set"))
@@ -86,54 +86,67 @@ def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         sets = members.where("size > 0").groupBy("set_id", "size", "sample")
         sets = materialize(sets.agg(F.min("row").alias("first"), F.count("*").alias("copies")), "sets")
         candidates = materialize(_candidates(join.shingling.shared_tokens(texts, sets), sets, join), "candidates")
-        links = materialize(_join_shards(_dealt_into_shards(candidates, join), join), "links")
-
-    def node(first_id: str, set_id: str) -> Column:
-        return F.struct(F.col(first_id).alias("id"), F.col(set_id).alias("set_id"))
+        dealt = _dealt_into_shards(candidates, join)
+        links = _remaining_links(dealt, join) if count_links else _spanning_links(dealt, join)
 
-    ends = links.select(node("first_id", "set_id").alias("from"), node("root_first_id", "root_set_id").alias("to"))
-    components = connected_components(ends).select("node.set_id", F.col("component.id").alias("root_id"))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = sets.drop("size", "sample").join(components, "set_id", "left").join(counts, "set_id", "left")
-    smallest_id = F.nullif(F.coalesce("root_id", "first.id"), F.lit(_NO_ID))
+    linked = sets.drop("size", "sample").join(_components(links), "set_id", "left").join(counts, "set_id", "left")
+    smallest_id = F.nullif(F.coalesce("root.id", "first.id"), F.lit(_NO_ID))
     return lookup(members, linked, "set_id", "left", spread_by=["row"]).select(
         "doc_id",
         "row",
         F.col("size").alias("n_shingles"),
         F.coalesce(smallest_id, "doc_id").alias("component_id"),
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
-        (F.isnull("root_id") & (F.col("row") == F.coalesce("first", "row"))).alias("heads_group"),
+        (F.isnull("root") & (F.col("row") == F.coalesce("first", "row"))).alias("heads_group"),
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Each `set_id` that is not the first of its component, with the `root` that is."""
+
+    def node(first_id: str, set_id: str) -> Column:
+        return F.struct(F.col(first_id).alias("id"), F.col(set_id).alias("set_id"))
+
+    ends = links.select(node("first_id", "set_id").alias("from"), node("root_first_id", "root_set_id").alias("to"))
+    return connected_components(ends).select("node.set_id", F.col("component").alias("root"))
+
+
 def _candidates(tokens: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets that share enough to have a match, with their ordered tokens, their `prefix` and their `home`.
 
-    The first common token of two similar sets lies in the prefix of both, and `early` in that of the
-    smaller. The home is the lowest leader in the prefix, on which near copies mostly agree.
+    The first common token of two similar sets lies in the prefix of both. What remains of a set from
+    that token on limits the size of its partner to the token's `reach`. The home is the lowest leader
+    in the prefix, on which near copies mostly agree.
     """
     part, whole = join.threshold.numerator, join.threshold.denominator
+
+    def in_prefix(each: Column) -> Column:
+        return each["remaining"] * whole >= F.col("size") * part
+
+    def with_reach(each: Column) -> Column:
+        reach = F.floor(each["remaining"] * (part + whole) / part) - F.col("size")
+        return F.struct(each["token"].alias("token"), reach.alias("reach"))
+
     from_the_end = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("token"))
-    remaining = F.sum("weight").over(from_the_end.rowsBetween(Window.unboundedPreceding, 0))
-    ordered = (
-        tokens.withColumn("remaining", remaining)
+    contents = F.col("listed.token").alias("tokens"), F.col("listed.weight").alias("weights")
+    return (
+        tokens.withColumn("remaining", F.sum("weight").over(from_the_end.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("remaining", "token", "weight", "leader")), False).alias("listed"))
         .join(sets, "set_id")
-        .withColumn("prefix", F.filter("listed", lambda each: each["remaining"] * whole >= F.col("size") * part))
-        .where(F.col("listed")[0]["remaining"] * whole >= F.col("size") * part)
+        .where(in_prefix(F.col("listed")[0]))
+        .withColumn("prefix", F.filter("listed", in_prefix))
+        .select(
+            F.struct(F.col("first.id").alias("first_id"), "set_id", "size", "copies", *contents).alias("set"),
+            _home(F.array_min("prefix.leader"), settled=False).alias("home"),
+            F.transform("prefix", with_reach).alias("prefix"),
+        )
     )
 
-    def marked(each):
-        early = each["remaining"] * (part + whole) >= F.col("size") * 2 * part
-        return F.struct(each["token"].alias("token"), early.alias("early"))
 
-    tokens_and_weights = F.col("listed.token").alias("tokens"), F.col("listed.weight").alias("weights")
-    return ordered.select(
-        F.struct(F.col("first.id").alias("first_id"), "set_id", "size", "copies", *tokens_and_weights).alias("set"),
-        F.transform("prefix", marked).alias("prefix"),
-        F.array_min("prefix.leader").alias("home"),
-    )
+def _home(name: Column, settled: bool) -> Column:
+    return F.struct(name.alias("name"), F.lit(settled).alias("settled"))
 
 
 def _dealt_into_shards(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -146,89 +159,38 @@ def _dealt_into_shards(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     return dealt.select(shard.alias("shard"), "set", "prefix")
 
 
-def _join_shards(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Join each shard with itself and its visitors. A *tile* is a host shard with a bounded number of those."""
-    holders = (
-        candidates.select("shard", F.inline("prefix")).groupBy("token", "shard").agg(F.bool_or("early").alias("early"))
-    )
-    nth_visitor = F.row_number().over(Window.partitionBy("host").orderBy("shard"))
+def _spanning_links(dealt: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Enough links for the exact components: those along the tree of each crowd, and all that leave a settled part."""
+    crowds = dealt.where("shard.parts > 1")
+    if crowds.isEmpty():
+        return _remaining_links(dealt, join)
+    branch = F.col("shard").withField("part", F.floor(F.col("shard.part") / _SHARDS_PER_BRANCH))
+    shards = crowds.select("shard").distinct()
+    tree = shards.withColumn("host", F.explode(F.array("shard", branch))).distinct()
+    first_links = join_shards(crowds, tree.join(shards.toDF("host"), "host", "left_semi"), join.threshold)
+    first_links = materialize(first_links, "links")
+
+    connected = _components(first_links)
+    large = connected.groupBy("root").count().where(F.col("count") >= join.sets_per_shard // _SHARDS_PER_BRANCH)
+    settled = lookup(connected, materialize(large, "roots"), "root", "left_semi", spread_by=["set_id"])
+    home = F.when(F.isnull("root"), F.col("shard.home")).otherwise(_home(F.col("root.set_id"), settled=True))
+    moved = dealt.join(settled, F.col("set.set_id") == F.col("set_id"), "left")
+    moved = materialize(moved.select("set", home.alias("home"), "prefix"), "candidates")
+    return first_links.union(_remaining_links(_dealt_into_shards(moved, join), join))
+
+
+def _remaining_links(dealt: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Join all shards that may hold similar sets, but for those of one settled home. The larger home hosts."""
+    holders = dealt.select("shard", "set.size", F.inline("prefix")).groupBy("token", "shard")
+    guests = holders.agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    hosts = guests.toDF("token", "host", "host_size", "host_reach").withColumn("home", F.col("host.home"))
+    # Shards meet homes first, so that the shards of a settled home are never paired.
     visits = (
-        holders.toDF("token", "host", "early_in_host")
-        .join(holders, "token")
-        .where((F.col("shard") < F.col("host")) & (F.col("early") | F.col("early_in_host")))
+        guests.join(hosts.select("token", "home").distinct(), "token")
+        .where((F.col("shard.home") != F.col("home")) | ~F.col("home.settled"))
+        .join(hosts, ["token", "home"])
+        .where("shard < host AND size <= host_reach AND host_size <= reach")
         .select("host", "shard")
-        .distinct()
-        .withColumn("tile", F.ceil(nth_visitor / join.visitors_per_tile))
-    )
-    hosts = visits.select("host", F.col("host").alias("shard"), "tile").distinct()
-    shards = candidates.groupBy("shard").agg(F.sort_array(F.collect_list("set")).alias("sets"))
-    at_home = shards.withColumns({"host": F.col("shard"), "tile": F.lit(0).cast("long")})
-    # Tiles are small but slow, so their partitions must not be merged by size.
-    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["sets"], strict=True))
-        tiles = (
-            _join_tile((_Shard.of(sets.values) for _, sets in tile), key["tile"] == 0, join.threshold)
-            for key, tile in groupby(rows, key=lambda row: row[0])
-        )
-        while links := list(islice(tiles, _TILES_PER_BATCH)):
-            yield pa.record_batch(list(np.vstack(links).T.copy()), names=_LINKS)
-
-    return (
-        at_home.unionByName(shards.join(visits.unionByName(hosts), "shard"))
-        .repartition(tasks, "host", "tile")
-        .sortWithinPartitions("host", "tile", F.desc("shard"))
-        .select(F.struct("host", "tile").alias("key"), "sets")
-        .mapInArrow(join_tiles, ", ".join(f"{name} long" for name in _LINKS))
-    )
-
-
-@dataclass(frozen=True)
-class _Shard:
-    """Some sets in the order of their `names`, which are rows of first id and set id."""
-
-    names: np.ndarray
-    copies: np.ndarray
-    sets: WeightedSets
-
-    @classmethod
-    def of(cls, rows: pa.StructArray) -> "_Shard":
-        first_id, set_id, size, copies, tokens, weights = rows.flatten()
-        offsets = tokens.offsets.to_numpy().astype(np.int64)
-        sets = WeightedSets(
-            size.to_numpy(), offsets - offsets[0], tokens.flatten().to_numpy(), weights.flatten().to_numpy()
-        )
-        return cls(np.column_stack([first_id.to_numpy(), set_id.to_numpy()]), copies.to_numpy(), sets)
-
-
-def _join_tile(shards: Iterable[_Shard], with_itself: bool, threshold: Fraction) -> np.ndarray:
-    """For each linked set of a tile: its name, the lowest host set that it reaches, and the documents it links to."""
-    host, *visitors = shards
-    index = SkippingIndex(host.sets, threshold)
-    roots, host_links = np.arange(len(host.names)), np.zeros(len(host.names), np.int64)
-    guests = []
-    for shard in [host] if with_itself else visitors:
-        for number, similar in index.answers(shard.sets):
-            if with_itself:
-                # The index knows only shared shingles, by which a set may fall short of matching itself.
-                similar = np.append(similar[similar != number], number)
-            elif not len(similar):
-                continue
-            merging = np.zeros(len(roots), bool)
-            merging[roots[similar]] = True
-            roots[merging[roots]] = merging.argmax()
-            if with_itself:
-                host_links[number] = host.copies[similar].sum() - host.copies[number]
-            else:
-                host_links[similar] += shard.copies[number]
-                guests.append([*shard.names[number], similar[0], host.copies[similar].sum()])
-
-    guests = np.array(guests, np.int64).reshape(-1, 4)
-    rows = np.vstack(
-        [
-            np.column_stack([host.names, host.names[roots], host_links]),
-            np.column_stack([guests[:, :2], host.names[roots[guests[:, 2]]], guests[:, 3]]),
-        ]
     )
-    return rows[rows[:, -1] > 0]
+    with_itself = dealt.where(~F.col("shard.home.settled")).select(F.col("shard").alias("host"), "shard")
+    return materialize(join_shards(dealt, visits.union(with_itself).distinct(), join.threshold), "links")

@@ -15,7 +15,7 @@ FROM scores
 QUALIFY rank <= 10
 """
 
-SHINGLE_COMPONENTS = r"""
+SHINGLE_LINKS = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -47,3 +47,5 @@ SELECT doc_id, n AS n_shingles, min(node) AS component_id, (SELECT count(*) FROM
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n
 """
+
+SHINGLE_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({SHINGLE_LINKS})"

@@ -1,5 +1,6 @@
 """The Jaccard join, against comparing all pairs of sets."""
 
+from collections import Counter
 from fractions import Fraction
 from random import Random
 
@@ -7,15 +8,17 @@ import duckdb
 import numpy as np
 import pytest
 
+from daybook.llm import jaccard_join
 from daybook.llm.arrays import offsets_of
 from daybook.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
-from daybook.llm.queries import shingle_components
+from daybook.llm.queries import read_table, shingle_components
 from daybook.llm.set_relations import SkippingIndex, WeightedSets
 from daybook.llm.shingles import Shingling
-from daybook.llm.sql import SHINGLE_COMPONENTS
+from daybook.llm.sql import SHINGLE_COMPONENTS, SHINGLE_LINKS
+from daybook.llm.tiles import join_shards
 from daybook.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, with_clashing_columns
-from tests.rows import tuples
+from tests.rows import tuples, values
 
 # Sizes so small that shingles are salted, groups are split into shards, and shards meet in many tiles.
 CRAMPED = {"shingling": Shingling(sampled_one_in=4, hot_from=5, most_hot=40), "sets_per_shard": 6}
@@ -79,13 +82,28 @@ def hard_corpus():
     return [*rows, rows[3], (rows[3][0], "same id, other text"), (None, original), (None, "no id"), (None, None)]
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(**CRAMPED), JaccardJoin(Fraction(2, 5), **CRAMPED)])
-def test_groups_and_links_equal_those_of_all_pairs(spark, join):
+def test_groups_and_links_equal_those_of_all_pairs(spark, join, count_links):
     rows = hard_corpus()
     # Without broadcasts, the joins take the paths that they take on large tables.
     with temporary_settings(spark, {} if join == JaccardJoin() else {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = tuples(near_duplicate_groups(with_clashing_columns(corpus(spark, rows)), join))
-    assert sorted(found, key=repr) == sorted(by_all_pairs(rows, join.threshold), key=repr)
+        found = tuples(near_duplicate_groups(with_clashing_columns(corpus(spark, rows)), join, count_links))
+    expected = [row if count_links else row[:-1] for row in by_all_pairs(rows, join.threshold)]
+    assert Counter(found) == Counter(expected)
+
+
+def test_the_shards_of_a_crowd_do_not_all_meet(spark, monkeypatch):
+    text, meetings = prose(Random(4), 80), []
+
+    def counting(dealt, shard_pairs, threshold):
+        meetings.append(shard_pairs.count())
+        return join_shards(dealt, shard_pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "join_shards", counting)
+    groups = near_duplicate_groups(corpus(spark, [f"{text} {n}" for n in range(2000)]), JaccardJoin(sets_per_shard=20))
+    assert set(values(groups, "component_id")) == {0}
+    assert sum(meetings) < 4 * 2000 / 20
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -109,3 +127,5 @@ def test_the_sample_corpus_matches_its_statement(spark, data_dir):
     database = duckdb.connect()
     database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
     assert tuples(shingle_components(spark, data_dir)) == sorted(database.sql(SHINGLE_COMPONENTS).fetchall())
+    counted = near_duplicate_groups(read_table(spark, data_dir, "documents"), count_links=True)
+    assert tuples(counted) == sorted(database.sql(SHINGLE_LINKS).fetchall())
