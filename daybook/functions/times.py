@@ -1,5 +1,6 @@
 """Dates and zone-less timestamps. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -62,3 +63,9 @@ def slot_number(moment: Column, length: timedelta) -> Column:
 def slot_start(moment: Column, length: timedelta) -> Column:
     """Cut a timestamp down to the start of its slot, such as its hour or its second."""
     return F.expr(_EPOCH) + F.lit(length) * slot_number(moment, length)
+
+
+def is_among(dates: Iterable[date | str], day: str = "dt") -> Column:
+    """Whether a day is one of `dates`. As one expression, a long list is built many times faster than by `isin`."""
+    listed = ", ".join(f"DATE '{each}'" for each in dates)
+    return F.expr(f"{day} IN ({listed})") if listed else F.lit(False)

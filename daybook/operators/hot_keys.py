@@ -55,7 +55,7 @@ def lookup(
     to each. Hot keys are looked for in `keys_like` if that is cheaper to read than `rows`. Which
     keys are taken for hot never changes the result.
     """
-    if _will_be_broadcast(table):
+    if is_small(table):
         return rows.join(table, key, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = _is_hot(rows if keys_like is None else keys_like, key, tasks)
@@ -72,7 +72,7 @@ def _is_hot(rows: DataFrame, key: str, tasks: int) -> Column:
     return F.xxhash64(key).isin([hot.value for hot in frequent_values(sample, share, share / 2).collect()])
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """The optimizer's own size check, for which PySpark has no public call."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a table would be broadcast: the optimizer's own size check, for which PySpark has no public call."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

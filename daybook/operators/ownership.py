@@ -9,6 +9,8 @@ do no harm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BEFORE_ALL = -(2**63)
+
 
 def history_claims(history: DataFrame) -> DataFrame:
     """The claims of orders that were stored before the first delivery."""
@@ -24,17 +26,24 @@ def id_uses(orders: DataFrame, claims: DataFrame, *also: str) -> DataFrame:
     given `claims` were made before any of the `orders`. The ids are shuffled once, their copies
     merged beforehand.
     """
-    claim, use = F.struct("is_new", "delivery_id", "run_date"), F.struct("delivery_id", "run_date", *also)
-    delivered = orders.where(F.isnotnull("order_id")).withColumn("is_new", F.lit(True))
-    delivered = delivered.select("order_id", F.when(F.col("on_date"), claim).alias("claim"), use.alias("use"))
-    earlier = claims.withColumn("is_new", F.lit(False)).select("order_id", claim.alias("claim"))
-    first = F.col("first_claim")
-    owner_date = F.when(~first["is_new"] | (first["delivery_id"] < F.col("delivery_id")), first["run_date"])
+    delivered = orders.where(F.isnotnull("order_id")).select(
+        "order_id",
+        "run_date",
+        F.when(F.col("on_date"), F.col("delivery_id")).alias("new_claim"),
+        F.struct("delivery_id", "run_date", *also).alias("use"),
+    )
+    earlier = claims.select("order_id", "run_date", F.coalesce("delivery_id", F.lit(_BEFORE_ALL)).alias("old_claim"))
+    owner_date = F.coalesce("old_owner", F.when(F.col("new_claim") < F.col("delivery_id"), F.col("new_owner")))
     return (
         delivered.unionByName(earlier, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.min("claim").alias("first_claim"), F.collect_set("use").alias("uses"))
-        .select("order_id", "first_claim", F.inline("uses"))
+        .agg(
+            F.min_by("run_date", "old_claim").alias("old_owner"),
+            F.min_by("run_date", "new_claim").alias("new_owner"),
+            F.min("new_claim").alias("new_claim"),
+            F.collect_set("use").alias("uses"),
+        )
+        .select("order_id", "old_owner", "new_owner", "new_claim", F.inline("uses"))
         .select(
             "delivery_id",
             "order_id",
@@ -42,7 +51,7 @@ def id_uses(orders: DataFrame, claims: DataFrame, *also: str) -> DataFrame:
             *also,
             owner_date.alias("owner_date"),
             (owner_date != F.col("run_date")).eqNullSafe(True).alias("foreign_day"),
-            (first["is_new"] & (first["delivery_id"] == F.col("delivery_id"))).alias("claims"),
+            (F.isnull("old_owner") & (F.col("new_claim") == F.col("delivery_id"))).alias("claims"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import AMOUNT
-from daybook.functions.times import timestamp_literal, utc_now
+from daybook.functions.times import is_among, timestamp_literal, utc_now
 from daybook.operators import metrics
 from daybook.scratch import materialize
 from daybook.session import concurrently
@@ -42,7 +42,7 @@ def write_metrics(
     `avg_order_value` of the seller and category tables stays null unless `fill_averages` is set.
     """
     now = now or utc_now()
-    orders = orders.where(F.col("dt").isin(list(run_dates)))
+    orders = orders.where(is_among(run_dates))
     seller_rows = _stamped(metrics.seller_metrics(orders, sellers), now, fill_averages)
     customer_rows = metrics.customer_metrics(orders, dates_frame(warehouse.spark, run_dates))
     refused, *_ = concurrently(
@@ -69,12 +69,12 @@ def write_category_metrics(
     The category is part of the table's key. A date that sold a product without one is refused as
     a whole and keeps its stored rows, rather than showing revenue that does not add up.
     """
-    sales = metrics.category_metrics(orders.where(F.col("dt").isin(list(run_dates))), products)
+    sales = metrics.category_metrics(orders.where(is_among(run_dates)), products)
     rows = materialize(_stamped(sales, now, fill_averages), "category-metrics")
     refused = distinct_dates(rows.where(F.isnull("category")))
     if refused:
         log.warning("category metrics refused, uncategorised products sold on: %s", ", ".join(map(str, refused)))
-    warehouse.metrics("category").replace_dates(rows.where(~F.col("dt").isin(refused)), set(run_dates) - set(refused))
+    warehouse.metrics("category").replace_dates(rows.where(~is_among(refused)), set(run_dates) - set(refused))
     return refused
 
 

@@ -9,7 +9,7 @@ table and the fact.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Self
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.times import timestamp_literal, utc_now
 from daybook.operators.gate import PASS, REJECTED, blocking_rows, judge_deliveries, tally_orders, unusual_orders
-from daybook.operators.orders import apply_deliveries, delivered_orders, last_deliveries
+from daybook.operators.hot_keys import is_small
+from daybook.operators.orders import apply_deliveries, delivered_orders
 from daybook.operators.ownership import id_uses
 from daybook.operators.quality import ORDER_RULES, Rule, quality_report
 from daybook.operators.sql_rules import SqlRule, sql_rule_results
 from daybook.scratch import materialize
-from daybook.session import concurrently
+from daybook.session import background, concurrently
 from daybook.sources.frames import distinct_dates, local_frame
 from daybook.warehouse import Warehouse
 
@@ -62,10 +63,14 @@ class Inspection:
 
     @classmethod
     def of(cls, orders: DataFrame, claims: DataFrame, today: date, rules: Rules = ORDER_RULES) -> Self:
-        """Of the earlier `claims`, only those within the orders' range of ids are read."""
-        tallies = materialize(tally_orders(orders, _row_rules(rules), today), "tallies")
-        in_range = F.col("order_id").between(*tallies.select(F.min("lowest_id"), F.max("highest_id")).first())
-        return cls(tallies, materialize(id_uses(orders, claims.where(in_range)).drop("owner_date"), "ids"))
+        """Of many earlier `claims`, only those within the orders' range of ids are read."""
+        with background(orders.sparkSession) as start:
+            tallies = start(lambda: materialize(tally_orders(orders, _row_rules(rules), today), "tallies"))
+            if not is_small(claims):
+                lowest, highest = tallies.result().select(F.min("lowest_id"), F.max("highest_id")).first()
+                claims = claims.where(F.col("order_id").between(lowest, highest))
+            uses = materialize(id_uses(orders, claims).drop("owner_date"), "ids")
+        return cls(tallies.result(), uses)
 
 
 def ingest_orders(
@@ -77,12 +82,14 @@ def ingest_orders(
     run_dates: Iterable[date] | None = None,
     rules: Rules = ORDER_RULES,
     now: datetime | None = None,
+    on_pass: Callable[[list[date]], object] | None = None,
 ) -> IngestReport:
     """Ingest the deliveries of `run_dates` (default: all) that the warehouse has not seen yet.
 
     A blocked delivery raises an alert and leaves its date of the fact as it was. Neither that nor
     a failure to archive stops the job. SQL rules see a delivery's orders as the table `delivery`,
-    beside `fact_orders` and the dimensions as they stood before the run.
+    beside `fact_orders` and the dimensions as they stood before the run. `on_pass` is told the dates
+    that will be promoted, if any, as soon as they are known.
     """
     now = now or utc_now()
     earlier = warehouse.delivery_log.read()
@@ -102,9 +109,17 @@ def ingest_orders(
     )
     passed = F.col("verdict") == PASS
     blocking = blocking_rows(_staged(unusual_orders(inspection.tallies), verdicts, now), _row_rules(rules), today)
+
+    def promote() -> list[date]:
+        newest = _newest_per_date(verdicts.where(passed), earlier.where(passed))
+        if newest and on_pass:
+            on_pass(list(newest))
+        promote_orders(warehouse, newest, orders)
+        return list(newest)
+
     promoted_dates, blocked, *_ = concurrently(
         warehouse.spark,
-        lambda: promote_orders(warehouse, _newest_per_date(verdicts.where(passed), earlier.where(passed)), orders),
+        promote,
         lambda: record_checks(warehouse, verdicts, now),
         lambda: load_staging(warehouse, verdicts, orders, inspection, now),
         lambda: warehouse.order_claims.append(inspection.uses.where("claims")),
@@ -138,12 +153,11 @@ def load_staging(
     staging.replace_dates(apply_deliveries(staging.read_dates(touched), accepted, on_date, misdated, uses), touched)
 
 
-def promote_orders(warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame) -> list[date]:
+def promote_orders(warehouse: Warehouse, deliveries: Mapping[date, int], orders: DataFrame) -> None:
     """Replace each run date of the fact by the on-date orders of its one delivery, even by none."""
-    dates = distinct_dates(deliveries, "run_date")
-    warehouse.fact.replace_dates(orders.where("on_date").join(deliveries, "delivery_id", "left_semi"), dates)
-    log.info("replaced %d dates in the fact", len(dates))
-    return dates
+    promoted = orders.where(F.col("on_date") & F.col("delivery_id").isin(list(deliveries.values())))
+    warehouse.fact.replace_dates(promoted, deliveries)
+    log.info("replaced %d dates in the fact", len(deliveries))
 
 
 def record_checks(warehouse: Warehouse, verdicts: DataFrame, now: datetime) -> int:
@@ -186,10 +200,11 @@ def _staged(rows: DataFrame, verdicts: DataFrame, now: datetime) -> DataFrame:
     return rows.join(_accepted(verdicts), "delivery_id", "left_semi").withColumn("loaded_at", timestamp_literal(now))
 
 
-def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
+def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> dict[date, int]:
     """The last of `deliveries` for each run date, unless a run before this one saw a newer version of it."""
-    newest = last_deliveries(deliveries.unionByName(earlier, allowMissingColumns=True))
-    return newest.join(deliveries, "delivery_id", "left_semi")
+    known = deliveries.withColumn("new_id", F.col("delivery_id")).unionByName(earlier, allowMissingColumns=True)
+    newest = known.groupBy("run_date").agg(F.max_by("new_id", "delivery_id"))
+    return dict(sorted(newest.dropna().collect()))
 
 
 def _judge(
@@ -214,7 +229,8 @@ def _row_rules(rules: Rules) -> list[Rule]:
     return [rule for rule in rules if isinstance(rule, Rule)]
 
 
-def _archive(warehouse: Warehouse, deliveries: DataFrame, records: DataFrame) -> str | None:
+def _archive(warehouse: Warehouse, newest: Mapping[date, int], records: DataFrame) -> str | None:
+    deliveries = local_frame(warehouse.spark, newest.items(), "run_date date, delivery_id bigint")
     try:
         warehouse.raw.archive_orders(deliveries, records)
     except (PySparkException, Py4JJavaError) as error:

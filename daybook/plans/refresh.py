@@ -16,6 +16,7 @@ from daybook.plans.aggregates import aggregate_metrics, write_category_metrics
 from daybook.plans.dimensions import build_dimensions
 from daybook.plans.ingest import IngestReport, Rules, ingest_orders
 from daybook.plans.setup import create_tables
+from daybook.session import background
 from daybook.sources.frames import dates_frame, distinct_dates
 from daybook.warehouse import Warehouse
 
@@ -49,15 +50,20 @@ def refresh_warehouse(
 ) -> RefreshReport:
     """Ingest new deliveries and, if any passed, refresh the dimensions and their dates' metrics.
 
-    The clock is read once for all stages. The dates to refresh come from comparing the delivery
-    log with the refresh log, so a run also finishes whatever an earlier one left undone.
+    The clock is read once for all stages, and the dimensions are built while passing orders are written.
+    The dates to refresh come from comparing the delivery log with the refresh log, so a run also
+    finishes whatever an earlier one left undone.
     """
     now = now or utc_now()
     create_tables(warehouse)
-    ingest = ingest_orders(
-        warehouse, deliveries, records, today=today or now.date(), run_dates=run_dates, rules=rules, now=now
-    )
-    return RefreshReport(ingest, *refresh_due_dates(warehouse, feeds, now))
+    options = {"today": today or now.date(), "run_dates": run_dates, "rules": rules, "now": now}
+    with background(warehouse.spark) as start:
+
+        def start_dimensions(dates: list[date]) -> None:
+            start(lambda: build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, dates), now))
+
+        ingest = ingest_orders(warehouse, deliveries, records, **options, on_pass=start_dimensions)
+    return RefreshReport(ingest, *refresh_due_dates(warehouse, feeds, now, dimensioned=ingest.promoted_dates))
 
 
 def due_for_refresh(warehouse: Warehouse) -> DataFrame:
@@ -67,14 +73,18 @@ def due_for_refresh(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_due_dates(
-    warehouse: Warehouse, feeds: Mapping[str, DataFrame], now: datetime
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], now: datetime, dimensioned: Iterable[date] = ()
 ) -> tuple[list[date], list[date]]:
-    """If dates are due, refresh the dimensions and then their metrics. Returns them and all dates still refused."""
+    """If dates are due, refresh the dimensions and then their metrics. Returns them and all dates still refused.
+
+    The dimensions have just been built for the dates `dimensioned`.
+    """
     due = due_for_refresh(warehouse)
     dates = distinct_dates(due)
     if not dates:
         return [], []
-    build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, dates), now)
+    if set(dates).difference(dimensioned):
+        build_dimensions(warehouse, feeds, dates_frame(warehouse.spark, dates), now)
     still_refused = retry_refused_dates(warehouse, now, skipping=dates)
     refused = aggregate_metrics(warehouse, dates, now=now)
     done = due.withColumns({"category_refused": F.col("dt").isin(refused), "refreshed_at": timestamp_literal(now)})

@@ -1,7 +1,7 @@
 """Starting a Spark session and running independent actions side by side in it."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
@@ -45,12 +45,27 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once and return their results in order.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Give a block a function that starts a step and returns at once. The block ends when all of them have.
 
     Every step runs to its end before the first failure is raised, so no write is left in flight.
     The steps inherit the caller's job group and can be cancelled with it.
     """
+    futures: list[Future] = []
+
+    def start(step: Callable[[], Any]) -> Future:
+        futures.append(future := pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+        return future
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        yield start
+    for future in futures:
+        future.result()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, in the `background`, and return their results in order."""
+    with background(spark) as start:
+        futures = [start(step) for step in steps]
     return [future.result() for future in futures]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.functions.times import is_among
 from daybook.sources import files
 from daybook.sources.frames import distinct_dates, local_frame
 from daybook.sources.versions import SLOTS, Version
@@ -239,8 +240,8 @@ class DatedTable(DateFolders, PublishedTable):
         version = self._version()
         slot = F.lit(0)
         for number in range(1, SLOTS):
-            if days := ", ".join(f"DATE '{day}'" for day, part in version.parts.items() if part.next_slot == number):
-                slot = F.when(F.expr(f"{self.date_column} IN ({days})"), number).otherwise(slot)
+            days = [day for day, part in version.parts.items() if part.next_slot == number]
+            slot = F.when(is_among(days, self.date_column), number).otherwise(slot)
         stale = self._overwrite(self._spread(rows).withColumn("slot", slot), self._next_folders(version), "slot")
         self._publish(version, filled=self._next_folders(version).keys() - stale, emptied=dates)
 

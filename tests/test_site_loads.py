@@ -82,7 +82,7 @@ def test_site_events_merge_alike_in_any_order_of_loads(spark, lake, order):
     for logged, first_number, texts in (loads[n] for n in order):
         build_site_events(lake, table(spark, "app_events", logged), lines(spark, "a.csv", first_number, *texts))
     assert tuples(lake.site_events.read().drop("dt")) == [
-        (1, 7, "click", "/a", 9, "phone", noon, "both", 3),
-        (4, 7, "click", "/a", 9, "phone", next_day, "both", 1),
-        (5, 8, "signup", "/b", 9, "phone", next_day, "file", 1),
+        (1, 7, "click", "/a", "phone", 9, noon, "both", 3),
+        (4, 7, "click", "/a", "phone", 9, next_day, "both", 1),
+        (5, 8, "signup", "/b", "phone", 9, next_day, "file", 1),
     ]
