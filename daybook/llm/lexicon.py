@@ -111,7 +111,8 @@ def count_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
 
     significant = (
         counts.where("toxic > 0")
-        .withColumn("excess", excess("toxic", "clean"))
+        # Otherwise the filter gets its own copy of the function, and each task a second Python worker.
+        .withColumn("excess", excess.asNondeterministic()("toxic", "clean"))
         .where(F.col("excess") >= _SIGNIFICANT)
         .orderBy(F.desc("excess"), "term")
         .limit(max_terms)

@@ -49,6 +49,8 @@ def map_token_ids(
         for batch in batches:
             for rows in chunks(batch["text"], _CHUNK_BYTES):
                 yield use(batch[rows], *encoder.encode(batch["text"][rows]))
+                # Workers outlive their task, and Arrow would keep its hash tables' memory for as long.
+                pa.default_memory_pool().release_unused()
 
     return documents.mapInArrow(encode, schema)
 
