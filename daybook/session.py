@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One refresh generates more code than the default cache holds, so a stream would compile it for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds code of its own. With isolation, compiling a plan asks over the network for every class name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

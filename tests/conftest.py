@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which thorough compiling and parallel listing do not pay.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
