@@ -2,7 +2,7 @@
 
 The operators take DataFrames of documents with a `doc_id` and a `text`. Unless one says otherwise:
 
-- a null text is an empty text, and no text is ever cut short;
+- a null text is an empty text, bytes that are no UTF-8 read as U+FFFD, and no text is ever cut short;
 - every row is a document of its own, even if its `doc_id` is null or repeated;
 - further columns are carried along or ignored, and a result column replaces one of the same name;
 - a table without rows gives a result without rows.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null read as empty, and bytes that are no UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def word_count(text: Column) -> Column:

@@ -77,5 +77,11 @@ def test_odd_and_repeated_rows(spark):
     assert with_fingerprint(corpus(spark, [])).collect() == []
 
 
+def test_bytes_that_are_no_utf8_read_as_replacement_characters(spark):
+    # The damaged text is made up for the test.
+    texts = local_frame(spark, [(b"a\xffb",), (b"a\xef\xbf\xbdb",)], "text binary").selectExpr("string(text) AS text")
+    assert with_fingerprint(texts).select("fingerprint").distinct().count() == 1
+
+
 def test_nothing_is_shuffled(spark):
     assert "Exchange" not in plan_of(with_fingerprint(spark.range(3).selectExpr("string(id) AS text")))
