@@ -1,6 +1,7 @@
 """The command line, run in the tests' session."""
 
 import json
+import re
 
 import pytest
 
@@ -49,6 +50,15 @@ def test_a_warehouse_is_run_job_by_job_and_queried_in_sql(spark, shop, tmp_path)
     assert values(spark.table("cli_dwh.fact_orders"), "order_id") == ["a", "b", "d"]
 
 
+def test_drift_lists_what_is_wrong_with_the_archived_payloads(spark, warehouse, capsys):
+    payloads = {1: (MONDAY, [record("a")]), 2: (TUESDAY, [record("b", TUESDAY, status=None)])}
+    warehouse.raw.archive_orders(*delivered(spark, payloads))
+    command = ["drift", "--warehouse", warehouse.location, "--catalog-prefix", "drift_"]
+    assert main([*command, "--dates", str(MONDAY)]) == 0
+    assert main(command) == 1
+    assert re.search(rf"{TUESDAY}\W+status\W+absent\W+1\W+missing", capsys.readouterr().out)
+
+
 def test_event_files_are_loaded_into_a_lake(spark, tmp_path):
     (tmp_path / "events_2025-06-09.csv").write_text("1,,click,,,,2025-06-09T10:00:00\n")
     assert main(["load-events", "--event-files", str(tmp_path), "--lake", str(tmp_path / "lake")]) == 0
