@@ -68,9 +68,9 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
     Texts without words are groups of their own and stay, once for each id and text.
     """
-    kept = _memberships(documents, join, count_links=False).where("heads_group").select("row")
-    rows = documents.select(_row_key().alias("row"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["row"]).join(kept.distinct(), "row", "left_semi").select("document.*")
+    kept = _memberships(documents, join, count_links=False).where("heads_group").select("row.*").distinct()
+    rows = documents.select(_row_key().alias("row"), F.struct("*").alias("document")).select("row.*", "document")
+    return rows.dropDuplicates(kept.columns).join(kept, kept.columns, "left_semi").select("document.*")
 
 
 def _row_key() -> Column:
