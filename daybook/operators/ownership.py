@@ -6,7 +6,7 @@ belongs for good to the day that claimed it first. A claim is a row (`order_id`,
 do no harm.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BEFORE_ALL = -(2**63)
@@ -18,7 +18,7 @@ def history_claims(history: DataFrame) -> DataFrame:
     return history.select("order_id", no_delivery, F.col("dt").alias("run_date"))
 
 
-def id_uses(orders: DataFrame, claims: DataFrame, *also: str) -> DataFrame:
+def id_uses(orders: DataFrame, claims: DataFrame) -> DataFrame:
     """One row per order id and delivery that holds it, with the id's `owner_date` before that delivery.
 
     `foreign_day` is whether that is another day than the `run_date`, and `claims` whether this is the
@@ -30,7 +30,7 @@ def id_uses(orders: DataFrame, claims: DataFrame, *also: str) -> DataFrame:
         "order_id",
         "run_date",
         F.when(F.col("on_date"), F.col("delivery_id")).alias("new_claim"),
-        F.struct("delivery_id", "run_date", *also).alias("use"),
+        F.struct("delivery_id", "run_date").alias("use"),
     )
     earlier = claims.select("order_id", "run_date", F.coalesce("delivery_id", F.lit(_BEFORE_ALL)).alias("old_claim"))
     owner_date = F.coalesce("old_owner", F.when(F.col("new_claim") < F.col("delivery_id"), F.col("new_owner")))
@@ -48,22 +48,34 @@ def id_uses(orders: DataFrame, claims: DataFrame, *also: str) -> DataFrame:
             "delivery_id",
             "order_id",
             "run_date",
-            *also,
             owner_date.alias("owner_date"),
-            (owner_date != F.col("run_date")).eqNullSafe(True).alias("foreign_day"),
+            _is_foreign(owner_date).alias("foreign_day"),
             (F.isnull("old_owner") & (F.col("new_claim") == F.col("delivery_id"))).alias("claims"),
         )
     )
 
 
 def key_violations(orders: DataFrame, claims: DataFrame) -> DataFrame:
-    """The `id_uses` that are `repeated` in their delivery or owned by a `foreign_day`, with their `occurrences`."""
-    counted = orders.groupBy("order_id", "delivery_id", "run_date").agg(
-        F.count("*").alias("occurrences"), F.bool_or("on_date").alias("on_date")
+    """The `id_uses` that are `repeated` in their delivery or owned by a `foreign_day`, with their `occurrences`.
+
+    Copies are counted first, so the window of an id holds only its claims and one row per delivery.
+    """
+    counted = (
+        orders.where(F.isnotnull("order_id"))
+        .groupBy("order_id", "delivery_id", "run_date")
+        .agg(F.count("*").alias("occurrences"), F.bool_or("on_date").alias("on_date"))
     )
+    earlier = claims.select("order_id", "delivery_id", "run_date", F.lit(True).alias("on_date"))
+    delivered, claimed_date = F.isnotnull("occurrences"), F.when(F.col("on_date"), F.col("run_date"))
+    before = Window.partitionBy("order_id").orderBy(delivered, "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        id_uses(counted, claims, "occurrences")
-        .withColumn("repeated", F.col("occurrences") > 1)
-        .where(F.col("repeated") | F.col("foreign_day"))
+        counted.unionByName(earlier, allowMissingColumns=True)
+        .withColumn("owner_date", F.first(claimed_date, ignorenulls=True).over(before))
+        .withColumns({"repeated": F.col("occurrences") > 1, "foreign_day": _is_foreign(F.col("owner_date"))})
+        .where(delivered & (F.col("repeated") | F.col("foreign_day")))
         .select("delivery_id", "order_id", "run_date", "occurrences", "owner_date", "repeated", "foreign_day")
     )
+
+
+def _is_foreign(owner_date: Column) -> Column:
+    return (owner_date != F.col("run_date")).eqNullSafe(True)
