@@ -6,6 +6,10 @@ columns that they were given. Null and empty texts pass the first three stages a
 which takes words; a table without rows passes them all.
 """
 
+import argparse
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +20,15 @@ from daybook.llm.mixing import mix_sources, repeat_documents, repeating_weights
 from daybook.llm.packing import assemble_sequences, cut_documents, place_pieces
 from daybook.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from daybook.llm.toxicity import drop_toxic, fit_toxicity
-from daybook.scratch import materialize
+from daybook.scratch import scratch_folder, scratch_scope
+from daybook.session import build_session
+from daybook.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents what is toxic, and drop the documents that are."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")))
+    """Learn what is toxic from the folder's labelled documents, and drop those of `docs` that are, labelled or not."""
+    labelled, labels = read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic")
+    return drop_toxic(docs, fit_toxicity(labelled, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +63,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    *_, last = write_stages(spark, sf_dir, scratch_folder(spark, "stages")).values()
+    return spark.read.parquet(last)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply the stages to `documents`, and return the folder below `output` that holds each one's result.
+
+    Given the `output` of a run that was cut short, this goes on behind the stages that were finished.
+    So another corpus needs another `output`. A stage's intermediate tables are freed when it ends.
+    """
+    docs, folders = read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        folder = folders[name] = _finished_or_new_attempt(spark, f"{output}/{name}")
+        if not files.exists(spark, folder):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    return folders
+
+
+def _finished_or_new_attempt(spark: SparkSession, stage_folder: str) -> str:
+    """Every attempt has a folder of its own, so that what a broken one left is neither read nor overwritten."""
+    attempts = (f"{stage_folder}/attempt-{number}" for number in count(1))
+    return next(each for each in attempts if not files.exists(spark, each) or files.exists(spark, f"{each}/_SUCCESS"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and print how many rows each stage wrote and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to be resumed")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, folder in write_stages(spark, options.data, options.output).items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -13,7 +14,7 @@ from daybook.llm.queries import read_table
 from daybook.llm.tokenizing import tokenizer_definition
 from daybook.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, with_clashing_columns
-from tests.rows import tuples
+from tests.rows import tuples, values
 
 # The planted texts, with their insults and their token, are made up for the tests.
 ORIGINAL = prose(Random(1), 300)
@@ -53,6 +54,11 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, data_dir, stages):
     assert np.mean([row.doc_id in kept for row in clean]) >= 0.98
 
 
+def test_toxic_documents_go_from_a_batch_that_has_no_labels(spark, data_dir):
+    kept = corpus_pipeline.remove_toxic(spark, corpus(spark, list(PLANTED.items())), data_dir)
+    assert set(values(kept, "doc_id")) == PLANTED.keys() - {9004}
+
+
 def test_one_document_of_each_group_stays(stages):
     kept = texts_after(stages, "near_duplicates")
     assert [doc_id for doc_id, _ in kept if doc_id in PLANTED] == [9001, 9005]
@@ -88,6 +94,27 @@ def test_the_sequences_hold_exactly_the_mix(stages):
     assert packed == expected
 
 
+def test_a_second_start_goes_on_behind_the_finished_stages(spark, data_dir, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keeping(name, condition):
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    even, low = F.col("doc_id") % 2 == 0, F.col("doc_id") < 100
+    arguments = ["--data", data_dir, "--output", str(tmp_path)]
+    breaking = F.isnull(F.assert_true(low, "cut short"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keeping("even", even), keeping("low", breaking)])
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keeping("even", even), keeping("low", low)])
+    corpus_pipeline.main(arguments)
+
+    expected = tuples(read_table(spark, data_dir, "documents").where(even & low))
+    assert started == ["even", "low", "low"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/low/attempt-2")) == expected
+    assert f"low: {len(expected)} rows in {tmp_path}/low/attempt-2" in capsys.readouterr().out
+
+
 def test_an_empty_corpus_passes_all_stages(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, data_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
