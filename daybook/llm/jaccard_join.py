@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import whole_text
-from daybook.llm.shingles import Shingling
+from daybook.llm.shingles import Shingling, shared_tokens
 from daybook.llm.tiles import join_shards
 from daybook.operators.graph import connected_components
 from daybook.operators.hot_keys import lookup
@@ -85,7 +85,7 @@ def _memberships(documents: DataFrame, join: JaccardJoin, count_links: bool) ->
         members = materialize(described.select("doc_id", "row", "set.*"), "members")
         sets = members.where("size > 0").groupBy("set_id", "size", "sample")
         sets = materialize(sets.agg(F.min("row").alias("first"), F.count("*").alias("copies")), "sets")
-        candidates = materialize(_candidates(join.shingling.shared_tokens(texts, sets), sets, join), "candidates")
+        candidates = materialize(_candidates(shared_tokens(texts, sets, join.shingling), sets, join), "candidates")
         dealt = _dealt_into_shards(candidates, join)
         links = _remaining_links(dealt, join) if count_links else _spanning_links(dealt, join)
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import begins_run, find, mix, offsets_of, owners, ranges
 from daybook.llm.texts import Words, chunks, text_function
+from daybook.scratch import materialize
+from daybook.sources.frames import stack
 
 _FEWEST_BUCKETS = 64
 _CHUNK_BYTES = 2 * 2**20
@@ -31,6 +33,9 @@ class Shingling:
 
     A task counts about `shingles_per_bucket` at a time. One shingle in `sampled_one_in` is sampled,
     and the `most_hot` that are sampled at least `hot_from` times are spread over all buckets.
+
+    The more buckets there are, the worse their shuffle compresses. Beyond `buckets_per_pass`, they are
+    therefore counted in up to `most_passes` passes over the texts, and only one pass's shuffle is on disk.
     """
 
     words: int = 5
@@ -38,12 +43,14 @@ class Shingling:
     sampled_one_in: int = 1024
     hot_from: int = 16
     most_hot: int = 1_000_000
+    buckets_per_pass: int = 128
+    most_passes: int = 3
 
     def describe(self, text: Column) -> Column:
         """A text's `set_id`, the same for equal sets, its set's `size`, and its `sample` of shingles."""
 
         def describe(texts: pa.Array) -> pa.Array:
-            shingles, offsets, set_ids = self._sets(texts)
+            shingles, offsets, set_ids = self.sets_of(texts)
             sampled = np.flatnonzero(mix(shingles ^ set_ids[owners(offsets)]) % self.sampled_one_in == 0)
             sample = pa.ListArray.from_arrays(sampled.searchsorted(offsets), shingles[sampled].view(np.int64))
             fields = [pa.array(set_ids.view(np.int64)), pa.array(np.diff(offsets)), sample]
@@ -51,38 +58,7 @@ class Shingling:
 
         return text_function(describe, "struct<set_id long, size long, sample array<long>>")(text)
 
-    def shared_tokens(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
-        """Each `token` that a `set_id` shares with others, its `weight`, its `frequency` among sets and their `leader`.
-
-        `sets` has the `size` and `sample` of each distinct set of the `texts`. The leader is the lowest
-        set id that holds the token. A hot shingle is never gathered in one place: it is its own
-        token and leader, with an estimated frequency.
-        """
-        context = texts.sparkSession.sparkContext
-        total = sets.select(F.zeroifnull(F.sum("size"))).first()[0]
-        buckets = max(total // self.shingles_per_bucket + 1, context.defaultParallelism, _FEWEST_BUCKETS)
-        hot = context.broadcast(self._hot_shingles(sets))
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in chunks(batch["text"], _CHUNK_BYTES):
-                    yield _deal_postings(*self._sets(batch["text"][rows]), hot.value[0], buckets)
-
-        def bundle(postings: pa.Table) -> pa.Table:
-            shingles, set_ids = (pc.list_flatten(postings[name]).to_numpy() for name in ("shingles", "set_ids"))
-            return _bundle_shingles(shingles, set_ids, *hot.value)
-
-        return (
-            texts.select("text")
-            .mapInArrow(deal, "bucket long, shingles array<long>, set_ids array<long>")
-            .groupBy("bucket")
-            .applyInArrow(bundle, "set_id long, token long, frequency long, leader long, weight long")
-            .repartition("set_id")
-            .groupBy("set_id", "token", "frequency", "leader")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
-    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def sets_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct shingles of all texts, each text's offset in them, and each text's set id."""
         shingles, offsets = Words.of(pc.ascii_lower(texts)).shingles(self.words)
         for start, end in pairwise(offsets.tolist()):
@@ -91,7 +67,8 @@ class Shingling:
         shingles, offsets = shingles[distinct], distinct.searchsorted(offsets)
         return shingles, offsets, mix(np.diff(np.cumsum(np.pad(shingles, (1, 0)))[offsets]))
 
-    def _hot_shingles(self, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def hot_shingles(self, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The hot shingles in the `sample`s of the sets, sorted, and an estimate of the sets that hold each."""
         hot = (
             sets.select(F.explode("sample").alias("shingle"))
             .groupBy("shingle")
@@ -105,16 +82,59 @@ class Shingling:
         return hot["shingle"].to_numpy(), hot["count"].to_numpy() * self.sampled_one_in
 
 
+def shared_tokens(texts: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """Each `token` that a `set_id` shares with others, its `weight`, its `frequency` among sets and their `leader`.
+
+    `sets` has the `size` and `sample` of each distinct set of the `texts`. The leader is the lowest
+    set id that holds the token. A hot shingle is never gathered in one place: it is its own
+    token and leader, with an estimated frequency.
+    """
+    context = texts.sparkSession.sparkContext
+    total = sets.select(F.zeroifnull(F.sum("size"))).first()[0]
+    buckets = max(total // shingling.shingles_per_bucket + 1, context.defaultParallelism, _FEWEST_BUCKETS)
+    passes = min(-(-buckets // shingling.buckets_per_pass), shingling.most_passes)
+    hot = context.broadcast(shingling.hot_shingles(sets))
+
+    def bundle(postings: pa.Table) -> pa.Table:
+        shingles, set_ids = (pc.list_flatten(postings[name]).to_numpy() for name in ("shingles", "set_ids"))
+        return _bundle_shingles(shingles, set_ids, *hot.value)
+
+    def bundles_of_pass(nth: int) -> DataFrame:
+        wanted = range(buckets * nth // passes, buckets * (nth + 1) // passes)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in chunks(batch["text"], _CHUNK_BYTES):
+                    yield _deal_postings(*shingling.sets_of(batch["text"][rows]), hot.value[0], buckets, wanted)
+
+        return (
+            texts.select("text")
+            .mapInArrow(deal, "bucket long, shingles array<long>, set_ids array<long>")
+            .groupBy("bucket")
+            .applyInArrow(bundle, "set_id long, token long, frequency long, leader long, weight long")
+        )
+
+    stored = [materialize(_merged(bundles_of_pass(nth)), "tokens") for nth in range(1, passes)]
+    return _merged(stack([bundles_of_pass(0), *stored]))
+
+
+def _merged(bundles: DataFrame) -> DataFrame:
+    """Add up the weights that a token has in different buckets. The result stays partitioned by set."""
+    tokens = bundles.repartition("set_id").groupBy("set_id", "token", "frequency", "leader")
+    return tokens.agg(F.sum("weight").alias("weight"))
+
+
 def _deal_postings(
-    shingles: np.ndarray, offsets: np.ndarray, set_ids: np.ndarray, hot: np.ndarray, buckets: int
+    shingles: np.ndarray, offsets: np.ndarray, set_ids: np.ndarray, hot: np.ndarray, buckets: int, wanted: range
 ) -> pa.RecordBatch:
-    """One row per bucket with the (shingle, set) pairs that go there. Copies within the chunk are sent once."""
+    """One row per `wanted` bucket with its (shingle, set) pairs. Copies within the chunk are sent once."""
     set_ids, texts = np.unique(set_ids, return_index=True)
     shingles = shingles[ranges(offsets[texts], offsets[texts + 1])].view(np.int64)
     set_ids = np.repeat(set_ids, np.diff(offsets)[texts]).view(np.int64)
     salted = np.where(find(hot, shingles)[0], shingles ^ set_ids, shingles)
     bucket = (salted % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
+    order = order[slice(*bucket[order].searchsorted([wanted.start, wanted.stop]))]
     starts = np.flatnonzero(begins_run(bucket[order]))
     bounds = np.append(starts, len(order))
     return pa.record_batch(

@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing all pairs of sets."""
 
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from random import Random
 
@@ -10,18 +11,19 @@ import pytest
 
 from daybook.llm import jaccard_join
 from daybook.llm.arrays import offsets_of
+from daybook.llm.columns import whole_text
 from daybook.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from daybook.llm.queries import read_table, shingle_components
 from daybook.llm.set_relations import SkippingIndex, WeightedSets
-from daybook.llm.shingles import Shingling
+from daybook.llm.shingles import Shingling, shared_tokens
 from daybook.llm.sql import SHINGLE_COMPONENTS, SHINGLE_LINKS
 from daybook.llm.tiles import join_shards
 from daybook.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, with_clashing_columns
 from tests.rows import tuples, values
 
-# Sizes so small that shingles are salted, groups are split into shards, and shards meet in many tiles.
-CRAMPED = {"shingling": Shingling(sampled_one_in=4, hot_from=5, most_hot=40), "sets_per_shard": 6}
+# Sizes so small that shingles are salted and counted in two passes, and that the shards of a group meet in many tiles.
+CRAMPED = {"shingling": Shingling(sampled_one_in=4, hot_from=5, most_hot=40, buckets_per_pass=32), "sets_per_shard": 6}
 
 
 def weighted(sets, weights):
@@ -93,6 +95,14 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, join, count_links):
     assert Counter(found) == Counter(expected)
 
 
+def test_several_passes_find_the_tokens_of_one(spark):
+    shingling = replace(CRAMPED["shingling"], buckets_per_pass=1)
+    texts = corpus(spark, hard_corpus()).select(whole_text().alias("text"))
+    sets = texts.select(shingling.describe(texts.text).alias("set")).select("set.*").distinct()
+    one, three = (tuples(shared_tokens(texts, sets, replace(shingling, most_passes=passes))) for passes in (1, 3))
+    assert one and one == three
+
+
 def test_the_shards_of_a_crowd_do_not_all_meet(spark, monkeypatch):
     text, meetings = prose(Random(4), 80), []
 
