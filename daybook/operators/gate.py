@@ -20,17 +20,18 @@ _RECORD_PROBLEMS = ("missing", "too_long", "overflow")
 _KEY_PROBLEMS = ("repeated_id", "id_of_other_day")
 
 
-def tally_orders(orders: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
+def tally_orders(orders: DataFrame, rules: Sequence[Rule], today: date, *also: Column | str) -> DataFrame:
     """All that a load needs to know of `delivered_orders` but their ids, in one pass.
 
     A delivery's ordinary orders make one row of counts, with their `lowest_id` and `highest_id`. The
     few that are misdated or break a whole-table rule are counted each on its own, and kept as `unusual`.
+    The rows are further divided by the columns `also`.
     """
     is_unusual = ~F.col("on_date") | violates_any([rule for rule in rules if rule.whole_table])
     counts = [count.alias(name) for name, count in _counts(rules).items()]
     return (
         orders.withColumn("today", F.lit(today))
-        .groupBy("delivery_id", F.when(is_unusual, F.struct(*ORDER_COLUMNS, "on_date")).alias("unusual"))
+        .groupBy("delivery_id", *also, F.when(is_unusual, F.struct(*ORDER_COLUMNS, "on_date")).alias("unusual"))
         .agg(*counts, F.min("order_id").alias("lowest_id"), F.max("order_id").alias("highest_id"))
     )
 

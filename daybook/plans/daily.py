@@ -24,6 +24,7 @@ from daybook.sources.api import Responses, fetch_orders, fetch_snapshot
 from daybook.sources.frames import distinct_dates
 from daybook.sources.http import Api, RequestFailed
 from daybook.sources.raw_zone import RawZone
+from daybook.sources.writing import COMPACT
 from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,8 +91,10 @@ def run_deliveries(
     create_tables(warehouse)
     responses = fetch_orders(api, deliveries, **order_params or {})
     fetch_error = _alert_unfetched(warehouse, responses, now)
-    fetched, records = responses.outcomes.where("fetched"), materialize(responses.records, "orders")
-    ingest = ingest_orders(warehouse, fetched, records, today=today or now.date(), rules=rules, now=now)
+    fetched = responses.outcomes.where("fetched")
+    records = materialize(responses.records.drop("received", "record_no"), "orders", **COMPACT["parquet"])
+    options = {"today": today or now.date(), "rules": rules, "now": now}
+    ingest = ingest_orders(warehouse, fetched, records, as_received=responses.records, **options)
     if due_for_refresh(warehouse).isEmpty():
         return DailyReport(ingest, [], [], False, fetch_error)
 

@@ -5,11 +5,13 @@ had been loaded one by one. The delivery log is written last. Until a delivery i
 step can be repeated, so a run that was cut short is simply started again.
 
 The records are read five times: twice to inspect them, and once each for the archive, the staging
-table and the fact.
+table and the fact. Those three are written without a shuffle if the inspection finds that the records
+lie together by date.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Self
@@ -30,6 +32,7 @@ from daybook.operators.sql_rules import SqlRule, sql_rule_results
 from daybook.scratch import materialize
 from daybook.session import background, concurrently
 from daybook.sources.frames import distinct_dates, local_frame
+from daybook.sources.writing import COMPACT, is_scattered, needs_regrouping
 from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,13 +66,17 @@ class Inspection:
 
     @classmethod
     def of(cls, orders: DataFrame, claims: DataFrame, today: date, rules: Rules = ORDER_RULES) -> Self:
-        """Of many earlier `claims`, only those within the orders' range of ids are read."""
+        """Tally the orders and, meanwhile, look up their ids among the earlier `claims`."""
         with background(orders.sparkSession) as start:
-            tallies = start(lambda: materialize(tally_orders(orders, _row_rules(rules), today), "tallies"))
-            if not is_small(claims):
-                lowest, highest = tallies.result().select(F.min("lowest_id"), F.max("highest_id")).first()
-                claims = claims.where(F.col("order_id").between(lowest, highest))
-            uses = materialize(id_uses(orders, claims).drop("owner_date"), "ids")
+            return cls.beside(start(lambda: _tally(orders, today, rules)), orders, claims)
+
+    @classmethod
+    def beside(cls, tallies: Future[DataFrame], orders: DataFrame, claims: DataFrame) -> Self:
+        """Add the ids to `tallies` under way. Of many `claims`, only those within the orders' range of ids are read."""
+        if not is_small(claims):
+            lowest, highest = tallies.result().select(F.min("lowest_id"), F.max("highest_id")).first()
+            claims = claims.where(F.col("order_id").between(lowest, highest))
+        uses = materialize(id_uses(orders, claims).drop("owner_date"), "ids", **COMPACT["parquet"])
         return cls(tallies.result(), uses)
 
 
@@ -83,13 +90,15 @@ def ingest_orders(
     rules: Rules = ORDER_RULES,
     now: datetime | None = None,
     on_pass: Callable[[list[date]], object] | None = None,
+    as_received: DataFrame | None = None,
 ) -> IngestReport:
     """Ingest the deliveries of `run_dates` (default: all) that the warehouse has not seen yet.
 
     A blocked delivery raises an alert and leaves its date of the fact as it was. Neither that nor
     a failure to archive stops the job. SQL rules see a delivery's orders as the table `delivery`,
     beside `fact_orders` and the dimensions as they stood before the run. `on_pass` is told the dates
-    that will be promoted, if any, as soon as they are known.
+    that will be promoted, if any, as soon as they are known. `as_received` are the same records with their
+    texts, which only the archive needs; it takes them in place of `records`.
     """
     now = now or utc_now()
     earlier = warehouse.delivery_log.read()
@@ -102,31 +111,37 @@ def ingest_orders(
     records = records.where(F.col("delivery_id").between(first_id, last_id))
     orders = delivered_orders(pending, records).withColumn("loaded_at", timestamp_literal(now))
 
-    archive_error, (inspection, verdicts) = concurrently(
-        warehouse.spark,
-        lambda: _archive(warehouse, _newest_per_date(pending, earlier), records),
-        lambda: _judge(warehouse, pending, orders, today, rules),
-    )
-    passed = F.col("verdict") == PASS
+    def archive() -> str | None:
+        newest = _newest_per_date(pending, earlier)
+        if as_received is None:
+            return _archive(warehouse, newest, records, scattered.result())
+        return _archive(warehouse, newest, as_received, is_scattered(as_received, "delivery_id"))
+
+    with background(warehouse.spark) as start:
+        tallies = start(lambda: _tally(orders, today, rules))
+        scattered = start(lambda: _is_scattered(records, tallies))
+        archive_error = start(archive)
+        inspection, verdicts = _judge(warehouse, pending, orders, tallies, today, rules)
+    passed, regroup = F.col("verdict") == PASS, scattered.result()
     blocking = blocking_rows(_staged(unusual_orders(inspection.tallies), verdicts, now), _row_rules(rules), today)
 
     def promote() -> list[date]:
         newest = _newest_per_date(verdicts.where(passed), earlier.where(passed))
         if newest and on_pass:
             on_pass(list(newest))
-        promote_orders(warehouse, newest, orders)
+        promote_orders(warehouse, newest, orders, regroup)
         return list(newest)
 
     promoted_dates, blocked, *_ = concurrently(
         warehouse.spark,
         promote,
         lambda: record_checks(warehouse, verdicts, now),
-        lambda: load_staging(warehouse, verdicts, orders, inspection, now),
+        lambda: load_staging(warehouse, verdicts, orders, inspection, now, regroup),
         lambda: warehouse.order_claims.append(inspection.uses.where("claims")),
         lambda: warehouse.blocking_rows.upsert(blocking, ["delivery_id"], replacing=pending),
     )
     log_deliveries(warehouse, verdicts, now)
-    return IngestReport(promoted_dates, blocked, archive_error)
+    return IngestReport(promoted_dates, blocked, archive_error.result())
 
 
 def new_deliveries(warehouse: Warehouse, run_dates: Iterable[date]) -> DataFrame:
@@ -141,7 +156,12 @@ def new_deliveries(warehouse: Warehouse, run_dates: Iterable[date]) -> DataFrame
 
 
 def load_staging(
-    warehouse: Warehouse, verdicts: DataFrame, orders: DataFrame, inspection: Inspection, now: datetime
+    warehouse: Warehouse,
+    verdicts: DataFrame,
+    orders: DataFrame,
+    inspection: Inspection,
+    now: datetime,
+    regroup: bool = True,
 ) -> None:
     """Apply the deliveries that were not rejected to the staging table, rewriting only the dates they touch."""
     staging, accepted = warehouse.staging, _accepted(verdicts)
@@ -150,13 +170,16 @@ def load_staging(
     uses = _staged(inspection.uses, verdicts, now)
     written = distinct_dates(misdated.select("dt").union(accepted.select("run_date")))
     touched = {*written, *staging.dates_holding(uses, "order_id")}
-    staging.replace_dates(apply_deliveries(staging.read_dates(touched), accepted, on_date, misdated, uses), touched)
+    staged = apply_deliveries(staging.read_dates(touched), accepted, on_date, misdated, uses)
+    staging.replace_dates(staged, touched, regroup)
 
 
-def promote_orders(warehouse: Warehouse, deliveries: Mapping[date, int], orders: DataFrame) -> None:
+def promote_orders(
+    warehouse: Warehouse, deliveries: Mapping[date, int], orders: DataFrame, regroup: bool = True
+) -> None:
     """Replace each run date of the fact by the on-date orders of its one delivery, even by none."""
     promoted = orders.where(F.col("on_date") & F.col("delivery_id").isin(list(deliveries.values())))
-    warehouse.fact.replace_dates(promoted, deliveries)
+    warehouse.fact.replace_dates(promoted, deliveries, regroup)
     log.info("replaced %d dates in the fact", len(deliveries))
 
 
@@ -207,15 +230,25 @@ def _newest_per_date(deliveries: DataFrame, earlier: DataFrame) -> dict[date, in
     return dict(sorted(newest.dropna().collect()))
 
 
+def _tally(orders: DataFrame, today: date, rules: Rules) -> DataFrame:
+    task = F.spark_partition_id().alias("task")
+    return materialize(tally_orders(orders, _row_rules(rules), today, "run_date", task), "tallies")
+
+
+def _is_scattered(records: DataFrame, tallies: Future[DataFrame]) -> bool:
+    # Records that cannot be tallied are archived all the same.
+    return is_small(records) or tallies.exception() is not None or needs_regrouping(tallies.result(), "run_date")
+
+
 def _judge(
-    warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, today: date, rules: Rules
+    warehouse: Warehouse, deliveries: DataFrame, orders: DataFrame, tallies: Future, today: date, rules: Rules
 ) -> tuple[Inspection, DataFrame]:
     # A run that was cut short may have stored rows of these very deliveries, which must not count twice.
     claims, still_blocking = (
         stored.read().join(deliveries, "delivery_id", "left_anti")
         for stored in (warehouse.order_claims, warehouse.blocking_rows)
     )
-    found = Inspection.of(orders, claims, today, rules)
+    found = Inspection.beside(tallies, orders, claims)
     sql_results = None
     if sql_rules := [rule for rule in rules if isinstance(rule, SqlRule)]:
         stored = {name: table.read() for (layer, name), table in warehouse.published_tables().items() if layer == "dwh"}
@@ -229,10 +262,10 @@ def _row_rules(rules: Rules) -> list[Rule]:
     return [rule for rule in rules if isinstance(rule, Rule)]
 
 
-def _archive(warehouse: Warehouse, newest: Mapping[date, int], records: DataFrame) -> str | None:
+def _archive(warehouse: Warehouse, newest: Mapping[date, int], records: DataFrame, regroup: bool) -> str | None:
     deliveries = local_frame(warehouse.spark, newest.items(), "run_date date, delivery_id bigint")
     try:
-        warehouse.raw.archive_orders(deliveries, records)
+        warehouse.raw.archive_orders(deliveries, records, regroup)
     except (PySparkException, Py4JJavaError) as error:
         log.error("the raw archive was not written; the load goes on: %s", error)
         return str(error)

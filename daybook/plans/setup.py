@@ -10,6 +10,7 @@ from daybook.session import concurrently
 from daybook.sources import files
 from daybook.sources.frames import stack
 from daybook.sources.tables import PublishedTable
+from daybook.sources.writing import is_scattered
 from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def load_history(warehouse: Warehouse, history: DataFrame) -> int:
     # Each order made one claim, and Parquet files know their number of rows.
     _, loaded = concurrently(
         warehouse.spark,
-        lambda: warehouse.fact.replace_dates(absent),
+        lambda: warehouse.fact.replace_dates(absent, regroup=is_scattered(absent, "dt")),
         lambda: claims.read().count() - claimed_before.count(),
     )
     log.info("loaded %d stored orders into the fact", loaded)

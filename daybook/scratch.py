@@ -51,15 +51,15 @@ def _new_name(spark: SparkSession, label: str) -> str:
     return f"{_enclosing_folder.get() or shared_folder(spark)}/daybook-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute `rows` once into a scratch table, written with any Parquet `options`, and return that table.
 
     This cuts the lineage, pins the outcome of steps that are not repeatable, and gives the
     optimizer the true size of the result.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

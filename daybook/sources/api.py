@@ -14,6 +14,7 @@ from daybook.functions.times import timestamp_literal
 from daybook.scratch import materialize
 from daybook.sources.frames import arrow_schema, dates_frame
 from daybook.sources.http import Api, RequestFailed
+from daybook.sources.writing import COMPACT
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def fetch(api: Api, requests: DataFrame, endpoint: str, params: Mapping[str, Col
     query = [F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in params.items()]
     address = F.lit(f"{api.base_url.rstrip('/')}/{endpoint}{'?' if params else ''}")
     addressed = requests.withColumn("url", F.concat(address, F.concat_ws("&", *query)))
-    answers = materialize(_call(api, addressed.select("url").distinct()), "responses")
+    answers = materialize(_call(api, addressed.select("url").distinct()), "responses", **COMPACT["parquet"])
 
     ends = answers.where(F.col("fetched").isNotNull()).select("url", "attempt", *_OUTCOME)
     ended = materialize(addressed.join(ends, "url"), "outcomes")

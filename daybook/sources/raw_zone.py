@@ -1,4 +1,4 @@
-"""The raw zone: payloads kept as they came, as JSON lines in one folder per date.
+"""The raw zone: payloads kept as they came, as gzipped JSON lines in one folder per date.
 
 JSON lines rather than one array per day let any number of tasks write and read a large day. A record
 that came as JSON text also keeps that text, and the punctuation around it, in the member `received`.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.sources.frames import distinct_dates
 from daybook.sources.tables import DateFolders
+from daybook.sources.writing import is_scattered
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,14 @@ class RawZone:
 
     @property
     def _orders(self) -> DateFolders:
-        return DateFolders(self.spark, f"{self.location}/orders", f"dt date, {schemas.ORDER_PAYLOAD}", "json")
+        schema = f"dt date, {schemas.ORDER_PAYLOAD}"
+        return DateFolders(self.spark, f"{self.location}/orders", schema, "json", compact=True)
 
-    def archive_orders(self, deliveries: DataFrame, records: DataFrame) -> None:
+    def archive_orders(self, deliveries: DataFrame, records: DataFrame, regroup: bool = True) -> None:
         """Replace each run date's folder by the unchecked records of its one delivery, even by none."""
         payloads = records.drop("run_date").join(deliveries.select("delivery_id", "run_date"), "delivery_id")
         payloads = payloads.withColumnsRenamed({"run_date": "dt", "order_date": "date"})
-        _store(self._orders, payloads, distinct_dates(deliveries, "run_date"))
+        _store(self._orders, payloads, distinct_dates(deliveries, "run_date"), regroup)
 
     def archived_dates(self) -> set[date]:
         """The run dates that have been archived, including those with an empty payload."""
@@ -57,16 +59,16 @@ class RawZone:
     def snapshots(self, dimension: str) -> DateFolders:
         """The landed snapshots of the seller, customer or product feed."""
         schema = schemas.INPUTS[f"{dimension}_feed"]
-        return DateFolders(self.spark, f"{self.location}/{dimension}s", schema, "json", "snapshot_date")
+        return DateFolders(self.spark, f"{self.location}/{dimension}s", schema, "json", "snapshot_date", compact=True)
 
     def archive_snapshot(self, dimension: str, records: DataFrame, day: date) -> None:
         """Replace a feed's snapshot of one day, even by no records."""
-        _store(self.snapshots(dimension), records, [day])
+        _store(self.snapshots(dimension), records, [day], is_scattered(records, "snapshot_date"))
 
 
 def _with_received(table: DateFolders) -> DateFolders:
     return replace(table, schema=f"{table.schema}, {schemas.RECEIVED}")
 
 
-def _store(table: DateFolders, records: DataFrame, dates: Iterable[date]) -> None:
-    (_with_received(table) if "received" in records.columns else table).replace_dates(records, dates)
+def _store(table: DateFolders, records: DataFrame, dates: Iterable[date], regroup: bool) -> None:
+    (_with_received(table) if "received" in records.columns else table).replace_dates(records, dates, regroup)

@@ -6,11 +6,12 @@ table expects one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import KW_ONLY, dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from daybook.functions.times import is_among
 from daybook.sources import files
 from daybook.sources.frames import distinct_dates, local_frame
 from daybook.sources.versions import SLOTS, Version
+from daybook.sources.writing import COMPACT, unsorted
 
 _WHOLE = "whole"
 _SHOWN_VERSION = "daybook.version"
@@ -25,12 +27,17 @@ _SHOWN_VERSION = "daybook.version"
 
 @dataclass(frozen=True)
 class Table:
-    """Files with a declared schema under one path. A table that was never written reads as empty."""
+    """Files with a declared schema under one path. A table that was never written reads as empty.
+
+    A `compact` table spends some time on compression: gzip for JSON, Zstandard for Parquet.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     format: str = "parquet"
+    _: KW_ONLY
+    compact: bool = False
 
     @cached_property
     def fields(self) -> StructType:
@@ -54,6 +61,9 @@ class Table:
         rows = self.spark.read.load(paths, self.format, self.schema, mode="FAILFAST", **options)
         return rows.select(self.fields.names)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(**COMPACT[self.format]) if self.compact else rows.write
+
     def _by_name(self, rows: DataFrame, *also: str) -> DataFrame:
         """Pick the table's columns from `rows` by name and give them their declared types."""
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in self.fields]
@@ -65,10 +75,10 @@ class PlainTable(Table):
     """A table whose writes never depend on its own rows: a log, or a copy of a source."""
 
     def append(self, rows: DataFrame) -> None:
-        self._by_name(rows).write.save(self.path, self.format, "append")
+        self._writer(self._by_name(rows)).save(self.path, self.format, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._by_name(rows).write.save(self.path, self.format, "overwrite")
+        self._writer(self._by_name(rows)).save(self.path, self.format, "overwrite")
 
 
 @dataclass(frozen=True)
@@ -87,11 +97,14 @@ class DateFolders(Table):
         folders = self._folders()
         return self._load([folders[day] for day in sorted(folders.keys() & dates)], basePath=self.path)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace every date that occurs in `rows`, and empty those of `dates` that do not occur."""
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = (), regroup: bool = True) -> None:
+        """Replace every date that occurs in `rows`, and empty those of `dates` that do not occur.
+
+        `regroup` shuffles and sorts the rows by date, which is not needed unless they are scattered (`is_scattered`).
+        """
         folders = self._folders()
         wanted = {day: folders[day] for day in folders.keys() & dates}
-        for day in self._overwrite(self._spread(rows), wanted):
+        for day in self._overwrite(self._spread(rows, regroup), wanted, sort=regroup):
             self._load([]).drop(self.date_column).write.save(folders[day], self.format, "overwrite")
 
     def _folders(self) -> dict[date, str]:
@@ -102,16 +115,19 @@ class DateFolders(Table):
         names = [name for name in files.names_in(self.spark, parent) if name.startswith(prefix)]
         return {date.fromisoformat(name.removeprefix(prefix)): f"{parent}/{name}" for name in names}
 
-    def _overwrite(self, rows: DataFrame, watched: Mapping[date, str], *outer_folders: str) -> set[date]:
+    def _overwrite(self, rows: DataFrame, watched: Mapping[date, str], *outer_folders: str, sort: bool) -> set[date]:
         """Write the dates of `rows`, and return the `watched` ones that got no rows and so still have old files."""
         old_files = {day: files.any_file_in(self.spark, folder) for day, folder in watched.items()}
         folders = [*outer_folders, self.date_column]
-        rows.write.save(self.path, self.format, "overwrite", folders, partitionOverwriteMode="dynamic")
+        with nullcontext(rows) if sort else unsorted(rows) as written:
+            self._writer(written).save(self.path, self.format, "overwrite", folders, partitionOverwriteMode="dynamic")
         return {day for day, file in old_files.items() if file and files.exists(self.spark, file)}
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, regroup: bool) -> DataFrame:
         """Give a small date one file and a large one many. Tiny dates still must not all fall to one task."""
         rows = self._by_name(rows)
+        if not regroup:
+            return rows
         if self.few_rows_per_date:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
         return rows.hint("rebalance", self.date_column)
@@ -187,7 +203,7 @@ class SnapshotTable(PublishedTable):
         changed = change(self._read(version))
         changed = self._by_name(changed, *[name for name in changed.columns if name not in self.fields.names])
         folder = f"{self.path}/slot={version.part(_WHOLE).next_slot}"
-        changed.write.save(folder, self.format, "overwrite")
+        self._writer(changed).save(folder, self.format, "overwrite")
         self._publish(version, filled=[_WHOLE])
         return self.spark.read.load(folder, self.format, changed.schema)
 
@@ -232,7 +248,7 @@ class DatedTable(DateFolders, PublishedTable):
         holders = self.read_key_range(rows, key).join(rows.select(key).distinct(), key, "left_semi")
         return distinct_dates(holders, self.date_column)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = (), regroup: bool = True) -> None:
         """Replace every date that occurs in `rows`, and empty those of `dates` that do not occur.
 
         All other dates are left untouched. `rows` may be derived from the table itself.
@@ -242,7 +258,8 @@ class DatedTable(DateFolders, PublishedTable):
         for number in range(1, SLOTS):
             days = [day for day, part in version.parts.items() if part.next_slot == number]
             slot = F.when(is_among(days, self.date_column), number).otherwise(slot)
-        stale = self._overwrite(self._spread(rows).withColumn("slot", slot), self._next_folders(version), "slot")
+        rows = self._spread(rows, regroup).withColumn("slot", slot)
+        stale = self._overwrite(rows, self._next_folders(version), "slot", sort=regroup)
         self._publish(version, filled=self._next_folders(version).keys() - stale, emptied=dates)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:

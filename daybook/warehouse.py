@@ -59,8 +59,8 @@ class Warehouse:
         self.catalog_prefix, self.before_publish = catalog_prefix, before_publish
         self.location = location = location.rstrip("/")
         self.raw = RawZone(spark, raw_location or f"{location}/raw")
-        self.staging = DatedTable(**self._place("staging", "orders"), schema=STAGED_ORDER)
-        self.fact = DatedTable(**self._place("dwh", "fact_orders"), schema=schemas.STORED_ORDER)
+        self.staging = DatedTable(**self._place("staging", "orders"), schema=STAGED_ORDER, compact=True)
+        self.fact = DatedTable(**self._place("dwh", "fact_orders"), schema=schemas.STORED_ORDER, compact=True)
 
         self.delivery_log = SnapshotTable(spark, f"{location}/ops/delivery_log", DELIVERY_LOG)
         self.quality_report = SnapshotTable(spark, f"{location}/ops/quality_report", QUALITY_REPORT)
