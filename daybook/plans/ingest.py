@@ -32,7 +32,7 @@ from daybook.operators.sql_rules import SqlRule, sql_rule_results
 from daybook.scratch import materialize
 from daybook.session import background, concurrently
 from daybook.sources.frames import distinct_dates, local_frame
-from daybook.sources.writing import COMPACT, is_scattered, needs_regrouping
+from daybook.sources.writing import COMPACT, needs_regrouping
 from daybook.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,7 @@ def ingest_orders(
         newest = _newest_per_date(pending, earlier)
         if as_received is None:
             return _archive(warehouse, newest, records, scattered.result())
-        return _archive(warehouse, newest, as_received, is_scattered(as_received, "delivery_id"))
+        return _archive(warehouse, newest, as_received)
 
     with background(warehouse.spark) as start:
         tallies = start(lambda: _tally(orders, today, rules))
@@ -262,7 +262,9 @@ def _row_rules(rules: Rules) -> list[Rule]:
     return [rule for rule in rules if isinstance(rule, Rule)]
 
 
-def _archive(warehouse: Warehouse, newest: Mapping[date, int], records: DataFrame, regroup: bool) -> str | None:
+def _archive(
+    warehouse: Warehouse, newest: Mapping[date, int], records: DataFrame, regroup: bool | None = None
+) -> str | None:
     deliveries = local_frame(warehouse.spark, newest.items(), "run_date date, delivery_id bigint")
     try:
         warehouse.raw.archive_orders(deliveries, records, regroup)

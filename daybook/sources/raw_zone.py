@@ -30,8 +30,13 @@ class RawZone:
         schema = f"dt date, {schemas.ORDER_PAYLOAD}"
         return DateFolders(self.spark, f"{self.location}/orders", schema, "json", compact=True)
 
-    def archive_orders(self, deliveries: DataFrame, records: DataFrame, regroup: bool = True) -> None:
-        """Replace each run date's folder by the unchecked records of its one delivery, even by none."""
+    def archive_orders(self, deliveries: DataFrame, records: DataFrame, regroup: bool | None = None) -> None:
+        """Replace each run date's folder by the unchecked records of its one delivery, even by none.
+
+        The records are shuffled only if they are scattered. A caller who knows that says so by `regroup`.
+        """
+        if regroup is None:
+            regroup = is_scattered(records, "delivery_id")
         payloads = records.drop("run_date").join(deliveries.select("delivery_id", "run_date"), "delivery_id")
         payloads = payloads.withColumnsRenamed({"run_date": "dt", "order_date": "date"})
         _store(self._orders, payloads, distinct_dates(deliveries, "run_date"), regroup)

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans.daily import run_daily
+from daybook.reports.payloads import field_drift
 from daybook.session import temporary_settings
 from daybook.sources.tables import DatedTable, DateFolders
 from daybook.sources.writing import OPEN_FILES, is_scattered, unsorted
-from tests.rows import MONDAY, tuples
+from tests.rows import MONDAY, delivered, local_files, record, tuples
 from tests.test_api import NOW, orders_body, shop_of
 
 # Only tables of a few rows count as small.
@@ -22,6 +24,19 @@ def stored_bytes(folder: str) -> int:
     return sum(file.stat().st_size for file in Path(folder).rglob("part-*"))
 
 
+def in_three_tasks(spark: SparkSession, row: DataFrame, key: str, prefix: str) -> DataFrame:
+    """6,000 copies of a row, each with a `key` of its own. A shuffle by date would leave them in one file."""
+    cells = zip(row.first(), row.schema, strict=True)
+    copies = {field.name: F.lit(value).cast(field.dataType) for value, field in cells}
+    copies[key] = F.concat(F.lit(prefix), F.col("id"))
+    return spark.range(6000, numPartitions=3).withColumns(copies).select(row.columns)
+
+
+def large_delivery(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    deliveries, records = delivered(spark, {1: (MONDAY, [record("a")])})
+    return deliveries, in_three_tasks(spark, records, "id", "new-")
+
+
 def test_the_daily_run_archives_whole_responses_in_a_fraction_of_their_size(warehouse):
     body = orders_body(MONDAY, *map(str, range(2000)))
     run_daily(warehouse, shop_of(400, body), [MONDAY], now=NOW)
@@ -65,3 +80,11 @@ def test_an_unsorted_write_follows_the_callers_settings_and_leaves_them_alone(sp
             assert rows.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
             assert spark.conf.getAll == settings
     assert not [view for view in spark.catalog.listTables("global_temp") if view.database == "global_temp"]
+
+
+def test_drift_is_reported_from_an_archive_that_each_task_wrote_for_itself(spark, warehouse):
+    with temporary_settings(spark, LARGE_TABLES):
+        warehouse.raw.archive_orders(*large_delivery(spark))
+    assert len(local_files(warehouse.raw.read_orders())) == 3
+    drift = field_drift(warehouse.raw.order_texts()).where("field_name = 'id'")
+    assert tuples(drift) == [(MONDAY, "id", "string", 6000, "ok")]
