@@ -1,4 +1,4 @@
-"""The landing zone, where deliveries wait as JSON files for the streaming refresh.
+"""The landing zone, where deliveries wait as gzipped JSON files for the streaming refresh.
 
 A file stream never reads a path twice and never sees a payload without records. So each landing
 gets a new folder, and its records are followed by one receipt per delivery that says how many
@@ -36,14 +36,17 @@ class LandingZone:
         receipts = deliveries.join(counts, "delivery_id", "left").fillna({"records": 0})
 
         folder = f"{self.location}/{name}"
-        PlainTable(self.spark, f"{folder}/records", _RECORD, "json").append(
+        PlainTable(self.spark, f"{folder}/records", _RECORD, "json", compact=True).append(
             records.drop("run_date").join(deliveries, "delivery_id")
         )
         # The receipts, one row per delivery, share a file so that the stream sees them together.
         PlainTable(self.spark, f"{folder}/receipts", _RECEIPT, "json").append(receipts.repartition(1))
 
     def stream(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """All landed lines as a stream. Receipts are those whose `records` is not null."""
+        """All landed lines as a stream. Receipts are those whose `records` is not null.
+
+        `bytes_per_batch` counts the files as they are stored, that is compressed.
+        """
         files.make_folder(self.spark, self.location)
         return self.spark.readStream.load(
             self.location,

@@ -7,6 +7,7 @@ because a day may be replayed at any age.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import KW_ONLY, dataclass
 from itertools import count
 from threading import Lock
@@ -21,6 +22,7 @@ from daybook.session import temporary_settings
 from daybook.sources import files
 from daybook.sources.frames import distinct_dates, stack
 from daybook.sources.tables import SnapshotTable, Table
+from daybook.sources.writing import unsorted
 
 # Without a watermark, state may outgrow the heap. RocksDB keeps it on disk and uploads only its changes.
 _STATE_SETTINGS = {
@@ -75,13 +77,14 @@ class BatchTable(Table):
     def write(self, rows: DataFrame, batch_id: int, regroup: bool = True) -> None:
         """Store a batch's rows in place of any that an earlier try of the batch stored.
 
-        `regroup` shuffles them by section, which is not needed if each task holds few sections.
+        `regroup` shuffles and sorts them by section, which is not needed if each task holds few sections.
         """
         rows = self._by_name(rows.withColumn("batch_id", F.lit(batch_id)))
         if self.section and regroup:
             rows = rows.hint("rebalance", self.section)
         folders = [self.section, "batch_id"] if self.section else ["batch_id"]
-        rows.write.save(self.path, self.format, "overwrite", folders, partitionOverwriteMode="dynamic")
+        with nullcontext(rows) if regroup else unsorted(rows) as written:
+            self._writer(written).save(self.path, self.format, "overwrite", folders, partitionOverwriteMode="dynamic")
 
     def read_sections(self, sections: Iterable[object]) -> DataFrame:
         """Read some sections without listing the files of any other."""

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from daybook.plans.daily import run_daily
 from daybook.reports.payloads import field_drift
 from daybook.session import temporary_settings
+from daybook.sources.landing import LandingZone
 from daybook.sources.tables import DatedTable, DateFolders
 from daybook.sources.writing import OPEN_FILES, is_scattered, unsorted
-from tests.rows import MONDAY, delivered, local_files, record, tuples
+from daybook.streaming.refresh import LiveRefresh
+from tests.rows import MONDAY, WEDNESDAY, delivered, local_files, record, small_feeds, tuples
 from tests.test_api import NOW, orders_body, shop_of
 
 # Only tables of a few rows count as small.
@@ -88,3 +90,12 @@ def test_drift_is_reported_from_an_archive_that_each_task_wrote_for_itself(spark
     assert len(local_files(warehouse.raw.read_orders())) == 3
     drift = field_drift(warehouse.raw.order_texts()).where("field_name = 'id'")
     assert tuples(drift) == [(MONDAY, "id", "string", 6000, "ok")]
+
+
+def test_deliveries_land_compressed_and_reach_the_warehouse_whole(spark, warehouse, tmp_path):
+    landing = LandingZone(spark, str(tmp_path / "landing"))
+    landing.land(*large_delivery(spark))
+    lines = spark.read.text(landing.location, recursiveFileLookup=True)
+    assert stored_bytes(landing.location) < lines.select(F.sum(F.length("value"))).first()[0] / 5
+    shown = LiveRefresh(warehouse, small_feeds(spark), WEDNESDAY).catch_up(landing.stream())
+    assert tuples(shown, "dt", "delivery_id", "orders_count") == [(MONDAY, 1, 6000)]
