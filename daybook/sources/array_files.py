@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 _PAYLOAD_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _FILE_PART = f"path string, offset bigint, elements {schemas.ELEMENTS}, problem string"
+# A task counts the different ids of about this much JSON, however many files there are and however large.
+_BYTES_PER_TASK = 64 * 2**20
 
 
 def read_array_files(files: DataFrame) -> DataFrame:
@@ -31,7 +33,8 @@ def read_array_files(files: DataFrame) -> DataFrame:
     A value of the wrong type becomes null, so that the gate rejects its delivery.
     """
     readable = files.where("readable").select("path", "dt")
-    records = _records(files.sparkSession, [file.path for file in readable.collect()]).where(F.isnotnull("received"))
+    spark, paths = files.sparkSession, [file.path for file in readable.collect()]
+    records = _records(spark, paths, spark.sparkContext.defaultParallelism).where(F.isnotnull("received"))
     return records.join(readable, "path").drop("path", "problem").withColumnRenamed("date", "order_date")
 
 
@@ -40,10 +43,18 @@ def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
 
     `delivery_id` and `dt` come from the path. Unreadable files are also logged by path.
     """
-    listed = spark.read.load(f"{raw_location}/orders", "binaryFile", **_PAYLOAD_FILES).inputFiles()
+    listed = spark.read.load(f"{raw_location}/orders", "binaryFile", **_PAYLOAD_FILES)
+    size = listed.select(F.zeroifnull(F.sum("length"))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    # Ids hardly repeat, so merging them before the shuffle would only make a task hold all those of its files.
+    records = (
+        _records(spark, [unquote(uri) for uri in listed.inputFiles()], tasks)
+        .select("path", "problem", "id", "total", F.isnotnull("received").alias("is_record"))
+        .repartition(tasks, "path", "id")
+    )
     readable = F.isnull(F.max("problem"))
-    contents = {"records": F.count("received"), "distinct_ids": F.count_distinct("id"), "total_sum": F.sum("total")}
-    inspected = _records(spark, [unquote(uri) for uri in listed]).groupBy("path").agg(
+    contents = {"records": F.count_if("is_record"), "distinct_ids": F.count_distinct("id"), "total_sum": F.sum("total")}
+    inspected = records.groupBy("path").agg(
         F.regexp_extract("path", r"/([0-9]+)\.json$", 1).try_cast("bigint").alias("delivery_id"),
         F.regexp_extract("path", r"/dt=([0-9-]+)/[^/]*$", 1).try_cast("date").alias("dt"),
         readable.alias("readable"),
@@ -56,7 +67,7 @@ def inspect_array_files(spark: SparkSession, raw_location: str) -> DataFrame:
     return inspected.drop("problem")
 
 
-def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _records(spark: SparkSession, paths: list[str], tasks: int) -> DataFrame:
     """The typed records of each `path`, and one more row for each file with its `problem`, if it has one."""
     part_schema = arrow_schema(_FILE_PART)
 
@@ -77,7 +88,7 @@ def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
                     yield from (pa.RecordBatch.from_pylist([part], part_schema) for part in split(path, file))
 
     return (
-        _to_read(spark, paths)
+        _to_read(spark, paths, tasks)
         .mapInArrow(split_all, _FILE_PART)
         .select("path", "problem", "offset", F.posexplode_outer("elements").alias("position", "received"))
         .withColumn("received", F.col("received").withField("record_no", F.col("offset") + F.col("position") + 1))
@@ -86,11 +97,11 @@ def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _to_read(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each `path`. Where tasks cannot open the store themselves, Spark loads the `content` for them."""
+def _to_read(spark: SparkSession, paths: list[str], tasks: int) -> DataFrame:
+    """Each `path`, dealt evenly to `tasks`. Where they cannot open the store themselves, Spark loads the `content`."""
     named = local_frame(spark, [(path,) for path in paths], "path string")
     if not paths or can_open(paths[0]):
-        return named.withColumn("content", F.lit(None).cast("binary"))
+        return named.repartitionByRange(tasks, "path").withColumn("content", F.lit(None).cast("binary"))
     loaded = spark.read.load(paths, "binaryFile").select("path", "content")
     # The scan passes over files of no bytes.
     named = named.withColumn("path", F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/"))

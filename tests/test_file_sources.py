@@ -1,12 +1,14 @@
 """Uploaded payload files, event files and JDBC."""
 
 import json
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from daybook.functions.events import CSV_HEADER
+from daybook.scratch import materialize
 from daybook.session import temporary_settings
 from daybook.sources import array_files
 from daybook.sources.array_files import inspect_array_files, read_array_files
@@ -65,6 +67,22 @@ def test_files_are_judged_alike_at_any_size_and_in_any_store(spark, tmp_path, mo
     assert found == [(False, None, None, None)] * len(unreadable) + [(True, *counts) for counts in readable.values()]
 
 
+def test_the_ids_of_a_large_file_are_counted_by_as_many_tasks_as_its_size_needs(spark, tmp_path, monkeypatch, capsys):
+    folder = tmp_path / "orders" / f"dt={MONDAY}"
+    folder.mkdir(parents=True)
+    size = (folder / "1.json").write_text(json.dumps([{"id": str(n % 700), "total": 1} for n in range(3000)] + [{}]))
+
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(array_files, "materialize", explained)
+    monkeypatch.setattr(array_files, "_BYTES_PER_TASK", 256)
+    assert tuples(inspect_array_files(spark, str(tmp_path)).drop("path")) == [(1, MONDAY, True, 3001, 700, 3000)]
+    _, before_shuffle = re.split(rf"hashpartitioning\(path#\d+, id#\d+, {size // 256}\)", capsys.readouterr().out)
+    assert "Aggregate" not in before_shuffle
+
+
 def test_event_lines_keep_their_numbers_however_the_files_are_split(spark, tmp_path):
     texts = {day: [CSV_HEADER, "", *[f"line {n} of {day}" for n in range(300)]] for day in ("2025-06-09", "2025-06-10")}
     for day, lines in texts.items():
