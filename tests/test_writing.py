@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans.daily import run_daily
+from daybook.plans.drill import rehearse_stop
+from daybook.plans.setup import create_tables, load_history
 from daybook.reports.payloads import field_drift
 from daybook.session import temporary_settings
 from daybook.sources.landing import LandingZone
 from daybook.sources.tables import DatedTable, DateFolders
 from daybook.sources.writing import OPEN_FILES, is_scattered, unsorted
 from daybook.streaming.refresh import LiveRefresh
-from tests.rows import MONDAY, WEDNESDAY, delivered, local_files, record, small_feeds, tuples
+from daybook.warehouse import Warehouse
+from tests.rows import MONDAY, WEDNESDAY, delivered, local_files, record, small_feeds, stored_order, table, tuples
 from tests.test_api import NOW, orders_body, shop_of
 
 # Only tables of a few rows count as small.
@@ -99,3 +102,20 @@ def test_deliveries_land_compressed_and_reach_the_warehouse_whole(spark, warehou
     assert stored_bytes(landing.location) < lines.select(F.sum(F.length("value"))).first()[0] / 5
     shown = LiveRefresh(warehouse, small_feeds(spark), WEDNESDAY).catch_up(landing.stream())
     assert tuples(shown, "dt", "delivery_id", "orders_count") == [(MONDAY, 1, 6000)]
+
+
+def test_a_stopped_refresh_and_its_rerun_publish_whole_dates_without_shuffling_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), catalog_prefix="unshuffled_")
+    history = in_three_tasks(spark, table(spark, "order_history", [stored_order("a", total="1")]), "order_id", "old-")
+    create_tables(warehouse)
+    with temporary_settings(spark, LARGE_TABLES):
+        load_history(warehouse, history)
+        assert len(local_files(warehouse.fact.read())) == 3
+        seen = rehearse_stop(warehouse, *large_delivery(spark), small_feeds(spark), WEDNESDAY)
+    assert tuples(seen.where("table_name = 'fact_orders'"), "moment", "row_count", "amount") == [
+        ("after", 6000, 60000),
+        ("before", 6000, 6000),
+        ("stopped", 6000, 6000),
+    ]
+    for rows in (warehouse.fact.read(), warehouse.staging.read(), warehouse.raw.read_orders()):
+        assert (len(local_files(rows)), rows.count()) == (3, 6000)
