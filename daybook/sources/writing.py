@@ -51,11 +51,18 @@ def is_scattered(rows: DataFrame, column: str) -> bool:
 
 
 def needs_regrouping(counts: DataFrame, column: str) -> bool:
-    """`is_scattered` from the `records` per `task` and `column`: a task has many folders, or files would be tiny."""
+    """`is_scattered` from the `records` per `task` and `column`: whether the write would leave many tiny files.
+
+    Many folders in a task are no reason by themselves, since Spark packs more input files into each task as a
+    table grows. Such a task sorts its own rows beyond `OPEN_FILES` folders, which costs less than shuffling and
+    sorting the whole table. It counts only if its files are small, and if tasks like it hold most of the rows.
+    """
     files = counts.groupBy("task", column).agg(F.sum("records").alias("records"))
     tasks = files.groupBy("task").agg(F.count("*").alias("files"), F.sum("records").alias("records"))
-    most_open, written, records = tasks.select(F.max("files"), F.sum("files"), F.sum("records")).fillna(0).first()
-    if most_open > OPEN_FILES:
+    is_splintered = (F.col("files") > OPEN_FILES) & (F.col("records") < F.col("files") * _ROWS_WORTH_A_FILE)
+    totals = tasks.select(F.sum(F.when(is_splintered, F.col("records"))), F.sum("files"), F.sum("records"))
+    splintered, written, records = (total or 0 for total in totals.first())
+    if 2 * splintered > records:
         return True
     small_files = written - records // _ROWS_WORTH_A_FILE
     return small_files > 0 and small_files > _SMALL_FILES_PER_FOLDER * counts.select(column).distinct().count()

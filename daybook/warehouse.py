@@ -65,7 +65,7 @@ class Warehouse:
         self.delivery_log = SnapshotTable(spark, f"{location}/ops/delivery_log", DELIVERY_LOG)
         self.quality_report = SnapshotTable(spark, f"{location}/ops/quality_report", QUALITY_REPORT)
         self.alerts = SnapshotTable(spark, f"{location}/ops/alerts", ALERTS)
-        self.order_claims = PlainTable(spark, f"{location}/ops/order_claims", ORDER_CLAIMS)
+        self.order_claims = PlainTable(spark, f"{location}/ops/order_claims", ORDER_CLAIMS, compact=True)
         self.blocking_rows = SnapshotTable(spark, f"{location}/ops/blocking_rows", STAGED_ORDER)
         self.dimension_log = SnapshotTable(spark, f"{location}/ops/dimension_log", DIMENSION_LOG)
         self.refresh_log = SnapshotTable(spark, f"{location}/ops/refresh_log", REFRESH_LOG)

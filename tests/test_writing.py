@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.ownership import history_claims
 from daybook.plans.daily import run_daily
 from daybook.plans.drill import rehearse_stop
 from daybook.plans.setup import create_tables, load_history
@@ -119,3 +120,29 @@ def test_a_stopped_refresh_and_its_rerun_publish_whole_dates_without_shuffling_t
     ]
     for rows in (warehouse.fact.read(), warehouse.staging.read(), warehouse.raw.read_orders()):
         assert (len(local_files(rows)), rows.count()) == (3, 6000)
+
+
+def test_tasks_that_fill_many_folders_with_large_files_are_not_regrouped(spark):
+    rows = spark.range(2 * (OPEN_FILES + 1) * 60_000, numPartitions=2).select(F.expr("id div 60000").alias("day"))
+    with temporary_settings(spark, LARGE_TABLES):
+        assert not is_scattered(rows, "day")
+
+
+def test_one_task_with_many_dates_does_not_have_the_whole_history_shuffled(spark, warehouse):
+    large_day = in_three_tasks(spark, table(spark, "order_history", [stored_order("a")]), "order_id", "old-")
+    stragglers = [stored_order(f"late-{days}", MONDAY + timedelta(days)) for days in range(1, OPEN_FILES + 4)]
+    history = large_day.union(table(spark, "order_history", stragglers).coalesce(1))
+    with temporary_settings(spark, LARGE_TABLES):
+        load_history(warehouse, history)
+    assert tuples(warehouse.fact.read(), "order_id", "dt") == tuples(history, "order_id", "dt")
+    assert len(local_files(warehouse.fact.read_dates([MONDAY]))) == 3
+
+
+def test_claims_are_stored_compactly_beside_those_of_earlier_loads(spark, warehouse):
+    history = in_three_tasks(spark, table(spark, "order_history", [stored_order("a")]), "order_id", "old-")
+    claims = warehouse.order_claims
+    history_claims(history).write.parquet(claims.path, compression="snappy")
+    earlier = stored_bytes(claims.path)
+    load_history(warehouse, history)
+    assert claims.read().count() == 12_000
+    assert stored_bytes(claims.path) - earlier < earlier / 2
